@@ -1,0 +1,129 @@
+"""A many-to-many join followed by a sum, worked as a blocked matrix product."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
+
+from caregrid.operators.concurrency import together
+from caregrid.operators.lineage import materialize
+from caregrid.operators.rows import append_all, row_count
+from caregrid.operators.skew import spread
+
+_TILE_KEY = ("_row_block", "_link_block", "_column_block")
+
+
+class Tile(NamedTuple):
+    """About how many distinct keys one task multiplies. The default needs some 200 MB."""
+
+    rows: int = 2048
+    links: int = 4096
+    columns: int = 512
+
+
+def weighted_counts(
+    weights: DataFrame,
+    flags: DataFrame,
+    *,
+    row: str,
+    link: str,
+    column: str,
+    weight: str,
+    tile: Tile = Tile(),
+) -> DataFrame:
+    """For every row key and column key, sum the weights of the links that carry each flag.
+
+    ``weights`` has one whole-number ``weight`` per ``row`` and ``link``. ``flags`` has one row
+    per ``link`` and ``column``, and its other columns are booleans. Links must not be null. The
+    result is dense: it has each flag's sum, zeros included, and under ``weight`` the row key's
+    total.
+
+    A join would emit a record for every row key, link and column key that meet. Here the keys
+    are hashed into blocks and each task multiplies one tile of the two matrices. A tile's size
+    depends on its number of keys, not on how many records any key has, so no key is hot.
+    """
+    values = [name for name in flags.columns if name not in (link, column)]
+    weights, columns, n_flag_links = together(
+        weights.sparkSession,
+        lambda: materialize(weights),
+        lambda: materialize(flags.select(column).distinct()),
+        flags.select(link).distinct().count,
+    )
+    sizes = weights.agg(F.approx_count_distinct(row), F.approx_count_distinct(link))
+    n_rows, n_links, n_columns = sizes.select("*", row_count(columns)).first()
+    row_blocks = n_rows // tile.rows + 1
+    link_blocks = max(n_links, n_flag_links) // tile.links + 1
+    column_blocks = n_columns // tile.columns + 1
+
+    # One more link, the null one, joins every row key's total to every column key.
+    totals = weights.groupBy(row).agg(F.sum(weight).alias(weight))
+    left = append_all([weights, totals]).withColumns({
+        "_row_block": _own_block(row, row_blocks),
+        "_link_block": _own_block(link, link_blocks),
+        "_column_block": _every_block(column_blocks),
+    })
+    right = append_all([flags, columns.withColumn(weight, F.lit(True))]).withColumns({
+        "_row_block": _every_block(row_blocks),
+        "_link_block": _own_block(link, link_blocks),
+        "_column_block": _own_block(column, column_blocks),
+    })
+
+    sums = [weight, *values]
+    keys = [weights.schema[row], flags.schema[column]]
+    schema = StructType(
+        [StructField(key.name, key.dataType) for key in keys]
+        + [StructField(name, LongType()) for name in sums]
+    )
+    products = (
+        spread(left, *_TILE_KEY)
+        .groupBy(*_TILE_KEY)
+        .cogroup(spread(right, *_TILE_KEY).groupBy(*_TILE_KEY))
+        .applyInArrow(_tile_multiplier(row, link, column, weight, sums), schema)
+    )
+    if link_blocks == 1:
+        return products
+    return products.groupBy(row, column).agg(*(F.sum(name).alias(name) for name in sums))
+
+
+def _own_block(key: str, n_blocks: int) -> Column:
+    return F.pmod(F.xxhash64(key), F.lit(n_blocks)).cast("int")
+
+
+def _every_block(n_blocks: int) -> Column:
+    return F.explode(F.sequence(F.lit(0), F.lit(n_blocks - 1)))
+
+
+def _tile_multiplier(
+    row: str, link: str, column: str, weight: str, sums: Sequence[str]
+) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """The task's function. Doubles hold these whole-number sums exactly, up to 2**53."""
+
+    def multiply(left: pa.Table, right: pa.Table) -> pa.Table:
+        links = pc.unique(left[link])
+        right = right.filter(pc.is_in(right[link], links))
+        rows, columns = pc.unique(left[row]), pc.unique(right[column])
+
+        def places(keys: pa.ChunkedArray, distinct: pa.Array) -> np.ndarray:
+            return pc.index_in(keys, distinct).to_numpy()
+
+        weights = np.zeros((len(rows), len(links)))
+        weights[places(left[row], rows), places(left[link], links)] = left[weight].to_numpy()
+        flags = np.zeros((len(sums), len(links), len(columns)))
+        cells = places(right[link], links), places(right[column], columns)
+        for layer, name in zip(flags, sums):
+            layer[cells] = right[name].fill_null(False).to_numpy()
+
+        products = weights @ flags
+        at_row, at_column = products.any(axis=0).nonzero()
+        found = products[:, at_row, at_column].astype(np.int64)
+        keys = {row: rows.take(at_row), column: columns.take(at_column)}
+        return pa.table({**keys, **dict(zip(sums, found))})
+
+    return multiply
