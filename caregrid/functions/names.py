@@ -10,7 +10,7 @@ from functools import cache
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from caregrid.functions.columns import ColumnOrName, as_column, decode
+from caregrid.functions.columns import ColumnOrName, as_column, constant
 
 # The words that follow the name of a county or its equivalent.
 DESIGNATORS = (
@@ -18,9 +18,9 @@ DESIGNATORS = (
     "DISTRICT", "ISLAND",
 )
 
-_NON_ASCII = r"[^\x00-\x7F]"
 # Later Unicode planes hold no combining marks and nothing that decomposes to Latin letters.
 _LAST_FOLDED_CODE_POINT = 0x1FFFF
+_FIRST_PRIVATE_CODE_POINT = 0xE000
 
 
 @cache
@@ -37,18 +37,25 @@ def _foldings() -> dict[str, str]:
 
 
 def _folded(name: Column) -> Column:
-    """Apply NFKD, drop combining marks and upper-case, none of which Spark has built in.
+    """Apply NFKD, drop combining marks and upper-case. Spark has no function for the first two.
 
-    ``translate`` handles what becomes one character or none. The rare names with anything left
-    over, such as a ligature, then go through a lookup character by character.
+    ``translate`` handles what becomes one character or none. What becomes several, such as a
+    ligature, it turns into a private-use character that numbers the replacement. Only the rare
+    names with one of those are then taken apart.
     """
-    foldings = _foldings()
-    single = {char: plain for char, plain in foldings.items() if len(plain) == 1}
-    dropped = [char for char, plain in foldings.items() if not plain]
-    longer = {char: plain for char, plain in foldings.items() if len(plain) > 1}
-    text = F.translate(name, "".join([*single, *dropped]), "".join(single.values()))
-    chars = F.transform(F.split(text, ""), lambda char: F.coalesce(decode(char, longer), char))
-    return F.when(text.rlike(_NON_ASCII), F.array_join(chars, "")).otherwise(text)
+    table = {char: plain for char, plain in _foldings().items() if len(plain) == 1}
+    dropped = [char for char, plain in _foldings().items() if not plain]
+    longer = {char: plain for char, plain in _foldings().items() if len(plain) > 1}
+    marks = [chr(_FIRST_PRIVATE_CODE_POINT + number) for number in range(len(longer))]
+    table |= dict(zip(longer, marks)) | dict.fromkeys(marks, " ")
+    replacements = constant(list(longer.values()), "array<string>")
+
+    def expanded(char: Column) -> Column:
+        return F.coalesce(F.get(replacements, F.ascii(char) - _FIRST_PRIVATE_CODE_POINT), char)
+
+    text = F.translate(name, "".join([*table, *dropped]), "".join(table.values()))
+    in_full = F.array_join(F.transform(F.split(text, ""), expanded), "")
+    return F.when(text.rlike(f"[{marks[0]}-{marks[-1]}]"), in_full).otherwise(text)
 
 
 def normalized(name: ColumnOrName) -> Column:

@@ -29,7 +29,7 @@ def integer(text: ColumnOrName) -> Column:
     """The number if it is whole and fits 32 bits, so '3.0' and '03' are 3; otherwise null."""
     text = as_column(text)
     value = text.try_cast("double")
-    return F.when(text.rlike(_DECIMAL_NOTATION) & (value % 1 == 0), value.try_cast("int"))
+    return F.when(text.rlike(_DECIMAL_NOTATION) & (F.rint(value) == value), value.try_cast("int"))
 
 
 def rounded(value: Column, places: int = 1) -> Column:

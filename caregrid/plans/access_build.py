@@ -21,10 +21,11 @@ from caregrid.operators.quality import enforce, outcomes
 from caregrid.operators.selection import Quotas
 from caregrid.operators.skew import lookup
 from caregrid.plans.stages import ALL, Report, run_stages
+from caregrid.sources.downloads import Downloads
 from caregrid.sources.schemas import Inputs
 from caregrid.sources.store import JsonStore, TableStore
-from caregrid.sources.tables import LandedTables
 
+STAGES = ("screen", "select", "deepdive", "score", "actions", "export")
 DETAIL_TABLES = (
     "providers", "entities", "trials", "payments", "affiliations", "drug_spend", "articles",
 )
@@ -64,14 +65,7 @@ class AccessBuild:
 
     def run(self, stage: str = ALL, resume: bool = False) -> dict[str, Report]:
         """Run one stage or all; with ``resume``, only those that have not finished."""
-        stages = {
-            "screen": self.screen,
-            "select": self.select,
-            "deepdive": self.deepdive,
-            "score": self.score,
-            "actions": self.actions,
-            "export": self.export,
-        }
+        stages = {name: getattr(self, name) for name in STAGES}
         return run_stages(stages, self.work.folder, stage, resume)
 
     def detail(self, name: str) -> DataFrame:
@@ -182,13 +176,12 @@ def build_access(
     settings: AccessSettings | None = None,
     resume: bool = False,
 ) -> dict[str, Report]:
-    """Build into ``work`` and ``site`` of ``output_folder``.
+    """Build into ``work`` and ``site`` of ``output_folder``, and return each stage's report.
 
-    ``inputs`` is a folder of landed tables, or any other source such as ``Downloads``. Returns
-    the report of each stage that ran.
+    ``inputs`` is a folder of downloads, or another source such as ``LandedTables``.
     """
     build = AccessBuild(
-        inputs=LandedTables(spark, inputs) if isinstance(inputs, str) else inputs,
+        inputs=Downloads(spark, inputs) if isinstance(inputs, str) else inputs,
         work=TableStore(spark, f"{output_folder}/work"),
         site=JsonStore(spark, f"{output_folder}/site"),
         settings=settings or AccessSettings(),
