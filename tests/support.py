@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import io
 import json
 import math
+import zipfile
 from collections.abc import Iterable, Sequence
 from datetime import datetime
 from pathlib import Path
@@ -52,6 +54,31 @@ def saved_pages(spark: SparkSession, dataset: str, payloads: dict[int, Any]) ->
     return raw(spark, "pages", "page_id dataset request fetched_at payload", values)
 
 
+def study(nct_id: str, status: str, *locations: dict[str, str]) -> dict[str, Any]:
+    """A study as a search returns it."""
+    return {
+        "protocolSection": {
+            "identificationModule": {"nctId": nct_id},
+            "statusModule": {"overallStatus": status},
+            "contactsLocationsModule": {"locations": locations} if locations else {},
+        }
+    }
+
+
+def zipped(members: dict[str, str | bytes]) -> bytes:
+    """A zip archive of the members."""
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        for name, data in members.items():
+            archive.writestr(name, data)
+    return content.getvalue()
+
+
+def vocabulary_line(rxcui: str, name: str, tty: str = "SCD") -> str:
+    """A line of the drug vocabulary, with filler in the unused fields."""
+    return f"{rxcui}|{'x|' * 10}RXNORM|{tty}|x|{name}|x|N|x|\n"
+
+
 def rows(frame: DataFrame, columns: str = "*") -> list[tuple]:
     """The rows as sorted tuples, nulls first."""
     return in_order(map(tuple, frame.select(*columns.split()).collect()))
