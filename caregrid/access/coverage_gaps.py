@@ -5,16 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caregrid.coverage.listings import is_restricted
-from caregrid.coverage.reach import comparable_plans
-from caregrid.functions.numbers import total
+from caregrid.coverage.reach import drug_sets, plans_per_formulary
 from caregrid.operators.concurrency import together
 from caregrid.operators.lineage import materialize
-from caregrid.operators.ranking import with_position
-from caregrid.operators.rows import row_count
-from caregrid.operators.skew import lookup
-
-_WORD_BITS = 64
+from caregrid.operators.skew import lookup, spread
 
 
 def unit_coverage_gaps(
@@ -26,38 +20,27 @@ def unit_coverage_gaps(
 ) -> DataFrame:
     """Each unit's score, its plans' mean breadth, and the drugs that none lists, or none freely.
 
-    ``served`` holds the pairs of ``fips`` and ``plan_key``. A formulary's drugs are packed into
-    64-bit words, so uniting a unit's formularies is a bitwise OR over a 64th of the rows that a
-    join with the listings would make.
+    ``served`` holds the pairs of ``fips`` and ``plan_key``. Uniting a unit's formularies is a
+    bitwise OR of their drug sets, not a join with their listings.
     """
-    drugs = with_position(listings.select("rxcui").distinct(), ["rxcui"], "drug_no")
-    bit_no = (F.col("drug_no") % _WORD_BITS).cast("int")
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), bit_no)
-    words = (
-        listings.join(drugs, "rxcui", "left")
-        .groupBy("formulary_id", F.floor(F.col("drug_no") / _WORD_BITS).alias("word_no"))
-        .agg(F.bit_or(bit).alias("listed"), F.bit_or(F.when(~is_restricted(), bit)).alias("free"))
-    )
     unit_plans = served.join(county_units, "fips").select("unit_id", "plan_key").distinct()
-    offers = (
-        lookup(unit_plans, comparable_plans(plans, listings), "plan_key", "inner")
-        .groupBy("unit_id", "formulary_id")
-        .agg(F.count("*").alias("n_plans"))
-    )
-    words, offers = together(
-        scores.sparkSession, lambda: materialize(words), lambda: materialize(offers)
+    sets, offers = together(
+        scores.sparkSession,
+        lambda: drug_sets(listings),
+        lambda: materialize(plans_per_formulary(unit_plans, "unit_id", plans, listings)),
     )
 
     def n_drugs(word: str) -> Column:
-        return total(F.bit_count(word))
+        return F.sum(F.bit_count(word))
 
-    sizes = words.groupBy("formulary_id").agg(n_drugs("listed").alias("size"))
+    sizes = sets.words.groupBy("formulary_id").agg(n_drugs("listed").alias("size"))
     breadth = lookup(offers, sizes, "formulary_id").groupBy("unit_id").agg(
         F.sum("n_plans").alias("n_plans"),
         (F.sum(F.col("n_plans") * F.col("size")) / F.sum("n_plans")).alias("mean_drugs"),
     )
     available = (
-        offers.join(words, "formulary_id")
+        spread(offers, "unit_id")
+        .join(sets.words, "formulary_id", "left")
         .groupBy("unit_id", "word_no")
         .agg(F.bit_or("listed").alias("listed"), F.bit_or("free").alias("free"))
         .groupBy("unit_id")
@@ -65,6 +48,6 @@ def unit_coverage_gaps(
     )
     return scores.join(breadth, "unit_id").join(available, "unit_id").select(
         "unit_id", "screen_score", "n_plans", "mean_drugs",
-        (row_count(drugs) - F.col("n_listed")).alias("n_uncovered"),
+        (sets.n_drugs - F.col("n_listed")).alias("n_uncovered"),
         (F.col("n_listed") - F.col("n_free")).alias("n_always_restricted"),
     )

@@ -265,5 +265,5 @@ def unit_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
         access.county_units,
         coverage.plans_by_county,
         coverage.plans,
-        coverage.listing_flags,
+        coverage.products,
     )

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregrid.functions.columns import or_else
 from caregrid.functions.numbers import integer, percent
 from caregrid.functions.text import flag, trimmed_or_null
+from caregrid.operators.lineage import materialize
 from caregrid.operators.ranking import with_position, with_row_number
 from caregrid.operators.skew import GROUP_LIMIT, lookup, split_hot_groups
 
@@ -42,11 +43,9 @@ def typed_products(products: DataFrame) -> DataFrame:
 
 def listing_flags(products: DataFrame) -> DataFrame:
     """The flags and product count of :func:`formulary_drug`, at a fraction of its cost."""
-    return (
-        typed_products(products)
-        .groupBy(*LISTING_KEY)
-        .agg(*_greatest(*FLAGS), F.count_distinct("ndc").alias("ndc_count"))
-    )
+    flags = (F.bool_or(name).alias(name) for name in FLAGS)
+    ndc_count = F.count_distinct("ndc").alias("ndc_count")
+    return typed_products(products).groupBy(*LISTING_KEY).agg(*flags, ndc_count)
 
 
 def formulary_drug(products: DataFrame, limit: int = GROUP_LIMIT) -> DataFrame:
@@ -56,29 +55,46 @@ def formulary_drug(products: DataFrame, limit: int = GROUP_LIMIT) -> DataFrame:
     row sets it. The limit's amount and days are each the greatest text, so '9' beats '30'.
 
     Most listings have one or two rows, so aggregating before the shuffle would gain nothing.
-    Formularies of a checked size are therefore shuffled once and reduced in place. Any with more
-    than ``limit`` rows could hold a huge listing, and are reduced before each of two shuffles.
+    Formularies of a checked size are therefore shuffled once and reduced in one sorted pass. Any
+    with more than ``limit`` rows could hold a huge listing, and are aggregated on both sides of
+    their shuffles.
     """
-
-    def rolled_up(rows: DataFrame, ndc_count: Column) -> DataFrame:
-        listings = rows.groupBy(*LISTING_KEY).agg(*listing_terms(), ndc_count.alias("ndc_count"))
-        return listings.select(*LISTING_COLUMNS)
-
     ordinary, hot = split_hot_groups(typed_products(products), ["formulary_id"], limit)
-    listings = rolled_up(
-        ordinary.repartition(*LISTING_KEY), F.size(F.collect_set("ndc")).cast("long")
+    in_turn = Window.partitionBy(*LISTING_KEY).orderBy(*LISTING_KEY)
+    listing = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    listings = (
+        ordinary.select(
+            *LISTING_KEY,
+            *(term.over(listing).alias(name) for name, term in listing_terms().items()),
+            F.size(F.collect_set("ndc").over(listing)).cast("long").alias("ndc_count"),
+            F.row_number().over(in_turn).alias("row_no"),
+        )
+        .where(F.col("row_no") == 1)
+        .select(*LISTING_COLUMNS)
     )
-    return listings if hot is None else listings.union(rolled_up(hot, F.count_distinct("ndc")))
+    return listings if hot is None else listings.union(aggregated(hot, F.count_distinct("ndc")))
 
 
-def listing_terms() -> list[Column]:
+def listing_terms() -> dict[str, Column]:
     """Aggregates: a listing's tiers, flags and limits from its typed product rows."""
-    return [
-        F.mode("tier", deterministic=True).alias("tier"),
-        F.min("tier").alias("tier_min"),
-        F.max("tier").alias("tier_max"),
-        *_greatest(*FLAGS, *LIMITS),
-    ]
+    return {
+        "tier": F.mode("tier", deterministic=True),
+        "tier_min": F.min("tier"),
+        "tier_max": F.max("tier"),
+        **{name: F.max(name) for name in (*FLAGS, *LIMITS)},
+    }
+
+
+def aggregated(rows: DataFrame, ndc_count: Column) -> DataFrame:
+    """Typed product rows, which may be a stream, grouped into listings."""
+    terms = {**listing_terms(), "ndc_count": ndc_count}
+    listings = rows.groupBy(*LISTING_KEY).agg(*(term.alias(name) for name, term in terms.items()))
+    return listings.select(*LISTING_COLUMNS)
+
+
+def listings_of(drugs: DataFrame, products: DataFrame) -> DataFrame:
+    """The listings of some drugs. Other drugs' products are dropped before any shuffle."""
+    return formulary_drug(materialize(products.join(drugs, "rxcui", "left_semi")))
 
 
 def drug_dim(listings: DataFrame) -> DataFrame:
@@ -144,7 +160,3 @@ def drug_formularies(listings: DataFrame, plans: DataFrame) -> DataFrame:
         or_else("n_plans", 0).alias("n_plans"),
         or_else("sponsors", "").alias("sponsors"),
     )
-
-
-def _greatest(*names: str) -> list[Column]:
-    return [F.max(name).alias(name) for name in names]

@@ -44,6 +44,10 @@ class CoverageModel(Model):
             self.plan_stats, self.plan_order, self.service_area, self.county_states
         )
 
+    @cached_property
+    def products(self) -> DataFrame:
+        return listings.typed_products(self.raw("products"))
+
     @cached_property
     def listings(self) -> DataFrame:
         return listings.formulary_drug(self.raw("products"))
@@ -66,8 +70,7 @@ class CoverageModel(Model):
 
     @cached_property
     def status_matrix(self) -> DataFrame:
-        products = listings.typed_products(self.raw("products"))
-        return status.status_matrix(products, self.formulary_order)
+        return status.status_matrix(self.products, self.formulary_order)
 
     @cached_property
     def drugs(self) -> DataFrame:

@@ -184,9 +184,7 @@ def county_coverage(
 ) -> DataFrame:
     """For every drug and county, the share of plans that cover it at all and without restriction."""
     model = _model(spark, folder)
-    return reach.county_coverage(
-        model.listing_flags, model.plans, model.plans_by_county, plan_types
-    )
+    return reach.county_coverage(model.products, model.plans, model.plans_by_county, plan_types)
 
 
 def approx_drug_reach(spark: SparkSession, folder: str) -> DataFrame:
@@ -287,9 +285,8 @@ def insulin_schedule(spark: SparkSession, folder: str) -> DataFrame:
 def selected_drug_cost_sharing(spark: SparkSession, folder: str) -> DataFrame:
     """For every plan and drug selected for negotiation: coverage, tier and 30-day retail cost."""
     model = _model(spark, folder)
-    products = model.raw("products")
-    selected = materialize(drugs.drug_universe(listings.typed_products(products).where("selected")))
-    their_listings = listings.formulary_drug(products.join(selected, "rxcui", "left_semi"))
+    selected = materialize(drugs.drug_universe(model.products.where("selected")))
+    their_listings = listings.listings_of(selected, model.raw("products"))
     return costs.drug_cost_sharing(
         model.plans, selected, their_listings, model.formularies, model.raw("costs")
     )

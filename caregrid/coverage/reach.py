@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,10 @@ from caregrid.codes import PLAN_TYPES
 from caregrid.coverage.listings import is_restricted
 from caregrid.functions.columns import or_else
 from caregrid.functions.numbers import percent_half_up, total
-from caregrid.operators.matrix import Tile, weighted_counts
+from caregrid.operators.bitsets import bit, weighted_member_counts, word_no
+from caregrid.operators.concurrency import together
+from caregrid.operators.lineage import materialize
+from caregrid.operators.ranking import with_position
 from caregrid.operators.skew import lookup
 
 MARKET_PLAN_TYPES = tuple(PLAN_TYPES.values())
@@ -19,12 +23,46 @@ MARKET_PLAN_TYPES = tuple(PLAN_TYPES.values())
 _SKETCH_BITS = 14
 
 
-def comparable_plans(
-    plans: DataFrame, listings: DataFrame, plan_types: Sequence[str] = MARKET_PLAN_TYPES
+class DrugSets(NamedTuple):
+    """Each formulary's drugs as bit sets, in some fiftieth of the rows that its listings take.
+
+    ``drugs`` gives each ``rxcui`` its ``member_no``. ``words`` has, per ``formulary_id`` and
+    ``word_no``, the drugs that are ``listed`` and those that are ``free`` of restrictions.
+    """
+
+    drugs: DataFrame
+    n_drugs: int
+    words: DataFrame
+
+
+def drug_sets(listings: DataFrame) -> DrugSets:
+    """Pack listings, or typed product rows, which then need no roll-up of their own."""
+    drugs = with_position(listings.select("rxcui").distinct(), ["rxcui"], "member_no")
+    listed = F.bit_or(bit("member_no"))
+    restricted = F.bit_or(F.when(is_restricted(), bit("member_no")).otherwise(0))
+    words = (
+        listings.join(drugs, "rxcui", "left")
+        .groupBy("formulary_id", word_no("member_no"))
+        .agg(listed.alias("listed"), listed.bitwiseXOR(restricted).alias("free"))
+    )
+    return DrugSets(drugs, *together(drugs.sparkSession, drugs.count, lambda: materialize(words)))
+
+
+def plans_per_formulary(
+    served: DataFrame,
+    area: str,
+    plans: DataFrame,
+    listings: DataFrame,
+    plan_types: Sequence[str] = MARKET_PLAN_TYPES,
 ) -> DataFrame:
-    """The plans that count towards coverage: of the given types, and with a known drug list."""
+    """``n_plans`` per area and formulary, from the distinct pairs of area and ``plan_key``.
+
+    Only plans of the given types count, and only those whose drug list is known.
+    """
     typed = plans.where(F.col("plan_type").isin(*plan_types)).select("plan_key", "formulary_id")
-    return lookup(typed, listings.select("formulary_id").distinct(), "formulary_id", "left_semi")
+    known = lookup(typed, listings.select("formulary_id").distinct(), "formulary_id", "left_semi")
+    offers = lookup(served, known, "plan_key", "inner")
+    return offers.groupBy(area, "formulary_id").agg(F.count("*").alias("n_plans"))
 
 
 def county_coverage(
@@ -32,31 +70,28 @@ def county_coverage(
     plans: DataFrame,
     served: DataFrame,
     plan_types: Sequence[str] = MARKET_PLAN_TYPES,
-    tile: Tile = Tile(),
 ) -> DataFrame:
     """For every drug and county, the share of its plans that cover the drug, and do so freely.
 
     ``served`` holds the distinct pairs of ``fips`` and ``plan_key``. Plans never meet listings:
-    they are first counted per county and formulary, and these counts weight the listings.
+    they are counted per county and formulary, and these counts weight the formularies' drug sets.
     """
-    weights = (
-        lookup(served, comparable_plans(plans, listings, plan_types), "plan_key", "inner")
-        .groupBy("fips", "formulary_id")
-        .agg(F.count("*").alias("n_plans"))
-    )
-    flags = listings.select(
-        "formulary_id",
-        "rxcui",
-        F.lit(True).alias("n_covered"),
-        (~is_restricted()).alias("n_unrestricted"),
+    sets, offers = together(
+        plans.sparkSession,
+        lambda: drug_sets(listings),
+        lambda: materialize(plans_per_formulary(served, "fips", plans, listings, plan_types)),
     )
-    counts = weighted_counts(
-        weights, flags, row="fips", link="formulary_id", column="rxcui", weight="n_plans", tile=tile
+    counts = weighted_member_counts(
+        offers, sets.words, sets.n_drugs, owner="fips", set_id="formulary_id", weight="n_plans"
     )
-    return counts.select(
-        "rxcui", "fips", "n_plans", "n_covered", "n_unrestricted",
-        percent_half_up("n_covered", "n_plans").alias("covered_pct"),
-        percent_half_up("n_unrestricted", "n_plans").alias("unrestricted_pct"),
+    return counts.join(sets.drugs, "member_no", "left").select(
+        "rxcui",
+        "fips",
+        "n_plans",
+        F.col("listed").alias("n_covered"),
+        F.col("free").alias("n_unrestricted"),
+        percent_half_up("listed", "n_plans").alias("covered_pct"),
+        percent_half_up("free", "n_plans").alias("unrestricted_pct"),
     )
 
 

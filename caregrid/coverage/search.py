@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caregrid.coverage.listings import LIMITS, RESTRICTIONS, formulary_drug
+from caregrid.coverage.listings import LIMITS, RESTRICTIONS, listings_of
 from caregrid.operators.conditions import matches_of_each
 from caregrid.operators.lineage import materialize
 from caregrid.operators.rows import top_per_group
@@ -100,7 +100,7 @@ def browse_formularies(
     Only the matching drugs' products are rolled up, once per formulary rather than per plan.
     """
     drugs = materialize(names.where(DrugSearch(query).predicate()).select("rxcui", "drug_name"))
-    listings = formulary_drug(products.join(drugs, "rxcui", "left_semi"))
+    listings = listings_of(drugs, products)
     terms = ("drug_name", "tier", *RESTRICTIONS, *LIMITS)
     hits = materialize(listings.join(drugs, "rxcui").select("formulary_id", "rxcui", *terms))
     counts = hits.groupBy("formulary_id").agg(F.count("*").alias("n_matches"))

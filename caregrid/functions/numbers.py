@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-import sys
+import math
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,9 +14,12 @@ _DECIMAL_NOTATION = r"^ *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-
 
 
 def finite(value: ColumnOrName) -> Column:
-    """The double, with null in place of NaN and the infinities."""
-    value = as_column(value)
-    return F.when(F.abs(value) <= sys.float_info.max, value)
+    """The double, with null in place of NaN and the infinities.
+
+    The remainder by infinity is the value itself, or else NaN. Unlike a comparison it uses the
+    value once, which keeps the code for a row of many figures small enough to be compiled.
+    """
+    return F.nanvl(as_column(value) % math.inf, F.lit(None))
 
 
 def number(text: ColumnOrName) -> Column:

@@ -6,7 +6,8 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from caregrid.errors import CaregridError
 
@@ -38,3 +39,10 @@ def materialize(table: DataFrame) -> DataFrame:
     """Compute a table once, so that its readers neither repeat the work nor see it differently."""
     shared_folder(table.sparkSession)
     return table.checkpoint()
+
+
+def materialize_and_count(table: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize` a table and count its rows on the way, without a job for that."""
+    seen = Observation()
+    stored = materialize(table.observe(seen, F.count("*").alias("rows")))
+    return stored, seen.get["rows"]

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from caregrid.functions.columns import ColumnOrName, as_column, constant
 from caregrid.functions.numbers import rounded
-from caregrid.operators.lineage import materialize
+from caregrid.operators.lineage import materialize, materialize_and_count
 from caregrid.operators.skew import GROUP_LIMIT, lookup, split_hot_groups
 
 NEUTRAL_SCORE = 50.0
@@ -30,6 +30,8 @@ def with_position(
     """
     local = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
     sliced = materialize(table.orderBy(*order).withColumns(local))
+    if sliced.rdd.getNumPartitions() <= 1:
+        return sliced.withColumn(name, F.col("_serial") + start).drop(*local)
     slices = sorted(sliced.groupBy("_slice").agg(F.min("_serial"), F.count("*")).collect())
     shifts = [0] * (slices[-1][0] + 1 if slices else 0)
     for slice_no, first_serial, size in slices:
@@ -95,14 +97,14 @@ def with_ranks(
     ]
     # The row itself travels with just one of its entries, which saves joining back to it.
     carries_row = F.col("_ranking") == next(iter(values))
-    long = materialize(table).select("*", F.inline(F.array(*entries)))
-    long = long.select(
+    table, n_rows = materialize_and_count(table)
+    long = table.select("*", F.inline(F.array(*entries))).select(
         key, "_ranking", "_pool", "_value",
         F.when(carries_row, F.struct(*table.columns)).alias("_row"),
     )
 
     by = ["_ranking", "_pool"]
-    ordinary, hot = split_hot_groups(long, by, limit)
+    ordinary, hot = split_hot_groups(long, by, limit) if n_rows > limit else (long, None)
     ranked = _rank_in_windows(ordinary, by)
     if hot is not None:
         ranked = ranked.unionByName(_rank_large_groups(hot, by))

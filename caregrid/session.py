@@ -17,6 +17,9 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # A build generates more classes than the default cache holds, and adds no per-session code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     # Recording the Python call site of every column doubles the time taken to build a query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -34,5 +37,6 @@ def local_session(name: str, cores: int, settings: Mapping[str, str] | None = No
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     }
     return cluster_session(name, {**local, **(settings or {})})

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from caregrid.coverage.listings import LISTING_COLUMNS, LISTING_KEY, listing_terms, typed_products
+from caregrid.coverage.listings import LISTING_KEY, aggregated, typed_products
 from caregrid.operators.rows import append_all
 from caregrid.sources.store import TableStore
 from caregrid.streaming.live_table import LiveTable, for_each_change
@@ -25,7 +25,5 @@ def maintain_listings(products: DataFrame, store: TableStore) -> DataStreamWrite
     """
     rows = typed_products(products)
     new_products = rows.select(*LISTING_KEY, "ndc").dropna().dropDuplicates()
-    listings = append_all([rows.drop("ndc"), new_products]).groupBy(*LISTING_KEY).agg(
-        *listing_terms(), F.count("ndc").alias("ndc_count")
-    )
-    return for_each_change(listings.select(*LISTING_COLUMNS), listing_table(store))
+    listings = aggregated(append_all([rows.drop("ndc"), new_products]), F.count("ndc"))
+    return for_each_change(listings, listing_table(store))

@@ -9,13 +9,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from caregrid.errors import QualityError
-from caregrid.operators import quality
+from caregrid.operators import bitsets, quality
 from caregrid.operators.clustering import refine_groups
 from caregrid.operators.components import connected_components
 from caregrid.operators.concurrency import together
 from caregrid.operators.conditions import Condition, Rule, all_of, fired_rules, matches_of_each
 from caregrid.operators.documents import assemble
-from caregrid.operators.matrix import Tile, weighted_counts
 from caregrid.operators.rows import append_all, keep_first, latest_vintage, top_per_group
 from caregrid.operators.selection import Quotas, diverse_top
 from caregrid.operators.skew import lookup, split_hot_groups
@@ -172,24 +171,30 @@ class TestSelection:
         assert rows(picks) == self.walk(pool)
 
 
-@pytest.mark.parametrize("tile", [Tile(), Tile(rows=3, links=4, columns=5)])
-def test_weighted_counts_equal_a_join_and_sum_with_zeros(scattered, tile):
+@pytest.mark.parametrize("tile", [bitsets.Tile(), bitsets.Tile(owners=3, sets=400, words=1)])
+def test_weighted_member_counts_equal_a_join_and_sum_with_zeros(scattered, tile):
     chance = random.Random(5)
-    weights = {(f"r{chance.randrange(9)}", chance.randrange(12)): n + 1 for n in range(25)}
-    flags = {(chance.randrange(15), f"c{chance.randrange(14)}"): n % 3 > 0 for n in range(40)}
-    found = weighted_counts(
-        table(scattered, "r string, link int, w long", [(*key, w) for key, w in weights.items()]),
-        table(scattered, "link int, c string, hit boolean", [(*k, v) for k, v in flags.items()]),
-        row="r", link="link", column="c", weight="w", tile=tile,
+    weights = {(f"o{chance.randrange(5)}", chance.randrange(1_500)): n for n in range(12_000)}
+    weights["lonely", -1] = 7
+    members = [0, 1, 62, 63, 128, 129]
+    held = {(chance.randrange(1_600), chance.choice(members)) for _ in range(4_000)}
+    words = (
+        table(scattered, "s int, member long", held)
+        .groupBy("s", bitsets.word_no("member"))
+        .agg(F.bit_or(bitsets.bit("member")).alias("hits"))
+    )
+    weighted = table(scattered, "o string, s int, w long", [(*k, w) for k, w in weights.items()])
+    found = bitsets.weighted_member_counts(
+        weighted, words, 131, owner="o", set_id="s", weight="w", tile=tile
     )
 
-    def expected(row, column):
-        links = {link: weight for (r, link), weight in weights.items() if r == row}
-        hits = sum(weight for link, weight in links.items() if flags.get((link, column)))
-        return row, column, sum(links.values()), hits
-
-    pairs = itertools.product({r for r, _ in weights}, {c for _, c in flags})
-    assert rows(found) == sorted(itertools.starmap(expected, pairs))
+    expected = []
+    for owner in sorted({owner for owner, _ in weights}):
+        sets = {set_id: weight for (o, set_id), weight in weights.items() if o == owner}
+        for member in range(131):
+            hits = sum(weight for set_id, weight in sets.items() if (set_id, member) in held)
+            expected.append((owner, member, sum(sets.values()), hits))
+    assert rows(found) == expected
 
 
 @pytest.mark.parametrize("finish_at", [10_000, 20])
