@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from caregrid.coverage.reach import drug_sets, plans_per_formulary
 from caregrid.operators.concurrency import together
+from caregrid.operators.joins import enrich, lookup
 from caregrid.operators.lineage import materialize
-from caregrid.operators.skew import lookup, spread
+from caregrid.operators.skew import spread
 
 
 def unit_coverage_gaps(
@@ -23,7 +24,8 @@ def unit_coverage_gaps(
     ``served`` holds the pairs of ``fips`` and ``plan_key``. Uniting a unit's formularies is a
     bitwise OR of their drug sets, not a join with their listings.
     """
-    unit_plans = served.join(county_units, "fips").select("unit_id", "plan_key").distinct()
+    placed = enrich(served, county_units.select("fips", "unit_id"), "fips", "inner")
+    unit_plans = placed.select("unit_id", "plan_key").distinct()
     sets, offers = together(
         scores.sparkSession,
         lambda: drug_sets(listings),

@@ -9,6 +9,7 @@ from caregrid.codes import STATE_JURISDICTION
 from caregrid.functions.columns import decode, or_else
 from caregrid.functions.numbers import number
 from caregrid.functions.text import county_fips, zero_padded
+from caregrid.operators.joins import enrich
 from caregrid.operators.rows import keep_first
 
 METROPOLITAN = "Metropolitan Statistical Area"
@@ -74,5 +75,5 @@ def zip_units(zip_counties: DataFrame, county_units: DataFrame) -> DataFrame:
 def with_unit(rows: DataFrame, zips: DataFrame, keep_unplaced: bool = False) -> DataFrame:
     """Add the ``unit_id`` that each row's ``zip5`` leads to. ``rows`` may be a stream."""
     units = zips.select(F.col("zcta").alias("zip5"), "unit_id").dropna()
-    placed = rows.join(units, "zip5", "left" if keep_unplaced else "inner")
+    placed = enrich(rows, units, "zip5", "left" if keep_unplaced else "inner")
     return placed.select(*rows.columns, "unit_id")

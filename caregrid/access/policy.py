@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from caregrid.codes import LISTED_CODES
 from caregrid.functions.columns import or_else
 from caregrid.functions.dates import leading_iso_date
-from caregrid.operators.skew import lookup
+from caregrid.operators.joins import lookup
 
 # The billing article on injected retina drugs; a load that lacks it is probably incomplete.
 ANCHOR_ARTICLE = "52451"

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from caregrid.access.services import injectors
 from caregrid.functions.text import not_blank, zip5
 from caregrid.operators.components import connected_components
+from caregrid.operators.joins import lookup
 from caregrid.operators.lineage import materialize
-from caregrid.operators.skew import GROUP_LIMIT, lookup
+from caregrid.operators.skew import GROUP_LIMIT
 
 
 def participating_entities(entities: DataFrame, *kept: str) -> DataFrame:

@@ -13,8 +13,8 @@ from caregrid.coverage.costs import INITIAL_PHASE, MONTH_SUPPLY, TERMS, with_ret
 from caregrid.coverage.plans import FORMULARY_FIGURES
 from caregrid.functions.numbers import integer
 from caregrid.functions.text import plan_key
+from caregrid.operators.joins import lookup
 from caregrid.operators.rows import top_per_group
-from caregrid.operators.skew import lookup
 
 MAX_PLANS = 4
 TEXT_METRICS = ("plan_key", "plan_type", "snp")

@@ -10,9 +10,10 @@ from caregrid.coverage.listings import is_restricted
 from caregrid.functions.columns import label, or_else
 from caregrid.functions.numbers import integer, number
 from caregrid.functions.text import flag, plan_key
+from caregrid.operators.joins import enrich, lookup
 from caregrid.operators.ranking import with_position, with_row_number
 from caregrid.operators.rows import keep_first
-from caregrid.operators.skew import lookup, spread
+from caregrid.operators.skew import spread
 
 INITIAL_PHASE = 1
 MONTH_SUPPLY = 1
@@ -147,7 +148,7 @@ def drug_cost_sharing(
     slots = F.explode(F.sequence(F.lit(0), F.lit(max(watched.count() - 1, 0)))).alias("slot")
     known = formularies.select("formulary_id", F.lit(True).alias("has_listings"))
     offers = lookup(plans.select("plan_key", "formulary_id", "suppressed_yn"), known, "formulary_id")
-    grid = spread(offers, "plan_key").select("*", slots).join(watched, "slot")
+    grid = enrich(spread(offers, "plan_key").select("*", slots), watched, "slot", "inner")
 
     terms = listings.select("formulary_id", "rxcui", "tier", is_restricted().alias("restricted"))
     coverage = (

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from caregrid.codes import STATE_CODES
 from caregrid.functions.columns import decode, or_else
 from caregrid.functions.names import normalized, without_designator, without_spaces
+from caregrid.operators.joins import enrich, lookup
 from caregrid.operators.rows import keep_first
-from caregrid.operators.skew import lookup
 
 # How many consecutive plan positions one task turns into text.
 _POSITIONS_PER_RUN = 65_536
@@ -89,7 +89,7 @@ def census_counties(crosswalk: DataFrame, locator: DataFrame) -> DataFrame:
 def plans_by_county(area: DataFrame, crosswalk: DataFrame) -> DataFrame:
     """The distinct pairs of ``fips`` and ``plan_key``; two codes may mean one county."""
     mapped = crosswalk.select("county_code", "fips").dropna()
-    return area.join(mapped, "county_code").select("fips", "plan_key").distinct()
+    return enrich(area, mapped, "county_code", "inner").select("fips", "plan_key").distinct()
 
 
 def county_plans(counties: DataFrame, served: DataFrame, plan_order: DataFrame) -> DataFrame:

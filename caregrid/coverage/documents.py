@@ -13,7 +13,7 @@ from caregrid.coverage.status import status_character, unlisted_vector
 from caregrid.functions.columns import constant
 from caregrid.functions.text import contract_plan
 from caregrid.operators.documents import assemble
-from caregrid.operators.skew import lookup
+from caregrid.operators.joins import lookup
 
 _CODE_LABELS = {
     "plan_type": codes.PLAN_TYPE_LABELS,

@@ -9,9 +9,9 @@ from caregrid.coverage.listings import RESTRICTIONS
 from caregrid.functions.columns import constant, or_else
 from caregrid.functions.numbers import integer, percent
 from caregrid.functions.text import contract_plan, flag, trimmed_or_null
+from caregrid.operators.joins import lookup
 from caregrid.operators.ranking import with_position
 from caregrid.operators.rows import append_all, row_count
-from caregrid.operators.skew import lookup
 
 # The vocabulary's term types from the most to the least specific, and those that name a brand.
 TERM_TYPES = (

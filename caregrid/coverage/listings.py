@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from caregrid.functions.columns import or_else
 from caregrid.functions.numbers import integer, percent
 from caregrid.functions.text import flag, trimmed_or_null
+from caregrid.operators.joins import enrich, lookup
 from caregrid.operators.lineage import materialize
 from caregrid.operators.ranking import with_position, with_row_number
-from caregrid.operators.skew import GROUP_LIMIT, lookup, split_hot_groups
+from caregrid.operators.skew import GROUP_LIMIT, split_hot_groups
 
 LISTING_KEY = ("formulary_id", "rxcui")
 RESTRICTIONS = ("pa", "st", "ql")
@@ -42,10 +43,9 @@ def typed_products(products: DataFrame) -> DataFrame:
 
 
 def listing_flags(products: DataFrame) -> DataFrame:
-    """The flags and product count of :func:`formulary_drug`, at a fraction of its cost."""
+    """Only the keys and flags of :func:`formulary_drug`, which take a plain hash aggregate."""
     flags = (F.bool_or(name).alias(name) for name in FLAGS)
-    ndc_count = F.count_distinct("ndc").alias("ndc_count")
-    return typed_products(products).groupBy(*LISTING_KEY).agg(*flags, ndc_count)
+    return typed_products(products).groupBy(*LISTING_KEY).agg(*flags)
 
 
 def formulary_drug(products: DataFrame, limit: int = GROUP_LIMIT) -> DataFrame:
@@ -94,7 +94,7 @@ def aggregated(rows: DataFrame, ndc_count: Column) -> DataFrame:
 
 def listings_of(drugs: DataFrame, products: DataFrame) -> DataFrame:
     """The listings of some drugs. Other drugs' products are dropped before any shuffle."""
-    return formulary_drug(materialize(products.join(drugs, "rxcui", "left_semi")))
+    return formulary_drug(materialize(enrich(products, drugs.select("rxcui"), "rxcui", "semi")))
 
 
 def drug_dim(listings: DataFrame) -> DataFrame:

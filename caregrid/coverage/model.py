@@ -74,7 +74,15 @@ class CoverageModel(Model):
 
     @cached_property
     def drugs(self) -> DataFrame:
-        return listings.drug_dim(self.listing_flags)
+        return listings.drug_dim(self.listings)
+
+    @cached_property
+    def selected_ids(self) -> DataFrame:
+        return drugs.drug_universe(self.products.where("selected"))
+
+    @cached_property
+    def selected_listings(self) -> DataFrame:
+        return listings.listings_of(self.selected_ids, self.raw("products"))
 
     @cached_property
     def drug_universe(self) -> DataFrame:

@@ -9,8 +9,8 @@ from caregrid.codes import PLAN_TYPES
 from caregrid.functions.columns import decode, or_else, or_empty_list
 from caregrid.functions.numbers import number
 from caregrid.functions.text import not_blank, plan_key
+from caregrid.operators.joins import lookup
 from caregrid.operators.ranking import with_position
-from caregrid.operators.skew import lookup
 
 FORMULARY_FIGURES = ("n_drugs", "pa_pct", "st_pct", "ql_pct")
 

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from caregrid.coverage.listings import LISTING_KEY
 from caregrid.functions.columns import or_else
 from caregrid.functions.numbers import total
+from caregrid.operators.joins import enrich
 from caregrid.operators.lineage import materialize
-from caregrid.operators.skew import lookup
 
 # How many listings' worth of weight the overall share has in a drug's own share.
 _PRIOR_LISTINGS = 2.0
@@ -46,7 +46,7 @@ def predict_prior_auth(listings: DataFrame, formulary_stats: DataFrame, folds: i
         _clamped(F.ln("n_drugs") - usual_size, -0.5, 0.5).alias("breadth"),
     )
     label = F.when(~F.col("held_out"), F.col("pa").cast("double"))
-    rows = lookup(listings, traits, "formulary_id").withColumn("label", label)
+    rows = enrich(listings, traits, "formulary_id").withColumn("label", label)
     drugs = materialize(
         rows.groupBy("rxcui").agg(
             total("label").alias("n_pa"),
@@ -61,7 +61,7 @@ def predict_prior_auth(listings: DataFrame, formulary_stats: DataFrame, folds: i
     n_known = F.col("n_known") - F.col("label").isNotNull().cast("int")
     baseline = or_else(F.try_divide(n_pa, n_known), overall)
     prior = (n_pa + _PRIOR_LISTINGS * overall) / (n_known + _PRIOR_LISTINGS)
-    rows = rows.join(drugs, "rxcui").withColumns({"baseline": baseline, "prior": prior})
+    rows = enrich(rows, drugs, "rxcui").withColumns({"baseline": baseline, "prior": prior})
 
     # Scaled by the prior's variance, an effect acts like a shift in log-odds.
     room = F.col("prior") * (1 - F.col("prior"))

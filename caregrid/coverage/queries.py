@@ -149,7 +149,7 @@ def drug_index(spark: SparkSession, folder: str) -> DataFrame:
 def selected_drugs(spark: SparkSession, folder: str) -> DataFrame:
     """The drugs selected for price negotiation, and how many formularies list each."""
     model = _model(spark, folder)
-    return drugs.selected_drugs(model.drugs, model.best_names)
+    return drugs.selected_drugs(listings.drug_dim(model.selected_listings), model.best_names)
 
 
 def normalize_names(spark: SparkSession, folder: str) -> DataFrame:
@@ -197,7 +197,7 @@ def market_overview(spark: SparkSession, folder: str) -> DataFrame:
     """Market totals, tier mix, restriction rates, exclusions and plan counts."""
     model = _model(spark, folder)
     return overview.market_overview(
-        model.plans, model.listings, model.formularies, model.drugs, model.raw("exclusions")
+        model.plans, model.listings, model.formularies, model.products, model.raw("exclusions")
     )
 
 
@@ -284,11 +284,13 @@ def insulin_schedule(spark: SparkSession, folder: str) -> DataFrame:
 
 def selected_drug_cost_sharing(spark: SparkSession, folder: str) -> DataFrame:
     """For every plan and drug selected for negotiation: coverage, tier and 30-day retail cost."""
-    model = _model(spark, folder)
-    selected = materialize(drugs.drug_universe(model.products.where("selected")))
-    their_listings = listings.listings_of(selected, model.raw("products"))
+    model = _model(spark, folder).pin("selected_ids")
     return costs.drug_cost_sharing(
-        model.plans, selected, their_listings, model.formularies, model.raw("costs")
+        model.plans,
+        model.selected_ids,
+        model.selected_listings,
+        model.formularies,
+        model.raw("costs"),
     )
 
 
@@ -347,7 +349,6 @@ def formulary_strictness(spark: SparkSession, folder: str) -> DataFrame:
 def drug_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A JSON document per drug, read back as one row per entry."""
     model = _model(spark, folder).pin("listings", "best_names", "formulary_order")
-    model.listing_flags = model.listings
     model.pin("drug_index", "status_matrix", "exclusions")
     nested = documents.drug_documents(
         model.drug_index,

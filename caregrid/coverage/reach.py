@@ -14,9 +14,9 @@ from caregrid.functions.columns import or_else
 from caregrid.functions.numbers import percent_half_up, total
 from caregrid.operators.bitsets import bit, weighted_member_counts, word_no
 from caregrid.operators.concurrency import together
+from caregrid.operators.joins import enrich, lookup
 from caregrid.operators.lineage import materialize
 from caregrid.operators.ranking import with_position
-from caregrid.operators.skew import lookup
 
 MARKET_PLAN_TYPES = tuple(PLAN_TYPES.values())
 # 2**14 registers give a relative standard error of 0.8%.
@@ -41,7 +41,7 @@ def drug_sets(listings: DataFrame) -> DrugSets:
     listed = F.bit_or(bit("member_no"))
     restricted = F.bit_or(F.when(is_restricted(), bit("member_no")).otherwise(0))
     words = (
-        listings.join(drugs, "rxcui", "left")
+        enrich(listings, drugs, "rxcui")
         .groupBy("formulary_id", word_no("member_no"))
         .agg(listed.alias("listed"), listed.bitwiseXOR(restricted).alias("free"))
     )
@@ -84,7 +84,7 @@ def county_coverage(
     counts = weighted_member_counts(
         offers, sets.words, sets.n_drugs, owner="fips", set_id="formulary_id", weight="n_plans"
     )
-    return counts.join(sets.drugs, "member_no", "left").select(
+    return enrich(counts, sets.drugs, "member_no").select(
         "rxcui",
         "fips",
         "n_plans",

@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from caregrid.coverage.listings import LIMITS, RESTRICTIONS, listings_of
 from caregrid.operators.conditions import matches_of_each
+from caregrid.operators.joins import lookup
 from caregrid.operators.lineage import materialize
 from caregrid.operators.rows import top_per_group
-from caregrid.operators.skew import lookup
 
 MIN_SUGGESTION_LENGTH = 2
 

@@ -10,8 +10,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.coverage.listings import RESTRICTIONS, restrictions_label
+from caregrid.operators.joins import enrich
 from caregrid.operators.rows import row_count
-from caregrid.operators.skew import lookup, spread
+from caregrid.operators.skew import spread
 
 NOT_LISTED = "-"
 _BITS = {"pa": 2, "st": 4, "ql": 8}
@@ -45,7 +46,7 @@ def status_matrix(listings: DataFrame, order: DataFrame, segment: int = SEGMENT)
     shift = ((_WORD - 1 - position % _WORD) * 4).cast("int")
     word = F.bit_or(F.call_function("shiftleft", status_code(), shift))
     words = (
-        lookup(listings, order, "formulary_id")
+        enrich(listings, order, "formulary_id")
         .groupBy("rxcui", (position - position % _WORD).alias("start"))
         .agg(_as_characters(F.lpad(F.hex(word), _WORD, "0")).alias("text"))
     )
@@ -62,7 +63,7 @@ def expand_status_matrix(matrix: DataFrame, order: DataFrame, segment: int = SEG
     cells = status_cells(matrix, segment).withColumns(
         {name: code.bitwiseAND(bit) != 0 for name, bit in _BITS.items()}
     )
-    return lookup(cells, order, "formulary_idx").select(
+    return enrich(cells, order, "formulary_idx").select(
         "rxcui", "formulary_id", "formulary_idx", listed.alias("listed"), *RESTRICTIONS,
         F.when(listed, restrictions_label()).otherwise("not listed").alias("restrictions"),
     )

@@ -9,8 +9,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caregrid.operators.lineage import materialize
-from caregrid.operators.skew import GROUP_LIMIT, lookup
+from caregrid.operators.joins import lookup
+from caregrid.operators.lineage import materialize, materialize_and_measure
+from caregrid.operators.skew import GROUP_LIMIT
 
 
 def connected_components(edges: DataFrame, finish_at: int = GROUP_LIMIT) -> DataFrame:
@@ -26,9 +27,9 @@ def connected_components(edges: DataFrame, finish_at: int = GROUP_LIMIT) -> Data
     passes = []
     for seed in itertools.count():
         moves = materialize(_moves(edges, seed))
-        edges = materialize(_contracted(edges, moves))
+        edges, n_edges = materialize_and_measure(_contracted(edges, moves), F.count("*"))
         passes.append(moves)
-        if edges.count() <= finish_at:
+        if n_edges <= finish_at:
             break
 
     labels = _resolve_remainder(edges)

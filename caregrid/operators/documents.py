@@ -7,9 +7,11 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregrid.operators.joins import lookup
+from caregrid.operators.lineage import materialize
 from caregrid.operators.ranking import number_large_groups
 from caregrid.operators.rows import append_all
-from caregrid.operators.skew import lookup, split_hot_groups
+from caregrid.operators.skew import split_hot_groups
 
 # The most list entries in one row. A longer document continues in further rows.
 PART_ENTRIES = 50_000
@@ -42,8 +44,11 @@ def assemble(
         .withColumn(ENTRY_OFFSET, F.lit(0).cast("long"))
     )
     if hot is not None:
-        order = [F.asc_nulls_last(name) for name in lists]
-        numbered = number_large_groups(hot.where(~has_head).drop("_head"), [key], order, "_no")
+        # A stored serial number lets the sort divide even a run of equal entries.
+        serial = F.monotonically_increasing_id().alias("_copy")
+        copies = materialize(hot.where(~has_head).select(key, *lists, serial))
+        order = [*map(F.asc_nulls_last, lists), "_copy"]
+        numbered = number_large_groups(copies, [key], order, "_no")
         offset = F.floor((F.col("_no") - 1) / part_entries) * part_entries
         pieces = numbered.groupBy(key, offset.alias(ENTRY_OFFSET)).agg(*arrays)
         parts = parts.unionByName(lookup(pieces, hot.where(has_head).select(key, "_head"), key))

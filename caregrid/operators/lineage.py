@@ -6,7 +6,7 @@ import tempfile
 import threading
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from caregrid.errors import CaregridError
@@ -41,8 +41,8 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def materialize_and_count(table: DataFrame) -> tuple[DataFrame, int]:
-    """:func:`materialize` a table and count its rows on the way, without a job for that."""
+def materialize_and_measure(table: DataFrame, aggregate: Column) -> tuple[DataFrame, int]:
+    """:func:`materialize` a table and take a count or sum on the way, without a job for that."""
     seen = Observation()
-    stored = materialize(table.observe(seen, F.count("*").alias("rows")))
-    return stored, seen.get["rows"]
+    stored = materialize(table.observe(seen, aggregate.alias("measure")))
+    return stored, seen.get["measure"]

@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from caregrid.functions.columns import ColumnOrName, as_column, constant
 from caregrid.functions.numbers import rounded
-from caregrid.operators.lineage import materialize, materialize_and_count
-from caregrid.operators.skew import GROUP_LIMIT, lookup, split_hot_groups
+from caregrid.operators.joins import enrich, lookup
+from caregrid.operators.lineage import materialize_and_measure
+from caregrid.operators.skew import GROUP_LIMIT, split_hot_groups
 
 NEUTRAL_SCORE = 50.0
 
@@ -29,11 +30,12 @@ def with_position(
     counted; a recomputation could cut them differently.
     """
     local = {"_slice": F.spark_partition_id(), "_serial": F.monotonically_increasing_id()}
-    sliced = materialize(table.orderBy(*order).withColumns(local))
-    if sliced.rdd.getNumPartitions() <= 1:
+    sorted_rows = table.orderBy(*order).withColumns(local)
+    sliced, last_slice = materialize_and_measure(sorted_rows, F.max("_slice"))
+    if not last_slice:
         return sliced.withColumn(name, F.col("_serial") + start).drop(*local)
     slices = sorted(sliced.groupBy("_slice").agg(F.min("_serial"), F.count("*")).collect())
-    shifts = [0] * (slices[-1][0] + 1 if slices else 0)
+    shifts = [0] * (last_slice + 1)
     for slice_no, first_serial, size in slices:
         shifts[slice_no] = start - first_serial
         start += size
@@ -46,14 +48,12 @@ def number_large_groups(
 ) -> DataFrame:
     """Number rows from 1 within groups that are each too large for a task.
 
-    Every row first gets a stored serial number, so that the sort can also divide equal rows.
+    Rows that tie in ``order`` stay in one task, so it should end with a unique column.
     """
-    distinct = materialize(table.withColumn("_tie", F.monotonically_increasing_id()))
-    placed = with_position(distinct, [*by, *order, "_tie"], name)
-    placed = placed.withColumn("_group", F.struct(*by))
+    placed = with_position(table, [*by, *order], name).withColumn("_group", F.struct(*by))
     starts = placed.groupBy("_group").agg(F.min(name).alias("_start"))
     within_group = (F.col(name) - F.col("_start") + 1).alias(name)
-    return lookup(placed, starts, "_group").select(*table.columns, within_group)
+    return enrich(placed, starts, "_group").select(*table.columns, within_group)
 
 
 def with_row_number(
@@ -97,7 +97,7 @@ def with_ranks(
     ]
     # The row itself travels with just one of its entries, which saves joining back to it.
     carries_row = F.col("_ranking") == next(iter(values))
-    table, n_rows = materialize_and_count(table)
+    table, n_rows = materialize_and_measure(table, F.count("*"))
     long = table.select("*", F.inline(F.array(*entries))).select(
         key, "_ranking", "_pool", "_value",
         F.when(carries_row, F.struct(*table.columns)).alias("_row"),
@@ -107,7 +107,7 @@ def with_ranks(
     ordinary, hot = split_hot_groups(long, by, limit) if n_rows > limit else (long, None)
     ranked = _rank_in_windows(ordinary, by)
     if hot is not None:
-        ranked = ranked.unionByName(_rank_large_groups(hot, by))
+        ranked = ranked.unionByName(_rank_large_groups(hot, by, key))
 
     ranks = [
         F.first(F.when(F.col("_ranking") == name, F.col("_rank")), ignorenulls=True).alias(name)
@@ -159,8 +159,8 @@ def _rank_in_windows(entries: DataFrame, by: Sequence[str]) -> DataFrame:
     return entries.select("*", rank)
 
 
-def _rank_large_groups(entries: DataFrame, by: Sequence[str]) -> DataFrame:
-    placed = number_large_groups(entries, by, [F.asc_nulls_last("_value")], "_place")
+def _rank_large_groups(entries: DataFrame, by: Sequence[str], key: str) -> DataFrame:
+    placed = number_large_groups(entries, by, [F.asc_nulls_last("_value"), key], "_place")
     placed = placed.withColumns({"_group": F.struct(*by), "_run": F.struct(*by, "_value")})
     runs = placed.groupBy("_run").agg(
         F.min("_place").alias("lowest"), F.max("_place").alias("highest")
@@ -170,4 +170,4 @@ def _rank_large_groups(entries: DataFrame, by: Sequence[str]) -> DataFrame:
         F.min("_value").eqNullSafe(F.max("_value")).alias("uniform"),
     )
     rank = _rank(F.col("lowest"), F.col("highest"), F.col("n_ranked"), F.col("uniform"))
-    return lookup(lookup(placed, runs, "_run"), groups, "_group").select(*entries.columns, rank)
+    return enrich(lookup(placed, runs, "_run"), groups, "_group").select(*entries.columns, rank)

@@ -8,26 +8,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.functions.columns import ColumnOrName
-from caregrid.operators.lineage import materialize
+from caregrid.operators.joins import enrich
+from caregrid.operators.lineage import materialize_and_measure
 
 # The most rows of one group that a single task is asked to handle.
 GROUP_LIMIT = 200_000
-# The most hot keys that are sent to every executor.
-_BROADCAST_KEYS = 100_000
-_ANY_PARTITION_COUNT = 2**30
-
-
-def lookup(
-    facts: DataFrame, dimension: DataFrame, on: str | list[str], how: str = "left"
-) -> DataFrame:
-    """Join facts to a table that grows with them, so that a hot key can still be split.
-
-    Adaptive execution broadcasts the dimension if it measures small. Otherwise it splits skewed
-    partitions, but only when both sides come straight from a shuffle, which a dimension just
-    aggregated on the join key does not. The ``coalesce`` moves no data; it only makes Spark
-    forget that partitioning.
-    """
-    return facts.join(dimension.coalesce(_ANY_PARTITION_COUNT), on, how)
 
 
 def spread(table: DataFrame, *keys: ColumnOrName) -> DataFrame:
@@ -47,11 +32,11 @@ def split_hot_groups(
     This counts the groups at once, so ``table`` should be stored or cheap to compute.
     Null is a key like any other.
     """
+    key = F.struct(*by)
     oversized = table.groupBy(*by).count().where(F.col("count") > limit)
-    if oversized.isEmpty():
+    hot_keys, n_hot = materialize_and_measure(oversized.select(key.alias("_hot")), F.count("*"))
+    if n_hot == 0:
         return table, None
-    hot_keys = materialize(oversized.select(F.struct(*by).alias("_hot_key")))
-    if hot_keys.count() <= _BROADCAST_KEYS:
-        hot_keys = F.broadcast(hot_keys)
-    is_hot = F.struct(*by) == F.col("_hot_key")
-    return table.join(hot_keys, is_hot, "left_anti"), table.join(hot_keys, is_hot, "left_semi")
+    marked = enrich(table, hot_keys, key == F.col("_hot"))
+    is_hot = F.col("_hot").isNotNull()
+    return marked.where(~is_hot).drop("_hot"), marked.where(is_hot).drop("_hot")

@@ -16,10 +16,10 @@ from caregrid.access import counties, documents, geography, payments, scorecards
 from caregrid.access.model import AccessModel
 from caregrid.operators.concurrency import together
 from caregrid.operators.conditions import Rule
+from caregrid.operators.joins import lookup
 from caregrid.operators.lineage import materialize
 from caregrid.operators.quality import enforce, outcomes
 from caregrid.operators.selection import Quotas
-from caregrid.operators.skew import lookup
 from caregrid.plans.stages import ALL, Report, run_stages
 from caregrid.sources.downloads import Downloads
 from caregrid.sources.schemas import Inputs

@@ -37,6 +37,5 @@ def local_session(name: str, cores: int, settings: Mapping[str, str] | None = No
         "spark.master": f"local[{cores}]",
         "spark.sql.shuffle.partitions": str(cores),
         "spark.sql.files.openCostInBytes": "256k",
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC",
     }
     return cluster_session(name, {**local, **(settings or {})})

@@ -25,8 +25,8 @@ def maintain_utilization(
 ) -> DataStreamWriter:
     """The writer that keeps :func:`utilization_table` current from a stream of billing rows.
 
-    ``zips``, the units of the ZIP areas, is read for every batch and should be a stored table.
-    Each provider is let through once per unit and code, and counted.
+    ``zips`` gives the units of the ZIP areas as they are when the job starts. Each provider is
+    let through once per unit and code, and counted.
     """
     rows = attributed_services(services, zips)
     volumes = rows.select(*_KEY, "services", F.lit(True).alias("is_row"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.coverage.listings import LISTING_KEY, RESTRICTIONS, typed_products
@@ -39,12 +39,16 @@ def merge_delivery(products: DataFrame, store: TableStore, delivery_no: int) ->
 
 def newest_versions(rows: DataFrame) -> DataFrame:
     """Per product, the lowest tier and any restrictions among the rows of its highest version."""
-    version = F.col("version_no")
+    version, tier = F.col("version_no"), F.col("tier")
     newest = F.max(version)
-    # The complement reverses the order of tiers, and null ranks below any of them.
-    tier = F.max(F.struct(version, F.bitwise_not("tier").alias("reversed")))["reversed"]
+
+    def in_newest(condition: Column) -> Column:
+        return F.max(F.when(condition, version)).eqNullSafe(newest)
+
+    # By version, then by falling tier. One number, unlike a struct, allows a hash aggregate.
+    preference = version.cast("long") * 2**32 + (2**31 - 1 - tier.cast("long"))
     return rows.groupBy(*_KEY).agg(
         newest.alias("version_no"),
-        F.bitwise_not(tier).alias("tier"),
-        *(F.max(F.when(F.col(r), version)).eqNullSafe(newest).alias(r) for r in RESTRICTIONS),
+        F.when(in_newest(tier.isNotNull()), F.max_by(tier, preference)).alias("tier"),
+        *(in_newest(F.col(name)).alias(name) for name in RESTRICTIONS),
     )

@@ -93,6 +93,11 @@ def in_order(values: Iterable[tuple]) -> list[tuple]:
     return sorted(values, key=lambda row: tuple(map(comparable, row)))
 
 
+def physical_plan(frame: DataFrame) -> str:
+    """The plan as text; after the frame has been collected, as it really ran."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def sql_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each landed table."""
     connection = duckdb.connect()

@@ -121,7 +121,7 @@ class TestDrugs:
         ])
         exclusions = raw(spark, "exclusions", "contract_id plan_id rxcui", [("H1", "1", "9")] * 2)
         index = drugs.drug_index(
-            listings.drug_dim(listings.listing_flags(products)),
+            listings.drug_dim(listings.formulary_drug(products)),
             products.select("formulary_id").distinct(),
             exclusions,
             drugs.best_names(raw(spark, "vocabulary", "rxcui", [])),

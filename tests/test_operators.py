@@ -15,10 +15,11 @@ from caregrid.operators.components import connected_components
 from caregrid.operators.concurrency import together
 from caregrid.operators.conditions import Condition, Rule, all_of, fired_rules, matches_of_each
 from caregrid.operators.documents import assemble
+from caregrid.operators.joins import enrich, lookup
 from caregrid.operators.rows import append_all, keep_first, latest_vintage, top_per_group
 from caregrid.operators.selection import Quotas, diverse_top
-from caregrid.operators.skew import lookup, split_hot_groups
-from tests.support import rows, table
+from caregrid.operators.skew import split_hot_groups
+from tests.support import physical_plan, rows, table
 
 
 def test_the_first_row_wins_whole_even_with_nulls(spark):
@@ -41,7 +42,7 @@ def test_top_rows_are_cut_before_the_shuffle(scattered):
     frame = scattered.range(100, numPartitions=3).withColumn("parity", F.col("id") % 2)
     top = top_per_group(frame, ["parity"], [F.desc("id")], 2, "place")
     assert sorted(map(tuple, top.collect())) == [(96, 0, 2), (97, 1, 2), (98, 0, 1), (99, 1, 1)]
-    assert "row_number(), 2, Partial" in top._jdf.queryExecution().executedPlan().toString()
+    assert "row_number(), 2, Partial" in physical_plan(top)
 
 
 def test_hot_groups_include_the_null_key(spark):
@@ -62,12 +63,20 @@ def test_a_lookup_of_aggregates_splits_its_hot_key_where_a_plain_join_cannot(sca
 
     def is_split(joined):
         assert len(joined.collect()) == 50_000
-        return "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+        return "skew=true" in physical_plan(joined)
 
     assert is_split(lookup(facts, counts, "key"))
     assert not is_split(facts.join(counts, "key", "left"))
 
 
+@pytest.mark.parametrize(("limit", "join"), [(1_000, "BroadcastHashJoin"), (100, "SortMergeJoin")])
+def test_a_dimension_is_broadcast_only_if_it_measures_small(scattered, limit, join):
+    dimension = table(scattered, "id long, name string", [(1, "long name" * 20)])
+    joined = enrich(scattered.range(2), dimension, "id", broadcast_bytes=limit)
+    assert rows(joined) == [(0, None), (1, "long name" * 20)]
+    assert join in physical_plan(joined)
+
+
 def test_concurrent_actions_all_finish_before_a_failure_is_raised(spark):
     finished = []
     with pytest.raises(ZeroDivisionError):
