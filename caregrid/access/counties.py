@@ -21,7 +21,9 @@ TRIAL_COUNTIES = 10
 
 def clean_vulnerability(svi: DataFrame) -> DataFrame:
     """Each county's ``svi``, from 0 to 1. The file writes -999 where it has none."""
-    rows = svi.select("line_no", zero_padded("fips", 5).alias("fips"), number("rpl_themes").alias("svi"))
+    rows = svi.select(
+        "line_no", zero_padded("fips", 5).alias("fips"), number("rpl_themes").alias("svi")
+    )
     return keep_first(rows.dropna().where(F.col("svi") >= 0), ["fips"])
 
 
@@ -43,7 +45,8 @@ def enrollment_penetration(enrollment: DataFrame) -> DataFrame:
         integer("ma_and_oth_benes").cast("long").alias("ma_benes"),
     )
     usable = rows.dropna().where((F.length("fips") == 5) & (F.col("medicare_benes") != 0))
-    return keep_first(usable, ["fips"]).withColumn("ma_pct", rate("ma_benes", "medicare_benes", 100))
+    share = rate("ma_benes", "medicare_benes", 100)
+    return keep_first(usable, ["fips"]).withColumn("ma_pct", share)
 
 
 def provider_roster(clinicians: DataFrame, specialty: str = EYE_SPECIALTY) -> DataFrame:
@@ -55,7 +58,7 @@ def provider_roster(clinicians: DataFrame, specialty: str = EYE_SPECIALTY) -> Da
 
 
 def providers_per_county(roster: DataFrame, zip_counties: DataFrame) -> DataFrame:
-    """``eye_providers`` by county. They are counted per ZIP first, so a busy ZIP joins as one row."""
+    """``eye_providers`` by county, counted per ZIP first so that a busy ZIP joins as one row."""
     per_zip = roster.groupBy(F.col("zip5").alias("zcta")).count()
     placed = per_zip.join(zip_counties, "zcta")
     return placed.groupBy("fips").agg(F.sum("count").alias("eye_providers"))

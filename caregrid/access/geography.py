@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregrid.codes import STATE_JURISDICTION
@@ -10,7 +12,7 @@ from caregrid.functions.columns import decode, or_else
 from caregrid.functions.numbers import number
 from caregrid.functions.text import county_fips, zero_padded
 from caregrid.operators.joins import enrich
-from caregrid.operators.rows import keep_first
+from caregrid.operators.rows import append_all, keep_first
 
 METROPOLITAN = "Metropolitan Statistical Area"
 METRO_UNIT = "cbsa"
@@ -27,7 +29,8 @@ def clean_counties(gazetteer: DataFrame) -> DataFrame:
         number("intptlat").alias("lat"),
         number("intptlong").alias("lon"),
     )
-    return keep_first(counties, ["fips"]).withColumn("mac", decode("state_code", STATE_JURISDICTION))
+    mac = decode("state_code", STATE_JURISDICTION)
+    return keep_first(counties, ["fips"]).withColumn("mac", mac)
 
 
 def clean_metro_crosswalk(metro: DataFrame) -> DataFrame:
@@ -67,7 +70,7 @@ def largest_overlap(overlap: DataFrame) -> DataFrame:
 
 
 def zip_units(zip_counties: DataFrame, county_units: DataFrame) -> DataFrame:
-    """:func:`largest_overlap` with the county's ``unit_id``, which is null for an unknown county."""
+    """:func:`largest_overlap` with the county's ``unit_id``; null for an unknown county."""
     placed = zip_counties.join(county_units.select("fips", "unit_id"), "fips", "left")
     return placed.select(*zip_counties.columns, "unit_id")
 
@@ -77,3 +80,14 @@ def with_unit(rows: DataFrame, zips: DataFrame, keep_unplaced: bool = False) ->
     units = zips.select(F.col("zcta").alias("zip5"), "unit_id").dropna()
     placed = enrich(rows, units, "zip5", "left" if keep_unplaced else "inner")
     return placed.select(*rows.columns, "unit_id")
+
+
+def distinct_states(lists: Mapping[str, DataFrame]) -> DataFrame:
+    """For each named table, the codes in its ``states`` arrays, numbered, with their row counts."""
+    states = append_all(
+        rows.select(F.lit(name).alias("list_name"), F.explode("states").alias("state_code"))
+        for name, rows in lists.items()
+    )
+    counts = states.groupBy("list_name", "state_code").agg(F.count("*").alias("n_rows"))
+    row_no = F.row_number().over(Window.partitionBy("list_name").orderBy("state_code"))
+    return counts.select("list_name", "state_code", row_no.alias("row_no"), "n_rows")

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregrid.access import (
     coverage_gaps,
+    geography,
     payments,
     peers,
     policy,
@@ -20,8 +21,7 @@ from caregrid.access import (
 )
 from caregrid.access.model import AccessModel
 from caregrid.coverage.model import CoverageModel
-from caregrid.operators.conditions import Condition, all_of, fired_rules, matches_of_each
-from caregrid.operators.rows import append_all
+from caregrid.operators.conditions import Condition, all_of, matches_of_each
 from caregrid.sources.tables import LandedTables
 
 PAYMENT_STATES = ("AL", "AZ", "LA", "NC", "TX")
@@ -130,14 +130,8 @@ def distinct_states(spark: SparkSession, folder: str) -> DataFrame:
     """The states that any plan serves, and the states of the selected units."""
     plans = CoverageModel(spark, LandedTables(spark, folder)).plans_with_states
     selection = screen.select_units(_model(spark, folder).scores)
-    lists = {"plans": (plans, F.col("states")), "selection": (selection, screen.state_list())}
-    states = append_all(
-        rows.select(F.lit(name).alias("list_name"), F.explode(codes).alias("state_code"))
-        for name, (rows, codes) in lists.items()
-    )
-    row_no = F.row_number().over(Window.partitionBy("list_name").orderBy("state_code"))
-    counts = states.groupBy("list_name", "state_code").agg(F.count("*").alias("n_rows"))
-    return counts.select("list_name", "state_code", row_no.alias("row_no"), "n_rows")
+    lists = {"plans": plans, "selection": selection.withColumn("states", screen.state_list())}
+    return geography.distinct_states(lists)
 
 
 def attributed_services(spark: SparkSession, folder: str) -> DataFrame:
@@ -244,11 +238,7 @@ def policy_summary(
 def national_scorecards(spark: SparkSession, folder: str) -> DataFrame:
     """Every unit scored and ranked against the whole country, with its number of actions."""
     model = _model(spark, folder).pin("zip_units", "units")
-    cards = scorecards.scorecards(model.units, model.details)
-    n_actions = F.size(fired_rules(cards, scorecards.RULES)).cast("long").alias("n_actions")
-    scores = ["unit_id", *scorecards.DIMENSIONS, "composite"]
-    ranked = scorecards.with_composite_rank(cards.select(*scores, n_actions))
-    return ranked.select(*scores, "composite_rank", "n_actions")
+    return scorecards.league_table(scorecards.scorecards(model.units, model.details))
 
 
 def unit_peer_groups(spark: SparkSession, folder: str) -> DataFrame:

@@ -129,10 +129,12 @@ def scorecards(
     )
 
 
-def with_composite_rank(cards: DataFrame) -> DataFrame:
-    """Add ``composite_rank``, which is 1 for the highest composite and is shared by ties."""
-    ranked = with_ranks(cards, "unit_id", {"standing": "composite"})
-    return ranked.select(*cards.columns, rank_from_top("standing").alias("composite_rank"))
+def league_table(cards: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
+    """Each unit's scores, its rank by composite, which ties share, and its number of actions."""
+    scores = ["unit_id", *DIMENSIONS, "composite"]
+    n_actions = F.size(fired_rules(cards, rules)).cast("long").alias("n_actions")
+    ranked = with_ranks(cards.select(*scores, n_actions), "unit_id", {"standing": "composite"})
+    return ranked.select(*scores, rank_from_top("standing").alias("composite_rank"), "n_actions")
 
 
 def unit_actions(cards: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:

@@ -103,7 +103,8 @@ def county_screen(
 def select_units(scores: DataFrame, quotas: Quotas = QUOTAS) -> DataFrame:
     """The best-scoring units, mixed over metro areas, single counties and jurisdictions."""
     score = F.col("screen_score")
-    return diverse_top(scores, [score.isNull(), -score, F.col("unit_id")], "unit_type", "mac", quotas)
+    best_first = [score.isNull(), -score, F.col("unit_id")]
+    return diverse_top(scores, best_first, "unit_type", "mac", quotas)
 
 
 def selection_checks(selection: DataFrame, quotas: Quotas = QUOTAS) -> list[Check]:

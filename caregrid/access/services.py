@@ -105,7 +105,7 @@ def provider_percentiles(services: DataFrame) -> DataFrame:
 
 
 def payment_quantiles(services: DataFrame) -> DataFrame:
-    """Benchmarks of the average payment per billing code, from summaries that merge across tasks."""
+    """Benchmarks of the average payment per billing code, from mergeable summaries."""
     estimates = F.percentile_approx("avg_payment", list(QUANTILES.values()), _QUANTILE_ACCURACY)
     return (
         typed_services(services)

@@ -6,6 +6,8 @@ The functions take any number of comparisons at once, as a table of chosen plans
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from caregrid.coverage.costs import INITIAL_PHASE, MONTH_SUPPLY, TERMS, with_ret
 from caregrid.coverage.plans import FORMULARY_FIGURES
 from caregrid.functions.numbers import integer
 from caregrid.functions.text import plan_key
-from caregrid.operators.joins import lookup
+from caregrid.operators.joins import enrich, lookup
 from caregrid.operators.rows import top_per_group
 
 MAX_PLANS = 4
@@ -21,6 +23,17 @@ TEXT_METRICS = ("plan_key", "plan_type", "snp")
 NUMBER_METRICS = ("premium", "deductible", *FORMULARY_FIGURES, "n_excluded")
 
 
+def chosen_plans(plans: DataFrame, comparisons: Mapping[str, Sequence[str]]) -> DataFrame:
+    """Choose plans by key. The column ``comparison`` has the name of their list."""
+    slots = []
+    for name, keys in comparisons.items():
+        if not 2 <= len(set(keys)) == len(keys) <= MAX_PLANS:
+            raise ValueError(f"comparison '{name}' needs 2 to {MAX_PLANS} different plans")
+        slots += [(key, name, slot) for slot, key in enumerate(keys, start=1)]
+    schema = "plan_key string, comparison string, slot int"
+    return enrich(plans, plans.sparkSession.createDataFrame(slots, schema), "plan_key", "inner")
+
+
 def cheapest_plans(plans: DataFrame, by: str = "contract_id") -> DataFrame:
     """For each group of at least two plans, choose those with the lowest premiums."""
     order = [F.asc_nulls_last("premium"), "plan_key"]

@@ -147,7 +147,7 @@ def drug_cost_sharing(
     watched = with_position(drugs.select("rxcui"), ["rxcui"], "slot")
     slots = F.explode(F.sequence(F.lit(0), F.lit(max(watched.count() - 1, 0)))).alias("slot")
     known = formularies.select("formulary_id", F.lit(True).alias("has_listings"))
-    offers = lookup(plans.select("plan_key", "formulary_id", "suppressed_yn"), known, "formulary_id")
+    offers = lookup(plans, known, "formulary_id")
     grid = enrich(spread(offers, "plan_key").select("*", slots), watched, "slot", "inner")
 
     terms = listings.select("formulary_id", "rxcui", "tier", is_restricted().alias("restricted"))

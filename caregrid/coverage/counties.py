@@ -26,7 +26,7 @@ def with_state_code(locator: DataFrame) -> DataFrame:
 
 
 def name_forms(table: DataFrame, name: str) -> DataFrame:
-    """Add the name's ``norm_name``, ``short_name`` (no designator) and ``tight_name`` (no spaces)."""
+    """Add the name's normal form, that without a designator, and that without spaces too."""
     short = without_designator("norm_name")
     return table.withColumn("norm_name", normalized(name)).withColumns(
         {"short_name": short, "tight_name": without_spaces(short)}

@@ -1,8 +1,8 @@
-"""The nested documents that the coverage build publishes."""
+"""The nested documents that the coverage build publishes, and flat views of them."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregrid import codes
@@ -10,9 +10,9 @@ from caregrid.coverage.costs import cost_rows, insulin_rows
 from caregrid.coverage.drugs import EXCLUSION_TERMS, NAME_ORDER, with_names
 from caregrid.coverage.listings import LIMITS, RESTRICTIONS
 from caregrid.coverage.status import status_character, unlisted_vector
-from caregrid.functions.columns import constant
+from caregrid.functions.columns import constant, or_else
 from caregrid.functions.text import contract_plan
-from caregrid.operators.documents import assemble
+from caregrid.operators.documents import ENTRY_OFFSET, assemble
 from caregrid.operators.joins import lookup
 
 _CODE_LABELS = {
@@ -55,6 +55,27 @@ def drug_documents(
     )
 
 
+def drug_entries(documents: DataFrame) -> DataFrame:
+    """The drug documents as one row per formulary, excluding plan and indication."""
+
+    def entry(section: str, ref_id: Column, detail: Column, terms: Column | None = None) -> Column:
+        fields = {name: F.lit(None) if terms is None else terms[name] for name in ("tier", *LIMITS)}
+        fields = {"section": F.lit(section), "ref_id": ref_id, **fields, "detail": detail}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
+
+    entries = F.concat(
+        F.transform(
+            F.map_entries("formularies"),
+            lambda e: entry("formulary", e["key"], e["value"]["status"], e["value"]),
+        ),
+        F.transform(
+            "excluded_by", lambda e: entry("excluded", e["contract_plan"], e["plan_name"], e)
+        ),
+        F.transform("indications", lambda e: entry("indication", e["contract_plan"], e["disease"])),
+    )
+    return documents.select("rxcui", "drug_name", F.inline(entries))
+
+
 def plan_documents(
     plans: DataFrame,
     costs: DataFrame,
@@ -81,6 +102,24 @@ def plan_documents(
     )
 
 
+def plan_totals(documents: DataFrame) -> DataFrame:
+    """The sizes and control sums of each plan document's lists."""
+
+    def sum_of(values: Column) -> Column:
+        return F.sum(F.aggregate(values, F.lit(0.0), lambda so_far, x: so_far + or_else(x, 0.0)))
+
+    amounts = F.concat(*(f"costs.{channel}.amount" for channel in codes.CHANNELS))
+    copays = F.concat(*(f"insulin.{channel}.copay" for channel in codes.CHANNELS))
+    lists = ("costs", "insulin", "excluded", "indications")
+    return documents.groupBy("plan_key").agg(
+        *(F.sum(F.size(name)).alias(f"n_{name}") for name in lists),
+        sum_of(amounts).alias("cost_amount_sum"),
+        F.sum(F.size(F.filter(amounts, F.isnull))).alias("n_null_amounts"),
+        sum_of(copays).alias("insulin_copay_sum"),
+        F.min(F.array_min("excluded.drug_name")).alias("first_excluded_name"),
+    )
+
+
 def formulary_documents(formularies: DataFrame, listings: DataFrame, names: DataFrame) -> DataFrame:
     """Per formulary: its listings in name order."""
     entries = with_names(listings, names).select(
@@ -89,6 +128,18 @@ def formulary_documents(formularies: DataFrame, listings: DataFrame, names: Data
     return assemble(formularies.select("formulary_id"), "formulary_id", {"listings": entries})
 
 
+def formulary_entries(documents: DataFrame) -> DataFrame:
+    """The formulary documents as one row per listing, with its place in the document."""
+    entries = documents.select("*", F.posexplode("listings").alias("place", "entry"))
+    fields = ("drug_name", "brand_generic", "tier", *RESTRICTIONS, *LIMITS, "selected")
+    return entries.select(
+        "formulary_id",
+        "entry.rxcui",
+        (F.col(ENTRY_OFFSET) + F.col("place") + 1).alias("row_no"),
+        *(f"entry.{field}" for field in fields),
+    )
+
+
 def county_documents(counties: DataFrame, served: DataFrame, plan_order: DataFrame) -> DataFrame:
     """Per county: the positions of its plans in the plan index."""
     positions = lookup(served, plan_order, "plan_key").select("fips", "plan_idx")

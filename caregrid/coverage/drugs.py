@@ -23,6 +23,8 @@ DOSE_FORM_TYPE = "DF"
 PRIMARY_SOURCE = "RXNORM"
 SECONDARY_SOURCE = "HISTORY"
 
+# The plan files that mention drugs.
+DRUG_INPUTS = ("products", "exclusions", "indications")
 NAME_ORDER = ("drug_name", "rxcui")
 EXCLUSION_TERMS = ("tier", "pa", "st", "ql", "capped", "ql_amount", "ql_days")
 _UNNAMED = {"drug_name": "(unknown)", "tty": "", "brand_generic": "", "origin": "none"}

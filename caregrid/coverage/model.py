@@ -86,7 +86,7 @@ class CoverageModel(Model):
 
     @cached_property
     def drug_universe(self) -> DataFrame:
-        return drugs.drug_universe(*map(self.raw, ("products", "exclusions", "indications")))
+        return drugs.drug_universe(*map(self.raw, drugs.DRUG_INPUTS))
 
     @cached_property
     def best_names(self) -> DataFrame:

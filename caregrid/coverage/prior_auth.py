@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from caregrid.coverage.listings import LISTING_KEY
 from caregrid.functions.columns import or_else
-from caregrid.functions.numbers import total
+from caregrid.functions.numbers import rounded, total
 from caregrid.operators.joins import enrich
 from caregrid.operators.lineage import materialize
 
@@ -29,7 +29,9 @@ class HeldOutError(NamedTuple):
     baseline: float | None
 
 
-def predict_prior_auth(listings: DataFrame, formulary_stats: DataFrame, folds: int = 5) -> DataFrame:
+def predict_prior_auth(
+    listings: DataFrame, formulary_stats: DataFrame, folds: int = 5
+) -> DataFrame:
     """Give every listing a ``pa_probability``, learnt without every ``folds``-th formulary.
 
     The estimate starts from the drug's share of prior authorization on the training
@@ -74,7 +76,8 @@ def predict_prior_auth(listings: DataFrame, formulary_stats: DataFrame, folds: i
     ]
     effects = _ridge(rows.where(~F.col("held_out")), features, F.col("label") - F.col("prior"))
     estimate = sum((x * effect for x, effect in zip(features, effects)), start=F.col("prior"))
-    probability = _clamped(estimate, 0.0, 1.0).alias("pa_probability")
+    # Rounding hides the order in which tasks happened to add their sums.
+    probability = rounded(_clamped(estimate, 0.0, 1.0), 6).alias("pa_probability")
     return rows.select(*LISTING_KEY, "held_out", "pa", probability, "baseline")
 
 

@@ -8,12 +8,10 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
-from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregrid.codes import CHANNELS
 from caregrid.coverage import (
     checks,
     comparison,
@@ -29,16 +27,11 @@ from caregrid.coverage import (
     search,
     status,
 )
-from caregrid.coverage.listings import LIMITS, RESTRICTIONS
 from caregrid.coverage.model import CoverageModel
 from caregrid.coverage.search import DrugSearch, PlanSearch
-from caregrid.functions.columns import or_else
 from caregrid.operators import paging
-from caregrid.operators.concurrency import together
-from caregrid.operators.documents import ENTRY_OFFSET
 from caregrid.operators.lineage import materialize, scratch_folder
 from caregrid.operators.quality import enforce
-from caregrid.operators.ranking import with_position
 from caregrid.operators.rows import append_all
 from caregrid.sources.store import JsonStore, TableStore
 from caregrid.sources.tables import LandedTables
@@ -180,11 +173,16 @@ def county_plans(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def county_coverage(
-    spark: SparkSession, folder: str, plan_types: Sequence[str] = reach.MARKET_PLAN_TYPES
+    spark: SparkSession,
+    folder: str,
+    plan_types: Sequence[str] = reach.MARKET_PLAN_TYPES,
+    only_drugs: Sequence[str] | None = None,
 ) -> DataFrame:
-    """For every drug and county, the share of plans that cover it at all and without restriction."""
+    """For every drug and county, the share of plans that cover it at all and unrestricted."""
     model = _model(spark, folder)
-    return reach.county_coverage(model.products, model.plans, model.plans_by_county, plan_types)
+    return reach.county_coverage(
+        model.products, model.plans, model.plans_by_county, plan_types, only_drugs
+    )
 
 
 def approx_drug_reach(spark: SparkSession, folder: str) -> DataFrame:
@@ -241,19 +239,13 @@ def plan_formulary_browse(
 def sort_blanks_last(spark: SparkSession, folder: str) -> DataFrame:
     """Every plan's place by name, in both directions, and by premium; missing values go last."""
     shown = _model(spark, folder).plans.select("plan_key", "plan_name", "premium")
-    keyed = materialize(shown.withColumn("name_key", paging.name_sort_key("plan_name")))
-
-    def places(name: str, column: str, descending: bool) -> DataFrame:
-        order = [paging.blanks_last(column, descending), "plan_key"]
-        return with_position(keyed.select("plan_key", column), order, name, start=1).drop(column)
-
-    orders = together(
-        spark,
-        partial(places, "name_asc_no", "name_key", descending=False),
-        partial(places, "name_desc_no", "name_key", descending=True),
-        partial(places, "premium_desc_no", "premium", descending=True),
-    )
-    return reduce(lambda rows, order: rows.join(order, "plan_key"), orders, keyed.drop("name_key"))
+    orders = {
+        "name_asc_no": paging.blanks_last("name_key"),
+        "name_desc_no": paging.blanks_last("name_key", descending=True),
+        "premium_desc_no": paging.blanks_last("premium", descending=True),
+    }
+    keyed = shown.withColumn("name_key", paging.name_sort_key("plan_name"))
+    return paging.with_places(keyed, "plan_key", orders).drop("name_key")
 
 
 def paginate_plans(
@@ -337,7 +329,8 @@ def _prior_auth_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def prior_auth_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each listing's modelled chance of prior authorization, every fifth formulary held out."""
     predictions = _prior_auth_predictions(spark, folder)
-    log.info("held-out squared error: model %s, baseline %s", *prior_auth.held_out_error(predictions))
+    error = prior_auth.held_out_error(predictions)
+    log.info("held-out squared error: model %s, baseline %s", error.model, error.baseline)
     return predictions.drop("baseline")
 
 
@@ -358,23 +351,7 @@ def drug_documents(spark: SparkSession, folder: str) -> DataFrame:
         model.exclusions,
         model.indications,
     )
-
-    def entry(section: str, ref_id: Column, detail: Column, terms: Column | None = None) -> Column:
-        fields = {name: F.lit(None) if terms is None else terms[name] for name in ("tier", *LIMITS)}
-        fields = {"section": F.lit(section), "ref_id": ref_id, **fields, "detail": detail}
-        return F.struct(*(value.alias(name) for name, value in fields.items()))
-
-    entries = F.concat(
-        F.transform(
-            F.map_entries("formularies"),
-            lambda e: entry("formulary", e["key"], e["value"]["status"], e["value"]),
-        ),
-        F.transform(
-            "excluded_by", lambda e: entry("excluded", e["contract_plan"], e["plan_name"], e)
-        ),
-        F.transform("indications", lambda e: entry("indication", e["contract_plan"], e["disease"])),
-    )
-    return _published("drugs", nested, "rxcui").select("rxcui", "drug_name", F.inline(entries))
+    return documents.drug_entries(_published("drugs", nested, "rxcui"))
 
 
 def plan_documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -383,33 +360,11 @@ def plan_documents(spark: SparkSession, folder: str) -> DataFrame:
     nested = documents.plan_documents(
         model.plans, model.raw("costs"), model.raw("insulin"), model.exclusions, model.indications
     )
-
-    def sum_of(values: Column) -> Column:
-        return F.sum(F.aggregate(values, F.lit(0.0), lambda so_far, x: so_far + or_else(x, 0.0)))
-
-    amounts = F.concat(*(f"costs.{channel}.amount" for channel in CHANNELS))
-    copays = F.concat(*(f"insulin.{channel}.copay" for channel in CHANNELS))
-    lists = ("costs", "insulin", "excluded", "indications")
-    return _published("plans", nested, "plan_key").groupBy("plan_key").agg(
-        *(F.sum(F.size(name)).alias(f"n_{name}") for name in lists),
-        sum_of(amounts).alias("cost_amount_sum"),
-        F.sum(F.size(F.filter(amounts, F.isnull))).alias("n_null_amounts"),
-        sum_of(copays).alias("insulin_copay_sum"),
-        F.min(F.array_min("excluded.drug_name")).alias("first_excluded_name"),
-    )
+    return documents.plan_totals(_published("plans", nested, "plan_key"))
 
 
 def formulary_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A JSON document per formulary, read back as its listings in stored order."""
     model = _model(spark, folder).pin("listings", "best_names", "formularies")
     nested = documents.formulary_documents(model.formularies, model.listings, model.best_names)
-    entries = _published("formularies", nested, "formulary_id").select(
-        "formulary_id", ENTRY_OFFSET, F.posexplode("listings").alias("place", "entry")
-    )
-    fields = ("drug_name", "brand_generic", "tier", *RESTRICTIONS, *LIMITS, "selected")
-    return entries.select(
-        "formulary_id",
-        "entry.rxcui",
-        (F.col(ENTRY_OFFSET) + F.col("place") + 1).alias("row_no"),
-        *(f"entry.{field}" for field in fields),
-    )
+    return documents.formulary_entries(_published("formularies", nested, "formulary_id"))

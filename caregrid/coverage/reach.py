@@ -70,15 +70,17 @@ def county_coverage(
     plans: DataFrame,
     served: DataFrame,
     plan_types: Sequence[str] = MARKET_PLAN_TYPES,
+    only_drugs: Sequence[str] | None = None,
 ) -> DataFrame:
     """For every drug and county, the share of its plans that cover the drug, and do so freely.
 
     ``served`` holds the distinct pairs of ``fips`` and ``plan_key``. Plans never meet listings:
     they are counted per county and formulary, and these counts weight the formularies' drug sets.
     """
+    wanted = listings if only_drugs is None else listings.where(F.col("rxcui").isin(*only_drugs))
     sets, offers = together(
         plans.sparkSession,
-        lambda: drug_sets(listings),
+        lambda: drug_sets(wanted),
         lambda: materialize(plans_per_formulary(served, "fips", plans, listings, plan_types)),
     )
     counts = weighted_member_counts(
@@ -96,7 +98,7 @@ def county_coverage(
 
 
 def drug_reach(listings: DataFrame, plans: DataFrame, area: DataFrame) -> DataFrame:
-    """For each drug, its exact number of plans and about how many contracts and counties it reaches.
+    """For each drug, its number of plans and about how many contracts and counties it reaches.
 
     Distinct counts cannot be added across formularies, but their sketches can be united. So
     each formulary is sketched once, and no row is ever made for a drug and a plan or county.

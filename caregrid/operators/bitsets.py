@@ -69,8 +69,8 @@ def weighted_member_counts(
     n_owners, n_sets = keys.agg(*map(F.approx_count_distinct, (owner, set_id))).first()
     member_blocks = max(math.ceil(n_members / (tile.words * WORD_BITS)), 1)
     set_blocks = n_sets // tile.sets + 1
-    idle_cores = weights.sparkSession.sparkContext.defaultParallelism // (member_blocks * set_blocks)
-    owner_blocks = max(n_owners // tile.owners + 1, idle_cores)
+    cores = weights.sparkSession.sparkContext.defaultParallelism
+    owner_blocks = max(n_owners // tile.owners + 1, cores // (member_blocks * set_blocks))
 
     left = weights.withColumns({
         "_member_block": _every_block(member_blocks),
@@ -114,7 +114,8 @@ def _tile_multiplier(
 
     def multiply(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
         first_word = key[0].as_py() * n_words
-        members = np.arange(first_word * WORD_BITS, min((first_word + n_words) * WORD_BITS, n_members))
+        first_member = first_word * WORD_BITS
+        members = np.arange(first_member, min(first_member + n_words * WORD_BITS, n_members))
         owners, sets = pc.unique(left[owner]), pc.unique(left[set_id])
         right = right.filter(pc.is_in(right[set_id], sets))
 

@@ -7,7 +7,6 @@ import threading
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
 
 from caregrid.errors import CaregridError
 

@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.functions.columns import ColumnOrName, as_column, constant
 from caregrid.functions.names import natural_key, normalized
+from caregrid.operators.concurrency import together
+from caregrid.operators.lineage import materialize
 from caregrid.operators.ranking import with_position
 
 
@@ -22,6 +25,17 @@ def blanks_last(value: ColumnOrName, descending: bool = False) -> Column:
     return F.desc_nulls_last(value) if descending else F.asc_nulls_last(value)
 
 
+def with_places(table: DataFrame, key: str, orders: Mapping[str, Column]) -> DataFrame:
+    """Add each row's place from 1 in several orders. Ties go by the unique ``key``."""
+    table = materialize(table)
+
+    def places(name: str) -> DataFrame:
+        return with_position(table, [orders[name], key], name, start=1).select(key, name)
+
+    numbered = together(table.sparkSession, *(partial(places, name) for name in orders))
+    return reduce(lambda rows, more: rows.join(more, key), numbered, table)
+
+
 def pages(
     table: DataFrame, order: Sequence[ColumnOrName], requested: Sequence[int], page_size: int
 ) -> DataFrame:

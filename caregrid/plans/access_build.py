@@ -99,11 +99,12 @@ class AccessBuild:
         return {"n_selected": self.decisions.current("selection").rows, "checks_passed": passed}
 
     def deepdive(self) -> Report:
-        """Store the selected units' services, sites and trials, and what concerns their providers."""
+        """Store the selected units' services, sites and trials, and their providers' ties."""
         selection = self.decisions.read("selection")
         chosen_counties = self.work.read("county_screen").join(selection, "unit_id", "left_semi")
         model = AccessModel(self.spark, self.inputs)
-        model.zip_units = materialize(geography.zip_units(model.zip_counties, chosen_counties).dropna())
+        chosen_zips = geography.zip_units(model.zip_counties, chosen_counties)
+        model.zip_units = materialize(chosen_zips.dropna(subset="unit_id"))
 
         providers = self.work.write("detail/providers", model.services)
         cohort = providers.select("npi").distinct()
@@ -133,7 +134,8 @@ class AccessBuild:
             *map(self.detail, ("providers", "entities", "trials", "affiliations", "articles"))
         )
         selection = self.decisions.read("selection")
-        self.work.write("scorecards", scorecards.scorecards(selection, details, self.settings.weights))
+        cards = scorecards.scorecards(selection, details, self.settings.weights)
+        self.work.write("scorecards", cards)
         return {"n_scorecards": self.work.current("scorecards").rows}
 
     def actions(self) -> Report:

@@ -1,6 +1,6 @@
 """A Spark session with the settings that suit these jobs.
 
-The library gives the same results on any session; these settings make it faster and tidier.
+The library runs on any session; these settings make it faster and tidier.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ SETTINGS = {
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Without this, a saved page with a repeated JSON key is set aside as unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # A build generates more classes than the default cache holds, and adds no per-session code.
     "spark.sql.codegen.cache.maxEntries": "2000",

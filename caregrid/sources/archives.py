@@ -9,7 +9,7 @@ from __future__ import annotations
 import io
 import itertools
 import zipfile
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
 
 import pyarrow as pa
@@ -43,6 +43,25 @@ def read_member_lines(
     return _read_archives(spark, folder, ["line"], lines)
 
 
+def read_member_table(
+    spark: SparkSession,
+    folder: str,
+    headers: Mapping[str, str],
+    delimiter: str = ",",
+    encoding: str = "UTF-8",
+    suffix: str | None = None,
+) -> DataFrame:
+    """As :func:`read_member_lines`, but with each column of ``headers`` found by its header."""
+    rows = partial(
+        unzip.member_rows,
+        suffix=suffix or "",
+        columns=list(headers.values()),
+        delimiter=delimiter,
+        encoding=encoding,
+    )
+    return _read_archives(spark, folder, list(headers), rows)
+
+
 def read_vocabulary(
     spark: SparkSession, folder: str, suffix: str | None = VOCABULARY_SUFFIX
 ) -> DataFrame:
@@ -82,7 +101,7 @@ def _read_archives(
     spark: SparkSession,
     folder: str,
     columns: Sequence[str],
-    rows_of: Callable[[zipfile.ZipFile], Iterator[tuple[str | None, ...]]],
+    rows_of: Callable[[zipfile.ZipFile], unzip.Rows],
 ) -> DataFrame:
     schema = ", ".join(["archive string", "row_no bigint", *(f"`{c}` string" for c in columns)])
     if not Folder(spark, folder).holds(""):

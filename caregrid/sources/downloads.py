@@ -85,7 +85,7 @@ class Downloads:
     """A folder of downloads. Only what a job reads has to be there.
 
     * the seven plan files, under their published names
-    * the files of ``TEXT_FILES``
+    * the files of ``TEXT_FILES``, each as it is or as the first member of a zip of that name
     * ``vocabulary/*.zip`` and ``policy/*.zip``
     * ``entities.csv``, or else older exports in ``entities/``
     * ``pages/<dataset>/*``, one saved response per file, in page order by name
@@ -106,17 +106,14 @@ class Downloads:
             rows = read_plan_file(spark, self.folder.path, _PLAN_LAYOUTS[name])
             return _in_file_order(rows) if "line_no" in INPUT_COLUMNS[name] else rows
         if name in TEXT_FILES:
-            file_name, delimiter, headers, encoding = TEXT_FILES[name]
-            path = self._required(file_name)
-            return _in_file_order(delimited.read_delimited(spark, path, headers, delimiter, encoding))
+            return self._text_table(*TEXT_FILES[name])
         if name in PAGED_FIELDS:
             return self._paged_table(name)
         if name in POLICY_TOKENS:
             token = POLICY_TOKENS[name]
             return archives.read_nested_table(spark, path_of("policy"), token, INPUT_COLUMNS[name])
         if name == "vocabulary":
-            rows = archives.read_vocabulary(spark, self._required("vocabulary"))
-            return with_position(rows, ["archive", "row_no"], "line_no", start=1)
+            return _in_archive_order(archives.read_vocabulary(spark, self._required("vocabulary")))
         if name == "entities":
             rows = delimited.read_entities(spark, path_of("entities.csv"), path_of("entities"))
             return _in_file_order(rows) if rows.inputFiles() else _empty(spark, name)
@@ -129,6 +126,18 @@ class Downloads:
             raise MissingInputError(f"{self.folder.path} has no '{name}'")
         return self.folder.path_of(name)
 
+    def _text_table(
+        self, name: str, delimiter: str, headers: Mapping[str, str], encoding: str
+    ) -> DataFrame:
+        zipped = f"{name.rpartition('.')[0]}.zip"
+        if self.folder.holds(zipped):
+            path = self.folder.path_of(zipped)
+            rows = archives.read_member_table(self.spark, path, headers, delimiter, encoding)
+            return _in_archive_order(rows)
+        path = self._required(name)
+        rows = delimited.read_delimited(self.spark, path, headers, delimiter, encoding)
+        return _in_file_order(rows)
+
     def _paged_table(self, name: str) -> DataFrame:
         self._required(f"pages/{name}")
         records = pages.typed_records(self._page_files([name]), "map<string,string>")
@@ -155,6 +164,10 @@ class Downloads:
         return files.join(with_position(files.select(*key), key, "page_id", start=1), key)
 
 
+def _in_archive_order(rows: DataFrame) -> DataFrame:
+    return with_position(rows, ["archive", "row_no"], "line_no", start=1)
+
+
 def _in_file_order(rows: DataFrame) -> DataFrame:
     """Add ``line_no`` to rows straight from a file scan.
 

@@ -66,7 +66,7 @@ def find_file(delivery: Folder, layout: Layout) -> str:
 
 def checked_header(delivery: Folder, name: str, layout: Layout) -> list[str]:
     """The file's header, which may differ from the layout only in case and surrounding spaces."""
-    header = delivery.first_line(name, layout.encoding).removeprefix("﻿").split("|")
+    header = delivery.first_line(name, layout.encoding).removeprefix("\ufeff").split("|")
     fields = [field.strip(" ").lower() for field in header]
     if [_HEADER_ALIASES.get(field, field) for field in fields] != layout.columns:
         raise LayoutError(f"'{name}' has the fields {fields}, but its layout is {layout.columns}")

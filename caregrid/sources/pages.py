@@ -51,7 +51,8 @@ def typed_records(pages: DataFrame, record_type: str) -> DataFrame:
         _parsed(pages)
         .select("page_id", "dataset", elements)
         .where(F.col("place").isNotNull())
-        .select("page_id", "dataset", (F.col("place").cast("long") + 1).alias("record_no"), "record")
+        .withColumn("record_no", F.col("place").cast("long") + 1)
+        .select("page_id", "dataset", "record_no", "record")
     )
 
 

@@ -8,48 +8,64 @@ import sys
 import zipfile
 from collections.abc import Iterator, Sequence
 
+Rows = Iterator[tuple[str | None, ...]]
+
 
 def member_lines(archive: zipfile.ZipFile, suffix: str, encoding: str) -> Iterator[tuple[str]]:
     """The lines of the first file whose name ends in ``suffix``, in any case."""
-    names = (name for name in _file_names(archive) if name.lower().endswith(suffix.lower()))
-    name = next(names, None)
-    if name is None:
-        raise FileNotFoundError(f"{archive.filename} has no member ending in '{suffix}'")
-    with io.TextIOWrapper(archive.open(name), encoding=encoding) as text:
+    with io.TextIOWrapper(archive.open(_first_member(archive, suffix)), encoding=encoding) as text:
         for line in text:
             yield (line.removesuffix("\n"),)
 
 
+def member_rows(
+    archive: zipfile.ZipFile, suffix: str, columns: Sequence[str], delimiter: str, encoding: str
+) -> Rows:
+    """The rows of the first file whose name ends in ``suffix``, which starts with a header."""
+    return _rows(archive, _first_member(archive, suffix), columns, delimiter, encoding)
+
+
 def nested_csv_rows(
     archive: zipfile.ZipFile, token: str, columns: Sequence[str], delimiter: str, encoding: str
-) -> Iterator[tuple[str | None, ...]]:
+) -> Rows:
     """The rows of the table named by ``token`` in the archive and in each zip directly in it."""
-    yield from _csv_rows(archive, token, columns, delimiter, encoding)
+    for level in _with_inner_archives(archive):
+        # Related tables extend a table's name, so the shortest match is the table itself.
+        base_names = {name: name.rpartition("/")[2].lower() for name in _file_names(level)}
+        matches = [
+            (len(base), base, name)
+            for name, base in base_names.items()
+            if base.endswith(".csv") and token in base
+        ]
+        if matches:
+            yield from _rows(level, min(matches)[2], columns, delimiter, encoding)
+
+
+def _with_inner_archives(archive: zipfile.ZipFile) -> Iterator[zipfile.ZipFile]:
+    yield archive
     for name in _file_names(archive):
         if name.lower().endswith(".zip"):
             with zipfile.ZipFile(io.BytesIO(archive.read(name))) as inner:
-                yield from _csv_rows(inner, token, columns, delimiter, encoding)
+                yield inner
 
 
-def _csv_rows(
-    archive: zipfile.ZipFile, token: str, columns: Sequence[str], delimiter: str, encoding: str
-) -> Iterator[tuple[str | None, ...]]:
-    # Related tables extend a table's name, so the shortest match is the table itself.
-    base_names = {name: name.rpartition("/")[2].lower() for name in _file_names(archive)}
-    matches = [
-        (len(base), base, name)
-        for name, base in base_names.items()
-        if base.endswith(".csv") and token in base
-    ]
-    if not matches:
-        return
+def _rows(
+    archive: zipfile.ZipFile, name: str, columns: Sequence[str], delimiter: str, encoding: str
+) -> Rows:
     csv.field_size_limit(sys.maxsize)
-    with io.TextIOWrapper(archive.open(min(matches)[2]), encoding=encoding, newline="") as text:
+    with io.TextIOWrapper(archive.open(name), encoding=encoding, newline="") as text:
         lines = csv.reader(text, delimiter=delimiter)
         header = [field.strip().lower() for field in next(lines, [])]
         for line in filter(None, lines):
             fields = dict(zip(header, line))
-            yield tuple(fields.get(column) or None for column in columns)
+            yield tuple(fields.get(column.lower()) or None for column in columns)
+
+
+def _first_member(archive: zipfile.ZipFile, suffix: str) -> str:
+    for name in _file_names(archive):
+        if name.lower().endswith(suffix.lower()):
+            return name
+    raise FileNotFoundError(f"{archive.filename} has no member ending in '{suffix}'")
 
 
 def _file_names(archive: zipfile.ZipFile) -> list[str]:

@@ -28,7 +28,8 @@ def merge_delivery(products: DataFrame, store: TableStore, delivery_no: int) ->
     """
     table = product_table(store)
     has_code = or_else(not_blank("ndc"), False)
-    rows = typed_products(products.where(has_code)).select(*_KEY, "version_no", "tier", *RESTRICTIONS)
+    typed = typed_products(products.where(has_code))
+    rows = typed.select(*_KEY, "version_no", "tier", *RESTRICTIONS)
     merged = newest_versions(rows.unionByName(table.rows_for(rows)))
     together(
         store.spark,

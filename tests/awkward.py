@@ -19,7 +19,7 @@ JUNK = (
     None, "", " ", " 2 ", "\t1", "1e1", "1e400", "-0", "+5", ".5", "5.", "0", "1", "-1", "3.0",
     "NaN", "Infinity", "1d", "0x10", "2147483648", "1,204", "Y", "y", "null", "NA", "a|b", "a,b",
     '"quoted', 'in"side', "back\\slash\\", "two\nlines", "return\r\nhere", "#note", "%", "é😀",
-    "\x00zero", "next\x85line ",
+    "\x00zero", "next\x85line\u2028",
 )
 ODD_IDS = ("", " ", "007", "7", "h1", "a|b", "é😀", '"q', "a/b=c")
 

@@ -71,7 +71,8 @@ class TestCountySources:
     def test_population_falls_back_unless_the_latest_response_has_data(
         self, spark, payloads, expected
     ):
-        estimates = raw(spark, "estimates", "state_fp county_fp data_year popestimate age65plus_tot", [
+        columns = "state_fp county_fp data_year popestimate age65plus_tot"
+        estimates = raw(spark, "estimates", columns, [
             ("1", "1", "4", "40", "4"), ("1", "1", "5", "*", "5"), ("1", "1", "5", "50", "5"),
             ("1", "2", "4", "40", "4"),
         ])
@@ -109,7 +110,8 @@ class TestCountySources:
 def test_units_sum_complete_counties_outside_the_excluded_state(spark):
     county_units = table(
         spark,
-        "fips string, state_code string, unit_id string, unit_type string, unit_name string, mac string",
+        "fips string, state_code string, unit_id string, unit_type string, unit_name string,"
+        " mac string",
         [
             ("1", "NY", "m", "cbsa", "Metro", "JK"),
             ("2", "NJ", "m", "cbsa", "Metro", "JL"),
@@ -121,7 +123,8 @@ def test_units_sum_complete_counties_outside_the_excluded_state(spark):
     )
     metrics = table(
         spark,
-        "fips string, pop65 long, svi double, ma_pct double, medicare_benes long, eye_providers long",
+        "fips string, pop65 long, svi double, ma_pct double, medicare_benes long,"
+        " eye_providers long",
         [
             ("1", 100, 0.2, 10.0, 90, 1),
             ("2", 300, 0.6, 50.0, 200, 2),
@@ -198,7 +201,8 @@ def test_only_linked_articles_count_and_links_do_not_multiply_them(spark):
 class TestScorecards:
     @pytest.fixture
     def units(self, spark):
-        return table(spark, UNITS, [("busy", 1000, 500, 0.9, 60.0, 7), ("idle", 1000, 0, 0.1, 50.0, 1)])
+        values = [("busy", 1000, 500, 0.9, 60.0, 7), ("idle", 1000, 0, 0.1, 50.0, 1)]
+        return table(spark, UNITS, values)
 
     @pytest.fixture
     def details(self, spark):
@@ -207,7 +211,9 @@ class TestScorecards:
             ("busy", "2", "B", "67028", None), ("busy", "3", "C", "Q5124", 100.0),
             ("busy", "3", "C", "J0178", 400.0), ("unselected", "4", "D", "67028", 1.0),
         ]
-        affiliations = [("1", "Rural HOSPITAL"), ("1", "Hospital"), ("2", "Hospice"), ("3", "Hospital")]
+        affiliations = [
+            ("1", "Rural HOSPITAL"), ("1", "Hospital"), ("2", "Hospice"), ("3", "Hospital"),
+        ]
         return scorecards.Details(
             services=table(spark, ATTRIBUTED, attributed),
             entities=table(spark, "unit_id string", []),
@@ -243,7 +249,8 @@ def test_care_networks_equal_a_search_of_the_graph(spark, finish_at):
     chance = random.Random(4)
     ties = [(str(chance.randrange(150)), str(chance.randrange(150))) for _ in range(170)]
     ties += [(f"chain {n}", f"ward {n + step}") for n in range(40) for step in (0, 1)]
-    ties += [("alone", None), ("apart", " "), ("also apart", " "), (" ", "1"), (None, "2"), *ties[:9]]
+    ties += [("alone", None), ("apart", " "), ("also apart", " "), (" ", "1"), (None, "2")]
+    ties += ties[:9]
 
     usable = [(npi, place) for npi, place in ties if npi and npi.strip()]
     expected = []

@@ -38,14 +38,17 @@ PLAN_FILES = {
     "indication": ["H1|001|0042|Gout"],
     "geo": ["100|Virginia|Elm|1|East|1|East", "101|Virginia|Elm County|1|East|2|West"],
 }
+DRUG_NAMES = {"0042": "zeta", "77": "Alpha", "99": "NA"}
 METRO = "Metropolitan Statistical Area"
 DOWNLOADS = {
     "census_counties.txt": "STATE|STATEFP|COUNTYFP|COUNTYNS|COUNTYNAME\nVA|51|001|0|Elm County\n",
     "vocabulary/names.zip": zipped(
-        {"rrf/RXNCONSO.RRF": "".join(map(vocabulary_line, ["0042", "77", "99"], ["zeta", "Alpha", "NA"]))}
+        {"rrf/RXNCONSO.RRF": "".join(map(vocabulary_line, DRUG_NAMES, DRUG_NAMES.values()))}
     ),
-    "gazetteer.txt": "USPS\tGEOID\tNAME\tINTPTLAT\tINTPTLONG  \n"
-    "VA\t51001\tElm County\t1\t2\nAL\t1001\tAsh County\t3\t4\nCT\t09110\tYew Region\t5\t6\n",
+    "gazetteer.zip": zipped({
+        "counties.txt": "USPS\tGEOID\tNAME\tINTPTLAT\tINTPTLONG  \n"
+        "VA\t51001\tElm County\t1\t2\nAL\t1001\tAsh County\t3\t4\nCT\t09110\tYew Region\t5\t6\n"
+    }),
     "metro_areas.csv": "cbsacode,cbsatitle,metropolitanmicropolitanstatis,fipsstatecode,"
     f'fipscountycode\n100,"Elmton, VA",{METRO},51,1\n',
     "population_estimates.csv": "STATE,COUNTY,YEAR,POPESTIMATE,AGE65PLUS_TOT\n"
@@ -81,7 +84,14 @@ DOWNLOADS = {
     },
 }
 ANY_COUNT = Bounds(0, 10)
-STRICT = CoverageSettings("2026-05-31", 2026, True, dict.fromkeys(LAYOUTS, ANY_COUNT), ANY_COUNT, ANY_COUNT)
+STRICT = CoverageSettings(
+    vintage="2026-05-31",
+    contract_year=2026,
+    strict=True,
+    row_bounds=dict.fromkeys(LAYOUTS, ANY_COUNT),
+    formulary_bounds=ANY_COUNT,
+    drug_bounds=ANY_COUNT,
+)
 
 
 def write_downloads(folder, **plan_files):
@@ -164,19 +174,23 @@ class TestCoverageBuild:
         (meta,) = artifact(coverage_output, "meta")
         assert meta["formulary_order"] == ["00000007", "00000010"]
         assert (meta["vintage"], meta["contract_year"]) == ("2026-05-31", 2026)
-        assert meta["counts"] == {"plans": 2, "contracts": 2, "formularies": 2, "drugs": 3, "listings": 3}
+        assert meta["counts"] == {
+            "plans": 2, "contracts": 2, "formularies": 2, "drugs": 3, "listings": 3,
+        }
         names = [drug["drug_name"] for drug in artifact(coverage_output, "drugs_index")]
         assert names == ["Alpha", "NA", "zeta"]
 
     def test_drug_documents(self, coverage_output):
         drugs = {drug["rxcui"]: drug for drug in artifact(coverage_output, "drugs")}
-        assert {key: drug["vector"] for key, drug in drugs.items()} == {"0042": "b1", "77": "-5", "99": "--"}
+        vectors = {key: drug["vector"] for key, drug in drugs.items()}
+        assert vectors == {"0042": "b1", "77": "-5", "99": "--"}
         assert drugs["77"]["formularies"] == {
             "00000010": {"status": "5", "tier": None, "ql_amount": None, "ql_days": None}
         }
         assert drugs["0042"]["indications"] == [{"contract_plan": "H1_001", "disease": "Gout"}]
         (exclusion,) = drugs["99"]["excluded_by"]
-        assert [exclusion[flag] for flag in ("pa", "st", "ql", "capped")] == [False, False, True, True]
+        flags = [exclusion[flag] for flag in ("pa", "st", "ql", "capped")]
+        assert flags == [False, False, True, True]
         assert (drugs["99"]["formularies"], drugs["99"]["indications"]) == ({}, [])
 
     def test_plan_documents_have_explicit_nulls_and_empty_lists(self, coverage_output):
@@ -238,8 +252,9 @@ class TestCoverageBuild:
 
 
 class TestAccessBuild:
-    def test_from_downloads_to_documents_with_edited_rules(self, spark, downloads, tmp_path, capsys):
-        rule = {"rule_no": 1, "role": "sales", "conditions": [["injectors", ">", 0]], "action": "Go"}
+    def test_from_downloads_to_documents_with_own_rules(self, spark, downloads, tmp_path, capsys):
+        conditions = [["injectors", ">", 0]]
+        rule = {"rule_no": 1, "role": "sales", "conditions": conditions, "action": "Go"}
         (tmp_path / "rules.json").write_text(json.dumps([rule]))
         options = ["--rules", f"{tmp_path}/rules.json", "--run-date", "2026-06-10"]
         assert cli.main(["access", downloads, str(tmp_path), *options]) == 0
@@ -257,9 +272,12 @@ class TestAccessBuild:
             "pop65": 2000, "ma_pct": 60.0, "svi": 0.9, "rucc": 1, "injectors": 1,
             "inj_services": 40.0, "biosimilar_share_pct": 100.0, "n_entities": 0, "trial_count": 1,
         }
-        assert metro["top_providers"] == [{"place_no": 1, "npi": "1", "last_name": "Oak", "services": 80.0}]
+        assert metro["top_providers"] == [
+            {"place_no": 1, "npi": "1", "last_name": "Oak", "services": 80.0}
+        ]
         assert metro["actions"][0]["evidence"] == [{"metric": "injectors", "value": 1.0}]
-        assert [county[name] for name in ("top_providers", "drug_mix", "trials", "actions")] == [[]] * 4
+        lists = ("top_providers", "drug_mix", "trials", "actions")
+        assert [county[name] for name in lists] == [[]] * 4
         assert county["data_gaps"] == metro["data_gaps"] != []
         (meta,) = artifact(tmp_path, "meta")
         assert (meta["run_date"], len(meta["weights"])) == ("2026-06-10", 7)
@@ -273,7 +291,7 @@ class TestAccessBuild:
         selection = JsonStore(spark, f"{tmp_path}/work").read("selection")
         assert rows(selection, "unit_id") == [("county:01001",)]
 
-    def test_the_command_fails_cleanly_without_a_stage_input(self, spark, downloads, tmp_path, caplog):
+    def test_the_command_fails_cleanly_without_its_input(self, spark, downloads, tmp_path, caplog):
         assert cli.main(["access", downloads, str(tmp_path), "--stage", "deepdive"]) == 1
         assert "there is no table 'selection'" in caplog.text
 
@@ -282,7 +300,7 @@ def test_pages_are_stored_by_dataset_and_bad_ones_set_aside(spark, tmp_path):
     known = saved_pages(spark, "affiliations", {1: {"results": [{"npi": "007"}, {}]}, 2: "<html>"})
     store = TableStore(spark, str(tmp_path))
     statuses = load_pages(known.union(saved_pages(spark, "new", {3: [{"a": 1}]})), store)
-    assert rows(statuses, "page_id page_status n_records") == [(1, "ok", 2), (2, "bad", 0), (3, "ok", 1)]
+    assert rows(statuses.drop("dataset")) == [(1, "ok", 2), (2, "bad", 0), (3, "ok", 1)]
     assert rows(store.read("records/affiliations"), "record_no npi") == [(1, "007"), (2, None)]
     assert rows(store.read("records/other"), "dataset record") == [("new", '{"a":1}')]
     assert rows(store.read("records/payments")) == []

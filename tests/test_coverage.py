@@ -31,14 +31,16 @@ class TestPlans:
             ("H1", "001", "000", None, None, None),
             ("h2", "001", "000", None, "NaN", None),
         ])
-        assert rows(plans.plan_dim(plan_info), "plan_key plan_type plan_name premium suppressed_yn") == [
+        plan_dim = plans.plan_dim(plan_info)
+        assert rows(plan_dim, "plan_key plan_type plan_name premium suppressed_yn") == [
             ("H1_001_000", "MA", "Gold", 10.0, "Y"),
             ("h2_001_000", "OTHER", None, None, None),
         ]
 
     def test_regions_expand_by_the_kind_of_contract(self, spark):
         places = "county_code ma_region_code pdp_region_code"
-        locator = raw(spark, "locator", places, [("a", " 7", "1"), ("b", "7 ", "7"), ("c", " ", "")])
+        regions = [("a", " 7", "1"), ("b", "7 ", "7"), ("c", " ", "")]
+        locator = raw(spark, "locator", places, regions)
         plan_info = raw(spark, "plan_info", f"{PLAN} {places}", [
             ("H1", "1", "0", "unknown", "7", "7"),
             ("H2", "1", "0", " ", "7", "7"),
@@ -163,7 +165,9 @@ def test_county_names_match_through_ordered_fallbacks(spark):
 
 def test_county_coverage_counts_each_comparable_plan_once(spark):
     flags = table(spark, FLAGGED, [
-        ("f", "1", False, False, False), ("g", "1", False, True, False), ("h", "2", True, True, True),
+        ("f", "1", False, False, False),
+        ("g", "1", False, True, False),
+        ("h", "2", True, True, True),
     ])
     plan_rows = [("p", "MA", "f"), ("q", "PDP", "g"), ("r", "MA", "g")]
     plan_rows += [("orphan", "MA", "none"), ("employer", "OTHER", "f")]
@@ -177,6 +181,8 @@ def test_county_coverage_counts_each_comparable_plan_once(spark):
     ]
     drug_plans_only = reach.county_coverage(flags, plan_dim, served, ["PDP"])
     assert rows(drug_plans_only, "rxcui n_plans n_unrestricted") == [("1", 1, 0), ("2", 1, 0)]
+    one_drug = reach.county_coverage(flags, plan_dim, served, only_drugs=["2"])
+    assert rows(one_drug, "rxcui n_plans n_covered") == [("2", 3, 0)]
 
 
 class TestStatusVectors:
@@ -232,7 +238,8 @@ class TestCosts:
     def test_insulin_kinds(self, spark, plan_dim):
         cases = [(" ", None), ("35", ".25"), ("0", "0"), ("junk", "0")]
         values = [("H1", "1", "0", str(tier), *cells) for tier, cells in enumerate(cases)]
-        insulin = raw(spark, "insulin", f"{PLAN} tier copay_amt_pref_insln coin_amt_pref_insln", values)
+        columns = f"{PLAN} tier copay_amt_pref_insln coin_amt_pref_insln"
+        insulin = raw(spark, "insulin", columns, values)
         schedule = costs.insulin_schedule(insulin, plan_dim).where("channel = 'pref'")
         kinds = ["none", "lesser", "copay", "coinsurance"]
         assert rows(schedule, "tier cost_kind") == list(enumerate(kinds))
@@ -256,6 +263,26 @@ class TestCosts:
         ]
 
 
+def test_plans_chosen_by_key_stand_side_by_side_in_the_order_given(spark):
+    plan_info = raw(spark, "plan_info", f"{PLAN} premium", [
+        ("H1", "1", "0", "5"), ("S2", "1", "0", "7"), ("H3", "1", "0", "9"),
+    ])
+    plan_dim = plans.plan_dim(plan_info)
+    flags = table(spark, FLAGGED, [])
+    stats = plans.plan_stats(
+        comparison.chosen_plans(plan_dim, {"mine": ["S2_1_0", "H1_1_0"]}),
+        listings.formulary_stats(flags, listings.formulary_order(flags)),
+        raw(spark, "exclusions", "rxcui", []),
+    )
+    shown = comparison.side_by_side(stats, by="comparison")
+    shown = shown.where("metric IN ('premium', 'plan_type')")
+    assert rows(shown, "comparison text_1 text_2 num_1 num_2 num_3") == [
+        ("mine", None, None, 7.0, 5.0, None), ("mine", "PDP", "MA", None, None, None),
+    ]
+    with pytest.raises(ValueError, match="alone"):
+        comparison.chosen_plans(plan_dim, {"alone": ["H1_1_0"]})
+
+
 def test_nothing_is_shared_if_a_compared_plan_excludes_nothing(spark):
     members = [(1, "H1", "1"), (1, "H2", "1"), (2, "H1", "1"), (2, "H3", "1"), (3, "H3", "1")]
     chosen = table(spark, "basket int, contract_id string, plan_id string", members)
@@ -280,7 +307,8 @@ class TestSearch:
             search.DrugSearch("nothing"),
         ]
         assert rows(search.search(index, requests), "request_no rxcui n_matches") == [
-            (1, "720", 1), (2, "720", 1), (3, "720", 1), (4, "172", 2), (4, "720", 2), (5, "172", 1),
+            (1, "720", 1), (2, "720", 1), (3, "720", 1),
+            (4, "172", 2), (4, "720", 2), (5, "172", 1),
         ]
 
     def test_suggestions_skip_chosen_plans_and_short_queries(self, spark):

@@ -25,7 +25,7 @@ def test_drug_reach_is_within_five_percent(spark, medium_tables):
 
 def test_drug_reach_of_large_overlapping_and_unused_formularies(spark):
     plans = spark.range(90_000).selectExpr(
-        "string(id) AS plan_key", "string(id div 2) AS contract_id", "string(id % 2) AS formulary_id"
+        "string(id) plan_key", "string(id div 2) contract_id", "string(id % 2) formulary_id"
     )
     area = plans.selectExpr("plan_key", "string(int(plan_key) % 3001) AS county_code")
     listed = table(spark, "formulary_id string, rxcui string", [("0", "a"), ("1", "a"), ("9", "b")])
@@ -35,7 +35,8 @@ def test_drug_reach_of_large_overlapping_and_unused_formularies(spark):
 
 
 def test_payment_quantiles_are_values_of_about_the_right_rank(spark):
-    amounts = {"many": sorted(np.random.default_rng(1).lognormal(size=20_000).tolist()), "one": [5.0]}
+    many = np.random.default_rng(1).lognormal(size=20_000)
+    amounts = {"many": sorted(many.tolist()), "one": [5.0]}
     values = [(code, str(amount)) for code in amounts for amount in amounts[code]]
     billing = raw(spark, "services", "hcpcs_cd avg_mdcr_pymt_amt", [*values, ("none", "*")])
     found = rows(services.payment_quantiles(billing.repartition(7)))
@@ -53,18 +54,21 @@ def test_the_prior_auth_model_beats_each_drug_share_on_held_out_formularies(spar
     held_out, training = found[found.held_out], found[~found.held_out]
     baseline = held_out.rxcui.map(training.groupby("rxcui").pa.mean()).fillna(training.pa.mean())
     assert found.pa_probability.between(0, 1).all()
-    assert ((held_out.pa_probability - held_out.pa) ** 2).mean() < ((baseline - held_out.pa) ** 2).mean()
+    model_error = ((held_out.pa_probability - held_out.pa) ** 2).mean()
+    assert model_error < ((baseline - held_out.pa) ** 2).mean()
 
 
 def test_held_out_labels_change_no_probability_but_show_as_strictness(spark, small_tables):
-    model = CoverageModel(spark, LandedTables(spark, small_tables)).pin("listings", "formulary_stats")
+    model = CoverageModel(spark, LandedTables(spark, small_tables))
+    model.pin("listings", "formulary_stats")
     held_out = model.formulary_stats.where("formulary_idx = 4").first().formulary_id
     strict = model.listings.withColumn("pa", F.col("pa") | (F.col("formulary_id") == held_out))
     before, after = (
         prior_auth.predict_prior_auth(listings, model.formulary_stats)
         for listings in (model.listings, strict)
     )
-    chances = [[row[2] for row in rows(p, "formulary_id rxcui pa_probability")] for p in (before, after)]
+    columns = "formulary_id rxcui pa_probability"
+    chances = [[row[2] for row in rows(found, columns)] for found in (before, after)]
     assert chances[1] == pytest.approx(chances[0], abs=1e-12)
     strictest = prior_auth.formulary_strictness(after).orderBy(F.desc("z_score")).first()
     assert strictest.formulary_id == held_out and strictest.z_score > 10

@@ -67,7 +67,8 @@ def test_flags_are_exact_and_never_null(spark):
 
 def test_unknown_codes_have_no_meaning_but_are_their_own_label(spark):
     assert_maps(spark, lambda code: decode(code, {"1": "one"}), {"1": "one", "9": None, None: None})
-    assert_maps(spark, lambda code: label(code, {"1": "one"}), {1: "one", 9: "9", None: None}, "int")
+    expected = {1: "one", 9: "9", None: None}
+    assert_maps(spark, lambda code: label(code, {"1": "one"}), expected, "int")
 
 
 def test_normalisation_agrees_with_nfkd_on_every_character(spark):
@@ -79,7 +80,7 @@ def test_normalisation_agrees_with_nfkd_on_every_character(spark):
     characters = map(chr, range(sys.maxunicode + 1))
     assigned = [c for c in characters if unicodedata.category(c) not in ("Cn", "Co", "Cs")]
     samples = ["x".join(assigned[at : at + 200]) for at in range(0, len(assigned), 200)]
-    samples += ["  Doña   Ana!", "Bayamón", "Straße ½ ﬁn", ""]
+    samples += ["  Doña   Ana!", "Bayamo\u0301n", "Straße ½ ﬁn", ""]
     assert evaluate(spark, names.normalized, samples) == list(map(expected, samples))
 
 

@@ -250,7 +250,8 @@ class TestQuality:
 
     def test_unique_keys_ignore_nulls_and_fail_a_strict_run(self, spark):
         keys = [("a", "1")] * 3 + [("a", "2"), ("b", None), ("b", None)]
-        report = quality.unique_key_report("k", table(spark, "p string, q string", keys), ["p", "q"])
+        frame = table(spark, "p string, q string", keys)
+        report = quality.unique_key_report("k", frame, ["p", "q"])
         assert rows(report) == [("k", 2, 1, 2, False, "a|1")]
         with pytest.raises(QualityError, match=r"a\|1"):
             quality.enforce_report(report, strict=True)

@@ -75,7 +75,8 @@ def test_ranks_agree_with_pandas(scattered, sample, limit):
 
 def test_ties_share_their_average_rank_and_nan_has_none(spark):
     values = [10.0, 20.0, 20.0, 40.0, float("nan")]
-    ranked = ranking.with_ranks(table(spark, "id int, x double", enumerate(values)), "id", {"r": "x"})
+    frame = table(spark, "id int, x double", enumerate(values))
+    ranked = ranking.with_ranks(frame, "id", {"r": "x"})
     found = rows(ranked.select("id", ranking.percentile("r")))
     assert found == list(enumerate([0.25, 0.625, 0.625, 1.0, None]))
 

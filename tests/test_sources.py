@@ -24,7 +24,7 @@ class TestPlanFiles:
 
     def test_values_are_literal_and_samples_are_ignored(self, spark, tmp_path):
         (tmp_path / f"{self.LAYOUT.prefix} Sample.txt").write_text("nothing")
-        header = "﻿ contract_id|Plan_Id |RXCUI|DISEASE"
+        header = "\ufeff contract_id|Plan_Id |RXCUI|DISEASE"
         loaded = self.load(spark, tmp_path, header, '#1|007| |"NaN', "\x00|a\\|N/A|", self.HEADER)
         assert rows(loaded) == [
             ("\x00", "a\\", "N/A", None), ("#1", "007", " ", '"NaN'), tuple(self.HEADER.split("|")),
@@ -102,7 +102,7 @@ class TestDelimitedFiles:
 
 class TestArchives:
     def test_the_vocabulary_keeps_every_text(self, spark, tmp_path):
-        names = ["NA", "null", "", ' "5 µg"  ']
+        names = ["NA", "null", "", ' "5 µg" \u2028']
         text = "".join(vocabulary_line("007", name) for name in names)
         members = {"readme.txt": "Hello", "rrf/rxnconso.rrf": text, "later/RXNCONSO.RRF": "no"}
         (tmp_path / "a.zip").write_bytes(zipped(members))
@@ -138,7 +138,8 @@ class TestArchives:
             assert loaded.columns == columns
             return rows(loaded)
 
-        assert load(tmp_path, "article") == [("1", None), ("1", None), ("2", None), ("2", long_text)]
+        expected = [("1", None), ("1", None), ("2", None), ("2", long_text)]
+        assert load(tmp_path, "article") == expected
         assert load(tmp_path, "hcpc") == []
         assert load(tmp_path / "absent", "article") == []
 

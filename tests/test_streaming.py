@@ -128,7 +128,11 @@ def test_an_earlier_copy_moves_a_payment_even_if_its_batch_runs_twice(
 def test_deliveries_of_versions_merge_alike_in_any_order(spark, store, order):
     columns = "formulary_id rxcui ndc formulary_version tier_level_value prior_authorization_yn"
     deliveries = [
-        [("f", "1", "a", "9", "1", "Y"), ("f", "1", "b", None, "2", "Y"), ("f", "1", " ", "1", "1", "N")],
+        [
+            ("f", "1", "a", "9", "1", "Y"),
+            ("f", "1", "b", None, "2", "Y"),
+            ("f", "1", " ", "1", "1", "N"),
+        ],
         [("f", "1", "a", "10", "4", "N"), ("f", "1", "c", "1", "NA", "N")],
         [("f", "1", "a", "10", "3", "N"), ("f", "1", "a", "10", None, "N")],
     ]
