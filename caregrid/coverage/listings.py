@@ -55,15 +55,16 @@ def formulary_drug(products: DataFrame, limit: int = GROUP_LIMIT) -> DataFrame:
     row sets it. The limit's amount and days are each the greatest text, so '9' beats '30'.
 
     Most listings have one or two rows, so aggregating before the shuffle would gain nothing.
-    Formularies of a checked size are therefore shuffled once and reduced in one sorted pass. Any
-    with more than ``limit`` rows could hold a huge listing, and are aggregated on both sides of
-    their shuffles.
+    Formularies of a checked size are therefore shuffled once, whole, and reduced in one sorted
+    pass, which also leaves them clustered for later readers. Any with more than ``limit`` rows
+    are spread out by product and aggregated on both sides of their shuffles.
     """
     ordinary, hot = split_hot_groups(typed_products(products), ["formulary_id"], limit)
     in_turn = Window.partitionBy(*LISTING_KEY).orderBy(*LISTING_KEY)
     listing = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     listings = (
-        ordinary.select(
+        ordinary.repartition("formulary_id")
+        .select(
             *LISTING_KEY,
             *(term.over(listing).alias(name) for name, term in listing_terms().items()),
             F.size(F.collect_set("ndc").over(listing)).cast("long").alias("ndc_count"),

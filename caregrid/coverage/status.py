@@ -39,8 +39,8 @@ def unlisted_vector(order: DataFrame) -> Column:
 def status_matrix(listings: DataFrame, order: DataFrame, segment: int = SEGMENT) -> DataFrame:
     """The ``vector`` of every listed drug. ``listings`` may also be typed product rows.
 
-    Statuses are OR-ed into words, which merges a drug's products and shrinks the data
-    sixteenfold before the first shuffle. Words are then joined to segments, and those to vectors.
+    Statuses are OR-ed into words, which merges a drug's products and shrinks the data up to
+    sixteenfold before the shuffle. Words are then joined to segments, and those to vectors.
     """
     position = F.col("formulary_idx")
     shift = ((_WORD - 1 - position % _WORD) * 4).cast("int")

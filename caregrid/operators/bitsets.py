@@ -13,14 +13,11 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from caregrid.operators.skew import spread
-
 WORD_BITS = 64
-_TILE_KEY = ("_member_block", "_owner_block", "_set_block")
 _SETS_PER_PRODUCT = 1_024
 
 
@@ -72,28 +69,23 @@ def weighted_member_counts(
     cores = weights.sparkSession.sparkContext.defaultParallelism
     owner_blocks = max(n_owners // tile.owners + 1, cores // (member_blocks * set_blocks))
 
-    left = weights.withColumns({
-        "_member_block": _every_block(member_blocks),
-        "_owner_block": _own_block(owner, owner_blocks),
-        "_set_block": _own_block(set_id, set_blocks),
-    })
-    right = words.withColumns({
-        "_member_block": F.floor(F.col("word_no") / tile.words).cast("int"),
-        "_owner_block": _every_block(owner_blocks),
-        "_set_block": _own_block(set_id, set_blocks),
-    })
+    def in_tiles(table: DataFrame, members: Column, owners: Column) -> GroupedData:
+        """Copy rows to their tiles, each of which gets a task of its own."""
+        blocks = table.withColumns({"_members": members, "_owners": owners})
+        column = F.col("_members") * owner_blocks + F.col("_owners")
+        tiles = blocks.withColumn("_tile", column * set_blocks + _own_block(set_id, set_blocks))
+        n_tiles = member_blocks * owner_blocks * set_blocks
+        return tiles.drop("_owners").repartitionById(n_tiles, "_tile").groupBy("_tile")
+
+    left = in_tiles(weights, _every_block(member_blocks), _own_block(owner, owner_blocks))
+    right = in_tiles(words, (F.col("word_no") / tile.words).cast("int"), _every_block(owner_blocks))
     sums = [weight, *families]
     schema = StructType(
         [StructField(owner, weights.schema[owner].dataType)]
         + [StructField(name, LongType()) for name in ("member_no", *sums)]
     )
     multiply = _tile_multiplier(owner, set_id, weight, families, n_members, tile.words)
-    products = (
-        spread(left, *_TILE_KEY)
-        .groupBy(*_TILE_KEY)
-        .cogroup(spread(right, *_TILE_KEY).groupBy(*_TILE_KEY))
-        .applyInArrow(multiply, schema)
-    )
+    products = left.cogroup(right).applyInArrow(multiply, schema)
     if set_blocks == 1:
         return products
     return products.groupBy(owner, "member_no").agg(*(F.sum(name).alias(name) for name in sums))
@@ -109,11 +101,11 @@ def _every_block(n_blocks: int) -> Column:
 
 def _tile_multiplier(
     owner: str, set_id: str, weight: str, families: Sequence[str], n_members: int, n_words: int
-) -> Callable[[tuple, pa.Table, pa.Table], pa.Table]:
+) -> Callable[[pa.Table, pa.Table], pa.Table]:
     """The task's function. Doubles hold these whole-number sums exactly, up to 2**53."""
 
-    def multiply(key: tuple, left: pa.Table, right: pa.Table) -> pa.Table:
-        first_word = key[0].as_py() * n_words
+    def multiply(left: pa.Table, right: pa.Table) -> pa.Table:
+        first_word = (left if len(left) else right)["_members"][0].as_py() * n_words
         first_member = first_word * WORD_BITS
         members = np.arange(first_member, min(first_member + n_words * WORD_BITS, n_members))
         owners, sets = pc.unique(left[owner]), pc.unique(left[set_id])

@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from caregrid.errors import MissingInputError
+from caregrid.operators.joins import enrich
 from caregrid.operators.rows import append_all
-from caregrid.sources.store import TableStore, Version
+from caregrid.sources.store import TableStore
 
 
 class LiveTable:
@@ -32,43 +33,42 @@ class LiveTable:
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace rows. ``changes`` has at most one row per key."""
-        versions = self._versions()
-        compact = len(versions) >= self.compact_every
+        stored = self.change_sets()
+        compact = len(stored) >= self.compact_every
         if compact:
-            changes = self._newest([changes, *map(self.store.load, versions)])
+            changes = self._newest([changes, *stored])
         self.store.write(self.name, changes, batch_id=batch_id, whole=compact)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        versions = self._versions()
-        if not versions:
+        stored = self.change_sets()
+        if not stored:
             raise MissingInputError(f"no batch has reached '{self.name}' yet")
-        return self._newest(list(map(self.store.load, versions)))
+        return self._newest(stored)
 
-    def rows_for(self, incoming: DataFrame, before_batch: int | None = None) -> DataFrame:
-        """The stored rows with the keys of ``incoming``, which has the table's columns.
+    def rows_for(self, incoming: DataFrame, before_batch: int) -> DataFrame:
+        """The rows that ``incoming`` would replace, as they were before a batch.
 
-        A batch that adds to what is stored passes its own id as ``before_batch``. If it is run
-        again after a restart, it then does not see what it wrote the first time.
+        A batch that adds to what is stored passes its own id. If it is run again after a restart,
+        it then does not see what it wrote the first time.
         """
-        versions = self._versions(before_batch)
-        if not versions:
-            return incoming.limit(0)
-        return self._newest(list(map(self.store.load, versions)), incoming.select(*self.key))
+        stored = self.change_sets(before_batch)
+        return self._newest(stored, incoming.select(*self.key)) if stored else incoming.limit(0)
 
-    def _versions(self, before_batch: int | None = None) -> list[Version]:
-        needed = []
+    def change_sets(self, before_batch: int | None = None) -> list[DataFrame]:
+        """What the table consists of, newest first. Older sets may hold rows since replaced."""
+        sets = []
         for version in self.store.versions(self.name):
             if before_batch is None or version.notes["batch_id"] < before_batch:
-                needed.append(version)
+                sets.append(self.store.load(version))
                 if version.notes["whole"]:
                     break
-        return needed
+        return sets
 
     def _newest(self, newest_first: list[DataFrame], keys: DataFrame | None = None) -> DataFrame:
         rows = append_all(t.withColumn("_age", F.lit(age)) for age, t in enumerate(newest_first))
         if keys is not None:
-            rows = rows.join(keys, self.key, "left_semi")
+            rows = enrich(rows, keys, self.key, "inner")
         if len(newest_first) > 1:
             place = F.row_number().over(Window.partitionBy(*self.key).orderBy("_age"))
             rows = rows.withColumn("_place", place).where(F.col("_place") == 1)

@@ -9,6 +9,8 @@ from caregrid.coverage.listings import LISTING_KEY, RESTRICTIONS, typed_products
 from caregrid.functions.columns import or_else
 from caregrid.functions.text import not_blank
 from caregrid.operators.concurrency import together
+from caregrid.operators.joins import enrich
+from caregrid.operators.rows import append_all
 from caregrid.sources.store import TableStore
 from caregrid.streaming.live_table import LiveTable
 
@@ -23,23 +25,25 @@ def product_table(store: TableStore) -> LiveTable:
 def merge_delivery(products: DataFrame, store: TableStore, delivery_no: int) -> None:
     """Merge one delivery of product rows into :func:`product_table`.
 
-    Stored and delivered rows are reduced by the same rule, so deliveries may come in any order
-    and more than once. Rows without a product code go to ``set_aside/<delivery_no>``.
+    Delivered rows and the stored rows of their formularies are reduced together, by a rule that
+    ignores order and repeats. So deliveries may come late or twice. Only the delivered products
+    are written. Rows without a product code go to ``set_aside/<delivery_no>``.
     """
     table = product_table(store)
     has_code = or_else(not_blank("ndc"), False)
-    typed = typed_products(products.where(has_code))
-    rows = typed.select(*_KEY, "version_no", "tier", *RESTRICTIONS)
-    merged = newest_versions(rows.unionByName(table.rows_for(rows)))
+    rows = typed_products(products.where(has_code)).withColumn("delivered", F.lit(True))
+    if stored := table.change_sets():
+        formularies = products.select("formulary_id").distinct()
+        rows = append_all([rows, enrich(append_all(stored), formularies, "formulary_id", "inner")])
     together(
         store.spark,
-        lambda: table.upsert(merged, delivery_no),
+        lambda: table.upsert(_merged(rows), delivery_no),
         lambda: store.write(f"set_aside/{delivery_no}", products.where(~has_code)),
     )
 
 
-def newest_versions(rows: DataFrame) -> DataFrame:
-    """Per product, the lowest tier and any restrictions among the rows of its highest version."""
+def _merged(rows: DataFrame) -> DataFrame:
+    """Per delivered product, the lowest tier and any restrictions in its highest version."""
     version, tier = F.col("version_no"), F.col("tier")
     newest = F.max(version)
 
@@ -48,8 +52,10 @@ def newest_versions(rows: DataFrame) -> DataFrame:
 
     # By version, then by falling tier. One number, unlike a struct, allows a hash aggregate.
     preference = version.cast("long") * 2**32 + (2**31 - 1 - tier.cast("long"))
-    return rows.groupBy(*_KEY).agg(
+    merged = rows.groupBy(*_KEY).agg(
         newest.alias("version_no"),
         F.when(in_newest(tier.isNotNull()), F.max_by(tier, preference)).alias("tier"),
         *(in_newest(F.col(name)).alias(name) for name in RESTRICTIONS),
+        F.bool_or("delivered").alias("delivered"),
     )
+    return merged.where("delivered").drop("delivered")
