@@ -64,7 +64,7 @@ def best_names(vocabulary: DataFrame) -> DataFrame:
 
 def with_names(table: DataFrame, names: DataFrame) -> DataFrame:
     """Add each drug's name, term type, class and the name's origin. Unnamed drugs stay."""
-    return table.join(names, "rxcui", "left").fillna(_UNNAMED)
+    return lookup(table, names, "rxcui").fillna(_UNNAMED)
 
 
 def clean_exclusions(exclusions: DataFrame) -> DataFrame:

@@ -108,10 +108,14 @@ def drug_dim(listings: DataFrame) -> DataFrame:
     )
 
 
+def formularies(listings: DataFrame) -> DataFrame:
+    """The distinct ``formulary_id`` values of listings or product rows."""
+    return listings.select("formulary_id").distinct()
+
+
 def formulary_order(listings: DataFrame) -> DataFrame:
     """Each ``formulary_id`` with ``formulary_idx``, its position from 0 in text order."""
-    formularies = listings.select("formulary_id").distinct()
-    return with_position(formularies, ["formulary_id"], "formulary_idx")
+    return with_position(formularies(listings), ["formulary_id"], "formulary_idx")
 
 
 def restriction_rates() -> list[Column]:

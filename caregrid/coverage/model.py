@@ -58,7 +58,7 @@ class CoverageModel(Model):
 
     @cached_property
     def formularies(self) -> DataFrame:
-        return self.raw("products").select("formulary_id").distinct()
+        return listings.formularies(self.raw("products"))
 
     @cached_property
     def formulary_order(self) -> DataFrame:

@@ -186,9 +186,14 @@ def county_coverage(
 
 
 def approx_drug_reach(spark: SparkSession, folder: str) -> DataFrame:
-    """About how many contracts offer each drug and how many county codes it reaches."""
+    """How many plans and contracts offer each drug, and how many county codes it reaches.
+
+    Readers should rely on the two ``approx`` columns only to within 5%.
+    """
     model = _model(spark, folder)
-    return reach.drug_reach(model.listing_flags, model.plans, model.service_area)
+    return reach.drug_reach(model.products, model.plans, model.service_area).withColumnsRenamed(
+        {"n_contracts": "approx_contracts", "n_counties": "approx_counties"}
+    )
 
 
 def market_overview(spark: SparkSession, folder: str) -> DataFrame:

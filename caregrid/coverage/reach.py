@@ -9,14 +9,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.codes import PLAN_TYPES
-from caregrid.coverage.listings import is_restricted
-from caregrid.functions.columns import or_else
-from caregrid.functions.numbers import percent_half_up, total
-from caregrid.operators.bitsets import bit, weighted_member_counts, word_no
+from caregrid.coverage.listings import formularies, is_restricted
+from caregrid.functions.numbers import percent_half_up
+from caregrid.operators.bitsets import bit, member_totals, weighted_member_counts, word_no
 from caregrid.operators.concurrency import together
 from caregrid.operators.joins import enrich, lookup
 from caregrid.operators.lineage import materialize
 from caregrid.operators.ranking import with_position
+from caregrid.operators.rows import append_all
+from caregrid.operators.skew import spread
 
 MARKET_PLAN_TYPES = tuple(PLAN_TYPES.values())
 # 2**14 registers give a relative standard error of 0.8%.
@@ -60,7 +61,7 @@ def plans_per_formulary(
     Only plans of the given types count, and only those whose drug list is known.
     """
     typed = plans.where(F.col("plan_type").isin(*plan_types)).select("plan_key", "formulary_id")
-    known = lookup(typed, listings.select("formulary_id").distinct(), "formulary_id", "left_semi")
+    known = lookup(typed, formularies(listings), "formulary_id", "left_semi")
     offers = lookup(served, known, "plan_key", "inner")
     return offers.groupBy(area, "formulary_id").agg(F.count("*").alias("n_plans"))
 
@@ -98,28 +99,31 @@ def county_coverage(
 
 
 def drug_reach(listings: DataFrame, plans: DataFrame, area: DataFrame) -> DataFrame:
-    """For each drug, its number of plans and about how many contracts and counties it reaches.
+    """For each drug, how many plans and contracts offer it and how many county codes they serve.
 
-    Distinct counts cannot be added across formularies, but their sketches can be united. So
-    each formulary is sketched once, and no row is ever made for a drug and a plan or county.
+    What a contract or county offers is the union of its formularies' drug sets, so the distinct
+    counts are counts of bits. That is exact, and cheaper than uniting a sketch for every listing.
     """
-    formularies = plans.select("plan_key", "contract_id", "formulary_id").dropna()
-    offers = formularies.groupBy("formulary_id").agg(
-        F.count("*").alias("n_plans"),
-        F.hll_sketch_agg("contract_id", _SKETCH_BITS).alias("contracts"),
-    )
-    places = (
-        lookup(area, formularies, "plan_key", "inner")
-        .groupBy("formulary_id")
-        .agg(F.hll_sketch_agg("county_code", _SKETCH_BITS).alias("counties"))
-    )
-    sketches = offers.join(places, "formulary_id", "left")
-    estimates = (
-        or_else(F.hll_sketch_estimate(F.hll_union_agg(name)), 0).alias(f"approx_{name}")
-        for name in ("contracts", "counties")
-    )
-    return (
-        lookup(listings.select("formulary_id", "rxcui"), sketches, "formulary_id")
-        .groupBy("rxcui")
-        .agg(total("n_plans").alias("n_plans"), *estimates)
+    sets, plans = together(
+        plans.sparkSession,
+        lambda: drug_sets(listings),
+        lambda: materialize(plans.select("plan_key", "contract_id", "formulary_id")),
     )
+
+    def offered_by_each(rows: DataFrame, holder: str, count: str) -> DataFrame:
+        pairs = spread(rows.select(holder, "formulary_id").distinct(), holder, "formulary_id")
+        return (
+            lookup(pairs, sets.words, "formulary_id")
+            .groupBy(holder, "word_no")
+            .agg(F.bit_or("listed").alias("listed"), F.lit(1).alias(count))
+        )
+
+    users = plans.groupBy("formulary_id").agg(F.count("*").alias("n_plans"))
+    offers = append_all([
+        sets.words.join(users, "formulary_id"),
+        offered_by_each(plans, "contract_id", "n_contracts"),
+        offered_by_each(lookup(area, plans, "plan_key"), "county_code", "n_counties"),
+    ])
+    counts = ["n_plans", "n_contracts", "n_counties"]
+    reached = sets.drugs.join(member_totals(offers, "listed", counts), "member_no", "left")
+    return reached.select("rxcui", *counts).fillna(0)

@@ -40,6 +40,14 @@ def bit(member_no: str) -> Column:
     return F.call_function("shiftleft", F.lit(1).cast("long"), place)
 
 
+def member_totals(words: DataFrame, word: str, weights: Sequence[str]) -> DataFrame:
+    """For each ``member_no`` that occurs, the sums of ``weights`` over the words that hold it."""
+    place = F.explode(F.sequence(F.lit(0), F.lit(WORD_BITS - 1))).alias("_place")
+    member_no = (F.col("word_no") * WORD_BITS + F.col("_place")).alias("member_no")
+    members = words.select("*", place).where(F.getbit(word, "_place") == 1)
+    return members.groupBy(member_no).agg(*(F.sum(name).alias(name) for name in weights))
+
+
 def weighted_member_counts(
     weights: DataFrame,
     words: DataFrame,

@@ -20,7 +20,7 @@ from caregrid.operators.joins import lookup
 from caregrid.operators.lineage import materialize
 from caregrid.operators.quality import enforce, outcomes
 from caregrid.operators.selection import Quotas
-from caregrid.plans.stages import ALL, Report, run_stages
+from caregrid.plans.stages import ALL, Report, run_stages, stores
 from caregrid.sources.downloads import Downloads
 from caregrid.sources.schemas import Inputs
 from caregrid.sources.store import JsonStore, TableStore
@@ -105,27 +105,27 @@ class AccessBuild:
         model = AccessModel(self.spark, self.inputs)
         chosen_zips = geography.zip_units(model.zip_counties, chosen_counties)
         model.zip_units = materialize(chosen_zips.dropna(subset="unit_id"))
-
-        providers = self.work.write("detail/providers", model.services)
-        cohort = providers.select("npi").distinct()
-        states = selection.select(F.explode(screen.state_list()).alias("state_code"))
         pages = self.inputs.read("pages")
 
-        def of_cohort(rows: DataFrame) -> DataFrame:
-            return lookup(rows, cohort, "npi", "left_semi").select(*rows.columns)
-
-        self.work.write_all({
-            "detail/entities": lambda: model.entities.dropna(subset="unit_id"),
-            "detail/trials": lambda: model.trial_sites.dropna(subset="unit_id"),
-            "detail/payments": lambda: of_cohort(
-                payments.specialty_payments(pages).join(states, "state_code", "left_semi")
-            ),
-            "detail/affiliations": lambda: of_cohort(
-                model.affiliations.select("npi", "facility_type")
-            ),
-            "detail/drug_spend": lambda: payments.latest_drug_spend(pages),
-            "detail/articles": lambda: model.articles,
-        })
+        def store_cohort() -> None:
+            cohort = self.work.write("detail/providers", model.services).select("npi").distinct()
+            states = selection.select(F.explode(screen.state_list()).alias("state_code"))
+            paid = payments.specialty_payments(pages).join(states, "state_code", "left_semi")
+            ties = model.affiliations.select("npi", "facility_type")
+            self.work.write_all({
+                "detail/payments": lambda: lookup(paid, cohort, "npi", "left_semi"),
+                "detail/affiliations": lambda: lookup(ties, cohort, "npi", "left_semi"),
+            })
+
+        def store_context() -> None:
+            self.work.write_all({
+                "detail/entities": lambda: model.entities.dropna(subset="unit_id"),
+                "detail/trials": lambda: model.trial_sites.dropna(subset="unit_id"),
+                "detail/drug_spend": lambda: payments.latest_drug_spend(pages),
+                "detail/articles": lambda: model.articles,
+            })
+
+        together(self.spark, store_cohort, store_context)
         return {"rows": {name: self.work.current(f"detail/{name}").rows for name in DETAIL_TABLES}}
 
     def score(self) -> Report:
@@ -182,10 +182,6 @@ def build_access(
 
     ``inputs`` is a folder of downloads, or another source such as ``LandedTables``.
     """
-    build = AccessBuild(
-        inputs=Downloads(spark, inputs) if isinstance(inputs, str) else inputs,
-        work=TableStore(spark, f"{output_folder}/work"),
-        site=JsonStore(spark, f"{output_folder}/site"),
-        settings=settings or AccessSettings(),
-    )
+    source = Downloads(spark, inputs) if isinstance(inputs, str) else inputs
+    build = AccessBuild(source, *stores(spark, output_folder), settings or AccessSettings())
     return build.run(stage, resume)

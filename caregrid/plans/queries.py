@@ -6,6 +6,8 @@ that stage stored or a summary of it.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,27 +22,26 @@ from caregrid.operators.quality import enforce_report, unique_key_report
 from caregrid.operators.rows import append_all
 from caregrid.plans import published
 from caregrid.plans.access_build import AccessBuild
-from caregrid.plans.coverage_build import CoverageBuild
+from caregrid.plans.access_build import STAGES as ACCESS_STAGES
+from caregrid.plans.coverage_build import CoverageBuild, CoverageSettings
 from caregrid.plans.page_load import load_pages
-from caregrid.sources.store import JsonStore, TableStore
+from caregrid.plans.stages import stores
+from caregrid.sources.store import TableStore
 from caregrid.sources.tables import LandedTables
 
 
-def _stores(spark: SparkSession, purpose: str) -> tuple[TableStore, JsonStore]:
-    output = scratch_folder(spark, purpose)
-    return TableStore(spark, f"{output}/work"), JsonStore(spark, f"{output}/site")
-
-
 def _coverage(spark: SparkSession, folder: str, *stages: str) -> CoverageBuild:
-    build = CoverageBuild(LandedTables(spark, folder), *_stores(spark, "coverage"))
+    work, site = stores(spark, scratch_folder(spark, "coverage"))
+    build = CoverageBuild(LandedTables(spark, folder), work, site)
     for stage in stages:
         build.run(stage)
     return build
 
 
-def _access(spark: SparkSession, folder: str, *stages: str) -> AccessBuild:
-    build = AccessBuild(LandedTables(spark, folder), *_stores(spark, "access"))
-    for stage in stages:
+def _access(spark: SparkSession, folder: str, last_stage: str) -> AccessBuild:
+    work, site = stores(spark, scratch_folder(spark, "access"))
+    build = AccessBuild(LandedTables(spark, folder), work, site)
+    for stage in ACCESS_STAGES[: ACCESS_STAGES.index(last_stage) + 1]:
         build.run(stage)
     return build
 
@@ -66,9 +67,13 @@ def coverage_aggregate(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def coverage_export(spark: SparkSession, folder: str) -> DataFrame:
+def coverage_export(
+    spark: SparkSession, folder: str, vintage: str = "2026-05-31", contract_year: int = 2026
+) -> DataFrame:
     """Publish the eight coverage artifacts; the result counts what is in each."""
-    return published.artifact_sizes(_coverage(spark, folder, "all").site)
+    build = replace(_coverage(spark, folder), settings=CoverageSettings(vintage, contract_year))
+    build.run()
+    return published.artifact_sizes(build.site)
 
 
 def access_screen(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,7 +83,7 @@ def access_screen(spark: SparkSession, folder: str) -> DataFrame:
 
 def access_select(spark: SparkSession, folder: str) -> DataFrame:
     """Store the shortlist of ten varied, high-scoring units; returns the picks."""
-    selection = _access(spark, folder, "screen", "select").decisions.read("selection")
+    selection = _access(spark, folder, "select").decisions.read("selection")
     return selection.select(
         "pick_no", "unit_id", "unit_type", "states", "mac", "screen_score", "quotas_met"
     )
@@ -86,12 +91,12 @@ def access_select(spark: SparkSession, folder: str) -> DataFrame:
 
 def access_deepdive(spark: SparkSession, folder: str) -> DataFrame:
     """Store the selected units' seven detail tables; the result counts what is in each."""
-    return published.detail_counts(_access(spark, folder, "screen", "select", "deepdive"))
+    return published.detail_counts(_access(spark, folder, "deepdive"))
 
 
 def access_score(spark: SparkSession, folder: str) -> DataFrame:
     """Store the selected units' scorecards; returns their main facts and all scores."""
-    build = _access(spark, folder, "screen", "select", "deepdive", "score")
+    build = _access(spark, folder, "score")
     return build.work.read("scorecards").select(
         "unit_id", "injectors", "inj_per_1k_benes", "biosimilar_share_pct", "n_entities",
         "hospital_share", "trial_count", *scorecards.DIMENSIONS, "composite",
@@ -100,19 +105,19 @@ def access_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def access_actions(spark: SparkSession, folder: str) -> DataFrame:
     """Store the actions that the scorecards call for; returns one row per unit and rule."""
-    build = _access(spark, folder, "screen", "select", "deepdive", "score", "actions")
+    build = _access(spark, folder, "actions")
     return scorecards.action_rows(build.decisions.read("actions"))
 
 
 def unit_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a JSON document per selected unit; the result has one row per entry."""
-    build = _access(spark, folder, "screen", "select", "deepdive", "score", "actions")
+    build = _access(spark, folder, "actions")
     return published.unit_entries(build.publish_details())
 
 
 def access_export(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the four access artifacts; returns the county map."""
-    return _access(spark, folder, "all").site.read("map")
+    return _access(spark, folder, "export").site.read("map")
 
 
 def api_pages_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,7 +6,11 @@ import logging
 from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
+from pyspark.sql import SparkSession
+
+from caregrid.errors import CaregridError
 from caregrid.sources.files import Folder
+from caregrid.sources.store import JsonStore, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -14,6 +18,11 @@ ALL = "all"
 Report = dict[str, Any]
 
 
+def stores(spark: SparkSession, output_folder: str) -> tuple[TableStore, JsonStore]:
+    """A build's two stores: ``work`` for its hand-overs and ``site`` for what it publishes."""
+    return TableStore(spark, f"{output_folder}/work"), JsonStore(spark, f"{output_folder}/site")
+
+
 def run_stages(
     stages: Mapping[str, Callable[[], Report]], work: Folder, stage: str = ALL, resume: bool = False
 ) -> dict[str, Report]:
@@ -25,10 +34,10 @@ def run_stages(
     if stage != ALL and stage not in stages:
         raise ValueError(f"unknown stage '{stage}'; choose from {[*stages, ALL]}")
     journal = Folder(work.spark, work.path_of("journal"))
-    skipped = finished_stages(journal, list(stages)) if resume else set()
+    finished = finished_stages(journal, list(stages))
     reports = {}
     for name, run in stages.items():
-        if stage in (ALL, name) and name not in skipped:
+        if stage in (ALL, name) and not (resume and name in finished):
             _record(journal, name, "started")
             reports[name] = run()
             _record(journal, name, "finished")
@@ -41,6 +50,8 @@ def finished_stages(journal: Folder, order: Sequence[str]) -> set[str]:
     finished: set[str] = set()
     for entry in journal.names():
         _, stage, event = entry.split(".")
+        if stage not in order:
+            raise CaregridError(f"{journal.path} belongs to another build; choose a new folder")
         if event == "finished":
             finished.add(stage)
         else:

@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Without this, a saved page with a repeated JSON key is set aside as unreadable.
     "spark.sql.variant.allowDuplicateKeys": "true",
+    # Streams keep an entry for every key that they have seen, which soon outgrows the heap.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # A build generates more classes than the default cache holds, and adds no per-session code.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",

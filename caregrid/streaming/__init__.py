@@ -1,5 +1,5 @@
 """Jobs that keep stored tables current while rows arrive.
 
 Deliveries may come in any order and none is too late, so these jobs set no watermark. Their
-state has one small entry per key; give them the RocksDB state store on a cluster.
+state has one small entry per key; the sessions of ``caregrid.session`` keep it in RocksDB.
 """

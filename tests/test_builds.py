@@ -7,7 +7,7 @@ from datetime import date
 import pytest
 
 from caregrid import cli
-from caregrid.errors import MissingInputError, QualityError
+from caregrid.errors import CaregridError, MissingInputError, QualityError
 from caregrid.operators.quality import Bounds
 from caregrid.operators.selection import Quotas
 from caregrid.plans import published
@@ -157,6 +157,11 @@ class TestStages:
         assert self.run(spark, tmp_path, stage="b") == "b"
         assert self.run(spark, tmp_path, resume=True) == "c"
 
+    def test_two_builds_cannot_share_a_folder(self, spark, tmp_path):
+        run_stages({"other": dict}, Folder(spark, tmp_path))
+        with pytest.raises(CaregridError, match="another build"):
+            self.run(spark, tmp_path)
+
     def test_an_unknown_stage_is_refused(self, spark, tmp_path):
         with pytest.raises(ValueError, match="unknown stage 'z'"):
             self.run(spark, tmp_path, stage="z")

@@ -9,18 +9,16 @@ from pyspark.sql import functions as F
 from caregrid.access import peers, services
 from caregrid.coverage import prior_auth, reach
 from caregrid.coverage import queries as coverage
+from caregrid.coverage.listings import typed_products
 from caregrid.coverage.model import CoverageModel
 from caregrid.definitions import definitions
 from caregrid.sources.tables import LandedTables
 from tests.support import raw, rows, sql_over, table
 
 
-def test_drug_reach_is_within_five_percent(spark, medium_tables):
+def test_drug_reach_equals_the_exact_counts(spark, medium_tables):
     exact = sorted(sql_over(medium_tables).sql(definitions()["exact_drug_reach"]).fetchall())
-    estimated = rows(coverage.approx_drug_reach(spark, medium_tables))
-    assert [row[:2] for row in estimated] == [row[:2] for row in exact]
-    counts, estimates = (np.array([row[2:] for row in found]) for found in (exact, estimated))
-    assert (abs(estimates - counts) <= np.maximum(0.05 * counts, 2)).all()
+    assert rows(coverage.approx_drug_reach(spark, medium_tables)) == exact
 
 
 def test_drug_reach_of_large_overlapping_and_unused_formularies(spark):
@@ -28,9 +26,9 @@ def test_drug_reach_of_large_overlapping_and_unused_formularies(spark):
         "string(id) plan_key", "string(id div 2) contract_id", "string(id % 2) formulary_id"
     )
     area = plans.selectExpr("plan_key", "string(int(plan_key) % 3001) AS county_code")
-    listed = table(spark, "formulary_id string, rxcui string", [("0", "a"), ("1", "a"), ("9", "b")])
-    everywhere, nowhere = rows(reach.drug_reach(listed, plans, area))
-    assert everywhere == ("a", 90_000, pytest.approx(45_000, 0.05), pytest.approx(3_001, 0.05))
+    listed = raw(spark, "products", "formulary_id rxcui", [("0", "a"), ("1", "a"), ("9", "b")])
+    everywhere, nowhere = rows(reach.drug_reach(typed_products(listed), plans, area))
+    assert everywhere == ("a", 90_000, 45_000, 3_001)
     assert nowhere == ("b", 0, 0, 0)
 
 
