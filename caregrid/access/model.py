@@ -14,7 +14,10 @@ from caregrid.sources.schemas import Inputs
 
 
 class AccessModel(Model):
-    """Every nationwide access table, derived on demand without running a build."""
+    """Every nationwide access table, derived on demand without running a build.
+
+    A property only says what its table is made from; the function that it calls describes it.
+    """
 
     def __init__(
         self,

@@ -12,7 +12,10 @@ from caregrid.sources.schemas import Inputs
 
 
 class CoverageModel(Model):
-    """Every coverage table, derived on demand without running a build."""
+    """Every coverage table, derived on demand without running a build.
+
+    A property only says what its table is made from; the function that it calls describes it.
+    """
 
     def __init__(self, spark: SparkSession, inputs: Inputs) -> None:
         self.spark = spark

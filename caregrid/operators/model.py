@@ -12,7 +12,10 @@ from caregrid.operators.lineage import materialize
 
 
 class Model:
-    """Subclasses define each table once, as a ``cached_property`` holding a lazy DataFrame."""
+    """Subclasses define each table once, as a ``cached_property`` that holds a DataFrame.
+
+    Assigning to such a property substitutes that table for everything derived afterwards.
+    """
 
     spark: SparkSession
 
