@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregrid.errors import MissingInputError
+from caregrid.operators.joins import enrich
 from caregrid.operators.lineage import materialize
 from caregrid.operators.ranking import with_position
 from caregrid.sources import archives, delimited, pages
@@ -161,7 +162,7 @@ class Downloads:
             F.col("content").cast("string").alias("payload"),
         )
         key = ["dataset", "request"]
-        return files.join(with_position(files.select(*key), key, "page_id", start=1), key)
+        return enrich(files, with_position(files.select(*key), key, "page_id", start=1), key)
 
 
 def _in_archive_order(rows: DataFrame) -> DataFrame:

@@ -30,38 +30,30 @@ def maintain_monthly_payments(pages: DataFrame, store: TableStore) -> DataStream
     A record counts once, as its first copy in record order, and in the month when it was paid.
     """
     counts = to_specialist() & not_blank("state_code")
-    copy = F.struct(
-        "page_id",
-        "record_no",
-        "state_code",
-        F.when(counts, F.trunc("paid_on", "month")).alias("month_start"),
-        "amount",
-    )
-    first_copies = (
-        payment_records(pages)
-        .where(not_blank("record_id"))
-        .groupBy("record_id")
-        .agg(F.min(copy).alias("first"))
-        .select("record_id", "first.*")
-    )
-    return for_each_change(first_copies, _totals(store), partial(book_payments, store))
+    month = F.when(counts, F.trunc("paid_on", "month")).alias("month_start")
+    records = payment_records(pages).where(not_blank("record_id"))
+    place = F.struct("page_id", "record_no").alias("place")
+    copies = records.select("record_id", place, "state_code", month, "amount")
+    return for_each_change(copies, _totals(store), partial(book_payments, store))
 
 
 def book_payments(store: TableStore, copies: DataFrame, batch_id: int) -> None:
-    """Apply one batch: add its records' first copies and take back the copies counted before.
+    """Apply one batch: take back what its records counted before, and add their first copies.
 
     An earlier copy that arrives late may have another amount, month or state, so that totals can
-    fall as well as rise. Only the months concerned are written.
+    fall as well as rise. A streaming aggregate cannot say what it replaced; the counted copies
+    are therefore kept in a table of their own. Only the records and months concerned are written.
     """
     counted, totals = LiveTable(store, "counted_payments", ["record_id"]), _totals(store)
-    copies = materialize(copies)
+    incoming = materialize(_first_copies(copies))
+    before = materialize(counted.rows_for(incoming, before_batch=batch_id))
+    after = _first_copies(append_all([incoming, before]))
 
     def update_totals() -> None:
-        replaced = counted.rows_for(copies, before_batch=batch_id)
-        changes = materialize(_summed(_entries(copies, 1), _entries(replaced, -1)))
+        changes = materialize(_summed(_entries(after, 1), _entries(before, -1)))
         totals.upsert(_summed(changes, totals.rows_for(changes, before_batch=batch_id)), batch_id)
 
-    together(store.spark, update_totals, lambda: counted.upsert(copies, batch_id))
+    together(store.spark, update_totals, lambda: counted.upsert(after, batch_id))
 
 
 def monthly_payments(store: TableStore) -> DataFrame:
@@ -75,6 +67,11 @@ def _totals(store: TableStore) -> LiveTable:
     return LiveTable(store, "monthly_payments", _MONTH)
 
 
+def _first_copies(copies: DataFrame) -> DataFrame:
+    first = F.min(F.struct("place", *_MONTH, "amount")).alias("first")
+    return copies.groupBy("record_id").agg(first).select("record_id", "first.*")
+
+
 def _entries(copies: DataFrame, sign: int) -> DataFrame:
     signed = F.col("amount") * sign
     exact = signed.try_cast(_AMOUNT)
