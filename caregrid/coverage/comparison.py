@@ -11,10 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caregrid.coverage.costs import INITIAL_PHASE, MONTH_SUPPLY, TERMS, with_retail_terms
+from caregrid.coverage.costs import TERMS, monthly_fills, with_retail_terms
 from caregrid.coverage.plans import FORMULARY_FIGURES
-from caregrid.functions.numbers import integer
-from caregrid.functions.text import plan_key
 from caregrid.operators.joins import enrich, lookup
 from caregrid.operators.rows import top_per_group
 
@@ -66,9 +64,8 @@ def side_by_side(chosen_stats: DataFrame, by: str = "contract_id") -> DataFrame:
 def tier_costs(chosen: DataFrame, costs: DataFrame, by: str = "contract_id") -> DataFrame:
     """Each chosen plan's 30-day retail terms on every tier that any plan beside it has."""
     members = chosen.select(by, "plan_key")
-    usual = (integer("coverage_level") == INITIAL_PHASE) & (integer("days_supply") == MONTH_SUPPLY)
-    plan_tiers = costs.where(usual).select(plan_key(), integer("tier").alias("tier")).dropna()
-    tiers = lookup(plan_tiers, members, "plan_key", "inner").select(by, "tier").distinct()
+    listed = lookup(monthly_fills(costs).select("plan_key", "tier"), members, "plan_key", "inner")
+    tiers = listed.select(by, "tier").distinct()
     priced = with_retail_terms(lookup(tiers, members, by, "inner"), costs)
     return priced.select("plan_key", "tier", by, "channel", *TERMS)
 

@@ -20,26 +20,41 @@ MONTH_SUPPLY = 1
 TERMS = ("cost_kind", "amount", "min_amount", "max_amount")
 _NOT_OFFERED = {"channel": "none", "cost_kind": "not_offered"}
 _COPAY_TYPE = 1
+_ROW_ORDER = ("phase", "tier", "supply_code")
+_CELLS = {
+    "type": "cost_type",
+    "amount": "cost_amt",
+    "min_amount": "cost_min_amt",
+    "max_amount": "cost_max_amt",
+}
 
 
-def cost_rows(costs: DataFrame, *kept: str) -> DataFrame:
-    """Typed cost rows, with a struct of four figures for each channel and any ``kept`` columns."""
-    cells = {"type": "type", "amount": "amt", "min_amount": "min_amt", "max_amount": "max_amt"}
+def keyed_costs(costs: DataFrame) -> DataFrame:
+    """Cost rows with typed keys, and each channel's four cells, still text, in a struct."""
 
-    def figures(channel: str) -> Column:
-        fields = (number(f"cost_{cell}_{channel}").alias(name) for name, cell in cells.items())
-        return F.struct(*fields).alias(channel)
+    def cells(channel: str) -> Column:
+        return F.struct(*(F.col(f"{cell}_{channel}").alias(name) for name, cell in _CELLS.items()))
 
-    return costs.select(
-        plan_key(),
-        integer("coverage_level").alias("phase"),
-        integer("tier").alias("tier"),
-        integer("days_supply").alias("supply_code"),
-        "tier_specialty_yn",
-        "ded_applies_yn",
-        *map(figures, CHANNELS),
-        *kept,
-    )
+    return costs.withColumns({
+        "plan_key": plan_key(),
+        "phase": integer("coverage_level"),
+        "tier": integer("tier"),
+        "supply_code": integer("days_supply"),
+        **{channel: cells(channel) for channel in CHANNELS},
+    })
+
+
+def cost_rows(costs: DataFrame) -> DataFrame:
+    """Fully typed cost rows, with a struct of four figures for each channel."""
+    figures = (_figures(F.col(channel)).alias(channel) for channel in CHANNELS)
+    flags = ("tier_specialty_yn", "ded_applies_yn")
+    return keyed_costs(costs).select("plan_key", *_ROW_ORDER, *flags, *figures)
+
+
+def monthly_fills(costs: DataFrame) -> DataFrame:
+    """The :func:`keyed_costs` of a 30-day supply in the initial phase, by which plans compare."""
+    usual = (F.col("phase") == INITIAL_PHASE) & (F.col("supply_code") == MONTH_SUPPLY)
+    return keyed_costs(costs).where(usual & F.col("tier").isNotNull())
 
 
 def insulin_rows(insulin: DataFrame) -> DataFrame:
@@ -82,10 +97,14 @@ def cost_terms(figures: Column) -> list[Column]:
 
 def cost_schedule(costs: DataFrame, plans: DataFrame) -> DataFrame:
     """Each unsuppressed plan's cost rows in reading order, with one row of terms per channel."""
-    order = [*map(F.asc_nulls_last, ("phase", "tier", "supply_code")), "line_no"]
-    shown = without_suppressed(cost_rows(costs, "line_no"), plans)
-    rows = with_row_number(shown, ["plan_key"], order)
-    return rows.select("*", _per_channel()).select(
+    shown = without_suppressed(keyed_costs(costs), plans)
+    numbered = with_row_number(
+        shown.select("plan_key", *_ROW_ORDER, "line_no", *CHANNELS),
+        by=["plan_key"],
+        order=[*map(F.asc_nulls_last, _ROW_ORDER), "line_no"],
+    )
+    rows = numbered.select("*", _per_channel()).withColumn("figures", _figures(F.col("figures")))
+    return rows.select(
         "line_no", "channel", "plan_key", "row_no",
         label("phase", PHASE_LABELS).alias("phase_label"),
         "tier",
@@ -119,15 +138,15 @@ def with_retail_terms(plan_tiers: DataFrame, costs: DataFrame) -> DataFrame:
     The plan's first row for the tier decides. Its preferred pharmacies' terms apply if it offers
     any, else those of its standard pharmacies; ``channel`` tells which.
     """
-    usual = (F.col("phase") == INITIAL_PHASE) & (F.col("supply_code") == MONTH_SUPPLY)
     key = ["plan_key", "tier"]
-    rows = cost_rows(costs, "line_no").where(usual).select(*key, "line_no", "pref", "nonpref")
-    preferred, standard = F.col("pref.type") != 0, F.col("nonpref.type") != 0
-    terms = keep_first(rows, key).select(
-        *key,
-        F.when(preferred, "pref").when(standard, "nonpref").alias("channel"),
-        *cost_terms(F.when(preferred, F.col("pref")).otherwise(F.col("nonpref"))),
+    deciding = keep_first(monthly_fills(costs).select(*key, "line_no", "pref", "nonpref"), key)
+    preferred, standard = number("pref.type") != 0, number("nonpref.type") != 0
+    offered = (
+        deciding.withColumn("channel", F.when(preferred, "pref").when(standard, "nonpref"))
+        .withColumn("cells", F.when(preferred, F.col("pref")).otherwise(F.col("nonpref")))
+        .withColumn("figures", _figures(F.col("cells")))
     )
+    terms = offered.select(*key, "channel", *cost_terms(F.col("figures")))
     return plan_tiers.join(terms, key, "left").fillna(_NOT_OFFERED)
 
 
@@ -164,6 +183,10 @@ def drug_cost_sharing(
     )
 
 
+def _figures(cells: Column) -> Column:
+    return F.struct(*(number(cells[name]).alias(name) for name in _CELLS))
+
+
 def _per_channel() -> Column:
     channels = (F.struct(F.lit(c).alias("channel"), F.col(c).alias("figures")) for c in CHANNELS)
     return F.inline(F.array(*channels))
