@@ -24,6 +24,7 @@ from caregrid.coverage.model import CoverageModel
 from caregrid.operators.conditions import Condition, all_of, matches_of_each
 from caregrid.sources.tables import LandedTables
 
+# Examples that apply when the caller gives no states or conditions.
 PAYMENT_STATES = ("AL", "AZ", "LA", "NC", "TX")
 CLINICIAN_FILTERS = (
     [Condition("pri_spec", "LIKE", "OPHTHALMOLOGY")],

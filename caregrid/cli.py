@@ -1,4 +1,4 @@
-"""The command line: run a build or a ready-made query."""
+"""The command line: run a build, a streaming job or a ready-made query."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 
 from caregrid.access import queries as access_queries
+from caregrid.access.model import AccessModel
 from caregrid.access.scorecards import EQUAL_WEIGHTS, RULES
 from caregrid.coverage import queries as coverage_queries
 from caregrid.errors import CaregridError
@@ -22,10 +23,23 @@ from caregrid.plans import queries as build_queries
 from caregrid.plans.stages import ALL
 from caregrid.session import cluster_session, local_session
 from caregrid.sources.downloads import Downloads
-from caregrid.sources.tables import LandedTables
+from caregrid.sources.store import TableStore
+from caregrid.sources.tables import LandedTables, stream_input
+from caregrid.streaming.listings import maintain_listings
+from caregrid.streaming.payments import maintain_monthly_payments
+from caregrid.streaming.trials import maintain_studies
+from caregrid.streaming.utilization import maintain_utilization
 
 log = logging.getLogger(__name__)
 
+# Each streaming job with the input that arrives for it.
+STREAMS = {
+    "listings": ("products", maintain_listings),
+    "utilization": ("services", maintain_utilization),
+    "trials": ("pages", maintain_studies),
+    "payments": ("pages", maintain_monthly_payments),
+}
+
 
 def named_queries() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
     """The ready-made queries by name."""
@@ -79,6 +93,20 @@ def _build_access(options: argparse.Namespace) -> None:
     print(json.dumps(reports, indent=2))
 
 
+def _run_stream(options: argparse.Namespace) -> None:
+    spark = _session(options)
+    input_name, maintain = STREAMS[options.job]
+    static = {}
+    if options.job == "utilization":
+        if options.tables is None:
+            raise CaregridError("this job needs --tables, to place ZIP codes in units")
+        static["zips"] = AccessModel(spark, LandedTables(spark, options.tables)).zip_units
+    arrivals = stream_input(spark, input_name, options.inbox)
+    writer = maintain(arrivals, store=TableStore(spark, options.output), **static)
+    trigger = {"processingTime": options.every} if options.every else {"availableNow": True}
+    writer.trigger(**trigger).start().awaitTermination()
+
+
 def _run_query(options: argparse.Namespace) -> None:
     result = named_queries()[options.name](_session(options), options.input)
     if options.output is None:
@@ -123,6 +151,14 @@ def _parser() -> argparse.ArgumentParser:
         "--weights", type=_json_file, default=EQUAL_WEIGHTS, help="a JSON file of dimension weights"
     )
 
+    stream = commands.add_parser("stream", help="keep a table current with the files that arrive")
+    stream.set_defaults(command=_run_stream)
+    stream.add_argument("job", choices=STREAMS)
+    stream.add_argument("inbox", help="the folder in which Parquet files arrive")
+    stream.add_argument("output", help="the folder for the table and the job's progress")
+    stream.add_argument("--tables", help="a folder of Parquet tables with the area files")
+    stream.add_argument("--every", help="such as '5 minutes'; by default, catch up and stop")
+
     query = commands.add_parser("query", help="run a ready-made query")
     query.set_defaults(command=_run_query)
     query.add_argument("name", choices=sorted(named_queries()), metavar="name")

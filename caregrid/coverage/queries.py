@@ -25,7 +25,6 @@ from caregrid.coverage import (
     prior_auth,
     reach,
     search,
-    status,
 )
 from caregrid.coverage.model import CoverageModel
 from caregrid.coverage.search import DrugSearch, PlanSearch
@@ -33,11 +32,12 @@ from caregrid.operators import paging
 from caregrid.operators.lineage import materialize, scratch_folder
 from caregrid.operators.quality import enforce
 from caregrid.operators.rows import append_all
-from caregrid.sources.store import JsonStore, TableStore
+from caregrid.sources.store import JsonStore
 from caregrid.sources.tables import LandedTables
 
 log = logging.getLogger(__name__)
 
+# Examples that run when the caller gives no requests.
 DRUG_SEARCHES = (
     DrugSearch(" UMAB "),
     DrugSearch("72", brand_generic="generic"),
@@ -109,16 +109,6 @@ def status_matrix(spark: SparkSession, folder: str) -> DataFrame:
     return _model(spark, folder).status_matrix
 
 
-def expand_status_matrix(spark: SparkSession, folder: str) -> DataFrame:
-    """The status vectors stored, and decoded from storage into a row per drug and formulary."""
-    model = _model(spark, folder)
-    matrix = model.status_matrix
-    stored = TableStore(spark, scratch_folder(spark, "status")).write_all(
-        {"status_matrix": lambda: matrix, "formulary_order": lambda: model.formulary_order}
-    )
-    return status.expand_status_matrix(stored["status_matrix"], stored["formulary_order"])
-
-
 def resolve_drug_names(spark: SparkSession, folder: str) -> DataFrame:
     """The best name and the brand or generic class of every drug that the plan files mention."""
     return _model(spark, folder).drug_names

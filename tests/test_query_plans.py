@@ -35,7 +35,7 @@ def test_number_of_shuffles_even_without_automatic_broadcasts(plan_of, name, shu
 @pytest.mark.parametrize(
     "name",
     [
-        "county_coverage", "selected_drug_cost_sharing", "expand_status_matrix", "paginate_plans",
+        "county_coverage", "selected_drug_cost_sharing", "status_matrix", "paginate_plans",
         "compare_tier_costs", "search_plans", "county_name_crosswalk", "formulary_stats",
     ],
 )

@@ -4,10 +4,12 @@ from datetime import date
 
 import pytest
 
+from caregrid import cli
+from caregrid.access.model import AccessModel
 from caregrid.coverage.listings import formulary_drug
 from caregrid.errors import MissingInputError
 from caregrid.sources.store import TableStore
-from caregrid.sources.tables import stream_input
+from caregrid.sources.tables import LandedTables, stream_input
 from caregrid.streaming import listings, payments, trials, utilization, versions
 from caregrid.streaming.live_table import LiveTable
 from tests.support import raw, rows, saved_pages, study, table
@@ -83,6 +85,16 @@ def test_a_provider_in_two_batches_counts_once(spark, store, deliver):
     ]
 
 
+def test_the_command_line_catches_up_with_an_inbox(spark, store, small_tables, tmp_path):
+    model = AccessModel(spark, LandedTables(spark, small_tables))
+    model.raw("services").write.parquet(f"{tmp_path}/inbox")
+    command = ["stream", "utilization", f"{tmp_path}/inbox", store.folder.path]
+    assert cli.main(command) == 1
+    assert cli.main([*command, "--tables", small_tables]) == 0
+    stored = rows(utilization.utilization_table(store).read(), "unit_id hcpcs n_rows")
+    assert stored == rows(model.services.groupBy("unit_id", "hcpcs").count())
+
+
 def test_an_earlier_copy_replaces_all_sites_of_a_study(spark, store, deliver):
     site = {"country": "United States"}
 
