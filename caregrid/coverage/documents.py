@@ -14,6 +14,7 @@ from caregrid.functions.columns import constant, or_else
 from caregrid.functions.text import contract_plan
 from caregrid.operators.documents import ENTRY_OFFSET, assemble
 from caregrid.operators.joins import lookup
+from caregrid.operators.lineage import materialize
 
 _CODE_LABELS = {
     "plan_type": codes.PLAN_TYPE_LABELS,
@@ -142,7 +143,7 @@ def formulary_entries(documents: DataFrame) -> DataFrame:
 
 def county_documents(counties: DataFrame, served: DataFrame, plan_order: DataFrame) -> DataFrame:
     """Per county: the positions of its plans in the plan index."""
-    positions = lookup(served, plan_order, "plan_key").select("fips", "plan_idx")
+    positions = materialize(lookup(served, plan_order, "plan_key").select("fips", "plan_idx"))
     documents = assemble(counties, "fips", {"plans": positions})
     return documents.withColumn("plans", F.col("plans.plan_idx"))
 

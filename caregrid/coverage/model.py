@@ -43,9 +43,7 @@ class CoverageModel(Model):
 
     @cached_property
     def plan_index(self) -> DataFrame:
-        return plans.plan_index(
-            self.plan_stats, self.plan_order, self.service_area, self.county_states
-        )
+        return plans.plan_index(self.plan_stats, self.service_area, self.county_states)
 
     @cached_property
     def products(self) -> DataFrame:

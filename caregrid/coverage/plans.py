@@ -89,11 +89,9 @@ def plan_order(plans: DataFrame) -> DataFrame:
     return with_position(plans.select("plan_key"), ["plan_key"], "plan_idx")
 
 
-def plan_index(
-    stats: DataFrame, order: DataFrame, area: DataFrame, county_states: DataFrame
-) -> DataFrame:
-    """What a plan list shows and filters by, from :func:`plan_stats` and :func:`plan_order`."""
-    return with_states(stats.join(order, "plan_key"), area, county_states).select(
+def plan_index(stats: DataFrame, area: DataFrame, county_states: DataFrame) -> DataFrame:
+    """What a plan list shows and filters by, from :func:`plan_stats`, in :func:`plan_order`."""
+    return with_position(with_states(stats, area, county_states), ["plan_key"], "plan_idx").select(
         "plan_key", "plan_idx", "contract_name", "plan_name", "plan_type", "snp", "premium",
         "deductible", "suppressed_yn", "formulary_idx", *FORMULARY_FIGURES, "n_excluded", "states",
     )

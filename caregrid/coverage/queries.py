@@ -74,7 +74,7 @@ def plan_service_area(spark: SparkSession, folder: str) -> DataFrame:
 
 def plan_index(spark: SparkSession, folder: str) -> DataFrame:
     """Every plan with its position, formulary figures, exclusion count and served states."""
-    index = _model(spark, folder).pin("plans", "formulary_order").plan_index
+    index = _model(spark, folder).plan_index
     return index.withColumn("states", F.array_join("states", ","))
 
 

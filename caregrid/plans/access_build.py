@@ -113,20 +113,20 @@ class AccessBuild:
             paid = payments.specialty_payments(pages).join(states, "state_code", "left_semi")
             ties = model.affiliations.select("npi", "facility_type")
             self.work.write_all({
-                "detail/payments": lambda: lookup(paid, cohort, "npi", "left_semi"),
-                "detail/affiliations": lambda: lookup(ties, cohort, "npi", "left_semi"),
+                "detail/payments": lookup(paid, cohort, "npi", "left_semi"),
+                "detail/affiliations": lookup(ties, cohort, "npi", "left_semi"),
             })
 
         def store_context() -> None:
             self.work.write_all({
-                "detail/entities": lambda: model.entities.dropna(subset="unit_id"),
-                "detail/trials": lambda: model.trial_sites.dropna(subset="unit_id"),
-                "detail/drug_spend": lambda: payments.latest_drug_spend(pages),
-                "detail/articles": lambda: model.articles,
+                "detail/entities": model.entities.dropna(subset="unit_id"),
+                "detail/trials": model.trial_sites.dropna(subset="unit_id"),
+                "detail/drug_spend": payments.latest_drug_spend(pages),
+                "detail/articles": model.articles,
             })
 
         together(self.spark, store_cohort, store_context)
-        return {"rows": {name: self.work.current(f"detail/{name}").rows for name in DETAIL_TABLES}}
+        return {"rows": self.work.row_counts(f"detail/{name}" for name in DETAIL_TABLES)}
 
     def score(self) -> Report:
         """Store each selected unit's metrics, facts and scores. Payments are not scored."""
@@ -166,7 +166,7 @@ class AccessBuild:
             lambda: site.write("scorecards", documents.scorecard_documents(cards)),
             lambda: site.write("meta", meta),
         )
-        return {"rows": {name: site.current(name).rows for name in ARTIFACTS}}
+        return {"rows": site.release(ARTIFACTS)}
 
 
 def build_access(

@@ -11,7 +11,7 @@ from __future__ import annotations
 import json
 import re
 import zlib
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -63,14 +63,13 @@ class TableStore:
         self.folder.add_file(f"{place}/{_MANIFEST}", json.dumps(manifest))
         return self.load(Version(path, table.schema, rows, notes))
 
-    def write_all(self, tables: Mapping[str, Callable[[], DataFrame]]) -> dict[str, DataFrame]:
-        """Build and write independent tables side by side, and return them as stored."""
+    def write_all(self, tables: Mapping[str, DataFrame]) -> None:
+        """Write independent tables side by side."""
+        together(self.spark, *(partial(self.write, *named) for named in tables.items()))
 
-        def build_and_write(name: str) -> DataFrame:
-            return self.write(name, tables[name]())
-
-        jobs = [partial(build_and_write, name) for name in tables]
-        return dict(zip(tables, together(self.spark, *jobs)))
+    def row_counts(self, names: Iterable[str]) -> dict[str, int]:
+        """The number of rows in each table, from its manifest."""
+        return {name: self.current(name).rows for name in names}
 
     def read(self, name: str) -> DataFrame:
         """The table, under the schema that it was written with."""
@@ -133,6 +132,19 @@ class JsonStore(TableStore):
         placed = documents.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
         return self.write(name, placed, [_BUCKET], key=key, buckets=buckets).drop(_BUCKET)
 
+    def release(self, names: Sequence[str]) -> dict[str, int]:
+        """Record that the tables' current versions belong together, and return their row counts.
+
+        Artifacts refer to each other by position. A client that takes their folders from the
+        last file in ``releases`` never mixes two runs.
+        """
+        versions = {name: self.current(name) for name in names}
+        root = self.folder.path_of("")
+        places = {name: version.path.removeprefix(root) for name, version in versions.items()}
+        numbers = (int(entry.removesuffix(".json")) for entry in self.folder.names("releases"))
+        self.folder.add_file(f"releases/{max(numbers, default=0) + 1:06d}.json", json.dumps(places))
+        return {name: version.rows for name, version in versions.items()}
+
     def document(self, name: str, key: str) -> DataFrame:
         """The row or rows of one document. Only its bucket is read."""
         version = self.current(name)

@@ -107,12 +107,13 @@ def write_downloads(folder, **plan_files):
 
 
 def artifact(output, name):
-    """An artifact's newest version as a client without Spark would read it."""
+    """An artifact of the newest release, as a client without Spark would read it."""
 
     def refuse(constant):
         raise AssertionError(f"{constant} is not JSON")
 
-    files = sorted(max((output / "site" / name).iterdir()).rglob("part-*.json"))
+    release = json.loads(max((output / "site").glob("releases/*.json")).read_text())
+    files = sorted((output / "site" / release[name]).rglob("part-*.json"))
     lines = [line for path in files for line in path.read_text("utf-8").splitlines()]
     return [json.loads(line, parse_constant=refuse) for line in lines]
 
