@@ -163,6 +163,16 @@ def test_county_names_match_through_ordered_fallbacks(spark):
     ]
 
 
+def test_plan_positions_are_listed_in_order_however_far_apart(scattered):
+    positions = [9, 10, 65_535, 65_536, 700_000, 10_000_000]
+    order = table(scattered, "plan_key string, plan_idx long", [(str(n), n) for n in positions])
+    served = order.select(F.lit("busy").alias("fips"), "plan_key")
+    heads = table(scattered, "fips string", [("busy",), ("unserved",)])
+    assert rows(counties.county_plans(heads, served, order)) == [
+        ("busy", 6, ",".join(map(str, positions))), ("unserved", 0, ""),
+    ]
+
+
 def test_county_coverage_counts_each_comparable_plan_once(spark):
     flags = table(spark, FLAGGED, [
         ("f", "1", False, False, False),

@@ -3,11 +3,12 @@
 import json
 import math
 import zlib
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from caregrid.errors import MissingInputError
+from caregrid.errors import CaregridError, MissingInputError
 from caregrid.operators.lineage import scratch_folder, shared_folder
 from caregrid.sources.store import JsonStore, TableStore
 from tests.support import rows, table
@@ -61,3 +62,10 @@ def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "run"), scratch_folder(spark, "run")
     assert first != second and first.startswith(shared_folder(spark))
     assert spark.conf.get("spark.checkpoint.dir", "") in first
+
+
+@pytest.mark.parametrize("master", ["yarn", "spark://head:7077", "local-cluster[2,1,1024]"])
+def test_a_cluster_gets_no_machine_local_folder(master):
+    context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+    with pytest.raises(CaregridError, match="spark.checkpoint.dir"):
+        shared_folder(SimpleNamespace(sparkContext=context, conf={}))
