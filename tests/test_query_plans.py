@@ -5,9 +5,18 @@ import re
 import pytest
 
 from caregrid.cli import named_queries
+from caregrid.coverage.model import CoverageModel
+from caregrid.coverage.status import expand_status_matrix
+from caregrid.sources.tables import LandedTables
 from tests.support import physical_plan
 
-QUERIES = named_queries()
+
+def decoded_vectors(spark, folder):
+    model = CoverageModel(spark, LandedTables(spark, folder)).pin("status_matrix")
+    return expand_status_matrix(model.status_matrix, model.formulary_order)
+
+
+QUERIES = {**named_queries(), "decoded_vectors": decoded_vectors}
 
 
 @pytest.fixture
@@ -35,7 +44,7 @@ def test_number_of_shuffles_even_without_automatic_broadcasts(plan_of, name, shu
 @pytest.mark.parametrize(
     "name",
     [
-        "county_coverage", "selected_drug_cost_sharing", "status_matrix", "paginate_plans",
+        "county_coverage", "selected_drug_cost_sharing", "decoded_vectors", "paginate_plans",
         "compare_tier_costs", "search_plans", "county_name_crosswalk", "formulary_stats",
     ],
 )
