@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Hashable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -15,7 +15,9 @@ from caregrid.operators.skew import GROUP_LIMIT
 
 
 def connected_components(edges: DataFrame, finish_at: int = GROUP_LIMIT) -> DataFrame:
-    """Label each ``vertex`` of the text edges ``(a, b)`` with a vertex of its ``component``.
+    """Label each ``vertex`` of the edges ``(a, b)`` with a vertex of its ``component``.
+
+    Vertices are strings or 64-bit integers.
 
     This is randomised contraction (Bögeholz, Brand and Todor, ICDE 2020). In each pass every
     vertex moves to whichever of itself and its neighbours has the lowest hash. The graph
@@ -60,9 +62,9 @@ def _contracted(edges: DataFrame, moves: DataFrame) -> DataFrame:
 
 def _resolve_remainder(edges: DataFrame) -> DataFrame:
     def union_find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[str, str] = {}
+        parent: dict[Hashable, Hashable] = {}
 
-        def root(vertex: str) -> str:
+        def root(vertex: Hashable) -> Hashable:
             while parent.setdefault(vertex, vertex) != vertex:
                 parent[vertex] = parent[parent[vertex]]
                 vertex = parent[vertex]
@@ -75,4 +77,5 @@ def _resolve_remainder(edges: DataFrame) -> DataFrame:
             vertices = list(parent)
             yield pa.record_batch({"vertex": vertices, "component": list(map(root, vertices))})
 
-    return edges.coalesce(1).mapInArrow(union_find, "vertex string, component string")
+    kind = edges.schema["a"].dataType.simpleString()
+    return edges.coalesce(1).mapInArrow(union_find, f"vertex {kind}, component {kind}")

@@ -40,8 +40,24 @@ def enrich(
     the dimension is computed and measured first. It is broadcast if it is within
     ``broadcast_bytes``, and otherwise joined by :func:`lookup`.
     """
-    row_bytes = F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES
-    dimension, size = materialize_and_measure(dimension, total(row_bytes))
+    dimension, size = materialize_and_measure(dimension, table_bytes())
+    return join_by_size(facts, dimension, size, on, how, broadcast_bytes)
+
+
+def table_bytes() -> Column:
+    """Aggregate: about the memory that the rows take when they are broadcast."""
+    return total(F.octet_length(F.struct("*").cast("string")) + _ROW_OVERHEAD_BYTES)
+
+
+def join_by_size(
+    facts: DataFrame,
+    dimension: DataFrame,
+    size: int,
+    on: JoinKey,
+    how: str = "left",
+    broadcast_bytes: int = BROADCAST_BYTES,
+) -> DataFrame:
+    """Broadcast a stored dimension of ``size`` :func:`table_bytes` if it is small enough."""
     if size <= broadcast_bytes:
         return facts.join(F.broadcast(dimension), on, how)
     return lookup(facts, dimension, on, how)

@@ -2,33 +2,49 @@
 
 from __future__ import annotations
 
-import tempfile
+import os
 import threading
 import uuid
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from caregrid.errors import CaregridError
+from caregrid.session import overridden
+
+# The environment variable that names the folder for sessions on a single machine.
+LOCAL_FOLDER_VARIABLE = "CAREGRID_SCRATCH_DIR"
 
 _SETTING = "spark.checkpoint.dir"
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+# Small row groups, measured from the first row on, keep tables of very wide rows readable.
+_TABLE_FORMAT = {
+    "compression": "zstd",
+    "parquet.block.size": 32 * 2**20,
+    "parquet.page.size.row.check.min": 1,
+}
 _setup_lock = threading.Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
     """This application's folder under ``spark.checkpoint.dir``.
 
-    Only a single-machine session may leave the setting out; it then gets a temporary folder.
+    Only a single-machine session may leave the setting out. It then uses the folder that
+    ``CAREGRID_SCRATCH_DIR`` names, or else one in its warehouse.
     """
     context = spark.sparkContext
     with _setup_lock:
         if context.getCheckpointDir() is None:
-            folder = spark.conf.get(_SETTING, None)
-            if folder is None and context.master.partition("[")[0] != "local":
-                raise CaregridError(f"set {_SETTING} to a folder that every executor can reach")
-            context.setCheckpointDir(folder or tempfile.mkdtemp(prefix="caregrid-"))
+            context.setCheckpointDir(spark.conf.get(_SETTING, None) or _local_folder(spark))
     return context.getCheckpointDir()
 
 
+def _local_folder(spark: SparkSession) -> str:
+    if spark.sparkContext.master.partition("[")[0] != "local":
+        raise CaregridError(f"set {_SETTING} to a folder that every executor can reach")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir")
+    return os.environ.get(LOCAL_FOLDER_VARIABLE) or f"{warehouse}/scratch"
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """The path of a new folder on shared storage, for the outputs of one run."""
     return f"{shared_folder(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
@@ -45,3 +61,23 @@ def materialize_and_measure(table: DataFrame, aggregate: Column) -> tuple[DataFr
     seen = Observation()
     stored = materialize(table.observe(seen, aggregate.alias("measure")))
     return stored, seen.get["measure"]
+
+
+def store(table: DataFrame, purpose: str) -> DataFrame:
+    """Like :func:`materialize`, for large tables: write Parquet and read it back.
+
+    The table is compressed and can be read by column. The shuffle files that led to it are freed
+    at once, so a job of many steps needs the disk space of its largest step only.
+    """
+    spark = table.sparkSession
+    folder = scratch_folder(spark, purpose)
+    with overridden(spark, _FREE_SHUFFLES):
+        table.write.options(**_TABLE_FORMAT).parquet(folder)
+    return spark.read.schema(table.schema).parquet(folder)
+
+
+def store_and_measure(table: DataFrame, purpose: str, aggregate: Column) -> tuple[DataFrame, int]:
+    """:func:`store` a table and take a count or sum on the way, without a job for that."""
+    seen = Observation()
+    stored = store(table.observe(seen, aggregate.alias("measure")), purpose)
+    return stored, seen.get["measure"]

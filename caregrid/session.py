@@ -5,7 +5,8 @@ The library runs on any session; these settings make it faster and tidier.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -45,3 +46,19 @@ def local_session(name: str, cores: int, settings: Mapping[str, str] | None = No
         "spark.sql.files.openCostInBytes": "256k",
     }
     return cluster_session(name, {**local, **(settings or {})})
+
+
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings to the caller's session for one step, then restore its own."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
