@@ -7,16 +7,27 @@ digests in place of bulky outputs so that runs are easy to compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregrid.llm import bpe, personal_data, secret_scan
+from caregrid.llm import bpe, katz, personal_data, secret_scan, toxicity
 from caregrid.llm.corpus import joined_sha256, read_table
 from caregrid.llm.decontamination import contamination
 from caregrid.llm.html_extraction import extract_main_text
+from caregrid.llm.near_duplicates import Similarity, duplicate_classes
 from caregrid.llm.quality import assess_quality
+from caregrid.llm.repeated_passages import remove_repeated_passages
 from caregrid.llm.spans import span_report
 
+# Documents fall into five folds by their ids. Each model leaves one out, to be judged on.
+_N_FOLDS = 5
+_TOXICITY_FOLD = 0
+_LANGUAGE_FOLD = 1
+
+
+def _in_fold(fold: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % _N_FOLDS).eqNullSafe(fold)
+
 
 def main_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The article of every page, with its length and the path where it was found."""
@@ -36,6 +47,19 @@ def token_digests(spark: SparkSession, folder: str, ranks_file: str | None = Non
     )
 
 
+def toxicity_scores(spark: SparkSession, folder: str, docs: DataFrame | None = None) -> DataFrame:
+    """How likely each document is to be toxic, by a model of the labels outside a held-out fold.
+
+    The model always learns from the folder's documents, but scores ``docs`` if they are given.
+    """
+    corpus, labels = (read_table(spark, folder, name) for name in ("documents", "labels"))
+    held_out = _in_fold(_TOXICITY_FOLD)
+    model = toxicity.train(corpus, labels.where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scores = toxicity.score(corpus if docs is None else docs, model)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of each document lie in ten-word phrases of the benchmark, and whose."""
     docs, benchmark = (read_table(spark, folder, name) for name in ("documents", "benchmark"))
@@ -58,6 +82,17 @@ def secret_spans(spark: SparkSession, folder: str) -> DataFrame:
     return span_report(docs, secret_scan.find_secrets(docs, model), kinds, ["start", "kind"])
 
 
+def near_duplicate_classes(spark: SparkSession, folder: str, shingle_words: int = 4) -> DataFrame:
+    """Each document's class of near copies, which share 80% of their shingles link by link."""
+    return duplicate_classes(read_table(spark, folder, "documents"), Similarity(shingle_words))
+
+
+def passage_removals(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words each document loses to passages seen before, and a digest of the rest."""
+    cleaned = remove_repeated_passages(read_table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:
     """The personal identifiers in each document, kind by kind."""
     docs = read_table(spark, folder, "documents")
@@ -71,3 +106,19 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         "base_failed", "kept", "depleted", "n_removed_lines", "n_removed_words",
     )
+
+
+def language_scores(spark: SparkSession, folder: str, order: int = 2) -> DataFrame:
+    """Each document's log10 probability under a Katz model of all but a held-out fold."""
+    docs = read_table(spark, folder, "documents")
+    held_out = _in_fold(_LANGUAGE_FOLD)
+    model = katz.train(docs.where(~held_out), order)
+    return katz.score(docs, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        F.lit(model.estimates.n_tokens).cast("long").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+    )
