@@ -15,8 +15,12 @@ pytest.register_assert_rewrite("tests.support")
 
 
 @pytest.fixture(scope="session")
-def spark() -> SparkSession:
-    settings = {"spark.driver.memory": "8g", "spark.sql.shuffle.partitions": "4"}
+def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
+    settings = {
+        "spark.driver.memory": "8g",
+        "spark.sql.shuffle.partitions": "4",
+        "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+    }
     session = local_session("tests", min(os.cpu_count(), 8), settings)
     session.sparkContext.setLogLevel("ERROR")
     return session
