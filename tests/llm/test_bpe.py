@@ -17,7 +17,7 @@ RNG = random.Random(2)
 TEXTS = [
     "Hello, world! It's 2024; they've DONE'S  it\n\n\n  twice.\t ",
     "aaaaaaa ======= 0000000 abababab ....... !!!!!",
-    "<|endoftext|> naïve 你好，世界 🙂🙂 \x00\x1c\x1f\x85\xa0 ﻿ ½ Ⅷ",
+    "<|endoftext|> naïve 你好，世界 🙂🙂 \x00\x1c\x1f\x85\xa0\u2028\ufeff ½ Ⅷ",
     *("".join(RNG.choices("ab e\n'st1é.=-", k=300)) for _ in range(40)),
     "".join(map(chr, range(0x0, 0x800))),
     prose(RNG, 20_000),
