@@ -25,7 +25,7 @@ class AccessModel(Model):
         inputs: Inputs,
         excluded_state: str | None = screen.EXCLUDED_STATE,
     ) -> None:
-        self.spark = spark
+        super().__init__(spark)
         self.raw = inputs.read
         self.excluded_state = excluded_state
 

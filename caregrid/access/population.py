@@ -36,6 +36,16 @@ def population_from_age_bands(pages: DataFrame) -> DataFrame:
     )
 
 
+def survey_rows(pages: DataFrame) -> DataFrame:
+    """The rows of the last valid response as delivered: ``cells`` of a ``name`` and a ``value``."""
+    last = matrices(_responses(pages)).orderBy(F.desc("page_id")).limit(1)
+    rows = last.select(
+        "page_id", F.get("matrix", 0).alias("name"), F.posexplode("matrix").alias("row_no", "value")
+    )
+    cells = F.arrays_zip("name", "value").alias("cells")
+    return rows.where(F.col("row_no") > 0).select("page_id", "row_no", cells)
+
+
 def population_estimates(estimates: DataFrame) -> DataFrame:
     """Each county's population in the newest year of the estimates."""
     rows = latest_vintage(estimates, integer("data_year")).select(

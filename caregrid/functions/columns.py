@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,3 +40,12 @@ def or_else(column: ColumnOrName, default: object) -> Column:
 def or_empty_list(column: ColumnOrName) -> Column:
     """The array column, with an empty array in place of null."""
     return F.coalesce(column, F.array())
+
+
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)``, with ``value`` computed once for each row.
+
+    Spark would otherwise compute it again for every mention inside an array function, and for
+    every element of that array.
+    """
+    return F.transform(F.array(value), lambda bound: body(bound))[0]

@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 
 from caregrid.operators.concurrency import together
 from caregrid.operators.lineage import materialize
+from caregrid.session import SKEW_SETTINGS, prefer
 
 
 class Model:
@@ -17,7 +18,9 @@ class Model:
     Assigning to such a property substitutes that table for everything derived afterwards.
     """
 
-    spark: SparkSession
+    def __init__(self, spark: SparkSession) -> None:
+        self.spark = spark
+        prefer(spark, SKEW_SETTINGS)
 
     def pin(self, *names: str) -> Self:
         """Materialise tables that are about to be read several times.

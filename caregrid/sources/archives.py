@@ -17,6 +17,8 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from caregrid.errors import LayoutError
+from caregrid.operators.lineage import materialize
 from caregrid.sources import unzip
 from caregrid.sources.files import Folder, literal_path
 
@@ -51,15 +53,20 @@ def read_member_table(
     encoding: str = "UTF-8",
     suffix: str | None = None,
 ) -> DataFrame:
-    """As :func:`read_member_lines`, but with each column of ``headers`` found by its header."""
-    rows = partial(
-        unzip.member_rows,
-        suffix=suffix or "",
-        columns=list(headers.values()),
-        delimiter=delimiter,
-        encoding=encoding,
-    )
-    return _read_archives(spark, folder, list(headers), rows)
+    """As :func:`read_member_lines`, but with each column of ``headers`` found by its header.
+
+    The headers are checked at once, and a missing one is an error.
+    """
+    layout = {
+        "suffix": suffix or "",
+        "columns": list(headers.values()),
+        "delimiter": delimiter,
+        "encoding": encoding,
+    }
+    faults = _read_archives(spark, folder, ["column"], partial(unzip.absent_columns, **layout))
+    if absent := sorted(column for (column,) in faults.select("column").distinct().collect()):
+        raise LayoutError(f"{folder} lacks the columns {absent}")
+    return _read_archives(spark, folder, list(headers), partial(unzip.member_rows, **layout))
 
 
 def read_vocabulary(
@@ -77,24 +84,25 @@ def read_vocabulary(
     return rows.select("archive", "row_no", *kept)
 
 
-def read_nested_table(
+def read_nested_tables(
     spark: SparkSession,
     folder: str,
-    token: str,
-    columns: Sequence[str],
+    tables: Mapping[str, Sequence[str]],
     delimiter: str = ",",
     encoding: str = "ISO-8859-1",
-) -> DataFrame:
-    """Append one table from all archives and from the zips directly inside them.
+) -> dict[str, DataFrame]:
+    """Append tables from all archives and from the zips directly inside them, in one read.
 
-    In each, the table is the CSV file with the shortest name that contains ``token``. Columns
-    are matched by trimmed, lower-cased header, and an absent column or empty field is null.
-    Fields may be of any length. Without archives or such files the table is empty.
+    ``tables`` gives the wanted columns by token. In each zip, a table is the CSV file with the
+    shortest whole name that contains its token, the first in the alphabet on a tie. Columns are
+    matched by header, and an absent column or empty field is null. Fields may be of any length.
+    Without archives or such files a table is empty.
     """
-    rows = partial(
-        unzip.nested_csv_rows, token=token, columns=columns, delimiter=delimiter, encoding=encoding
-    )
-    return _read_archives(spark, folder, columns, rows).select(*columns)
+    columns = list(dict.fromkeys(itertools.chain(*tables.values())))
+    layout = {"tokens": list(tables), "columns": columns, "delimiter": delimiter}
+    rows_of = partial(unzip.nested_csv_rows, encoding=encoding, **layout)
+    rows = materialize(_read_archives(spark, folder, ["_token", *columns], rows_of).drop("archive"))
+    return {token: rows.where(F.col("_token") == token).select(*tables[token]) for token in tables}
 
 
 def _read_archives(

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from caregrid.errors import LayoutError
 from caregrid.sources.files import Folder, literal_path
 from caregrid.sources.schemas import raw_schema
+from caregrid.sources.unzip import header_key
 
 log = logging.getLogger(__name__)
 
@@ -24,11 +25,6 @@ ENTITY_HEADERS = {
 }
 
 
-def header_key(header: str) -> str:
-    """A header trimmed, in lower case and with underscores for spaces."""
-    return header.strip().lower().replace(" ", "_")
-
-
 def read_delimited(
     spark: SparkSession,
     path: str,

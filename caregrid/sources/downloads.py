@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping
+from functools import cached_property
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +13,8 @@ from caregrid.errors import MissingInputError
 from caregrid.operators.joins import enrich
 from caregrid.operators.lineage import materialize
 from caregrid.operators.ranking import with_position
-from caregrid.sources import archives, delimited, pages
+from caregrid.operators.rows import append_all
+from caregrid.sources import archives, delimited, name_history, pages
 from caregrid.sources.files import Folder, literal_path
 from caregrid.sources.layouts import LAYOUTS, read_plan_file
 from caregrid.sources.schemas import INPUT_COLUMNS, raw_schema
@@ -40,7 +42,7 @@ TEXT_FILES = {
         "cbsa_code": "cbsacode", "cbsa_title": "cbsatitle",
         "metro_class": "metropolitanmicropolitanstatis", "state_fp": "fipsstatecode",
         "county_fp": "fipscountycode",
-    }),
+    }, "ISO-8859-1"),
     "estimates": TextFile("population_estimates.csv", ",", {
         "state_fp": "STATE", "county_fp": "COUNTY", "data_year": "YEAR",
         "popestimate": "POPESTIMATE", "age65plus_tot": "AGE65PLUS_TOT",
@@ -79,6 +81,7 @@ PAGED_FIELDS = {
 # What the name of each policy table's file contains.
 POLICY_TOKENS = {"articles": "article", "article_links": "hcpc"}
 
+_DATASETS = list(pages.RECORD_TYPES)
 _PLAN_LAYOUTS = {layout.input_name: layout for layout in LAYOUTS.values()}
 
 
@@ -90,17 +93,34 @@ class Downloads:
     * ``vocabulary/*.zip`` and ``policy/*.zip``
     * ``entities.csv``, or else older exports in ``entities/``
     * ``pages/<dataset>/*``, one saved response per file, in page order by name
+    * ``name_history/<rxcui>.json``, the saved responses on retired drug ids
+
+    The long ``description`` of policy articles, which no build uses, is null unless
+    ``article_texts`` is set.
     """
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, article_texts: bool = False) -> None:
         self.spark = spark
         self.folder = Folder(spark, folder)
-        self._pages: DataFrame | None = None
+        self.article_texts = article_texts
+        self._pages: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
-        """The input called ``name``."""
+        """The input called ``name``. Bad pages give no rows; :meth:`pages_of` has them."""
         return self._rows(name).select(*INPUT_COLUMNS[name])
 
+    def pages_of(self, name: str) -> DataFrame:
+        """The saved pages, readable or not, behind the input ``pages`` or one of ``PAGED_FIELDS``."""
+        if name not in self._pages:
+            self._pages[name] = self._page_files([name] if name in PAGED_FIELDS else _DATASETS)
+        return self._pages[name]
+
+    def name_responses(self) -> DataFrame | None:
+        """The saved name-history responses, if the folder has any."""
+        if not self.folder.holds("name_history"):
+            return None
+        return name_history.read_responses(self.spark, self.folder.path_of("name_history"))
+
     def _rows(self, name: str) -> DataFrame:
         spark, path_of = self.spark, self.folder.path_of
         if name in _PLAN_LAYOUTS:
@@ -111,16 +131,21 @@ class Downloads:
         if name in PAGED_FIELDS:
             return self._paged_table(name)
         if name in POLICY_TOKENS:
-            token = POLICY_TOKENS[name]
-            return archives.read_nested_table(spark, path_of("policy"), token, INPUT_COLUMNS[name])
+            return append_all([self._policy_tables[POLICY_TOKENS[name]], _empty(spark, name)])
         if name == "vocabulary":
             return _in_archive_order(archives.read_vocabulary(spark, self._required("vocabulary")))
         if name == "entities":
             rows = delimited.read_entities(spark, path_of("entities.csv"), path_of("entities"))
             return _in_file_order(rows) if rows.inputFiles() else _empty(spark, name)
-        if self._pages is None:
-            self._pages = self._page_files(list(pages.RECORD_TYPES))
-        return self._pages
+        return self.pages_of(name)
+
+    @cached_property
+    def _policy_tables(self) -> dict[str, DataFrame]:
+        wanted = {
+            token: [c for c in INPUT_COLUMNS[name] if c != "description" or self.article_texts]
+            for name, token in POLICY_TOKENS.items()
+        }
+        return archives.read_nested_tables(self.spark, self.folder.path_of("policy"), wanted)
 
     def _required(self, name: str) -> str:
         if not self.folder.holds(name):
@@ -136,12 +161,14 @@ class Downloads:
             rows = archives.read_member_table(self.spark, path, headers, delimiter, encoding)
             return _in_archive_order(rows)
         path = self._required(name)
-        rows = delimited.read_delimited(self.spark, path, headers, delimiter, encoding)
+        # These files have a row per county or ZIP area, so one task may as well read each whole.
+        rows = delimited.read_delimited(self.spark, path, headers, delimiter, encoding, True)
         return _in_file_order(rows)
 
     def _paged_table(self, name: str) -> DataFrame:
         self._required(f"pages/{name}")
-        records = pages.typed_records(self._page_files([name]), "map<string,string>")
+        declared = ", ".join(f"`{field}`: string" for field in PAGED_FIELDS[name].values())
+        records = pages.typed_records(self.pages_of(name), f"struct<{declared}>")
         fields = (F.col("record")[field].alias(c) for c, field in PAGED_FIELDS[name].items())
         line_no = F.shiftleft("page_id", 32) + F.col("record_no")
         return records.select(line_no.alias("line_no"), *fields)

@@ -2,7 +2,8 @@
 
 A page's records are the elements of its payload if that is a JSON array, else of its
 ``results`` array, else of its ``studies`` array. Any other page is bad: an error page, say, or
-a download that was cut off. Nothing is salvaged from it. Everything here also works on streams.
+a download that was cut off. Nothing is salvaged from it. A valid page is never bad for its size.
+Everything here also works on streams.
 """
 
 from __future__ import annotations
@@ -12,6 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caregrid.functions.columns import or_else
+from caregrid.functions.json_text import elements, is_json, parsed
+
 _LOCATION = "struct<facility:string, city:string, state:string, zip:string, country:string>"
 
 # The fields read from each dataset's records. An absent field is null.
@@ -45,12 +49,11 @@ def records(pages: DataFrame, dataset: str) -> DataFrame:
 
 def typed_records(pages: DataFrame, record_type: str) -> DataFrame:
     """Every ``record`` of the pages as ``record_type``; as a string it stays JSON text."""
-    # A plain explode would have Spark add a filter that parses every payload a second time.
-    elements = F.posexplode_outer(_elements(record_type)).alias("place", "record")
+    found = _elements()
+    if record_type != "string":
+        found = F.transform(found, lambda text: parsed(text, record_type))
     return (
-        _parsed(pages)
-        .select("page_id", "dataset", elements)
-        .where(F.col("place").isNotNull())
+        pages.select("page_id", "dataset", F.posexplode(found).alias("place", "record"))
         .withColumn("record_no", F.col("place").cast("long") + 1)
         .select("page_id", "dataset", "record_no", "record")
     )
@@ -58,21 +61,18 @@ def typed_records(pages: DataFrame, record_type: str) -> DataFrame:
 
 def with_status(pages: DataFrame) -> DataFrame:
     """The pages with their ``page_status`` ('ok', 'empty' or 'bad') and ``n_records``."""
-    elements = F.col("elements")
-    n_records = F.when(elements.isNull(), 0).otherwise(F.size(elements)).cast("long")
-    status = F.when(elements.isNull(), "bad").when(n_records == 0, "empty").otherwise("ok")
-    return (
-        _parsed(pages)
-        .withColumn("elements", _elements("variant"))
-        .select(*pages.columns, status.alias("page_status"), n_records.alias("n_records"))
-    )
+    size = F.col("size")
+    status = F.when(size.isNull(), "bad").when(size == 0, "empty").otherwise("ok")
+    n_records = or_else(size, 0).cast("long").alias("n_records")
+    sized = pages.withColumn("size", _once(F.array_size(_elements())))
+    return sized.select(*pages.columns, status.alias("page_status"), n_records)
 
 
 def matrices(pages: DataFrame) -> DataFrame:
     """``page_id`` and ``matrix`` of the pages whose payload is an array of arrays."""
-    matrix = F.try_variant_get("document", "$", "array<array<string>>")
-    candidates = _parsed(pages).select("page_id", F.explode(F.array(matrix)).alias("matrix"))
-    return candidates.where(F.forall("matrix", lambda row: row.isNotNull()))
+    rows = F.when(is_json("payload"), elements("payload"))
+    matrix = _once(F.transform(rows, lambda row: elements(row))).alias("matrix")
+    return pages.select("page_id", matrix).where(F.forall("matrix", lambda row: row.isNotNull()))
 
 
 def matrix_rows(pages: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -92,22 +92,12 @@ def matrix_rows(pages: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select("page_id", F.col("row_no").cast("long"), *cells)
 
 
-def _parsed(pages: DataFrame) -> DataFrame:
-    """Add the payload as the variant ``document``; null unless all of it is valid JSON.
-
-    Spark's parser ignores whatever follows the first value. So the payload is parsed inside an
-    array that ends with the payload's own hash, which must come out as the second element.
-    """
-    seal = F.xxhash64("payload")
-    sealed = F.concat(F.lit("["), "payload", F.lit(","), seal.cast("string"), F.lit("]"))
-    intact = F.try_variant_get("sealed", "$[1]", "bigint") == seal
-    return (
-        pages.withColumn("sealed", F.try_parse_json(sealed))
-        .withColumn("document", F.when(intact, F.try_variant_get("sealed", "$[0]", "variant")))
-        .drop("sealed")
-    )
+def _elements() -> Column:
+    """The text of each record; null for a bad page."""
+    shapes = (elements("payload", member) for member in (None, "results", "studies"))
+    return F.when(is_json("payload"), F.coalesce(*shapes))
 
 
-def _elements(element_type: str) -> Column:
-    paths = ("$", "$.results", "$.studies")
-    return F.coalesce(*(F.try_variant_get("document", p, f"array<{element_type}>") for p in paths))
+def _once(value: Column) -> Column:
+    """Keep Spark from copying a parse into the filters on its result."""
+    return F.explode(F.array(value))

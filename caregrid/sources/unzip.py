@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import codecs
 import csv
 import io
 import sys
@@ -11,6 +12,11 @@ from collections.abc import Iterator, Sequence
 Rows = Iterator[tuple[str | None, ...]]
 
 
+def header_key(header: str) -> str:
+    """A header trimmed, in lower case and with underscores for spaces."""
+    return header.strip().lower().replace(" ", "_")
+
+
 def member_lines(archive: zipfile.ZipFile, suffix: str, encoding: str) -> Iterator[tuple[str]]:
     """The lines of the first file whose name ends in ``suffix``, in any case."""
     with io.TextIOWrapper(archive.open(_first_member(archive, suffix)), encoding=encoding) as text:
@@ -25,20 +31,29 @@ def member_rows(
     return _rows(archive, _first_member(archive, suffix), columns, delimiter, encoding)
 
 
+def absent_columns(
+    archive: zipfile.ZipFile, suffix: str, columns: Sequence[str], delimiter: str, encoding: str
+) -> Rows:
+    """Those ``columns`` that the header of that file lacks."""
+    header = next(_records(archive, _first_member(archive, suffix), delimiter, encoding), [])
+    return ((column,) for column in columns if header_key(column) not in map(header_key, header))
+
+
 def nested_csv_rows(
-    archive: zipfile.ZipFile, token: str, columns: Sequence[str], delimiter: str, encoding: str
+    archive: zipfile.ZipFile,
+    tokens: Sequence[str],
+    columns: Sequence[str],
+    delimiter: str,
+    encoding: str,
 ) -> Rows:
-    """The rows of the table named by ``token`` in the archive and in each zip directly in it."""
+    """The token and ``columns`` of each table's rows, in the archive and the zips directly in it."""
     for level in _with_inner_archives(archive):
-        # Related tables extend a table's name, so the shortest match is the table itself.
-        base_names = {name: name.rpartition("/")[2].lower() for name in _file_names(level)}
-        matches = [
-            (len(base), base, name)
-            for name, base in base_names.items()
-            if base.endswith(".csv") and token in base
-        ]
-        if matches:
-            yield from _rows(level, min(matches)[2], columns, delimiter, encoding)
+        files = [name for name in _file_names(level) if name.lower().endswith(".csv")]
+        for token in tokens:
+            # Related tables extend a table's name, so the shortest match is the table itself.
+            if matches := sorted(name for name in files if token in name.lower()):
+                for row in _rows(level, min(matches, key=len), columns, delimiter, encoding):
+                    yield token, *row
 
 
 def _with_inner_archives(archive: zipfile.ZipFile) -> Iterator[zipfile.ZipFile]:
@@ -52,13 +67,22 @@ def _with_inner_archives(archive: zipfile.ZipFile) -> Iterator[zipfile.ZipFile]:
 def _rows(
     archive: zipfile.ZipFile, name: str, columns: Sequence[str], delimiter: str, encoding: str
 ) -> Rows:
+    lines = _records(archive, name, delimiter, encoding)
+    header = list(map(header_key, next(lines, [])))
+    places = [header.index(key) if key in header else None for key in map(header_key, columns)]
+    for line in filter(None, lines):
+        fields = dict(enumerate(line))
+        yield tuple(fields.get(place) or None for place in places)
+
+
+def _records(
+    archive: zipfile.ZipFile, name: str, delimiter: str, encoding: str
+) -> Iterator[list[str]]:
     csv.field_size_limit(sys.maxsize)
-    with io.TextIOWrapper(archive.open(name), encoding=encoding, newline="") as text:
-        lines = csv.reader(text, delimiter=delimiter)
-        header = [field.strip().lower() for field in next(lines, [])]
-        for line in filter(None, lines):
-            fields = dict(zip(header, line))
-            yield tuple(fields.get(column.lower()) or None for column in columns)
+    with archive.open(name) as member:
+        if member.peek(3).startswith(codecs.BOM_UTF8):
+            member.read(3)
+        yield from csv.reader(io.TextIOWrapper(member, encoding, newline=""), delimiter=delimiter)
 
 
 def _first_member(archive: zipfile.ZipFile, suffix: str) -> str:

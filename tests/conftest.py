@@ -8,7 +8,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from caregrid.session import local_session
+from caregrid.session import SKEW_SETTINGS, local_session
 from tests.awkward import write_awkward_copy, write_empty_copy
 
 pytest.register_assert_rewrite("tests.support")
@@ -35,6 +35,15 @@ def scattered(spark: SparkSession) -> SparkSession:
     return session
 
 
+@pytest.fixture
+def plain(spark: SparkSession) -> SparkSession:
+    """A session as a caller might bring it, without the library's SQL settings."""
+    session = spark.newSession()
+    for key in SKEW_SETTINGS:
+        session.conf.unset(key)
+    return session
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"

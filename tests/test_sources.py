@@ -3,6 +3,7 @@
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from caregrid.errors import LayoutError, MissingInputError
 from caregrid.sources import archives, delimited, pages
@@ -99,8 +100,29 @@ class TestDelimitedFiles:
         with pytest.raises(MissingInputError, match="rurality.csv"):
             Downloads(session, str(tmp_path)).read("rucc")
 
+    def test_the_metro_file_is_latin_1(self, spark, tmp_path):
+        header = "cbsacode,cbsatitle,metropolitanmicropolitanstatis,fipsstatecode,fipscountycode"
+        (tmp_path / "metro_areas.csv").write_text(f'{header}\n1,"Mayagüez, PR",,72,97\n', "latin-1")
+        loaded = Downloads(spark, str(tmp_path)).read("metro")
+        assert rows(loaded, "cbsa_title") == [("Mayagüez, PR",)]
+
 
 class TestArchives:
+    def test_a_zipped_table_may_have_a_byte_order_mark_but_must_have_its_headers(self, spark, tmp_path):
+        text = "\ufeffUSPS\tGEOID\tNAME\tINTPTLAT\tINTPTLONG\nVA\t51001\tElm\t1\t2\n"
+        (tmp_path / "gazetteer.zip").write_bytes(zipped({"counties.txt": text}))
+        assert rows(Downloads(spark, str(tmp_path)).read("gazetteer"), "usps fips") == [("VA", "51001")]
+        (tmp_path / "gazetteer.zip").write_bytes(zipped({"counties.txt": text.replace("GEO", "")}))
+        with pytest.raises(LayoutError, match="GEOID"):
+            Downloads(spark, str(tmp_path)).read("gazetteer")
+
+    def test_members_are_matched_and_ranked_by_their_whole_names(self, spark, tmp_path):
+        names = ["archive/article.csv", "article.csv", "hcpc/b.csv", "hcpc/a.csv"]
+        (tmp_path / "a.zip").write_bytes(zipped({name: f"name\n{name}\n" for name in names}))
+        wanted = dict.fromkeys(["article", "hcpc"], ["name"])
+        loaded = archives.read_nested_tables(spark, str(tmp_path), wanted)
+        assert list(map(rows, loaded.values())) == [[("article.csv",)], [("hcpc/a.csv",)]]
+
     def test_the_vocabulary_keeps_every_text(self, spark, tmp_path):
         names = ["NA", "null", "", ' "5 µg" \u2028']
         text = "".join(vocabulary_line("007", name) for name in names)
@@ -134,7 +156,7 @@ class TestArchives:
 
         def load(folder, token):
             columns = ["article_id", "title"]
-            loaded = archives.read_nested_table(spark, str(folder), token, columns)
+            loaded = archives.read_nested_tables(spark, str(folder), {token: columns})[token]
             assert loaded.columns == columns
             return rows(loaded)
 
@@ -145,7 +167,7 @@ class TestArchives:
 
 
 class TestPages:
-    def test_a_page_is_read_whole_or_not_at_all(self, spark):
+    def test_a_page_is_read_whole_or_not_at_all(self, plain):
         good = {
             ' [{}, null, 3]\n': ("ok", 3),
             '{"count": 9, "results": [{}], "studies": [{}, {}]}': ("ok", 1),
@@ -155,14 +177,33 @@ class TestPages:
         }
         bad = [
             None, "", "null", "7", '"[1]"', "<html>", '{"results": [{}', "[1] x", "[1]]", "[1],[2]",
-            "[1],2]", "[1,]", "[NaN]", "['a']", '{"Results": [1]}',
+            "[1],2]", "[1,]", "[NaN]", "['a']", '{"Results": [1]}', '{"results": "[1]"}',
+            '{"results": [1], "more": [}', '["\\x"]', '["\t"]', "[01]",
         ]
         expected = {**good, **dict.fromkeys(bad, ("bad", 0))}
-        statuses = pages.with_status(saved_pages(spark, "any", dict(enumerate(expected))))
+        statuses = pages.with_status(saved_pages(plain, "any", dict(enumerate(expected))))
         assert rows(statuses, "payload page_status n_records") == in_order(
             (payload, *outcome) for payload, outcome in expected.items()
         )
 
+    def test_no_valid_page_is_too_large(self, plain):
+        def page(page_id, n_records, n_characters):
+            record = F.concat(F.lit('{"npi": "'), F.repeat(F.col("x"), n_characters), F.lit('"}'))
+            more = F.repeat(F.concat(F.lit(","), record), n_records - 1)
+            payload = F.concat(F.lit('{"results": ['), record, more, F.lit("]}"))
+            saved = saved_pages(plain, "affiliations", {page_id: "x"}).checkpoint()
+            return saved.withColumn("x", F.col("payload")).withColumn("payload", payload)
+
+        found = pages.records(page(1, 15_000, 10_000).union(page(2, 1, 21_000_000)), "affiliations")
+        sizes = found.groupBy("page_id").agg(F.count("*"), F.sum(F.length("npi")))
+        assert rows(sizes) == [(1, 15_000, 150_000_000), (2, 1, 21_000_000)]
+
+    def test_the_last_of_repeated_keys_counts_in_any_session(self, plain):
+        payload = {1: '{"count": 1, "count": 1, "results": [{"npi": "0", "npi": "1"}]}'}
+        declared = pages.records(saved_pages(plain, "affiliations", payload), "affiliations")
+        free = pages.records(saved_pages(plain, "drug_spend", payload), "drug_spend")
+        assert (rows(declared, "npi"), rows(free, "record")) == ([("1",)], [({"npi": "1"},)])
+
     def test_records_keep_their_place_and_absent_fields_are_null(self, spark):
         payloads = {4: {"results": [{"npi": "007", "other": 1}, "junk", {"NPI": "1"}]}, 5: "[{"}
         found = pages.records(saved_pages(spark, "affiliations", payloads), "affiliations")
