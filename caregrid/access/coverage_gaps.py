@@ -41,7 +41,7 @@ def unit_coverage_gaps(
         (F.sum(F.col("n_plans") * F.col("size")) / F.sum("n_plans")).alias("mean_drugs"),
     )
     available = (
-        spread(offers, "formulary_id")
+        spread(offers, "formulary_id", "unit_id")
         .join(sets.words, "formulary_id", "left")
         .groupBy("unit_id", "word_no")
         .agg(F.bit_or("listed").alias("listed"), F.bit_or("free").alias("free"))

@@ -7,23 +7,27 @@ import inspect
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import is_dataclass
 from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from caregrid.access import queries as access_queries
 from caregrid.access.model import AccessModel
 from caregrid.access.scorecards import EQUAL_WEIGHTS, RULES
 from caregrid.coverage import queries as coverage_queries
-from caregrid.errors import CaregridError
+from caregrid.coverage.documents import DOCUMENT_SETS
+from caregrid.errors import CaregridError, MissingInputError
 from caregrid.operators.conditions import Rule
+from caregrid.operators.documents import PART
 from caregrid.plans import access_build, coverage_build
 from caregrid.plans import queries as build_queries
 from caregrid.plans.stages import ALL
 from caregrid.session import cluster_session, local_session
 from caregrid.sources.downloads import Downloads
-from caregrid.sources.store import TableStore
+from caregrid.sources.store import JsonStore, TableStore
 from caregrid.sources.tables import LandedTables, stream_input
 from caregrid.streaming.listings import maintain_listings
 from caregrid.streaming.payments import maintain_monthly_payments
@@ -108,13 +112,42 @@ def _run_stream(options: argparse.Namespace) -> None:
 
 
 def _run_query(options: argparse.Namespace) -> None:
-    result = named_queries()[options.name](_session(options), options.input)
+    query = named_queries()[options.name]
+    parameters = dict(_parameter(query, assignment) for assignment in options.set)
+    result = query(_session(options), options.input, **parameters)
     if options.output is None:
         result.show()
     else:
         result.write.parquet(options.output)
 
 
+def _parameter(query: Callable, assignment: str) -> tuple[str, object]:
+    """Read NAME=VALUE. The value is JSON, unless the parameter takes text."""
+    name, _, text = assignment.partition("=")
+    known = dict(list(inspect.signature(query).parameters.items())[2:])
+    if name not in known:
+        raise CaregridError(f"{query.__name__} has no parameter '{name}'; it has {list(known)}")
+    if known[name].annotation in ("str", "str | None"):
+        return name, text
+    try:
+        value, examples = json.loads(text), known[name].default
+        if isinstance(examples, tuple) and examples and is_dataclass(examples[0]):
+            value = [type(examples[0])(**fields) for fields in value]
+    except (TypeError, ValueError) as error:
+        raise CaregridError(f"cannot read the value of '{name}': {error}") from error
+    return name, value
+
+
+def _show_document(options: argparse.Namespace) -> None:
+    site = JsonStore(_session(options), f"{options.output}/site")
+    rows = site.document(DOCUMENT_SETS[options.kind], options.key)
+    if rows.isEmpty():
+        raise MissingInputError(f"there is no {options.kind} '{options.key}'")
+    line = F.to_json(F.struct("*"), {"ignoreNullFields": "false"})
+    for (text,) in rows.orderBy(PART).select(line).toLocalIterator():
+        print(text)
+
+
 def _list_queries(_: argparse.Namespace) -> None:
     for name, query in sorted(named_queries().items()):
         print(f"{name:28}{inspect.getdoc(query).splitlines()[0]}")
@@ -164,6 +197,15 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(named_queries()), metavar="name")
     query.add_argument("input", help="a folder of Parquet tables")
     query.add_argument("--output", help="a new folder for the result; by default it is shown")
+    query.add_argument(
+        "--set", action="append", default=[], metavar="NAME=VALUE", help="a parameter of the query"
+    )
+
+    document = commands.add_parser("document", help="print a published document's head and parts")
+    document.set_defaults(command=_show_document)
+    document.add_argument("output", help="the output folder of a coverage build")
+    document.add_argument("kind", choices=DOCUMENT_SETS)
+    document.add_argument("key")
 
     commands.add_parser("list", help="list the queries").set_defaults(command=_list_queries)
     return parser

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from caregrid.coverage.costs import TERMS, monthly_fills, with_retail_terms
 from caregrid.coverage.plans import FORMULARY_FIGURES
 from caregrid.operators.joins import enrich, lookup
-from caregrid.operators.rows import top_per_group
+from caregrid.operators.rows import append_all, top_per_group
 
 MAX_PLANS = 4
 TEXT_METRICS = ("plan_key", "plan_type", "snp")
@@ -32,9 +32,22 @@ def chosen_plans(plans: DataFrame, comparisons: Mapping[str, Sequence[str]]) ->
     return enrich(plans, plans.sparkSession.createDataFrame(slots, schema), "plan_key", "inner")
 
 
+def picked_plans(plans: DataFrame, picks: DataFrame, by: str = "comparison_id") -> DataFrame:
+    """Choose the first four known, distinct plans of each list of ``plan_keys`` that users picked.
+
+    A list that leaves fewer than two gives nothing.
+    """
+    keys = picks.select(by, F.posexplode("plan_keys").alias("place", "plan_key"))
+    firsts = keys.groupBy(by, "plan_key").agg(F.min("place").alias("place"))
+    return _first_few(lookup(firsts, plans, "plan_key", "inner"), by, ["place"]).drop("place")
+
+
 def cheapest_plans(plans: DataFrame, by: str = "contract_id") -> DataFrame:
     """For each group of at least two plans, choose those with the lowest premiums."""
-    order = [F.asc_nulls_last("premium"), "plan_key"]
+    return _first_few(plans, by, [F.asc_nulls_last("premium"), "plan_key"])
+
+
+def _first_few(plans: DataFrame, by: str, order: Sequence[Column | str]) -> DataFrame:
     chosen = top_per_group(plans, [by], order, MAX_PLANS, "slot")
     n_chosen = F.count("*").over(Window.partitionBy(by))
     return chosen.withColumn("n_chosen", n_chosen).where(F.col("n_chosen") > 1).drop("n_chosen")
@@ -42,23 +55,47 @@ def cheapest_plans(plans: DataFrame, by: str = "contract_id") -> DataFrame:
 
 def side_by_side(chosen_stats: DataFrame, by: str = "contract_id") -> DataFrame:
     """One row per comparison and metric, with a text and a number column for each slot."""
+    cells = _metric_cells(TEXT_METRICS, NUMBER_METRICS)
+    slots = (
+        F.max(F.when(F.col("slot") == slot, F.col(kind))).alias(f"{kind}_{slot}")
+        for kind in ("text", "num")
+        for slot in range(1, MAX_PLANS + 1)
+    )
+    return chosen_stats.select(by, "slot", cells).groupBy(by, "metric").agg(*slots)
+
+
+def full_comparison(
+    chosen_stats: DataFrame, costs: DataFrame, exclusions: DataFrame, by: str = "comparison_id"
+) -> DataFrame:
+    """One row per comparison, slot and metric: plan facts, shared exclusions and cost by tier."""
+    slots = chosen_stats.select(by, "slot", "plan_key")
+    shared = shared_exclusions(chosen_stats, exclusions, by)
+    cells = _metric_cells(("plan_name", "plan_type", "snp"), (*NUMBER_METRICS, "n_shared"))
+    facts = chosen_stats.join(shared, by).select(*slots.columns, cells)
+    tiers = tier_costs(chosen_stats, costs, by).join(slots, [by, "plan_key"])
+    return append_all([
+        facts.withColumnsRenamed({"text": "text_value", "num": "amount"}),
+        tiers.withColumnRenamed("cost_kind", "text_value")
+        .withColumn("metric", F.concat(F.lit("tier_"), "tier")),
+    ]).select(
+        by, "slot", "metric", "plan_key", "text_value", "amount", "channel", "min_amount",
+        "max_amount",
+    )
+
+
+def _metric_cells(texts: Sequence[str], numbers: Sequence[str]) -> Column:
+    """A row for each metric, with its value in ``text`` or in ``num``."""
 
     def cell(metric: str) -> Column:
         value, nothing = F.col(metric), F.lit(None)
-        text, num = (value, nothing) if metric in TEXT_METRICS else (nothing, value)
+        text, num = (value, nothing) if metric in texts else (nothing, value)
         return F.struct(
             F.lit(metric).alias("metric"),
             text.cast("string").alias("text"),
             num.cast("double").alias("num"),
         )
 
-    cells = F.inline(F.array(*map(cell, TEXT_METRICS + NUMBER_METRICS)))
-    slots = (
-        F.max(F.when(F.col("slot") == slot, F.col(kind))).alias(f"{kind}_{slot}")
-        for kind in ("text", "num")
-        for slot in range(1, MAX_PLANS + 1)
-    )
-    return chosen_stats.select(by, "slot", cells).groupBy(by, "metric").agg(*slots)
+    return F.inline(F.array(*map(cell, (*texts, *numbers))))
 
 
 def tier_costs(chosen: DataFrame, costs: DataFrame, by: str = "contract_id") -> DataFrame:

@@ -13,7 +13,7 @@ from caregrid.functions.text import flag, plan_key
 from caregrid.operators.joins import enrich, lookup
 from caregrid.operators.ranking import with_position, with_row_number
 from caregrid.operators.rows import keep_first
-from caregrid.operators.skew import spread
+from caregrid.operators.skew import group_sizes, spread
 
 INITIAL_PHASE = 1
 MONTH_SUPPLY = 1
@@ -102,6 +102,7 @@ def cost_schedule(costs: DataFrame, plans: DataFrame) -> DataFrame:
         shown.select("plan_key", *_ROW_ORDER, "line_no", *CHANNELS),
         by=["plan_key"],
         order=[*map(F.asc_nulls_last, _ROW_ORDER), "line_no"],
+        sizes=group_sizes(costs, [plan_key()]),
     )
     rows = numbered.select("*", _per_channel()).withColumn("figures", _figures(F.col("figures")))
     return rows.select(

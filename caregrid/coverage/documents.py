@@ -12,10 +12,13 @@ from caregrid.coverage.listings import LIMITS, RESTRICTIONS
 from caregrid.coverage.status import status_character, unlisted_vector
 from caregrid.functions.columns import constant, or_else
 from caregrid.functions.text import contract_plan
-from caregrid.operators.documents import ENTRY_OFFSET, assemble
-from caregrid.operators.joins import lookup
+from caregrid.operators.documents import ENTRY_OFFSET, Documents, assemble, is_head
+from caregrid.operators.joins import enrich, lookup
 from caregrid.operators.lineage import materialize
 
+# The published set of documents for each kind that can be opened by key.
+DOCUMENT_SETS = {"drug": "drugs", "plan": "plans", "formulary": "formularies"}
+
 _CODE_LABELS = {
     "plan_type": codes.PLAN_TYPE_LABELS,
     "snp": codes.SNP_LABELS,
@@ -31,15 +34,14 @@ def drug_documents(
     listings: DataFrame,
     exclusions: DataFrame,
     indications: DataFrame,
-) -> DataFrame:
+) -> Documents:
     """Per drug: its status vector, its terms by formulary id, excluding plans and indications."""
-    vectors = index.select("rxcui").join(matrix, "rxcui", "left")
+    vector = F.coalesce("vector", unlisted_vector(order)).alias("vector")
+    heads = index.join(matrix, "rxcui", "left")
     documents = assemble(
-        index.select("rxcui", "drug_name", "brand_generic", "selected"),
+        heads.select("rxcui", "drug_name", "brand_generic", "selected", vector),
         "rxcui",
         {
-            # As an entry, the vector is not repeated in the later rows of a long document.
-            "vector": vectors.withColumn("vector", F.coalesce("vector", unlisted_vector(order))),
             "formularies": listings.select(
                 "rxcui",
                 "formulary_id",
@@ -51,9 +53,7 @@ def drug_documents(
             "indications": indications.select("rxcui", "contract_plan", "disease"),
         },
     )
-    return documents.withColumns(
-        {"vector": F.get("vector.vector", 0), "formularies": F.map_from_entries("formularies")}
-    )
+    return documents.with_columns(formularies=F.map_from_entries("formularies"))
 
 
 def drug_entries(documents: DataFrame) -> DataFrame:
@@ -74,7 +74,9 @@ def drug_entries(documents: DataFrame) -> DataFrame:
         ),
         F.transform("indications", lambda e: entry("indication", e["contract_plan"], e["disease"])),
     )
-    return documents.select("rxcui", "drug_name", F.inline(entries))
+    names = documents.where(is_head()).select("rxcui", "drug_name")
+    parts = enrich(documents.where(~is_head()).drop("drug_name"), names, "rxcui")
+    return parts.select("rxcui", "drug_name", F.inline(entries))
 
 
 def plan_documents(
@@ -83,7 +85,7 @@ def plan_documents(
     insulin: DataFrame,
     exclusions: DataFrame,
     indications: DataFrame,
-) -> DataFrame:
+) -> Documents:
     """Per plan: cost and insulin rows, and the exclusions and indications of all its segments."""
     segments = plans.select("plan_key", contract_plan())
 
@@ -121,7 +123,7 @@ def plan_totals(documents: DataFrame) -> DataFrame:
     )
 
 
-def formulary_documents(formularies: DataFrame, listings: DataFrame, names: DataFrame) -> DataFrame:
+def formulary_documents(formularies: DataFrame, listings: DataFrame, names: DataFrame) -> Documents:
     """Per formulary: its listings in name order."""
     entries = with_names(listings, names).select(
         "formulary_id", *NAME_ORDER, "brand_generic", "tier", *RESTRICTIONS, *LIMITS, "selected"
@@ -141,14 +143,14 @@ def formulary_entries(documents: DataFrame) -> DataFrame:
     )
 
 
-def county_documents(counties: DataFrame, served: DataFrame, plan_order: DataFrame) -> DataFrame:
+def county_documents(counties: DataFrame, served: DataFrame, plan_order: DataFrame) -> Documents:
     """Per county: the positions of its plans in the plan index."""
     positions = materialize(lookup(served, plan_order, "plan_key").select("fips", "plan_idx"))
     documents = assemble(counties, "fips", {"plans": positions})
-    return documents.withColumn("plans", F.col("plans.plan_idx"))
+    return documents.with_columns(plans=F.col("plans.plan_idx"))
 
 
-def overview_document(figures: DataFrame, selected: DataFrame) -> DataFrame:
+def overview_document(figures: DataFrame, selected: DataFrame) -> Documents:
     """The market's figures and the drugs selected for negotiation."""
     head = figures.sparkSession.range(1).select()
     drugs = selected.select(*NAME_ORDER, "n_formularies")
@@ -157,7 +159,7 @@ def overview_document(figures: DataFrame, selected: DataFrame) -> DataFrame:
 
 def meta_document(
     figures: DataFrame, order: DataFrame, vintage: str | None, contract_year: int | None
-) -> DataFrame:
+) -> Documents:
     """What the run covered, what its codes mean, and the formulary order of the status vectors."""
     counts = F.collect_list(F.struct("item", F.col("amount").cast("long")))
     head = figures.where(F.col("section") == "totals").agg(
@@ -167,10 +169,10 @@ def meta_document(
         constant(_CODE_LABELS, "map<string,map<string,string>>").alias("labels"),
     )
     document = _single_document("meta", head, formulary_order=order.select("formulary_id"))
-    return document.withColumn("formulary_order", F.col("formulary_order.formulary_id"))
+    return document.with_columns(formulary_order=F.col("formulary_order.formulary_id"))
 
 
-def _single_document(name: str, head: DataFrame, **lists: DataFrame) -> DataFrame:
+def _single_document(name: str, head: DataFrame, **lists: DataFrame) -> Documents:
     def keyed(table: DataFrame) -> DataFrame:
         return table.select(F.lit(name).alias("document"), "*")
 

@@ -35,6 +35,16 @@ def drug_universe(*tables: DataFrame) -> DataFrame:
     return append_all(table.select("rxcui") for table in tables).distinct()
 
 
+def drug_class() -> Column:
+    """'brand', 'generic' or empty text, by the term type ``tty``."""
+    term_type = F.col("tty")
+    return (
+        F.when(term_type.isin(*BRAND_TYPES), "brand")
+        .when(term_type.isin(*TERM_TYPES) & (term_type != DOSE_FORM_TYPE), "generic")
+        .otherwise("")
+    )
+
+
 def best_names(vocabulary: DataFrame) -> DataFrame:
     """One name for every drug that the vocabulary can name.
 
@@ -47,17 +57,12 @@ def best_names(vocabulary: DataFrame) -> DataFrame:
     specificity = F.array_position(constant(TERM_TYPES, "array<string>"), term_type)
     priority = F.when(source == PRIMARY_SOURCE, specificity).otherwise(len(TERM_TYPES) + 1)
     best = F.min(F.struct(priority, "line_no", "sab", "tty", "drug_name")).alias("best")
-    brand_generic = (
-        F.when(term_type.isin(*BRAND_TYPES), "brand")
-        .when(term_type.isin(*TERM_TYPES) & (term_type != DOSE_FORM_TYPE), "generic")
-        .otherwise("")
-    )
     winners = vocabulary.where(primary | secondary).groupBy("rxcui").agg(best)
     return winners.select("rxcui", "best.*").select(
         "rxcui",
         or_else("drug_name", "").alias("drug_name"),
         or_else("tty", "").alias("tty"),
-        brand_generic.alias("brand_generic"),
+        drug_class().alias("brand_generic"),
         F.when(source == PRIMARY_SOURCE, "primary").otherwise("secondary").alias("origin"),
     )
 

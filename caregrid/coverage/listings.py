@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -9,9 +11,9 @@ from caregrid.functions.columns import or_else
 from caregrid.functions.numbers import integer, percent
 from caregrid.functions.text import flag, trimmed_or_null
 from caregrid.operators.joins import enrich, lookup
-from caregrid.operators.lineage import materialize
+from caregrid.operators.lineage import materialize, materialize_and_measure
 from caregrid.operators.ranking import with_position, with_row_number
-from caregrid.operators.skew import GROUP_LIMIT, split_hot_groups
+from caregrid.operators.skew import GROUP_LIMIT, GroupSizes, split_hot_groups
 
 LISTING_KEY = ("formulary_id", "rxcui")
 RESTRICTIONS = ("pa", "st", "ql")
@@ -25,6 +27,31 @@ LISTING_COLUMNS = (
 _UNTIERED = 99
 
 
+class ProductKeys(NamedTuple):
+    """The distinct formularies and drugs of the product rows, and each formulary's ``sizes``."""
+
+    formularies: DataFrame
+    n_formularies: int
+    sizes: GroupSizes
+    drugs: DataFrame
+    n_drugs: int
+
+
+def product_keys(products: DataFrame) -> ProductKeys:
+    """Find all of these in one scan of the two key columns."""
+    is_drug = F.grouping("formulary_id") == 1
+    per_key = products.groupingSets([[key] for key in LISTING_KEY], *LISTING_KEY)
+    keys, n_formularies, largest, n_drugs = materialize_and_measure(
+        per_key.agg(F.count("*").alias("count"), is_drug.alias("is_drug")),
+        F.count_if(~F.col("is_drug")),
+        F.max(F.when(~F.col("is_drug"), F.col("count"))),
+        F.count_if("is_drug"),
+    )
+    counts = keys.where(~F.col("is_drug")).select("formulary_id", "count")
+    sizes, drugs = GroupSizes(counts, largest or 0), keys.where("is_drug").select("rxcui")
+    return ProductKeys(counts.drop("count"), n_formularies, sizes, drugs, n_drugs)
+
+
 def typed_products(products: DataFrame) -> DataFrame:
     """Product rows with an integer tier, boolean flags, and limits only where a limit applies."""
     limited = flag("quantity_limit_yn", "Y")
@@ -48,7 +75,9 @@ def listing_flags(products: DataFrame) -> DataFrame:
     return typed_products(products).groupBy(*LISTING_KEY).agg(*flags)
 
 
-def formulary_drug(products: DataFrame, limit: int = GROUP_LIMIT) -> DataFrame:
+def formulary_drug(
+    products: DataFrame, limit: int = GROUP_LIMIT, sizes: GroupSizes | None = None
+) -> DataFrame:
     """One listing per formulary and drug.
 
     Its tier is the most frequent among its rows, the lowest on a tie, and a flag is set if any
@@ -57,9 +86,10 @@ def formulary_drug(products: DataFrame, limit: int = GROUP_LIMIT) -> DataFrame:
     Most listings have one or two rows, so aggregating before the shuffle would gain nothing.
     Formularies of a checked size are therefore shuffled once, whole, and reduced in one sorted
     pass, which also leaves them clustered for later readers. Any with more than ``limit`` rows
-    are spread out by product and aggregated on both sides of their shuffles.
+    are spread out by product and aggregated on both sides of their shuffles. Known ``sizes``
+    save counting them.
     """
-    ordinary, hot = split_hot_groups(typed_products(products), ["formulary_id"], limit)
+    ordinary, hot = split_hot_groups(typed_products(products), ["formulary_id"], limit, sizes)
     in_turn = Window.partitionBy(*LISTING_KEY).orderBy(*LISTING_KEY)
     listing = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     listings = (

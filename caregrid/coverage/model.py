@@ -6,7 +6,8 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from caregrid.coverage import counties, drugs, listings, plans, status
+from caregrid.coverage import counties, documents, drugs, listings, plans, status
+from caregrid.operators.documents import Documents
 from caregrid.operators.model import Model
 from caregrid.sources.schemas import Inputs
 
@@ -18,7 +19,7 @@ class CoverageModel(Model):
     """
 
     def __init__(self, spark: SparkSession, inputs: Inputs) -> None:
-        self.spark = spark
+        super().__init__(spark)
         self.raw = inputs.read
 
     @cached_property
@@ -126,3 +127,22 @@ class CoverageModel(Model):
     @cached_property
     def plans_by_county(self) -> DataFrame:
         return counties.plans_by_county(self.service_area, self.crosswalk)
+
+    def drug_documents(self) -> Documents:
+        self.pin("drug_index", "status_matrix")
+        return documents.drug_documents(
+            self.drug_index,
+            self.status_matrix,
+            self.formulary_order,
+            self.listings,
+            self.exclusions,
+            self.indications,
+        )
+
+    def plan_documents(self) -> Documents:
+        return documents.plan_documents(
+            self.plans, self.raw("costs"), self.raw("insulin"), self.exclusions, self.indications
+        )
+
+    def formulary_documents(self) -> Documents:
+        return documents.formulary_documents(self.formularies, self.listings, self.best_names)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,8 @@ from caregrid.coverage import (
     documents,
     drugs,
     listings,
+    lookup,
+    molecules,
     overview,
     plans,
     prior_auth,
@@ -29,8 +32,9 @@ from caregrid.coverage import (
 from caregrid.coverage.model import CoverageModel
 from caregrid.coverage.search import DrugSearch, PlanSearch
 from caregrid.operators import paging
+from caregrid.operators.concurrency import together
 from caregrid.operators.lineage import materialize, scratch_folder
-from caregrid.operators.quality import enforce
+from caregrid.operators.quality import Check, enforce
 from caregrid.operators.rows import append_all
 from caregrid.sources.store import JsonStore
 from caregrid.sources.tables import LandedTables
@@ -57,9 +61,20 @@ def _model(spark: SparkSession, folder: str) -> CoverageModel:
     return CoverageModel(spark, LandedTables(spark, folder))
 
 
-def _published(name: str, rows: DataFrame, key: str) -> DataFrame:
-    spark = rows.sparkSession
-    return JsonStore(spark, scratch_folder(spark, "documents")).write_documents(name, rows, key)
+def _published(model: CoverageModel, *kinds: str) -> JsonStore:
+    site = JsonStore(model.spark, scratch_folder(model.spark, "documents"))
+    makers = {
+        "drug": model.drug_documents,
+        "plan": model.plan_documents,
+        "formulary": model.formulary_documents,
+    }
+
+    def write(kind: str) -> None:
+        site.write_documents(documents.DOCUMENT_SETS[kind], makers[kind]())
+
+    together(model.spark, *(partial(write, kind) for kind in kinds))
+    site.release([documents.DOCUMENT_SETS[kind] for kind in kinds])
+    return site
 
 
 def plan_dim(spark: SparkSession, folder: str) -> DataFrame:
@@ -135,6 +150,15 @@ def selected_drugs(spark: SparkSession, folder: str) -> DataFrame:
     return drugs.selected_drugs(listings.drug_dim(model.selected_listings), model.best_names)
 
 
+def brand_generic_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Each molecule's coverage as a generic and as a brand, and the formularies that list only one."""
+    model = _model(spark, folder)
+    keys = listings.product_keys(model.raw("products"))
+    mentioned = drugs.drug_universe(keys.drugs, model.raw("exclusions"), model.raw("indications"))
+    names = drugs.with_names(mentioned, model.best_names)
+    return molecules.brand_generic_coverage(names, model.raw("products"), keys.formularies)
+
+
 def normalize_names(spark: SparkSession, folder: str) -> DataFrame:
     """The matchable forms of every place, plan and provider name."""
     tables = LandedTables(spark, folder)
@@ -290,6 +314,24 @@ def compare_plans(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def compare_chosen_plans(
+    spark: SparkSession, folder: str, plan_keys: Sequence[str] | None = None
+) -> DataFrame:
+    """Facts, tier costs and shared exclusions of the plans that users picked, or of ``plan_keys``."""
+    model = _model(spark, folder)
+    picks = model.raw("plan_picks")
+    if plan_keys is not None:
+        picks = spark.createDataFrame([(1, list(plan_keys))], picks.schema)
+    exclusions = model.raw("exclusions")
+    picked = comparison.picked_plans(model.plans, picks)
+    chosen = materialize(plans.plan_stats(picked, model.formulary_stats, exclusions))
+    dropped = picks.join(chosen, "comparison_id", "left_anti")
+    n_dropped, first = dropped.agg(F.count("*"), F.min("comparison_id")).first()
+    detail = f"{n_dropped:,} have fewer than two known plans; the first is {first}"
+    enforce([Check("comparisons", n_dropped == 0, detail)], strict=False)
+    return comparison.full_comparison(chosen, model.raw("costs"), exclusions)
+
+
 def compare_tier_costs(spark: SparkSession, folder: str) -> DataFrame:
     """The 30-day retail cost per tier of each contract's cheapest plans."""
     model = _model(spark, folder)
@@ -336,30 +378,29 @@ def formulary_strictness(spark: SparkSession, folder: str) -> DataFrame:
 
 def drug_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A JSON document per drug, read back as one row per entry."""
-    model = _model(spark, folder).pin("listings", "best_names", "formulary_order")
-    model.pin("drug_index", "status_matrix", "exclusions")
-    nested = documents.drug_documents(
-        model.drug_index,
-        model.status_matrix,
-        model.formulary_order,
-        model.listings,
-        model.exclusions,
-        model.indications,
-    )
-    return documents.drug_entries(_published("drugs", nested, "rxcui"))
+    model = _model(spark, folder).pin("listings", "best_names", "formularies").pin("exclusions")
+    return documents.drug_entries(_published(model, "drug").read("drugs"))
 
 
 def plan_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A JSON document per plan, read back as the sizes and sums of its lists."""
     model = _model(spark, folder).pin("plans", "best_names")
-    nested = documents.plan_documents(
-        model.plans, model.raw("costs"), model.raw("insulin"), model.exclusions, model.indications
-    )
-    return documents.plan_totals(_published("plans", nested, "plan_key"))
+    return documents.plan_totals(_published(model, "plan").read("plans"))
 
 
 def formulary_documents(spark: SparkSession, folder: str) -> DataFrame:
     """A JSON document per formulary, read back as its listings in stored order."""
     model = _model(spark, folder).pin("listings", "best_names", "formularies")
-    nested = documents.formulary_documents(model.formularies, model.listings, model.best_names)
-    return documents.formulary_entries(_published("formularies", nested, "formulary_id"))
+    return documents.formulary_entries(_published(model, "formulary").read("formularies"))
+
+
+def document_lookup(
+    spark: SparkSession, folder: str, kind: str | None = None, key: str | None = None
+) -> DataFrame:
+    """Publish all documents, then open those that users asked for, or the one of ``kind`` and ``key``."""
+    model = _model(spark, folder).pin("listings", "best_names", "formularies", "plans")
+    site = _published(model.pin("exclusions"), *documents.DOCUMENT_SETS)
+    requests = model.raw("document_requests")
+    if kind is not None:
+        requests = spark.createDataFrame([(1, kind, key)], requests.schema)
+    return lookup.answer_requests(site, requests)

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.codes import PLAN_TYPES
-from caregrid.coverage.listings import formularies, is_restricted
+from caregrid.coverage.listings import formularies, is_restricted, product_keys
 from caregrid.functions.numbers import percent_half_up
 from caregrid.operators.bitsets import bit, member_totals, weighted_member_counts, word_no
 from caregrid.operators.concurrency import together
@@ -20,8 +20,6 @@ from caregrid.operators.rows import append_all
 from caregrid.operators.skew import spread
 
 MARKET_PLAN_TYPES = tuple(PLAN_TYPES.values())
-# 2**14 registers give a relative standard error of 0.8%.
-_SKETCH_BITS = 14
 
 
 class DrugSets(NamedTuple):
@@ -36,9 +34,13 @@ class DrugSets(NamedTuple):
     words: DataFrame
 
 
-def drug_sets(listings: DataFrame) -> DrugSets:
-    """Pack listings, or typed product rows, which then need no roll-up of their own."""
-    drugs = with_position(listings.select("rxcui").distinct(), ["rxcui"], "member_no")
+def drug_sets(listings: DataFrame, drug_ids: DataFrame | None = None) -> DrugSets:
+    """Pack listings, or typed product rows, which then need no roll-up of their own.
+
+    ``drug_ids`` are their distinct drugs, if those are at hand.
+    """
+    drug_ids = listings.select("rxcui").distinct() if drug_ids is None else drug_ids
+    drugs = with_position(drug_ids, ["rxcui"], "member_no")
     listed = F.bit_or(bit("member_no"))
     restricted = F.bit_or(F.when(is_restricted(), bit("member_no")).otherwise(0))
     words = (
@@ -78,11 +80,13 @@ def county_coverage(
     ``served`` holds the distinct pairs of ``fips`` and ``plan_key``. Plans never meet listings:
     they are counted per county and formulary, and these counts weight the formularies' drug sets.
     """
-    wanted = listings if only_drugs is None else listings.where(F.col("rxcui").isin(*only_drugs))
+    wanted = F.lit(True) if only_drugs is None else F.col("rxcui").isin(*only_drugs)
+    keys = product_keys(listings)
+    counted = plans_per_formulary(served, "fips", plans, keys.formularies, plan_types)
     sets, offers = together(
         plans.sparkSession,
-        lambda: drug_sets(wanted),
-        lambda: materialize(plans_per_formulary(served, "fips", plans, listings, plan_types)),
+        lambda: drug_sets(listings.where(wanted), keys.drugs.where(wanted)),
+        lambda: materialize(counted),
     )
     counts = weighted_member_counts(
         offers, sets.words, sets.n_drugs, owner="fips", set_id="formulary_id", weight="n_plans"

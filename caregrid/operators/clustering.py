@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.functions.columns import constant
 from caregrid.operators.lineage import materialize
 
+log = logging.getLogger(__name__)
+
 _GROUPS_TYPE = "array<struct<label:int,size:bigint,mean:array<double>>>"
 
 
@@ -60,6 +64,8 @@ def refine_groups(
         if moved_share <= tolerance:
             break
         label, groups = better, better_groups
+    else:
+        log.warning("the groups have not settled after %d passes", max_passes)
 
     own = F.get(F.filter(groups, lambda group: group["label"] == F.col("label")), 0)
     return (

@@ -1,63 +1,116 @@
-"""Nesting child tables into one document per key."""
+"""Nesting child tables into one document per key.
+
+A document has the same layout at every size. Its row with ``part`` 0 is the head: it alone has
+the document's own fields, its ``n_parts``, and under ``n_entries`` the length of each list. The
+entries follow in parts 1 to ``n_parts``, each of bounded size and with the ``entry_offset`` of
+entries before it. Joining the parts' lists in order gives the whole.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from caregrid.functions.numbers import total
 from caregrid.operators.joins import lookup
-from caregrid.operators.lineage import materialize
+from caregrid.operators.lineage import materialize, materialize_and_measure
 from caregrid.operators.ranking import number_large_groups
 from caregrid.operators.rows import append_all
-from caregrid.operators.skew import split_hot_groups
+from caregrid.operators.skew import GroupSizes, split_hot_groups
 
-# The most list entries in one row. A longer document continues in further rows.
+# The most list entries in one part.
 PART_ENTRIES = 50_000
-# How many of the document's entries precede a row; 0 in the row that starts the document.
+PART = "part"
 ENTRY_OFFSET = "entry_offset"
 
 
+@dataclass(frozen=True)
+class Documents:
+    """The heads and parts of a set of documents, with the numbers of documents and of entries."""
+
+    rows: DataFrame
+    key: str
+    count: int
+    n_entries: int
+
+    def with_columns(self, **columns: Column) -> Documents:
+        """The same documents with some columns reshaped."""
+        return replace(self, rows=self.rows.withColumns(columns))
+
+
+def is_head() -> Column:
+    """Whether a row is the head of its document."""
+    return F.col(PART) == 0
+
+
 def assemble(
     heads: DataFrame, key: str, lists: Mapping[str, DataFrame], part_entries: int = PART_ENTRIES
-) -> DataFrame:
-    """Give each row of ``heads`` one array for every child table in ``lists``.
+) -> Documents:
+    """Make a document of each row of ``heads``, with a list for every child table in ``lists``.
 
     An entry is a child row without its key, and entries are sorted by their columns from left
-    to right. A key without children gets empty arrays; children without a head are left out.
-    The children are stacked and grouped in one shuffle, so no list multiplies another.
-
-    A document with more than ``part_entries`` entries is never gathered in one place. It comes
-    as several rows that repeat the head; joining their lists in the order of ``entry_offset``
-    gives the whole. Finding such documents reads the inputs a second time.
+    to right. A key without children has a head only; children without a head are left out.
+    The children are stacked and grouped in one shuffle, so no list multiplies another. Their keys
+    are counted first, so that a document of several parts is never gathered in one place.
     """
-    entries = append_all(_packed(children, key, name) for name, children in lists.items())
-    packed_heads = heads.select(key, F.struct(*heads.columns).alias("_head"))
-    arrays = [F.sort_array(F.collect_list(name)).alias(name) for name in lists]
-    has_head = F.col("_head").isNotNull()
+    packed = heads.select(key, F.struct(*heads.columns).alias("_head"), F.lit(0).alias(PART))
+    stacked = append_all([packed, *(_packed(rows, key, name) for name, rows in lists.items())])
+    counts = stacked.groupBy(key).agg(F.count("*").alias("count"), F.count(PART).alias("heads"))
+    counts, n_rows, n_heads, largest = materialize_and_measure(
+        counts, total("count"), total("heads"), F.max("count")
+    )
+    sizes = GroupSizes(counts, largest or 0)
+    ordinary, hot = split_hot_groups(stacked, [key], part_entries + 1, sizes)
 
-    ordinary, hot = split_hot_groups(append_all([packed_heads, entries]), [key], part_entries + 1)
-    parts = (
+    n_parts = F.ceil(sum(F.col("n_entries")[name] for name in lists) / part_entries)
+    lengths = F.struct(*(F.size(name).cast("long").alias(name) for name in lists))
+    rows = (
         ordinary.groupBy(key)
-        .agg(F.first("_head", ignorenulls=True).alias("_head"), *arrays)
-        .withColumn(ENTRY_OFFSET, F.lit(0).cast("long"))
+        .agg(_the_head(), *_sorted_lists(lists))
+        .where(F.col("_head").isNotNull())
+        .withColumn("n_entries", lengths)
+        .withColumn(PART, F.explode(F.sequence(F.lit(0), n_parts)))
     )
     if hot is not None:
-        # A stored serial number lets the sort divide even a run of equal entries.
-        serial = F.monotonically_increasing_id().alias("_copy")
-        copies = materialize(hot.where(~has_head).select(key, *lists, serial))
-        order = [*map(F.asc_nulls_last, lists), "_copy"]
-        numbered = number_large_groups(copies, [key], order, "_no")
-        offset = F.floor((F.col("_no") - 1) / part_entries) * part_entries
-        pieces = numbered.groupBy(key, offset.alias(ENTRY_OFFSET)).agg(*arrays)
-        parts = parts.unionByName(lookup(pieces, hot.where(has_head).select(key, "_head"), key))
-    return parts.where(has_head).select("_head.*", ENTRY_OFFSET, *lists)
-
-
-def first_parts(documents: DataFrame) -> DataFrame:
-    """One row per document: the one that starts it."""
-    return documents.where(F.col(ENTRY_OFFSET) == 0)
+        rows = append_all([rows, *_long_documents(hot, key, list(lists), part_entries)])
+
+    laid_out = rows.select(
+        key,
+        PART,
+        F.when(is_head(), n_parts).alias("n_parts"),
+        F.when(is_head(), F.col("n_entries")).alias("n_entries"),
+        *(F.when(is_head(), F.col("_head")[name]).alias(name) for name in heads.drop(key).columns),
+        F.when(~is_head(), (F.col(PART) - 1) * part_entries).alias(ENTRY_OFFSET),
+        *(F.when(~is_head(), F.col(name)).otherwise(F.array()).alias(name) for name in lists),
+    )
+    return Documents(laid_out, key, n_heads, n_rows - n_heads)
+
+
+def _long_documents(
+    stacked: DataFrame, key: str, lists: Sequence[str], part_entries: int
+) -> tuple[DataFrame, DataFrame]:
+    """The heads, and the parts, of documents whose entries are sorted across the cluster."""
+    lengths = F.struct(*(F.count(name).alias(name) for name in lists)).alias("n_entries")
+    heads = stacked.groupBy(key).agg(_the_head(), lengths, F.lit(0).alias(PART))
+    heads = materialize(heads.where(F.col("_head").isNotNull()))
+    # A stored serial number lets the sort divide even a run of equal entries.
+    serial = F.monotonically_increasing_id().alias("_copy")
+    entries = materialize(stacked.where(F.col(PART).isNull()).select(key, *lists, serial))
+    numbered = number_large_groups(entries, [key], [*map(F.asc_nulls_last, lists), "_copy"], "_no")
+    part = F.ceil(F.col("_no") / part_entries).alias(PART)
+    parts = numbered.groupBy(key, part).agg(*_sorted_lists(lists))
+    return heads, lookup(parts, heads, key, "left_semi")
+
+
+def _the_head() -> Column:
+    return F.first("_head", ignorenulls=True).alias("_head")
+
+
+def _sorted_lists(lists: Sequence[str] | Mapping[str, DataFrame]) -> list[Column]:
+    return [F.sort_array(F.collect_list(name)).alias(name) for name in lists]
 
 
 def _packed(children: DataFrame, key: str, name: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import threading
 import uuid
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
@@ -34,7 +35,8 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _setup_lock:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get(_SETTING, None) or _local_folder(spark))
+            folder = spark.conf.get(_SETTING, None) or _local_folder(spark)
+            context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
@@ -56,11 +58,12 @@ def materialize(table: DataFrame) -> DataFrame:
     return table.checkpoint()
 
 
-def materialize_and_measure(table: DataFrame, aggregate: Column) -> tuple[DataFrame, int]:
-    """:func:`materialize` a table and take a count or sum on the way, without a job for that."""
+def materialize_and_measure(table: DataFrame, *aggregates: Column) -> tuple[Any, ...]:
+    """:func:`materialize` a table and take counts or sums on the way, without a job for that."""
     seen = Observation()
-    stored = materialize(table.observe(seen, aggregate.alias("measure")))
-    return stored, seen.get["measure"]
+    named = {f"measure_{place}": aggregate for place, aggregate in enumerate(aggregates)}
+    stored = materialize(table.observe(seen, *(named[name].alias(name) for name in named)))
+    return stored, *map(seen.get.get, named)
 
 
 def store(table: DataFrame, purpose: str) -> DataFrame:

@@ -15,7 +15,7 @@ from caregrid.functions.columns import ColumnOrName, as_column, constant
 from caregrid.functions.numbers import rounded
 from caregrid.operators.joins import enrich, lookup
 from caregrid.operators.lineage import materialize_and_measure
-from caregrid.operators.skew import GROUP_LIMIT, split_hot_groups
+from caregrid.operators.skew import GROUP_LIMIT, GroupSizes, split_hot_groups
 
 NEUTRAL_SCORE = 50.0
 
@@ -62,9 +62,10 @@ def with_row_number(
     order: Sequence[ColumnOrName],
     name: str = "row_no",
     limit: int = GROUP_LIMIT,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
-    """Number the rows of each group from 1. ``table`` is read twice."""
-    ordinary, hot = split_hot_groups(table, by, limit)
+    """Number the rows of each group from 1. Without upper bounds in ``sizes``, it reads twice."""
+    ordinary, hot = split_hot_groups(table, by, limit, sizes)
     row_no = F.row_number().over(Window.partitionBy(*by).orderBy(*order))
     numbered = ordinary.withColumn(name, row_no.cast("long"))
     if hot is None:

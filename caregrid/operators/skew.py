@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +16,13 @@ from caregrid.operators.lineage import materialize_and_measure
 GROUP_LIMIT = 200_000
 
 
+class GroupSizes(NamedTuple):
+    """A stored table with the ``count`` of each group, and the largest of those."""
+
+    counts: DataFrame
+    largest: int
+
+
 def spread(table: DataFrame, *keys: ColumnOrName) -> DataFrame:
     """Distribute rows that are about to fan out.
 
@@ -24,16 +32,25 @@ def spread(table: DataFrame, *keys: ColumnOrName) -> DataFrame:
     return table.repartition(partitions, *keys)
 
 
+def group_sizes(table: DataFrame, by: Sequence[ColumnOrName]) -> GroupSizes:
+    """Count the rows of each group."""
+    counts, largest = materialize_and_measure(table.groupBy(*by).count(), F.max("count"))
+    return GroupSizes(counts, largest or 0)
+
+
 def split_hot_groups(
-    table: DataFrame, by: Sequence[str], limit: int = GROUP_LIMIT
+    table: DataFrame, by: Sequence[str], limit: int = GROUP_LIMIT, sizes: GroupSizes | None = None
 ) -> tuple[DataFrame, DataFrame | None]:
     """Divide the rows into those of groups within ``limit`` and those of larger groups, if any.
 
-    This counts the groups at once, so ``table`` should be stored or cheap to compute.
-    Null is a key like any other.
+    Unless their ``sizes`` are known, this counts the groups at once, so ``table`` should be stored
+    or cheap to compute. Null is a key like any other.
     """
+    if sizes is not None and sizes.largest <= limit:
+        return table, None
     key = F.struct(*by)
-    oversized = table.groupBy(*by).count().where(F.col("count") > limit)
+    counts = table.groupBy(*by).count() if sizes is None else sizes.counts
+    oversized = counts.where(F.col("count") > limit)
     hot_keys, n_hot = materialize_and_measure(oversized.select(key.alias("_hot")), F.count("*"))
     if n_hot == 0:
         return table, None

@@ -1,4 +1,4 @@
-"""The access build: from a national screen to published scorecards, in six stages.
+"""The access build: from downloads and a national screen to published scorecards.
 
 Stages hand over only through stored files, so each can be run, or run again, by itself.
 """
@@ -17,15 +17,16 @@ from caregrid.access.model import AccessModel
 from caregrid.operators.concurrency import together
 from caregrid.operators.conditions import Rule
 from caregrid.operators.joins import lookup
-from caregrid.operators.lineage import materialize
+from caregrid.operators.lineage import materialize, materialize_and_measure
 from caregrid.operators.quality import enforce, outcomes
 from caregrid.operators.selection import Quotas
+from caregrid.plans.access_ingest import IngestedInputs, ingest_downloads
 from caregrid.plans.stages import ALL, Report, run_stages, stores
 from caregrid.sources.downloads import Downloads
 from caregrid.sources.schemas import Inputs
-from caregrid.sources.store import JsonStore, TableStore
+from caregrid.sources.store import JsonStore, JsonTables, TableStore
 
-STAGES = ("screen", "select", "deepdive", "score", "actions", "export")
+STAGES = ("ingest", "screen", "select", "deepdive", "score", "actions", "export")
 DETAIL_TABLES = (
     "providers", "entities", "trials", "payments", "affiliations", "drug_spend", "articles",
 )
@@ -59,9 +60,15 @@ class AccessBuild:
         return self.work.spark
 
     @property
-    def decisions(self) -> JsonStore:
+    def decisions(self) -> JsonTables:
         """The hand-overs that people also read, the selection and the actions, as JSON."""
-        return JsonStore(self.spark, self.work.folder.path)
+        return JsonTables(self.spark, self.work.folder.path)
+
+    @property
+    def raw(self) -> Inputs:
+        """What the stages after ``ingest`` read: its tables, or inputs that came loaded."""
+        is_loaded = not isinstance(self.inputs, Downloads)
+        return self.inputs if is_loaded else IngestedInputs(self.work, self.inputs)
 
     def run(self, stage: str = ALL, resume: bool = False) -> dict[str, Report]:
         """Run one stage or all; with ``resume``, only those that have not finished."""
@@ -72,15 +79,25 @@ class AccessBuild:
         """One of the deep dive's stored tables."""
         return self.work.read(f"detail/{name}")
 
+    def ingest(self) -> Report:
+        """Load a folder of downloads into raw tables. Other inputs need no loading."""
+        if not isinstance(self.inputs, Downloads):
+            return {}
+        return ingest_downloads(self.inputs, self.work, self.settings.strict)
+
     def screen(self) -> Report:
-        """Clean and check the county sources, then store the unit scores and the county table."""
-        settings = self.settings
-        model = AccessModel(self.spark, self.inputs, settings.excluded_state)
-        model.pin("county_units", "county_metrics")
-        svi_rate, n_counties, excluded, scores = together(
+        """Clean and check the county sources, then store unit scores, counties and ZIP areas."""
+        settings, work = self.settings, self.work
+        model = AccessModel(self.spark, self.raw, settings.excluded_state)
+
+        def store_zips() -> None:
+            model.zip_counties = work.write("zip_counties", model.zip_counties)
+
+        together(self.spark, store_zips, lambda: model.pin("county_units"), lambda: model.population)
+        model.county_metrics, n_counties = materialize_and_measure(model.county_metrics, F.count("*"))
+        svi_rate, excluded, scores = together(
             self.spark,
             lambda: outcomes(counties.svi_rate_report(model.county_metrics, settings.min_svi_rate)),
-            model.county_metrics.count,
             lambda: screen.report_excluded(model.county_units, settings.excluded_state),
             lambda: model.scores,
         )
@@ -102,8 +119,8 @@ class AccessBuild:
         """Store the selected units' services, sites and trials, and their providers' ties."""
         selection = self.decisions.read("selection")
         chosen_counties = self.work.read("county_screen").join(selection, "unit_id", "left_semi")
-        model = AccessModel(self.spark, self.inputs)
-        chosen_zips = geography.zip_units(model.zip_counties, chosen_counties)
+        model = AccessModel(self.spark, self.raw)
+        chosen_zips = geography.zip_units(self.work.read("zip_counties"), chosen_counties)
         model.zip_units = materialize(chosen_zips.dropna(subset="unit_id"))
         pages = self.inputs.read("pages")
 
@@ -144,15 +161,15 @@ class AccessBuild:
         self.decisions.write("actions", fired)
         return {"n_units": self.decisions.current("actions").rows}
 
-    def publish_details(self) -> DataFrame:
-        """Publish the document of each selected unit, and return them as stored."""
+    def publish_details(self) -> None:
+        """Write the document of each selected unit, for the next release."""
         nested = documents.unit_documents(
             self.work.read("scorecards"),
             self.detail("providers"),
             self.detail("trials"),
             self.decisions.read("actions"),
         )
-        return self.site.write_documents("details", nested, "unit_id")
+        self.site.write_documents("details", nested)
 
     def export(self) -> Report:
         """Publish the county map, the scorecards, the unit documents and the metadata."""

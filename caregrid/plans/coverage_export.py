@@ -68,28 +68,28 @@ class CoverageExport:
         nested = documents.drug_documents(
             index, self.matrix, self.order, self.listings, named_exclusions, self.indications
         )
-        self.site.write_documents("drugs", nested, "rxcui")
+        self.site.write_documents("drugs", nested)
 
     def _publish_formularies(self) -> None:
         nested = documents.formulary_documents(self.order, self.listings, self.names)
-        self.site.write_documents("formularies", nested, "formulary_id")
+        self.site.write_documents("formularies", nested)
 
     def _publish_plans(self, named_exclusions: DataFrame) -> None:
         nested = documents.plan_documents(
             self.plans, self.costs, self.insulin, named_exclusions, self.indications
         )
-        self.site.write_documents("plans", nested, "plan_key")
+        self.site.write_documents("plans", nested)
 
     def _publish_plan_lists(self, census_counties: DataFrame) -> None:
         index = plans.plan_index(self.plans, self.area, self.crosswalk)
         self.site.write("plans_index", index)
         served = counties.plans_by_county(self.area, self.crosswalk)
-        self.site.write("geo", documents.county_documents(census_counties, served, index))
+        self.site.write_documents("geo", documents.county_documents(census_counties, served, index))
 
     def _publish_summaries(self, vintage: str | None, contract_year: int | None) -> None:
         tables = self.plans, self.listings, self.order, self.drugs, self.exclusions
         figures = materialize(overview.market_overview(*tables))
         selected = drugs.selected_drugs(self.drugs, self.names)
-        self.site.write("overview", documents.overview_document(figures, selected))
+        self.site.write_documents("overview", documents.overview_document(figures, selected))
         meta = documents.meta_document(figures, self.order, vintage, contract_year)
-        self.site.write("meta", meta)
+        self.site.write_documents("meta", meta)

@@ -112,7 +112,9 @@ def access_actions(spark: SparkSession, folder: str) -> DataFrame:
 def unit_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Publish a JSON document per selected unit; the result has one row per entry."""
     build = _access(spark, folder, "actions")
-    return published.unit_entries(build.publish_details())
+    build.publish_details()
+    build.site.release(["details"])
+    return published.unit_entries(build.site.read("details"))
 
 
 def access_export(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,7 +8,8 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from caregrid.errors import CaregridError
+from caregrid.errors import CaregridError, MissingInputError
+from caregrid.session import SKEW_SETTINGS, prefer
 from caregrid.sources.files import Folder
 from caregrid.sources.store import JsonStore, TableStore
 
@@ -29,15 +30,23 @@ def run_stages(
     """Run one stage or all of them, and return the report of each that ran.
 
     The first stage to raise ends the run. With ``resume``, stages that have finished since
-    anything before them last started are skipped.
+    anything before them last started are skipped. A stage is refused while an earlier one is
+    unfinished or outdated, because it would then read tables of two different runs.
     """
     if stage != ALL and stage not in stages:
         raise ValueError(f"unknown stage '{stage}'; choose from {[*stages, ALL]}")
+    prefer(work.spark, SKEW_SETTINGS)
     journal = Folder(work.spark, work.path_of("journal"))
-    finished = finished_stages(journal, list(stages))
+    is_current = stage_states(journal, list(stages))
+    earlier = [] if stage == ALL else list(stages)[: list(stages).index(stage)]
+    if stale := [name for name in earlier if not is_current.get(name, True)]:
+        raise MissingInputError(
+            f"stage '{stage}' cannot run while '{stale[0]}' is unfinished or outdated; "
+            "run that first, or resume the build"
+        )
     reports = {}
     for name, run in stages.items():
-        if stage in (ALL, name) and not (resume and name in finished):
+        if stage in (ALL, name) and not (resume and is_current.get(name) and not reports):
             _record(journal, name, "started")
             reports[name] = run()
             _record(journal, name, "finished")
@@ -45,18 +54,20 @@ def run_stages(
     return reports
 
 
-def finished_stages(journal: Folder, order: Sequence[str]) -> set[str]:
-    """The stages whose outputs are current. Starting a stage outdates it and all later ones."""
-    finished: set[str] = set()
+def stage_states(journal: Folder, order: Sequence[str]) -> dict[str, bool]:
+    """For each stage that was ever started, whether its outputs are current.
+
+    Starting a stage outdates it and all later ones.
+    """
+    is_current: dict[str, bool] = {}
     for entry in journal.names():
         _, stage, event = entry.split(".")
         if stage not in order:
             raise CaregridError(f"{journal.path} belongs to another build; choose a new folder")
-        if event == "finished":
-            finished.add(stage)
-        else:
-            finished -= set(order[order.index(stage):])
-    return finished
+        if event == "started":
+            is_current |= dict.fromkeys(is_current.keys() & order[order.index(stage) :], False)
+        is_current[stage] = event == "finished"
+    return is_current
 
 
 def _record(journal: Folder, stage: str, event: str) -> None:

@@ -10,7 +10,7 @@ from collections.abc import Iterable
 from typing import Protocol
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampNTZType
+from pyspark.sql import types as T
 
 from caregrid.codes import CHANNELS
 
@@ -74,9 +74,16 @@ INPUT_COLUMNS: dict[str, tuple[str, ...]] = {
     "pages": ("page_id", "dataset", "request", "fetched_at", "payload"),
     "articles": ("article_id", "title", "description", "last_updated"),
     "article_links": ("article_id", "hcpc_code_id"),
+    # What users have asked for.
+    "plan_picks": ("comparison_id", "plan_keys"),
+    "document_requests": ("request_id", "doc_kind", "doc_key"),
 }
 
-_TYPED_COLUMNS = {"line_no": LongType(), "page_id": LongType(), "fetched_at": TimestampNTZType()}
+_TYPED_COLUMNS = {
+    **dict.fromkeys(("line_no", "page_id", "comparison_id", "request_id"), T.LongType()),
+    "fetched_at": T.TimestampNTZType(),
+    "plan_keys": T.ArrayType(T.StringType()),
+}
 
 
 class Inputs(Protocol):
@@ -86,6 +93,6 @@ class Inputs(Protocol):
         """The input called ``name``."""
 
 
-def raw_schema(columns: Iterable[str]) -> StructType:
+def raw_schema(columns: Iterable[str]) -> T.StructType:
     """The Spark schema of raw columns."""
-    return StructType([StructField(c, _TYPED_COLUMNS.get(c, StringType())) for c in columns])
+    return T.StructType([T.StructField(c, _TYPED_COLUMNS.get(c, T.StringType())) for c in columns])

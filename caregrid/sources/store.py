@@ -9,30 +9,37 @@ it is reading. Nothing is ever deleted: expire old versions with the storage's o
 from __future__ import annotations
 
 import json
+import math
 import re
 import zlib
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, StructType
 
 from caregrid.errors import MissingInputError
 from caregrid.functions.numbers import finite
 from caregrid.operators.concurrency import together
+from caregrid.operators.documents import Documents
+from caregrid.operators.joins import enrich
 from caregrid.sources.files import Folder, literal_path
 
+BUCKET = "bucket"
+# About how many heads and list entries one bucket of documents holds; some megabytes of JSON.
+BUCKET_ENTRIES = 50_000
+
 _MANIFEST = "_manifest.json"
-_BUCKET = "bucket"
 
 
 @dataclass(frozen=True)
 class Version:
     """One complete write of a table."""
 
+    number: int
     path: str
     schema: StructType
     rows: int
@@ -53,7 +60,8 @@ class TableStore:
         self, name: str, table: DataFrame, partition_by: Sequence[str] = (), **notes: Any
     ) -> DataFrame:
         """Replace the table and return it as stored. ``notes`` are kept in its manifest."""
-        place = f"{name}/v{max(self._numbers(name), default=0) + 1:06d}"
+        number = max(self._numbers(name), default=0) + 1
+        place = _place(name, number)
         path = self.folder.path_of(place)
         written = Observation()
         writer = table.observe(written, F.count("*").alias("rows")).write
@@ -61,7 +69,7 @@ class TableStore:
         rows = written.get["rows"]
         manifest = {"rows": rows, "notes": notes, "schema": table.schema.jsonValue()}
         self.folder.add_file(f"{place}/{_MANIFEST}", json.dumps(manifest))
-        return self.load(Version(path, table.schema, rows, notes))
+        return self.load(Version(number, path, table.schema, rows, notes))
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         """Write independent tables side by side."""
@@ -76,6 +84,10 @@ class TableStore:
         return self.load(self.current(name))
 
     def current(self, name: str) -> Version:
+        """The version that readers get."""
+        return self.newest(name)
+
+    def newest(self, name: str) -> Version:
         """The table's newest complete version."""
         version = next(self.versions(name), None)
         if version is None:
@@ -87,24 +99,38 @@ class TableStore:
     def versions(self, name: str) -> Iterator[Version]:
         """The table's complete versions, newest first."""
         for number in sorted(self._numbers(name), reverse=True):
-            place = f"{name}/v{number:06d}"
-            if self.folder.holds(f"{place}/{_MANIFEST}"):
-                manifest = json.loads(self.folder.first_line(f"{place}/{_MANIFEST}"))
-                schema = StructType.fromJson(manifest["schema"])
-                path = self.folder.path_of(place)
-                yield Version(path, schema, manifest["rows"], manifest["notes"])
+            if self.folder.holds(f"{_place(name, number)}/{_MANIFEST}"):
+                yield self.version(name, number)
+
+    def version(self, name: str, number: int) -> Version:
+        """A complete version by its number."""
+        place = _place(name, number)
+        manifest = json.loads(self.folder.first_line(f"{place}/{_MANIFEST}"))
+        path, schema = self.folder.path_of(place), StructType.fromJson(manifest["schema"])
+        return Version(number, path, schema, manifest["rows"], manifest["notes"])
 
     def load(self, version: Version) -> DataFrame:
         """The rows of one version."""
         path = literal_path(version.path)
         return self.spark.read.load(path, self.file_format, version.schema)
 
+    def buckets_of(self, version: Version) -> set[int]:
+        """The buckets that hold rows in a version that is partitioned by ``BUCKET``."""
+        return {int(name.partition("=")[2]) for name in Folder(self.spark, version.path).names()}
+
+    def load_buckets(self, version: Version, buckets: Collection[int]) -> DataFrame:
+        """The rows of some buckets of such a version. The others' files are not even listed."""
+        present = sorted(self.buckets_of(version).intersection(buckets))
+        paths = [literal_path(f"{version.path}/{BUCKET}={bucket}") for bucket in present]
+        schema = StructType([field for field in version.schema if field.name != BUCKET])
+        return self.spark.read.load(paths, self.file_format, schema)
+
     def _numbers(self, name: str) -> list[int]:
         entries = self.folder.names(name)
         return [int(entry[1:]) for entry in entries if re.fullmatch(r"v[0-9]+", entry)]
 
 
-class JsonStore(TableStore):
+class JsonTables(TableStore):
     """Named tables as strict UTF-8 JSON, one row per line, with every null written out."""
 
     file_format = "json"
@@ -118,36 +144,73 @@ class JsonStore(TableStore):
         strict = table.withColumns({column: finite(column) for column in doubles})
         return super().write(name, strict, partition_by, **notes)
 
+
+class JsonStore(JsonTables):
+    """Published JSON. Readers get the last release, and nothing that was written after it.
+
+    Artifacts refer to each other by position, so a release names the versions that belong
+    together. A client that takes its folders from the last file in ``releases`` never mixes runs.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, release: str | None = None) -> None:
+        super().__init__(spark, folder)
+        self._release = release
+
     def write_documents(
-        self, name: str, documents: DataFrame, key: str, buckets: int | None = None
+        self, name: str, documents: Documents, bucket_entries: int = BUCKET_ENTRIES
     ) -> DataFrame:
-        """Replace a set of documents that are looked up by the text column ``key``.
+        """Write a set of documents that are looked up by their key, and return it as stored.
 
         A file per key would be millions of files. Instead a document lies in the subfolder
         ``bucket=<CRC-32 of its key modulo buckets>``, which any client can work out from the
-        manifest. By default there is one bucket for each core of the cluster.
+        manifest. The buckets grow in number with the data, so a lookup costs alike at any size.
         """
-        buckets = buckets or self.spark.sparkContext.defaultParallelism
-        bucket = F.crc32(F.col(key).cast("binary")) % buckets
-        placed = documents.withColumn(_BUCKET, bucket).hint("rebalance", _BUCKET)
-        return self.write(name, placed, [_BUCKET], key=key, buckets=buckets).drop(_BUCKET)
+        buckets = max(math.ceil((documents.count + documents.n_entries) / bucket_entries), 1)
+        placed = documents.rows.withColumn(BUCKET, _bucket_of(documents.key, buckets))
+        notes = {"key": documents.key, "buckets": buckets, "documents": documents.count}
+        return self.write(name, placed.hint("rebalance", BUCKET), [BUCKET], **notes).drop(BUCKET)
 
     def release(self, names: Sequence[str]) -> dict[str, int]:
-        """Record that the tables' current versions belong together, and return their row counts.
-
-        Artifacts refer to each other by position. A client that takes their folders from the
-        last file in ``releases`` never mixes two runs.
-        """
-        versions = {name: self.current(name) for name in names}
-        root = self.folder.path_of("")
-        places = {name: version.path.removeprefix(root) for name, version in versions.items()}
+        """Publish the newest versions of these tables, and return their documents or rows."""
+        versions = {name: self.newest(name) for name in names}
+        places = {name: _place(name, version.number) for name, version in versions.items()}
         numbers = (int(entry.removesuffix(".json")) for entry in self.folder.names("releases"))
         self.folder.add_file(f"releases/{max(numbers, default=0) + 1:06d}.json", json.dumps(places))
-        return {name: version.rows for name, version in versions.items()}
+        return {name: found.notes.get("documents", found.rows) for name, found in versions.items()}
+
+    def pinned(self) -> JsonStore:
+        """A reader that stays with the last release as of now, whatever is published later."""
+        releases = [self._release] if self._release else self.folder.names("releases")
+        if not releases:
+            raise MissingInputError(f"nothing has been released in {self.folder.path}")
+        return JsonStore(self.spark, self.folder.path, releases[-1])
+
+    def current(self, name: str) -> Version:
+        """The table's version in the release."""
+        release = f"releases/{self.pinned()._release}"
+        places = json.loads(self.folder.first_line(release))
+        if name not in places:
+            raise MissingInputError(f"there is no '{name}' in {self.folder.path_of(release)}")
+        return self.version(name, int(places[name].rpartition("/v")[2]))
 
     def document(self, name: str, key: str) -> DataFrame:
-        """The row or rows of one document. Only its bucket is read."""
+        """The head and the parts of one document. Only its bucket is read."""
+        version = self.current(name)
+        rows = self.load_buckets(version, [zlib.crc32(key.encode()) % version.notes["buckets"]])
+        return rows.where(F.col(version.notes["key"]) == key)
+
+    def documents(self, name: str, keys: DataFrame) -> DataFrame:
+        """As :meth:`document`, for a table whose one column holds the keys."""
         version = self.current(name)
-        bucket = zlib.crc32(key.encode()) % version.notes["buckets"]
-        wanted = (F.col(_BUCKET) == bucket) & (F.col(version.notes["key"]) == key)
-        return self.load(version).where(wanted).drop(_BUCKET)
+        key = version.notes["key"]
+        wanted = keys.toDF(key)
+        buckets = wanted.agg(F.collect_set(_bucket_of(key, version.notes["buckets"]))).first()[0]
+        return enrich(self.load_buckets(version, buckets), wanted, key, "left_semi")
+
+
+def _place(name: str, number: int) -> str:
+    return f"{name}/v{number:06d}"
+
+
+def _bucket_of(key: str, buckets: int) -> Column:
+    return F.crc32(F.col(key).cast("binary")) % buckets

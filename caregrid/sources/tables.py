@@ -33,6 +33,8 @@ LOCATIONS: dict[str, tuple[str, str | None]] = {
     "pages": ("api_pages", None),
     "articles": ("policy_files", "article"),
     "article_links": ("policy_files", "hcpc"),
+    "plan_picks": ("plan_picks", None),
+    "document_requests": ("document_requests", None),
 }
 
 

@@ -21,7 +21,7 @@ JUNK = (
     '"quoted', 'in"side', "back\\slash\\", "two\nlines", "return\r\nhere", "#note", "%", "é😀",
     "\x00zero", "next\x85line\u2028",
 )
-ODD_IDS = ("", " ", "007", "7", "h1", "a|b", "é😀", '"q', "a/b=c")
+ODD_IDS = ("", " ", "007", "7", "h1", "a|b", "é😀", '"q', "a/b=c", "#1")
 
 # Columns that are never null, and of these the ones that also never repeat or never vary.
 FILLED = {
@@ -36,8 +36,10 @@ FILLED = {
     "provider_services": ("rndrng_npi", "hcpcs_cd"),
     "api_pages": ("dataset", "request"),
     "policy_files": ("article_id", "file_kind"),
+    "document_requests": ("doc_kind",),
 }
-_UNTOUCHED = ("line_no", "page_id", "fetched_at", "data_year", "payload")
+_SERIALS = ("line_no", "page_id", "comparison_id", "request_id")
+_UNTOUCHED = (*_SERIALS, "fetched_at", "data_year", "payload", "plan_keys")
 
 
 def write_awkward_copy(source: Path, target: Path, seed: int = 1, share: float = 0.03) -> Path:
@@ -46,7 +48,7 @@ def write_awkward_copy(source: Path, target: Path, seed: int = 1, share: float =
     for name in TABLES:
         original = pq.read_table(source / f"{name}.parquet")
         rows = original.to_pylist()
-        unique = name == "geo_locator" or original.column_names[0] in ("line_no", "page_id")
+        unique = name == "geo_locator" or original.column_names[0] in _SERIALS
         columns = [c for c in original.column_names[unique:] if c not in _UNTOUCHED]
         for row in rows:
             for column in columns:

@@ -6,13 +6,16 @@ import io
 import json
 import math
 import zipfile
-from collections.abc import Iterable, Sequence
+from collections import defaultdict
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
 from typing import Any
 
 import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -44,6 +47,21 @@ def raw(spark: SparkSession, name: str, columns: str, values: Iterable[Sequence]
     return table(spark, raw_schema(names), [[row.get(c) for c in names] for row in given])
 
 
+def write_landed(folder: Path, inputs: Mapping[str, tuple[str, Iterable[Sequence]]]) -> str:
+    """Write all landed tables, with the given columns and rows for some inputs and no others."""
+    columns, records = defaultdict(dict), defaultdict(list)
+    for name, (landed, kind) in LOCATIONS.items():
+        columns[landed] |= dict.fromkeys(INPUT_COLUMNS[name] + (("file_kind",) if kind else ()))
+        given, values = inputs.get(name, ("", []))
+        for line_no, row in enumerate(values, start=1):
+            cells = dict(zip(given.split(), row, strict=True))
+            records[landed].append({"line_no": line_no, "file_kind": kind, **cells})
+    for landed in columns:
+        schema = to_arrow_schema(raw_schema(columns[landed]))
+        pq.write_table(pa.Table.from_pylist(records[landed], schema), folder / f"{landed}.parquet")
+    return str(folder)
+
+
 def saved_pages(spark: SparkSession, dataset: str, payloads: dict[int, Any]) -> DataFrame:
     """Pages by id. A payload that is not text or null is written as JSON."""
     texts = {
@@ -98,6 +116,20 @@ def physical_plan(frame: DataFrame) -> str:
     return frame._jdf.queryExecution().executedPlan().toString()
 
 
+@contextmanager
+def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
+    """A list that ends up with the plan of everything run inside, checkpoints and writes too."""
+
+    def executions() -> list[Any]:
+        spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+        known = spark._jsparkSession.sharedState().statusStore().executionsList()
+        return [known.apply(place) for place in range(known.size())]
+
+    plans, last = [], max((execution.executionId() for execution in executions()), default=-1)
+    yield plans
+    plans += [run.physicalPlanDescription() for run in executions() if run.executionId() > last]
+
+
 def sql_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each landed table."""
     connection = duckdb.connect()

@@ -1,6 +1,7 @@
 """Both builds, from a small made-up folder of downloads to the published files."""
 
 import json
+import shutil
 from dataclasses import replace
 from datetime import date
 
@@ -13,12 +14,13 @@ from caregrid.operators.selection import Quotas
 from caregrid.plans import published
 from caregrid.plans.access_build import AccessSettings, build_access
 from caregrid.plans.coverage_build import CoverageSettings, build_coverage
+from caregrid.plans.name_load import load_names, response_report
 from caregrid.plans.page_load import load_pages
 from caregrid.plans.stages import run_stages
 from caregrid.sources.files import Folder
 from caregrid.sources.layouts import LAYOUTS
-from caregrid.sources.store import JsonStore, TableStore
-from tests.support import rows, saved_pages, study, vocabulary_line, zipped
+from caregrid.sources.store import JsonStore, JsonTables, TableStore
+from tests.support import raw, rows, saved_pages, study, table, vocabulary_line, zipped
 
 PLAN_FILES = {
     "plan_info": [
@@ -38,13 +40,16 @@ PLAN_FILES = {
     "indication": ["H1|001|0042|Gout"],
     "geo": ["100|Virginia|Elm|1|East|1|East", "101|Virginia|Elm County|1|East|2|West"],
 }
-DRUG_NAMES = {"0042": "zeta", "77": "Alpha", "99": "NA"}
+DRUG_NAMES = {"0042": "zeta", "99": "NA"}
 METRO = "Metropolitan Statistical Area"
 DOWNLOADS = {
     "census_counties.txt": "STATE|STATEFP|COUNTYFP|COUNTYNS|COUNTYNAME\nVA|51|001|0|Elm County\n",
     "vocabulary/names.zip": zipped(
         {"rrf/RXNCONSO.RRF": "".join(map(vocabulary_line, DRUG_NAMES, DRUG_NAMES.values()))}
     ),
+    "name_history/77.json": {"rxcuiStatusHistory": {"attributes": {"name": "Alpha", "tty": "BN"}}},
+    "name_history/99.json": {"rxcuiStatusHistory": {"attributes": {"name": "Outranked"}}},
+    "name_history/5.json": {},
     "gazetteer.zip": zipped({
         "counties.txt": "USPS\tGEOID\tNAME\tINTPTLAT\tINTPTLONG  \n"
         "VA\t51001\tElm County\t1\t2\nAL\t1001\tAsh County\t3\t4\nCT\t09110\tYew Region\t5\t6\n"
@@ -79,6 +84,7 @@ DOWNLOADS = {
         }
         for code in ("67028", "Q5124", "99213")
     ],
+    "pages/affiliations/0.json": {"results": [{"npi": "1"}, {"npi": "2"}]},
     "pages/studies/0.json": {
         "studies": [study("NCT1", "RECRUITING", {"country": "United States", "zip": "20001"})]
     },
@@ -115,7 +121,28 @@ def artifact(output, name):
     release = json.loads(max((output / "site").glob("releases/*.json")).read_text())
     files = sorted((output / "site" / release[name]).rglob("part-*.json"))
     lines = [line for path in files for line in path.read_text("utf-8").splitlines()]
-    return [json.loads(line, parse_constant=refuse) for line in lines]
+    records = [json.loads(line, parse_constant=refuse) for line in lines]
+    key = json.loads((output / "site" / release[name] / "_manifest.json").read_text())["notes"].get("key")
+    if key is None:
+        return records
+    documents = {record[key]: record for record in records if record["part"] == 0}
+    for part in sorted(records, key=lambda record: record["part"])[len(documents) :]:
+        whole = documents[part[key]]
+        for field in whole["n_entries"]:
+            is_list = isinstance(part[field], list)
+            whole[field] = whole[field] + part[field] if is_list else whole[field] | part[field]
+    return [documents[own] for own in sorted(documents)]
+
+
+def stop_at(monkeypatch, failing, write=TableStore.write):
+    """Make the writing of one table fail from now on."""
+
+    def write_or_fail(store, name, *rest, **notes):
+        if name == failing:
+            raise OSError(name)
+        return write(store, name, *rest, **notes)
+
+    monkeypatch.setattr(TableStore, "write", write_or_fail)
 
 
 @pytest.fixture(scope="module")
@@ -158,6 +185,15 @@ class TestStages:
         assert self.run(spark, tmp_path, stage="b") == "b"
         assert self.run(spark, tmp_path, resume=True) == "c"
 
+    def test_no_stage_runs_after_an_unfinished_or_outdated_one(self, spark, tmp_path):
+        self.run(spark, tmp_path)
+        self.run(spark, tmp_path, stage="a")
+        with pytest.raises(MissingInputError, match="'b' is unfinished or outdated"):
+            self.run(spark, tmp_path, stage="c")
+        self.run(spark, tmp_path, failing="a")
+        with pytest.raises(MissingInputError, match="'a' is unfinished or outdated"):
+            self.run(spark, tmp_path, stage="b")
+
     def test_two_builds_cannot_share_a_folder(self, spark, tmp_path):
         run_stages({"other": dict}, Folder(spark, tmp_path))
         with pytest.raises(CaregridError, match="another build"):
@@ -207,10 +243,41 @@ class TestCoverageBuild:
         lists = ("costs", "insulin", "excluded", "indications")
         assert [plans["S2_001_000"][name] for name in lists] == [[]] * 4
 
-    def test_a_document_is_found_by_its_key(self, spark, coverage_output):
-        site = JsonStore(spark, f"{coverage_output}/site")
-        found = site.document("formularies", "00000010")
-        assert rows(found, "listings.drug_name") == [(["Alpha", "zeta"],)]
+    def test_a_document_is_found_by_its_key(self, spark, coverage_output, capsys):
+        assert cli.main(["document", str(coverage_output), "formulary", "00000010"]) == 0
+        head, part = map(json.loads, capsys.readouterr().out.splitlines())
+        assert (head["n_parts"], head["n_entries"]) == (1, {"listings": 2})
+        assert [listing["drug_name"] for listing in part["listings"]] == ["Alpha", "zeta"]
+        assert cli.main(["document", str(coverage_output), "formulary", "10"]) == 1
+
+    def test_responses_name_only_the_drugs_that_the_vocabulary_lacks(self, spark, coverage_output):
+        assert rows(response_report(TableStore(spark, f"{coverage_output}/work"))) == [
+            ("5", "unnamed", None, None, None, False),
+            ("77", "named", "Alpha", "BN", "brand", True),
+            ("99", "named", "Outranked", "", "", False),
+        ]
+
+    def test_a_bad_response_stops_a_strict_run(self, spark, tmp_path):
+        responses = table(spark, "rxcui string, payload string", [("1", "{} trailing")])
+        vocabulary, store = raw(spark, "vocabulary", "", []), TableStore(spark, str(tmp_path))
+        with pytest.raises(QualityError, match="1 unreadable"):
+            load_names(responses.select("rxcui"), vocabulary, responses, store, strict=True)
+
+    def test_tables_of_two_runs_are_never_published(self, spark, coverage_output, tmp_path, monkeypatch):
+        output = shutil.copytree(coverage_output, tmp_path / "out")
+        grown = write_downloads(tmp_path, basic=["00000001|1|2026|77|b|1|N|||N|N|N", *PLAN_FILES["basic"]])
+        stop_at(monkeypatch, "status_matrix")
+        with pytest.raises(OSError):
+            build_coverage(spark, grown, str(output))
+        with pytest.raises(MissingInputError, match="'aggregate' is unfinished"):
+            build_coverage(spark, grown, str(output), "export")
+
+        stop_at(monkeypatch, "meta")
+        with pytest.raises(OSError):
+            build_coverage(spark, grown, str(output), resume=True)
+        site = JsonStore(spark, f"{output}/site")
+        assert site.newest("drugs").number == 2
+        assert rows(site.document("drugs", "77").where("part = 0"), "vector") == [("-5",)]
 
     def test_a_stopped_build_resumes_to_the_same_results(
         self, spark, downloads, coverage_output, tmp_path
@@ -267,6 +334,9 @@ class TestAccessBuild:
         reports = json.loads(capsys.readouterr().out)
         assert reports["screen"]["n_excluded_counties"] == 1
         assert reports["select"] == {"n_selected": 2, "checks_passed": False}
+        assert reports["ingest"]["population_origin"] == "estimates"
+        # The one provider has two billing rows, but their affiliation is kept once.
+        assert reports["deepdive"]["rows"]["detail/affiliations"] == 1
 
         assert sorted(artifact(tmp_path, "map"), key=lambda county: county["fips"]) == [
             {"fips": "01001", "score": 50.0, "selected": True},
@@ -294,8 +364,18 @@ class TestAccessBuild:
             build_access(spark, downloads, str(tmp_path), "select", settings=strict)
         one_county = replace(strict, quotas=Quotas(size=1, per_kind={"county": 1}, regions=1))
         build_access(spark, downloads, str(tmp_path), "select", settings=one_county)
-        selection = JsonStore(spark, f"{tmp_path}/work").read("selection")
+        selection = JsonTables(spark, f"{tmp_path}/work").read("selection")
         assert rows(selection, "unit_id") == [("county:01001",)]
+        with pytest.raises(MissingInputError, match="'deepdive' is unfinished or outdated"):
+            build_access(spark, downloads, str(tmp_path), "export")
+
+    def test_a_bad_page_is_set_aside_and_stops_a_strict_run(self, spark, tmp_path):
+        folder = write_downloads(tmp_path)
+        (tmp_path / "pages/services/1.json").write_text('[{"Rndrng_NPI": "2"}, {"Rn')
+        with pytest.raises(QualityError, match="'services': 1"):
+            build_access(spark, folder, f"{folder}/out", settings=AccessSettings(strict=True))
+        set_aside = TableStore(spark, f"{folder}/out/work").read("bad_pages")
+        assert rows(set_aside, "dataset request") == [("age_bands", "0.json"), ("services", "1.json")]
 
     def test_the_command_fails_cleanly_without_its_input(self, spark, downloads, tmp_path, caplog):
         assert cli.main(["access", downloads, str(tmp_path), "--stage", "deepdive"]) == 1
@@ -318,3 +398,11 @@ def test_the_command_line_lists_and_runs_queries(spark, small_tables, tmp_path,
     assert "county_coverage" in capsys.readouterr().out
     assert cli.main(["query", "policy_summary", small_tables, "--output", f"{tmp_path}/out"]) == 0
     assert spark.read.parquet(f"{tmp_path}/out").count() == 1
+
+
+def test_the_command_line_passes_parameters_to_a_query(spark, small_tables, tmp_path, caplog):
+    command = ["query", "search_plans", small_tables, "--output", f"{tmp_path}/out", "--set"]
+    assert cli.main([*command, 'requests=[{"plan_type": "PDP"}]']) == 0
+    assert set(rows(spark.read.parquet(f"{tmp_path}/out"), "request_no plan_type")) == {(1, "PDP")}
+    assert cli.main([*command, "colour=red"]) == cli.main([*command, "requests=[{"]) == 1
+    assert "no parameter 'colour'" in caplog.text

@@ -136,19 +136,22 @@ class TestDocuments:
             "numbers": table(scattered, "key string, n int", numbers),
             "words": table(scattered, "key string, w string", [("a", "y"), ("a", "x")]),
         }
-        parts = assemble(heads, "key", lists, part_entries).orderBy("key", "entry_offset").collect()
+        assembled = assemble(heads, "key", lists, part_entries)
+        found = assembled.rows.orderBy("key", "part").collect()
+        assert [(h.key, h.name, h.n_parts, *h.n_entries) for h in found if h.part == 0] == [
+            ("a", "A", -(-10 // part_entries), 8, 2), ("b", None, 1, 1, 0), ("c", "C", 0, 0, 0),
+        ]
+        assert assembled.count == 3
 
         documents = {}
-        for part in parts:
-            numbers, words = documents.setdefault((part.key, part.name), ([], []))
-            assert part.entry_offset == len(numbers) + len(words)
-            assert len(part.numbers) + len(part.words) <= part_entries
+        for part in found:
+            numbers, words = documents.setdefault(part.key, ([], []))
+            assert part.entry_offset == (len(numbers) + len(words) if part.part else None)
+            assert len(part.numbers) + len(part.words) <= (part_entries if part.part else 0)
             numbers += [entry.n for entry in part.numbers]
             words += [entry.w for entry in part.words]
         assert documents == {
-            ("a", "A"): ([None, 1, 1, 1, 1, 1, 3, 5], ["x", "y"]),
-            ("b", None): ([2], []),
-            ("c", "C"): ([], []),
+            "a": ([None, 1, 1, 1, 1, 1, 3, 5], ["x", "y"]), "b": ([2], []), "c": ([], []),
         }
 
 

@@ -9,8 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from caregrid.errors import CaregridError, MissingInputError
+from caregrid.operators import lineage
+from caregrid.operators.documents import assemble
 from caregrid.operators.lineage import scratch_folder, shared_folder
-from caregrid.sources.store import JsonStore, TableStore
+from caregrid.sources.store import JsonStore, JsonTables, TableStore
 from tests.support import rows, table
 
 
@@ -36,7 +38,7 @@ def test_a_write_that_stops_leaves_the_previous_table(spark, tmp_path):
     assert rows(store.read("numbers")) == [(0,)]
 
 
-@pytest.mark.parametrize("store_type", [TableStore, JsonStore])
+@pytest.mark.parametrize("store_type", [TableStore, JsonTables])
 def test_an_empty_table_keeps_its_columns(spark, tmp_path, store_type):
     empty = table(spark, "code string, sizes array<int>", [])
     store_type(spark, str(tmp_path)).write("nothing", empty)
@@ -45,19 +47,62 @@ def test_an_empty_table_keeps_its_columns(spark, tmp_path, store_type):
 
 
 def test_documents_are_strict_json_in_the_bucket_of_their_key(spark, tmp_path):
-    values = [("007", math.nan, []), ("7", 1.5, ["é"]), ("a/b", math.inf, []), ("", None, [])]
+    rates = [("007", math.nan), ("7", 1.5), ("a/b", math.inf), ("", None)]
+    tags = table(spark, "id string, tag string", [("7", "é")])
     store = JsonStore(spark, str(tmp_path))
-    frame = table(spark, "id string, rate double, tags array<string>", values)
-    store.write_documents("things", frame, "id", buckets=3)
+    things = assemble(table(spark, "id string, rate double", rates), "id", {"tags": tags})
+    store.write_documents("things", things, bucket_entries=2)
+    assert store.release(["things"]) == {"things": 4}
 
     files = tmp_path.glob(f"things/v000001/bucket={zlib.crc32(b'007') % 3}/*.json")
     written = [json.loads(line) for path in files for line in path.read_text("utf-8").splitlines()]
-    assert {"id": "007", "rate": None, "tags": []} in written
-    assert rows(store.document("things", "7")) == [("7", 1.5, ["é"])]
-    assert rows(store.document("things", "a/b")) == [("a/b", None, [])]
+    head = {"id": "007", "part": 0, "n_parts": 0, "n_entries": {"tags": 0}, "rate": None}
+    assert {**head, "entry_offset": None, "tags": []} in written
+    found = store.document("things", "7")
+    assert rows(found, "part rate tags.tag") == [(0, 1.5, []), (1, None, ["é"])]
+    assert all(f"bucket={zlib.crc32(b'7') % 3}/" in path for path in found.inputFiles())
+    assert rows(store.document("things", "a/b"), "id rate") == [("a/b", None)]
     assert rows(store.document("things", "unknown")) == []
 
 
+def test_a_tiny_and_a_huge_document_have_one_layout(spark, tmp_path):
+    size = F.when(F.col("id") < 3, "tiny").otherwise("huge")
+    entries = spark.range(120_003).select(size.alias("key"), "id")
+    store = JsonStore(spark, str(tmp_path))
+    store.write_documents("all", assemble(entries.select("key").distinct(), "key", {"ids": entries}))
+    assert store.release(["all"]) == {"all": 2}
+    assert store.current("all").notes["buckets"] == 3
+
+    found = store.documents("all", table(spark, "any string", [("tiny",), ("huge",), (None,)] * 2))
+    assert rows(found.withColumn("size", F.size("ids")), "key part n_parts n_entries.ids size") == [
+        ("huge", 0, 3, 120_000, 0),
+        ("huge", 1, None, None, 50_000),
+        ("huge", 2, None, None, 50_000),
+        ("huge", 3, None, None, 20_000),
+        ("tiny", 0, 1, 3, 0),
+        ("tiny", 1, None, None, 3),
+    ]
+
+
+def test_readers_see_only_what_has_been_released(spark, tmp_path):
+    site = JsonStore(spark, str(tmp_path))
+    site.write("numbers", spark.range(1))
+    with pytest.raises(MissingInputError, match="nothing has been released"):
+        site.read("numbers")
+    site.release(["numbers"])
+    earlier = site.pinned()
+    site.write("numbers", spark.range(5, 6))
+    assert rows(site.read("numbers")) == [(0,)]
+    site.release(["numbers"])
+    assert (rows(site.read("numbers")), rows(earlier.read("numbers"))) == ([(5,)], [(0,)])
+
+
+def test_storing_a_table_measures_it_and_leaves_the_session_as_it_was(plain):
+    before = plain.conf.getAll
+    stored, total = lineage.store_and_measure(plain.range(4).repartition(2), "test", F.sum("id"))
+    assert (rows(stored), total, plain.conf.getAll) == ([(0,), (1,), (2,), (3,)], 6, before)
+
+
 def test_scratch_folders_are_new_and_lie_in_the_shared_folder(spark):
     first, second = scratch_folder(spark, "run"), scratch_folder(spark, "run")
     assert first != second and first.startswith(shared_folder(spark))
