@@ -2,73 +2,125 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Callable, Collection, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from caregrid.errors import MissingInputError
 from caregrid.operators.joins import enrich
+from caregrid.operators.lineage import materialize
 from caregrid.operators.rows import append_all
-from caregrid.sources.store import TableStore
+from caregrid.session import SKEW_SETTINGS, STATE_SETTINGS, prefer
+from caregrid.sources.store import BUCKET, TableStore
 
+BUCKETS_SETTING = "spark.caregrid.liveTable.buckets"
+_DEFAULT_BUCKETS = "16"
 
+# For each bucket, the numbers of the versions that hold its rows, newest first.
+_Chains = Mapping[int, list[int]]
+
+
+@dataclass(frozen=True)
 class LiveTable:
-    """A table in a store, with a unique, non-null key.
+    """A table in a store, with a unique, non-null key, in hash buckets of the key's first column.
 
     A batch writes only the rows that it changes, as a new version, and a reader takes each key's
-    newest row. Every ``compact_every`` batches the whole table is written instead, so that
-    readers need look no further back. A batch appears whole or not at all, and writing it twice
-    changes nothing, which is what makes a restart safe.
+    newest row. Once a bucket is spread over ``compact_every`` versions, the next batch that touches
+    it writes it whole. So a batch reads and compacts its own buckets only. It appears whole or not
+    at all, and writing it twice changes nothing, which is what makes a restart safe.
+
+    The first batch fixes the number of buckets: ``buckets``, or else the session's setting
+    ``spark.caregrid.liveTable.buckets``. Allow one for every gigabyte that the table will reach.
     """
 
-    def __init__(
-        self, store: TableStore, name: str, key: Sequence[str], compact_every: int = 16
-    ) -> None:
-        self.store = store
-        self.name = name
-        self.key = list(key)
-        self.compact_every = compact_every
+    store: TableStore
+    name: str
+    key: Sequence[str]
+    buckets: int | None = None
+    compact_every: int = 16
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
         """Insert or replace rows. ``changes`` has at most one row per key."""
-        stored = self.change_sets()
-        compact = len(stored) >= self.compact_every
-        if compact:
-            changes = self._newest([changes, *stored])
-        self.store.write(self.name, changes, batch_id=batch_id, whole=compact)
+        chains = self._chains()
+        due = {bucket for bucket, chain in chains.items() if len(chain) >= self.compact_every}
+        if due:
+            changes = materialize(changes)
+            due &= set(changes.agg(F.collect_set(self._bucket())).first()[0])
+            changes = self._newest([changes, *self._change_sets(chains, due)])
+        placed = changes.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
+        self.store.write(
+            self.name,
+            placed.sortWithinPartitions(BUCKET, *self.key),
+            [BUCKET],
+            batch_id=batch_id,
+            buckets=self._n_buckets(),
+            earlier=[[bucket, chain] for bucket, chain in chains.items() if bucket not in due],
+        )
 
     def read(self) -> DataFrame:
         """The current rows."""
-        stored = self.change_sets()
-        if not stored:
+        if self.is_new():
             raise MissingInputError(f"no batch has reached '{self.name}' yet")
-        return self._newest(stored)
+        chains = self._chains()
+        stored = self._change_sets(chains, chains)
+        return self._newest(stored) if stored else self.store.read(self.name).drop(BUCKET)
 
-    def rows_for(self, incoming: DataFrame, before_batch: int) -> DataFrame:
-        """The rows that ``incoming`` would replace, as they were before a batch.
+    def is_new(self) -> bool:
+        """Whether no batch has been written yet."""
+        return next(self.store.versions(self.name), None) is None
 
+    def rows_for(self, incoming: DataFrame, before_batch: int | None = None) -> DataFrame:
+        """The rows that ``incoming`` would replace, as they are or as they were before a batch.
+
+        Only its buckets are read, and in those only the row groups within its range of keys.
         A batch that adds to what is stored passes its own id. If it is run again after a restart,
         it then does not see what it wrote the first time.
         """
-        stored = self.change_sets(before_batch)
-        return self._newest(stored, incoming.select(*self.key)) if stored else incoming.limit(0)
-
-    def change_sets(self, before_batch: int | None = None) -> list[DataFrame]:
-        """What the table consists of, newest first. Older sets may hold rows since replaced."""
-        sets = []
+        chains, leading = self._chains(before_batch), F.col(self.key[0])
+        if chains:
+            reach = F.collect_set(self._bucket()), F.min(leading), F.max(leading)
+            touched, lowest, highest = incoming.agg(*reach).first()
+            if stored := self._change_sets(chains, touched):
+                in_range = [rows.where(leading.between(lowest, highest)) for rows in stored]
+                return self._newest(in_range, incoming.select(*self.key))
+        return incoming.limit(0)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.xxhash64(self.key[0]), F.lit(self._n_buckets()))
+
+    def _n_buckets(self) -> int:
+        if self.is_new():
+            return self.buckets or int(self.store.spark.conf.get(BUCKETS_SETTING, _DEFAULT_BUCKETS))
+        return self.store.current(self.name).notes["buckets"]
+
+    def _chains(self, before_batch: int | None = None) -> _Chains:
         for version in self.store.versions(self.name):
             if before_batch is None or version.notes["batch_id"] < before_batch:
-                sets.append(self.store.load(version))
-                if version.notes["whole"]:
-                    break
-        return sets
+                chains = dict(version.notes["earlier"])
+                for bucket in self.store.buckets_of(version):
+                    chains[bucket] = [version.number, *chains.get(bucket, [])]
+                return chains
+        return {}
+
+    def _change_sets(self, chains: _Chains, buckets: Collection[int]) -> list[DataFrame]:
+        """These buckets' rows by version, newest first. Older sets may hold replaced rows."""
+        held = defaultdict(list)
+        for bucket in buckets:
+            for number in chains.get(bucket, []):
+                held[number].append(bucket)
+        return [
+            self.store.load_buckets(self.store.version(self.name, number), held[number])
+            for number in sorted(held, reverse=True)
+        ]
 
     def _newest(self, newest_first: list[DataFrame], keys: DataFrame | None = None) -> DataFrame:
         rows = append_all(t.withColumn("_age", F.lit(age)) for age, t in enumerate(newest_first))
         if keys is not None:
-            rows = enrich(rows, keys, self.key, "inner")
+            rows = enrich(rows, keys, list(self.key), "left_semi")
         if len(newest_first) > 1:
             place = F.row_number().over(Window.partitionBy(*self.key).orderBy("_age"))
             rows = rows.withColumn("_place", place).where(F.col("_place") == 1)
@@ -81,7 +133,9 @@ def for_each_change(
     """A writer, ready to start, that upserts a stream's changed rows or gives them to ``handle``.
 
     Its progress is saved beside the table, so starting it again continues where it stopped.
+    Unless the session has chosen a state store, its streams keep their state in RocksDB from now.
     """
+    prefer(stream.sparkSession, STATE_SETTINGS | SKEW_SETTINGS)
     progress = table.store.folder.path_of(f"progress/{table.name}")
     writer = stream.writeStream.outputMode("update").option("checkpointLocation", progress)
     return writer.foreachBatch(handle or table.upsert)

@@ -64,7 +64,7 @@ def monthly_payments(store: TableStore) -> DataFrame:
 
 
 def _totals(store: TableStore) -> LiveTable:
-    return LiveTable(store, "monthly_payments", _MONTH)
+    return LiveTable(store, "monthly_payments", _MONTH, buckets=1)
 
 
 def _first_copies(copies: DataFrame) -> DataFrame:

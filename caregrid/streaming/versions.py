@@ -9,7 +9,6 @@ from caregrid.coverage.listings import LISTING_KEY, RESTRICTIONS, typed_products
 from caregrid.functions.columns import or_else
 from caregrid.functions.text import not_blank
 from caregrid.operators.concurrency import together
-from caregrid.operators.joins import enrich
 from caregrid.operators.rows import append_all
 from caregrid.sources.store import TableStore
 from caregrid.streaming.live_table import LiveTable
@@ -25,16 +24,15 @@ def product_table(store: TableStore) -> LiveTable:
 def merge_delivery(products: DataFrame, store: TableStore, delivery_no: int) -> None:
     """Merge one delivery of product rows into :func:`product_table`.
 
-    Delivered rows and the stored rows of their formularies are reduced together, by a rule that
-    ignores order and repeats. So deliveries may come late or twice. Only the delivered products
-    are written. Rows without a product code go to ``set_aside/<delivery_no>``.
+    Delivered rows and the stored rows of the same products are reduced together, by a rule that
+    ignores order and repeats. So deliveries may come late or twice. Only the buckets of the
+    delivered formularies are read. Rows without a product code go to ``set_aside/<delivery_no>``.
     """
     table = product_table(store)
     has_code = or_else(not_blank("ndc"), False)
     rows = typed_products(products.where(has_code)).withColumn("delivered", F.lit(True))
-    if stored := table.change_sets():
-        formularies = products.select("formulary_id").distinct()
-        rows = append_all([rows, enrich(append_all(stored), formularies, "formulary_id", "inner")])
+    if not table.is_new():
+        rows = append_all([rows, table.rows_for(rows)])
     together(
         store.spark,
         lambda: table.upsert(_merged(rows), delivery_no),

@@ -1,5 +1,6 @@
 """Incremental jobs: late rows, restarts between batches, and batches that run twice."""
 
+import re
 from datetime import date
 
 import pytest
@@ -40,7 +41,7 @@ def forget_commit(tmp_path, batch_id):
 
 
 def test_a_live_table_holds_the_newest_row_of_each_key_across_compactions(spark, store):
-    live = LiveTable(store, "things", ["key"], compact_every=2)
+    live = LiveTable(store, "things", ["key"], buckets=1, compact_every=2)
     with pytest.raises(MissingInputError):
         live.read()
     batches = [[("a", 0), ("b", 0)], [("b", 1)], [("c", 2)], [("a", None)]]
@@ -51,6 +52,32 @@ def test_a_live_table_holds_the_newest_row_of_each_key_across_compactions(spark,
     assert rows(live.rows_for(live.read().where("key != 'a'"), before_batch=1)) == [("b", 0)]
 
 
+def test_a_small_batch_reads_and_compacts_only_its_own_bucket(spark, store):
+    live = LiveTable(store, "things", ["key"], buckets=4, compact_every=2)
+    live.upsert(table(spark, "key string, value int", [(str(n), 0) for n in range(100)]), 0)
+    small = table(spark, "key string, value int", [("7", 1)])
+    files = live.rows_for(small).inputFiles()
+    (bucket,) = {int(found) for path in files for found in re.findall("bucket=([0-9]+)", path)}
+
+    reopened = LiveTable(store, "things", ["key"], buckets=99, compact_every=2)
+    for batch_id in (1, 2):
+        reopened.upsert(small, batch_id)
+    compacted, _, first = store.versions("things")
+    assert store.buckets_of(compacted) == {bucket}
+    assert 1 < compacted.rows == store.load_buckets(first, [bucket]).count() < 50
+    assert rows(live.read()) == sorted((str(n), int(n == 7)) for n in range(100))
+    assert not any("v000001" in path for path in live.rows_for(small).inputFiles())
+
+
+def test_state_is_kept_in_rocksdb_on_a_plain_session(plain, tmp_path):
+    raw(plain, "products", "formulary_id rxcui", [("f", "1")]).write.parquet(f"{tmp_path}/inbox")
+    arrivals = stream_input(plain, "products", f"{tmp_path}/inbox")
+    writer = listings.maintain_listings(arrivals, TableStore(plain, f"{tmp_path}/tables"))
+    writer.trigger(availableNow=True).start().awaitTermination()
+    (offsets,) = tmp_path.glob("tables/progress/*/offsets/0")
+    assert "RocksDBStateStoreProvider" in offsets.read_text()
+
+
 def test_streamed_listings_equal_the_batch_roll_up(spark, store, deliver, tmp_path):
     columns = "formulary_id rxcui ndc tier_level_value step_therapy_yn"
     batches = [
