@@ -1,14 +1,16 @@
 """The physical plans have the shape that large tables need."""
 
 import re
+from itertools import pairwise
 
 import pytest
 
 from caregrid.cli import named_queries
 from caregrid.coverage.model import CoverageModel
 from caregrid.coverage.status import expand_status_matrix
+from caregrid.plans.coverage_build import build_coverage
 from caregrid.sources.tables import LandedTables
-from tests.support import physical_plan
+from tests.support import physical_plan, recorded_plans
 
 
 def decoded_vectors(spark, folder):
@@ -48,8 +50,21 @@ def test_number_of_shuffles_even_without_automatic_broadcasts(plan_of, name, shu
         "compare_tier_costs", "search_plans", "county_name_crosswalk", "formulary_stats",
     ],
 )
-def test_no_cross_join_row_wise_python_or_gathering_in_one_task(plan_of, name):
-    assert not re.search("Cartesian|NestedLoop|BatchEvalPython|SinglePartition", plan_of(name))
+def test_no_cross_join_row_wise_python_or_gathering_in_one_task(scattered, plan_of, name):
+    with recorded_plans(scattered) as earlier:
+        last = plan_of(name)
+    assert not re.search("Cartesian|NestedLoop|BatchEvalPython|SinglePartition", last)
+    for plan in earlier:
+        assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan)
+        # Steps are listed from the leaves up. One task may only gather partial aggregates.
+        for before, step in pairwise(plan.split("\n\n")):
+            assert "SinglePartition" not in step or "partial_" in before
+
+
+def test_a_build_scans_the_products_twice(spark, small_tables, tmp_path):
+    with recorded_plans(spark) as plans:
+        build_coverage(spark, LandedTables(spark, small_tables), str(tmp_path))
+    assert "".join(plans).count("formulary_listings.parquet") == 2
 
 
 def test_filters_and_columns_reach_the_scan(plan_of):
@@ -60,5 +75,5 @@ def test_filters_and_columns_reach_the_scan(plan_of):
 
 
 @pytest.mark.parametrize("name", ["specialty_payments", "population_from_age_bands"])
-def test_a_payload_is_parsed_once(plan_of, name):
-    assert plan_of(name).count("parseJson") == 1
+def test_no_filter_repeats_the_parsing_of_a_payload(plan_of, name):
+    assert sum("from_json" in step for step in plan_of(name).splitlines()) == 1
