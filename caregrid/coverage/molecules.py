@@ -51,9 +51,9 @@ def brand_generic_coverage(
             F.count_if(brand & ~generic).alias("n_brand_only"),
         )
     )
-    n_formularies = row_count(formularies)
+    n_all = row_count(formularies)
     return sold.join(listed, "molecule", "left").select(
         *sold.columns,
-        *(percent(or_else(f"n_{name}", 0), n_formularies).alias(f"{name}_pct") for name in _CLASSES),
+        *(percent(or_else(f"n_{name}", 0), n_all).alias(f"{name}_pct") for name in _CLASSES),
         *(or_else(f"n_{name}_only", 0).alias(f"n_{name}_only") for name in _CLASSES),
     )

@@ -151,7 +151,7 @@ def selected_drugs(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def brand_generic_coverage(spark: SparkSession, folder: str) -> DataFrame:
-    """Each molecule's coverage as a generic and as a brand, and the formularies that list only one."""
+    """Each molecule's coverage as a generic and as a brand, and how often only one is listed."""
     model = _model(spark, folder)
     keys = listings.product_keys(model.raw("products"))
     mentioned = drugs.drug_universe(keys.drugs, model.raw("exclusions"), model.raw("indications"))
@@ -317,7 +317,7 @@ def compare_plans(spark: SparkSession, folder: str) -> DataFrame:
 def compare_chosen_plans(
     spark: SparkSession, folder: str, plan_keys: Sequence[str] | None = None
 ) -> DataFrame:
-    """Facts, tier costs and shared exclusions of the plans that users picked, or of ``plan_keys``."""
+    """Facts, tier costs and shared exclusions of the users' picks, or of ``plan_keys``."""
     model = _model(spark, folder)
     picks = model.raw("plan_picks")
     if plan_keys is not None:
@@ -397,7 +397,7 @@ def formulary_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_lookup(
     spark: SparkSession, folder: str, kind: str | None = None, key: str | None = None
 ) -> DataFrame:
-    """Publish all documents, then open those that users asked for, or the one of ``kind`` and ``key``."""
+    """Publish all documents, then open those that users asked for, or one by kind and key."""
     model = _model(spark, folder).pin("listings", "best_names", "formularies", "plans")
     site = _published(model.pin("exclusions"), *documents.DOCUMENT_SETS)
     requests = model.raw("document_requests")

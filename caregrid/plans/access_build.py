@@ -93,8 +93,12 @@ class AccessBuild:
         def store_zips() -> None:
             model.zip_counties = work.write("zip_counties", model.zip_counties)
 
-        together(self.spark, store_zips, lambda: model.pin("county_units"), lambda: model.population)
-        model.county_metrics, n_counties = materialize_and_measure(model.county_metrics, F.count("*"))
+        together(
+            self.spark, store_zips, lambda: model.pin("county_units"), lambda: model.population
+        )
+        model.county_metrics, n_counties = materialize_and_measure(
+            model.county_metrics, F.count("*")
+        )
         svi_rate, excluded, scores = together(
             self.spark,
             lambda: outcomes(counties.svi_rate_report(model.county_metrics, settings.min_svi_rate)),

@@ -110,7 +110,7 @@ class Downloads:
         return self._rows(name).select(*INPUT_COLUMNS[name])
 
     def pages_of(self, name: str) -> DataFrame:
-        """The saved pages, readable or not, behind the input ``pages`` or one of ``PAGED_FIELDS``."""
+        """The saved pages, readable or not, behind ``pages`` or one of the ``PAGED_FIELDS``."""
         if name not in self._pages:
             self._pages[name] = self._page_files([name] if name in PAGED_FIELDS else _DATASETS)
         return self._pages[name]

@@ -46,7 +46,7 @@ def nested_csv_rows(
     delimiter: str,
     encoding: str,
 ) -> Rows:
-    """The token and ``columns`` of each table's rows, in the archive and the zips directly in it."""
+    """The token and ``columns`` of each table's rows, in the archive and its own zips."""
     for level in _with_inner_archives(archive):
         files = [name for name in _file_names(level) if name.lower().endswith(".csv")]
         for token in tokens:

@@ -131,12 +131,11 @@ def recorded_plans(spark: SparkSession) -> Iterator[list[str]]:
 
 
 def sql_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
-    """An in-process DuckDB with a view for each landed table."""
+    """An in-process DuckDB with a view for each table of the folder."""
     connection = duckdb.connect()
-    for name in {name for name, _ in LOCATIONS.values()}:
-        path = Path(folder, f"{name}.parquet")
+    for path in Path(folder).glob("*.parquet"):
         files = path / "*.parquet" if path.is_dir() else path
-        connection.execute(f"CREATE VIEW {name} AS FROM read_parquet('{files}')")
+        connection.execute(f"CREATE VIEW {path.stem} AS FROM read_parquet('{files}')")
     return connection
 
 

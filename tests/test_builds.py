@@ -122,7 +122,8 @@ def artifact(output, name):
     files = sorted((output / "site" / release[name]).rglob("part-*.json"))
     lines = [line for path in files for line in path.read_text("utf-8").splitlines()]
     records = [json.loads(line, parse_constant=refuse) for line in lines]
-    key = json.loads((output / "site" / release[name] / "_manifest.json").read_text())["notes"].get("key")
+    manifest = json.loads((output / "site" / release[name] / "_manifest.json").read_text())
+    key = manifest["notes"].get("key")
     if key is None:
         return records
     documents = {record[key]: record for record in records if record["part"] == 0}
@@ -263,9 +264,13 @@ class TestCoverageBuild:
         with pytest.raises(QualityError, match="1 unreadable"):
             load_names(responses.select("rxcui"), vocabulary, responses, store, strict=True)
 
-    def test_tables_of_two_runs_are_never_published(self, spark, coverage_output, tmp_path, monkeypatch):
+    def test_tables_of_two_runs_are_never_published(
+        self, spark, coverage_output, tmp_path, monkeypatch
+    ):
         output = shutil.copytree(coverage_output, tmp_path / "out")
-        grown = write_downloads(tmp_path, basic=["00000001|1|2026|77|b|1|N|||N|N|N", *PLAN_FILES["basic"]])
+        grown = write_downloads(
+            tmp_path, basic=["00000001|1|2026|77|b|1|N|||N|N|N", *PLAN_FILES["basic"]]
+        )
         stop_at(monkeypatch, "status_matrix")
         with pytest.raises(OSError):
             build_coverage(spark, grown, str(output))
@@ -375,7 +380,9 @@ class TestAccessBuild:
         with pytest.raises(QualityError, match="'services': 1"):
             build_access(spark, folder, f"{folder}/out", settings=AccessSettings(strict=True))
         set_aside = TableStore(spark, f"{folder}/out/work").read("bad_pages")
-        assert rows(set_aside, "dataset request") == [("age_bands", "0.json"), ("services", "1.json")]
+        assert rows(set_aside, "dataset request") == [
+            ("age_bands", "0.json"), ("services", "1.json")
+        ]
 
     def test_the_command_fails_cleanly_without_its_input(self, spark, downloads, tmp_path, caplog):
         assert cli.main(["access", downloads, str(tmp_path), "--stage", "deepdive"]) == 1

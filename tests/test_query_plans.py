@@ -1,7 +1,6 @@
 """The physical plans have the shape that large tables need."""
 
 import re
-from itertools import pairwise
 
 import pytest
 
@@ -56,9 +55,9 @@ def test_no_cross_join_row_wise_python_or_gathering_in_one_task(scattered, plan_
     assert not re.search("Cartesian|NestedLoop|BatchEvalPython|SinglePartition", last)
     for plan in earlier:
         assert not re.search("Cartesian|NestedLoop|BatchEvalPython", plan)
-        # Steps are listed from the leaves up. One task may only gather partial aggregates.
-        for before, step in pairwise(plan.split("\n\n")):
-            assert "SinglePartition" not in step or "partial_" in before
+        gathered = re.findall(r"Input \S+ (.*)\nArguments: SinglePartition", plan)
+        partial_aggregates = re.findall(r"Functions \S+ \[partial_.*\n.*\nResults \S+ (.*)", plan)
+        assert set(gathered) <= set(partial_aggregates)
 
 
 def test_a_build_scans_the_products_twice(spark, small_tables, tmp_path):

@@ -108,10 +108,14 @@ class TestDelimitedFiles:
 
 
 class TestArchives:
-    def test_a_zipped_table_may_have_a_byte_order_mark_but_must_have_its_headers(self, spark, tmp_path):
+    def test_a_zipped_table_may_have_a_byte_order_mark_but_must_have_its_headers(
+        self, spark, tmp_path
+    ):
         text = "\ufeffUSPS\tGEOID\tNAME\tINTPTLAT\tINTPTLONG\nVA\t51001\tElm\t1\t2\n"
         (tmp_path / "gazetteer.zip").write_bytes(zipped({"counties.txt": text}))
-        assert rows(Downloads(spark, str(tmp_path)).read("gazetteer"), "usps fips") == [("VA", "51001")]
+        assert rows(
+            Downloads(spark, str(tmp_path)).read("gazetteer"), "usps fips"
+        ) == [("VA", "51001")]
         (tmp_path / "gazetteer.zip").write_bytes(zipped({"counties.txt": text.replace("GEO", "")}))
         with pytest.raises(LayoutError, match="GEOID"):
             Downloads(spark, str(tmp_path)).read("gazetteer")

@@ -69,7 +69,9 @@ def test_a_tiny_and_a_huge_document_have_one_layout(spark, tmp_path):
     size = F.when(F.col("id") < 3, "tiny").otherwise("huge")
     entries = spark.range(120_003).select(size.alias("key"), "id")
     store = JsonStore(spark, str(tmp_path))
-    store.write_documents("all", assemble(entries.select("key").distinct(), "key", {"ids": entries}))
+    store.write_documents(
+        "all", assemble(entries.select("key").distinct(), "key", {"ids": entries})
+    )
     assert store.release(["all"]) == {"all": 2}
     assert store.current("all").notes["buckets"] == 3
 

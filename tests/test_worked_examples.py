@@ -14,8 +14,8 @@ from tests.support import rows, saved_pages, table, write_landed
 GOLD, GOLD_2, SAVER, LOST = "H1_001_000", "H1_001_001", "S2_001_000", "R3_001_000"
 MARKET = {
     "plan_info": (
-        "contract_id plan_id segment_id contract_name plan_name formulary_id premium county_code snp"
-        " plan_suppressed_yn",
+        "contract_id plan_id segment_id contract_name plan_name formulary_id premium county_code"
+        " snp plan_suppressed_yn",
         [
             ("H1", "001", "000", "Compañía", "Gold", "f1", "10", "100", "0", "N"),
             ("H1", "001", "001", "Acme", "Gold Plus", "f1", "20", "100", "2", "Y"),
@@ -37,12 +37,14 @@ MARKET = {
     ),
     "exclusions": (
         "contract_id plan_id rxcui tier",
-        [("H1", "001", "8", "1"), ("H1", "001", "8", "1"), ("H1", "001", "9", "2"), ("S2", "001", "8", "")],
+        [("H1", "001", "8", "1")] * 2 + [("H1", "001", "9", "2"), ("S2", "001", "8", "")],
+    ),
+    "indications": (
+        "contract_id plan_id rxcui disease", [("S2", "001", "2", "Gout"), ("X", "0", "7", None)]
     ),
-    "indications": ("contract_id plan_id rxcui disease", [("S2", "001", "2", "Gout"), ("X", "0", "7", None)]),
     "costs": (
-        "contract_id plan_id segment_id coverage_level tier days_supply cost_type_pref cost_amt_pref"
-        " cost_type_nonpref cost_amt_nonpref",
+        "contract_id plan_id segment_id coverage_level tier days_supply cost_type_pref"
+        " cost_amt_pref cost_type_nonpref cost_amt_nonpref",
         [
             ("H1", "001", "000", "1", "2", "1", "1", "7", "1", "9"),
             ("H1", "001", "001", "1", "2", "1", "1", "8", "0", None),
@@ -80,7 +82,9 @@ def market(tmp_path_factory):
 
 
 class TestMarket:
-    def test_the_overview_tells_exclusion_rows_from_drugs_and_skips_null_classes(self, spark, market):
+    def test_the_overview_tells_exclusion_rows_from_drugs_and_skips_null_classes(
+        self, spark, market
+    ):
         figures = {row[:2]: row[2] for row in rows(queries.market_overview(spark, market))}
         expected = {
             "totals": {"plans": 4, "contracts": 3, "formularies": 3, "drugs": 5, "listings": 6},
@@ -99,7 +103,9 @@ class TestMarket:
         ]
 
     def test_the_transform_reports_orphans_and_plans_without_counties(self, spark, market):
-        assert rows(builds.coverage_transform(spark, market)) == [(4, 3, 2, 6, 3, 3, 2, 1, 0, False)]
+        assert rows(
+            builds.coverage_transform(spark, market)
+        ) == [(4, 3, 2, 6, 3, 3, 2, 1, 0, False)]
 
     def test_tier_zero_sorts_with_the_untiered_and_is_in_no_histogram(self, spark, market):
         found = queries.drug_formularies(spark, market).where("rxcui = '2'")
@@ -114,7 +120,9 @@ class TestMarket:
             PlanSearch(" GOLD "), PlanSearch("s2_"), PlanSearch("001"), PlanSearch("compania"),
             PlanSearch("gold", snp="2", state="VA"), PlanSearch("gold", plan_type="MA_REGIONAL"),
         ]
-        assert rows(queries.search_plans(spark, market, requests), "request_no plan_key n_matches") == [
+        assert rows(
+            queries.search_plans(spark, market, requests), "request_no plan_key n_matches"
+        ) == [
             (1, GOLD, 3), (1, GOLD_2, 3), (1, LOST, 3), (2, SAVER, 1), (5, GOLD_2, 1), (6, LOST, 1),
         ]
 
@@ -154,8 +162,8 @@ class TestMarket:
     def test_picks_skip_nulls_repeats_and_unknown_keys(self, spark, market, caplog):
         compared = queries.compare_chosen_plans(spark, market)
         assert "2 have fewer than two known plans" in caplog.text
-        shown = compared.where("metric RLIKE 'tier|shared|premium'").drop("min_amount", "max_amount")
-        assert rows(shown) == [
+        shown = compared.where("metric RLIKE 'tier|shared|premium'")
+        assert rows(shown.drop("min_amount", "max_amount")) == [
             (1, 1, "n_shared", SAVER, None, 1.0, None),
             (1, 1, "premium", SAVER, None, None, None),
             (1, 1, "tier_2", SAVER, "not_offered", None, "none"),
@@ -189,25 +197,31 @@ class TestMarket:
 
 class TestAccess:
     def test_a_specialty_matches_its_branches_in_its_own_case(self, spark):
-        paid = [("Physicians|Ophthalmology|Retina", "1e1"), ("ophthalmology", "2"), ("Ophthalmology", "1,204")]
-        results = [
-            {"covered_recipient_specialty_1": specialty, "total_amount_of_payment_usdollars": amount}
-            for specialty, amount in paid
-        ]
+        paid = [("MD|Ophthalmology|X", "1e1"), ("ophthalmology", "2"), ("Ophthalmology", "1,204")]
+        fields = "covered_recipient_specialty_1", "total_amount_of_payment_usdollars"
+        results = [dict(zip(fields, payment)) for payment in paid]
         found = payments.specialty_payments(saved_pages(spark, "payments", {1: [*results, {}]}))
         assert rows(found, "record_no amount") == [(1, 10.0), (3, None)]
 
     def test_best_paid_injectors_tie_in_whole_cents_and_no_payment_is_multiplied(self, spark):
-        billed = [("u", "b", "67028")] * 3 + [("u", "a", "67028"), ("u", "c", "92134"), ("v", "d", "67028")]
+        billed = [("u", "b", "67028")] * 3 + [
+            ("u", "a", "67028"), ("u", "c", "92134"), ("v", "d", "67028")
+        ]
         attributed = table(spark, "unit_id string, npi string, hcpcs string", billed)
-        paid = table(spark, "npi string, amount double", [("b", 0.1), ("b", 0.2), ("a", 0.3), ("c", 9.0)])
+        paid = table(
+            spark, "npi string, amount double", [("b", 0.1), ("b", 0.2), ("a", 0.3), ("c", 9.0)]
+        )
         assert rows(payments.injector_payments(attributed, paid)) == [
             ("u", 2, 2, 3, pytest.approx(0.6), "a"), ("v", 1, 0, 0, 0.0, None),
         ]
 
     def test_the_drug_mix_has_drugs_only_and_zero_for_hidden_volumes(self, spark):
-        billed = [("u", "J0178", 1.5), ("u", "J0178", 2.0), ("u", "Q5124", None), ("u", "67028", 9.0)]
-        mix = services.drug_mix(table(spark, "unit_id string, hcpcs string, services double", billed))
+        billed = [
+            ("u", "J0178", 1.5), ("u", "J0178", 2.0), ("u", "Q5124", None), ("u", "67028", 9.0)
+        ]
+        mix = services.drug_mix(
+            table(spark, "unit_id string, hcpcs string, services double", billed)
+        )
         assert rows(mix, "hcpcs drug_class services") == [
             ("J0178", "originator", 3.5), ("Q5124", "biosimilar", 0.0),
         ]
@@ -221,8 +235,12 @@ class TestAccess:
     def test_equal_composites_share_a_national_rank(self, spark):
         columns = ", ".join(f"{name} double" for name in (*scorecards.DIMENSIONS, "composite"))
         composites = {"a": 70.0, "b": 70.0, "c": 10.0, "d": math.nan}
-        cards = table(spark, f"unit_id string, {columns}", [(u, *[c] * 8) for u, c in composites.items()])
-        league = scorecards.league_table(cards, [Rule(1, "r", (Condition("supply", ">", 50),), "Go.")])
+        cards = table(
+            spark, f"unit_id string, {columns}", [(u, *[c] * 8) for u, c in composites.items()]
+        )
+        league = scorecards.league_table(
+            cards, [Rule(1, "r", (Condition("supply", ">", 50),), "Go.")]
+        )
         assert rows(league, "unit_id composite_rank n_actions") == [
             ("a", 1, 1), ("b", 1, 1), ("c", 3, 0), ("d", None, 0),
         ]
@@ -230,7 +248,9 @@ class TestAccess:
     def test_a_plan_in_two_counties_of_a_unit_counts_once(self, spark, market):
         served = [("1", GOLD), ("2", GOLD), ("2", SAVER), ("2", LOST), ("3", SAVER)]
         gaps = coverage_gaps.unit_coverage_gaps(
-            table(spark, "unit_id string, screen_score double", [("u", 1.0), ("v", 2.0), ("w", 3.0)]),
+            table(
+                spark, "unit_id string, screen_score double", [("u", 1.0), ("v", 2.0), ("w", 3.0)]
+            ),
             table(spark, "fips string, unit_id string", [("1", "u"), ("2", "u"), ("3", "v")]),
             table(spark, "fips string, plan_key string", served),
             queries.plan_dim(spark, market),
