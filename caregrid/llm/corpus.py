@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -56,15 +54,6 @@ def first_by_hash(table: DataFrame, limit: int) -> DataFrame:
     return table.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)
 
 
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once for each row.
-
-    Spark would otherwise compute it again for every mention inside an array function, and for
-    every element of that array.
-    """
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def indexes(start: Column | int, stop: Column) -> Column:
     """The integers from ``start`` to just before ``stop``; none if ``stop`` is not greater."""
     return F.when(stop > start, F.sequence(F.lit(start), stop - 1)).otherwise(F.array())

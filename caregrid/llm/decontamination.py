@@ -16,8 +16,8 @@ import string
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caregrid.functions.columns import or_else, or_empty_list
-from caregrid.llm.corpus import attach, distinct_documents, indexes, let, texts
+from caregrid.functions.columns import let, or_else, or_empty_list
+from caregrid.llm.corpus import attach, distinct_documents, indexes, texts
 from caregrid.operators.joins import lookup
 from caregrid.operators.lineage import store
 

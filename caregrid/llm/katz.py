@@ -66,7 +66,9 @@ class KatzModel:
     estimates: Estimates
 
 
-def train(docs: DataFrame, order: int = 2, min_count: int = 2, max_discounted: int = 5) -> KatzModel:
+def train(
+    docs: DataFrame, order: int = 2, min_count: int = 2, max_discounted: int = 5
+) -> KatzModel:
     """Count the n-grams of all rows, repeated ones included, and estimate the model.
 
     As Katz advises, n-grams of two or more words that occur less than ``min_count`` times are left

@@ -33,7 +33,7 @@ _SPELLING = blocks.spelling(fold_case=True)
 _BITMAP_LONGS = 32
 # The members of one bucket that a single task compares with that bucket's strays.
 _BLOCK_MEMBERS = 1024
-# How many more partners each stray may try in a round than in the round before.
+# By what factor the number of partners that a stray may try grows from pass to pass.
 _QUOTA_GROWTH = 16
 
 
@@ -72,7 +72,9 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     labelled = lookup(represented, classes.withColumnRenamed("doc_id", "original"), "original")
     component = F.coalesce("class_id", "original")
     kept = F.col("doc_id") == component
-    return labelled.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    return labelled.select(
+        "doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept")
+    )
 
 
 def _shingle_sets(column: pa.ChunkedArray, width: int) -> list[np.ndarray]:
@@ -117,8 +119,8 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
             "bitmap": [bitmap(shingles) for shingles in sets],
         }
 
-    schema = "doc_id long, n_shingles long, digest binary, half_keys array<long>, bitmap array<long>"
-    return blocks.map_blocks(docs, work, schema)
+    arrays = "half_keys array<long>, bitmap array<long>"
+    return blocks.map_blocks(docs, work, f"doc_id long, n_shingles long, digest binary, {arrays}")
 
 
 def _bucket_members(sketches: DataFrame) -> DataFrame:
@@ -153,7 +155,7 @@ def _classes(
 ) -> DataFrame:
     """``doc_id`` and ``class_id`` of the documents that have a link.
 
-    Strays try their closest partners first. If any had more than its quota, another round follows
+    Strays try their closest partners first. If any had more than its quota, another pass follows
     with a larger one, by when most of them have joined the class of the rest.
     """
     bitmaps = attach(bitmaps, members.select("doc_id").distinct(), "doc_id", "left_semi")

@@ -17,7 +17,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caregrid.llm.corpus import distinct_documents, let, texts
+from caregrid.llm.corpus import distinct_documents, texts
 from caregrid.llm.spans import Rule, find_spans, reach_of
 from caregrid.operators.joins import lookup
 from caregrid.operators.lineage import store, store_and_measure
@@ -88,7 +88,7 @@ def find_personal_data(docs: DataFrame, settings: Bootstrap = Bootstrap()) -> Da
 
 
 def _mentions(docs: DataFrame) -> DataFrame:
-    """Every possible identifier with its ``patterns`` and, if a rule knows it, its ``seed`` kind."""
+    """Every possible identifier with its ``patterns`` and, if a rule knows it, a ``seed``."""
     kind, value = F.col("kind"), F.col("value")
     worth_reading = docs.where(F.col("text").rlike("[0-9@]"))
     spans = find_spans(worth_reading, [*RULES, *_FORMS], _CONTEXT_CHARACTERS)

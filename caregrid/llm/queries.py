@@ -90,7 +90,9 @@ def near_duplicate_classes(spark: SparkSession, folder: str, shingle_words: int
 def passage_removals(spark: SparkSession, folder: str) -> DataFrame:
     """How many words each document loses to passages seen before, and a digest of the rest."""
     cleaned = remove_repeated_passages(read_table(spark, folder, "documents"))
-    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+    return cleaned.select(
+        "doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256")
+    )
 
 
 def personal_data_spans(spark: SparkSession, folder: str) -> DataFrame:

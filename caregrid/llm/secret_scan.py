@@ -17,8 +17,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caregrid.functions.columns import constant
-from caregrid.llm.corpus import distinct_documents, first_by_hash, indexes, let, texts
+from caregrid.functions.columns import constant, let
+from caregrid.llm.corpus import distinct_documents, first_by_hash, indexes, texts
 from caregrid.llm.spans import Rule, find_spans, reach_of
 
 _ASSIGNMENT = (

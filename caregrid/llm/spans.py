@@ -14,8 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from caregrid.functions.columns import or_else, or_empty_list
-from caregrid.llm.corpus import attach, joined_sha256, let
+from caregrid.functions.columns import let, or_else, or_empty_list
+from caregrid.llm.corpus import attach, joined_sha256
 
 # Spark's UTF-32 decoder drops one such mark at the start, so every piece is given one to drop.
 _BYTE_ORDER_MARK = codecs.BOM_UTF32_BE

@@ -87,7 +87,9 @@ def train(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -
 
     bias = weights.pop(None, -1e-6)
     features = sorted(weights)
-    return ToxicityModel(np.array(features, np.int64), np.array([*map(weights.get, features)]), bias)
+    return ToxicityModel(
+        np.array(features, np.int64), np.array([*map(weights.get, features)]), bias
+    )
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -188,7 +190,7 @@ def _learned(shard: pa.Table, settings: Training) -> pa.Table:
 def _association(
     columns: np.ndarray, toxic: np.ndarray, base_rate: float, settings: Training
 ) -> np.ndarray:
-    """For each feature, the gap between the base rate and the Wilson interval of its toxic share."""
+    """The gap between the base rate and the Wilson interval of each feature's toxic share."""
     n, n_toxic, z = np.bincount(columns), np.bincount(columns, toxic), settings.min_deviation
     centre = (n_toxic + z**2 / 2) / (n + z**2)
     radius = z * np.sqrt(n_toxic * (n - n_toxic) / n + z**2 / 4) / (n + z**2)

@@ -52,7 +52,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The ``token_ids`` of every row, their number, and a digest of the text that they decode to."""
+    """The ``token_ids`` of every row, their number, and a digest of what they decode to."""
     return bpe.encode(docs, bpe.load_vocabulary(), with_decoded=True).select(
         "doc_id",
         "token_ids",

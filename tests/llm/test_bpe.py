@@ -28,7 +28,9 @@ TEXTS = [
 def library_encoder(path):
     lines = Path(path).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    own = tiktoken.Encoding("own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    own = tiktoken.Encoding(
+        "own", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return own.encode_ordinary
 
 
@@ -64,7 +66,9 @@ def test_null_ids_decode_to_null(spark, vocabulary):
 
 @pytest.mark.parametrize("texts", [[], [""]])
 def test_nothing_to_encode(spark, vocabulary, texts):
-    assert rows(bpe.encode(documents(spark, texts), vocabulary, True)) == [(0, [], b"")] * len(texts)
+    assert rows(
+        bpe.encode(documents(spark, texts), vocabulary, True)
+    ) == [(0, [], b"")] * len(texts)
 
 
 def test_ranks_that_are_no_order_of_merges_are_refused():

@@ -46,7 +46,7 @@ def test_furniture_goes_inside_and_beside_the_article(furniture, container):
     [
         ("plain  text\n", "plain text"),
         ("<p>a&amp;b &lt;p&gt; &eacute;&#233;&#x1F642;&nbsp;&am 1 < 2", "a&b <p> éé🙂 &am 1 < 2"),
-        ("<p>un<b>brok</b>en<br>next<p><i>open<li>x<li><a title='a>b'>y</a>", "unbroken next open x y"),
+        ("<p>un<b>brok</b>en<br>v<p><i>w<li>x<li><a title='a>b'>y</a>", "unbroken v w x y"),
         ("<header>Site</header><article><header><h1>T</h1></header><div><p>Body", "T Body"),
         ("<form><div><h1>All</h1><p>in a form</div></form>", "All in a form"),
         ("<article>a<table><tr><td>b<td>c<tr><td>d</table>e</i></div><p class='cut", "a b c d e"),
@@ -57,7 +57,9 @@ def test_markup_and_references(markup, text):
 
 
 def test_hostile_markup_takes_linear_time():
-    assert alone("<div>" * 30_000 + "<b>" * 30_000 + "deep" + "</i>" * 30_000 + "<a " * 30_000) == "deep"
+    assert alone(
+        "<div>" * 30_000 + "<b>" * 30_000 + "deep" + "</i>" * 30_000 + "<a " * 30_000
+    ) == "deep"
     assert alone(f"&#{'9' * 5000};") == "\ufffd"
 
 

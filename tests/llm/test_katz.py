@@ -62,11 +62,15 @@ def textbook(texts, order, min_count=2, k=5):
 
 
 @pytest.mark.parametrize("order, min_count", [(1, 2), (3, 1)])
-def test_scores_equal_the_textbook_over_many_blocks_and_shards(spark, monkeypatch, order, min_count):
+def test_scores_equal_the_textbook_over_many_blocks_and_shards(
+    spark, monkeypatch, order, min_count
+):
     monkeypatch.setattr(katz, "_BLOCK_BYTES", 4000)
     model = katz.train(documents(spark, TEXTS[30:]), order, min_count)
     expected = textbook(TEXTS[30:], order, min_count)
-    scores = [score for _, score in rows(katz.score(documents(spark, TEXTS), model), "doc_id score")]
+    scores = [
+        score for _, score in rows(katz.score(documents(spark, TEXTS), model), "doc_id score")
+    ]
     assert scores == pytest.approx([expected(text) for text in TEXTS], rel=1e-10)
 
 

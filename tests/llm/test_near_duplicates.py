@@ -5,7 +5,16 @@ import random
 
 from caregrid.llm import near_duplicates, queries
 from caregrid.llm.near_duplicates import duplicate_classes
-from tests.llm.support import BLANK_TEXTS, awkward, by_id, documents, folder_of, lowered, prose, words
+from tests.llm.support import (
+    BLANK_TEXTS,
+    awkward,
+    by_id,
+    documents,
+    folder_of,
+    lowered,
+    prose,
+    words,
+)
 from tests.support import rows
 
 

@@ -9,7 +9,15 @@ import re
 from caregrid.llm import queries
 from caregrid.llm.personal_data import find_personal_data
 from caregrid.llm.spans import redact
-from tests.llm.support import BLANK_TEXTS, awkward, by_id, documents, folder_of, sha256, with_clashes
+from tests.llm.support import (
+    BLANK_TEXTS,
+    awkward,
+    by_id,
+    documents,
+    folder_of,
+    sha256,
+    with_clashes,
+)
 from tests.support import rows, table
 
 
@@ -74,14 +82,16 @@ def test_contexts_reveal_new_formats_and_these_reveal_new_contexts(scattered):
     ]
     spans = find_personal_data(documents(scattered, texts)).where("doc_id < 5")
     assert rows(spans, "doc_id kind start end learned") == [
-        (0, "phone", 18, 31, True), (1, "phone", 8, 22, True), (4, "email", 600_002, 800_005, False),
+        (0, "phone", 18, 31, True), (1, "phone", 8, 22, True),
+        (4, "email", 600_002, 800_005, False),
     ]
 
 
 def test_overlapping_spans_are_masked_together(spark):
     docs = with_clashes(documents(spark, ["\ufeff🙂 abcdef \ufeffgh é", "xy", "clean", None]))
     spans = [
-        (0, "card", 5, 9), (0, "phone", 3, 7), (0, "ip", 3, 4), (0, "ip", 3, 4), (0, "email", 11, 13),
+        (0, "card", 5, 9), (0, "phone", 3, 7), (0, "ip", 3, 4), (0, "ip", 3, 4),
+        (0, "email", 11, 13),
         (1, "ip", 0, 1), (1, "ip", 1, 2),
     ]
     masked = redact(docs, table(spark, "doc_id long, kind string, start int, end int", spans))

@@ -17,7 +17,8 @@ def brute_force(text):
     lines = [line for line in text.split("\n") if words(line)]
     n_symbols = sum(map(text.count, "#*$%&|<>"))
     failed = len(own) < 50 or 100 * len(repeated) > 50 * len(own)
-    return len(own), len("".join(own)), n_symbols, len(lines) - len(set(lines)), len(repeated), failed
+    n_duplicates = len(lines) - len(set(lines))
+    return len(own), len("".join(own)), n_symbols, n_duplicates, len(repeated), failed
 
 
 def test_figures_equal_those_of_python(spark, tmp_path):
@@ -50,7 +51,9 @@ def test_lines_go_where_their_host_repeats_them(scattered, monkeypatch):
         *((doc_id, "large", "too rare here" if doc_id < 13 else "") for doc_id in range(10, 40)),
     ]
     rules = QualityRules(min_words=1, max_line_documents=2, max_line_share=0.1)
-    result = assess_quality(table(scattered, "doc_id long, site string, text string", docs), "site", rules)
+    result = assess_quality(
+        table(scattered, "doc_id long, site string, text string", docs), "site", rules
+    )
     assert rows(result.where("doc_id <= 10"), "doc_id text n_removed_words kept") == [
         (1, "red green blue pink\n\ntwice only\ntwice only", 4, True),
         (2, "one two three four\n", 4, True),

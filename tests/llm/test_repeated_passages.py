@@ -6,7 +6,16 @@ import pytest
 
 from caregrid.llm import queries, repeated_passages
 from caregrid.llm.repeated_passages import remove_repeated_passages
-from tests.llm.support import BLANK_TEXTS, awkward, by_id, documents, folder_of, prose, sha256, words
+from tests.llm.support import (
+    BLANK_TEXTS,
+    awkward,
+    by_id,
+    documents,
+    folder_of,
+    prose,
+    sha256,
+    words,
+)
 from tests.support import rows
 
 
@@ -43,8 +52,12 @@ def test_only_later_occurrences_go(spark, tmp_path):
     ]
     numbered = {**dict(enumerate(texts)), -5: f"{passage[:200]} {prose(rng, 9)}"}
     folder = folder_of(tmp_path, documents=awkward(documents(spark, numbered)))
-    expected = {i: (n, gone, sha256(kept)) for i, (n, gone, kept) in brute_force(numbered, 20).items()}
-    assert by_id(queries.passage_removals(spark, folder), "n_words n_removed kept_sha256") == expected
+    expected = {
+        i: (n, gone, sha256(kept)) for i, (n, gone, kept) in brute_force(numbered, 20).items()
+    }
+    assert by_id(
+        queries.passage_removals(spark, folder), "n_words n_removed kept_sha256"
+    ) == expected
 
 
 @pytest.mark.parametrize("width, vocabulary", [(3, 12), (11, 2)])
@@ -52,11 +65,15 @@ def test_tangled_repeats_over_many_small_automata(scattered, monkeypatch, width,
     monkeypatch.setattr(repeated_passages, "_AUTOMATON_BYTES", 600)
     monkeypatch.setattr("caregrid.llm.corpus._BROADCAST_BYTES", -1)
     rng = random.Random(width)
-    texts = {doc_id: prose(rng, rng.randrange(70), vocabulary) for doc_id in rng.sample(range(99), 60)}
+    texts = {
+        doc_id: prose(rng, rng.randrange(70), vocabulary) for doc_id in rng.sample(range(99), 60)
+    }
     result = remove_repeated_passages(documents(scattered, texts), width)
     assert by_id(result, "n_words n_removed text") == brute_force(texts, width)
 
 
 @pytest.mark.parametrize("texts", [[], [None]])
 def test_nothing_to_remove(spark, texts):
-    assert rows(remove_repeated_passages(documents(spark, texts))) == [(0, 0, 0, [], "")] * len(texts)
+    assert rows(
+        remove_repeated_passages(documents(spark, texts))
+    ) == [(0, 0, 0, [], "")] * len(texts)

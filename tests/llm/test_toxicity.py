@@ -68,6 +68,8 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, medium_tables,
     errors = sum(predicted != truth[doc_id] for doc_id, predicted in judged.items())
     assert errors <= sum(truth[doc_id] for doc_id in judged) / 2
 
-    flipped = F.when(F.col("doc_id").isin(list(judged)), 1 - F.col("toxic")).otherwise(F.col("toxic"))
+    flipped = F.when(
+        F.col("doc_id").isin(list(judged)), 1 - F.col("toxic")
+    ).otherwise(F.col("toxic"))
     folder = folder_of(tmp_path, documents=docs, labels=labels.withColumn("toxic", flipped))
     assert rows(queries.toxicity_scores(spark, folder)) == scores
