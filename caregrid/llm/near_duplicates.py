@@ -8,7 +8,8 @@ of them about once in 75,000 times, and at 0.85 once in five million.
 A bucket is never expanded into all its pairs. Exact copies are set aside first. Each document is
 then checked against one central member of its buckets, which joins even a huge group of near
 copies with one check per member. After that only members of *different* classes are compared, in
-blocks, by bitmaps that can rule a pair out but never lose one. Every link is confirmed on the
+blocks, by bitmaps that can rule a pair out but never lose one. A bucket that boilerplate has
+crowded is first cleared of the members that provably cannot link. Every link is confirmed on the
 full shingle sets.
 """
 
@@ -33,6 +34,8 @@ _SPELLING = blocks.spelling(fold_case=True)
 _BITMAP_LONGS = 32
 # The members of one bucket that a single task compares with that bucket's strays.
 _BLOCK_MEMBERS = 1024
+# With more strays than this, counting shared shingles is cheaper than comparing them all.
+_CROWD = 256
 # By what factor the number of partners that a stray may try grows from pass to pass.
 _QUOTA_GROWTH = 16
 
@@ -164,7 +167,8 @@ def _classes(
     classes, quota = _labelled(links), _QUOTA_GROWTH
     while True:
         closest_first = Window.partitionBy("a").orderBy("distance", "b")
-        open_pairs = _open_pairs(members, classes, bitmaps, similarity)
+        mixed = _mixed_buckets(docs, members, classes, similarity)
+        open_pairs = _open_pairs(mixed, bitmaps, similarity)
         ranked = open_pairs.select("a", "b", F.dense_rank().over(closest_first).alias("rank"))
         in_quota = ranked.where(F.col("rank") <= quota).distinct()
         pairs, most = store_and_measure(in_quota, "open-pairs", or_else(F.max("rank"), 0))
@@ -185,18 +189,54 @@ def _closest_centres(members: DataFrame, bitmaps: DataFrame, similarity: Similar
     return store(_plausible(spokes, similarity).groupBy("a").agg(closest), "spokes")
 
 
-def _open_pairs(
-    members: DataFrame, classes: DataFrame, bitmaps: DataFrame, similarity: Similarity
+def _mixed_buckets(
+    docs: DataFrame, members: DataFrame, classes: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """Plausible pairs of a stray ``a``, outside its bucket's largest class, and a member ``b``."""
+    """The members of buckets that have *strays*, members outside the bucket's ``largest`` class."""
     class_id = F.coalesce("class_id", "doc_id").alias("class_id")
     labelled = attach(members, classes, "doc_id").select("bucket", "doc_id", class_id)
     summary = labelled.groupBy("bucket", "class_id").count().groupBy("bucket").agg(
-        F.count("*").alias("n_classes"),
+        (F.sum("count") - F.max("count")).alias("n_strays"),
         F.max(F.struct("count", "class_id"))["class_id"].alias("largest"),
         F.ceil(F.sum("count") / _BLOCK_MEMBERS).alias("n_blocks"),
     )
-    mixed = attach(labelled, summary.where(F.col("n_classes") > 1), "bucket", "inner")
+    is_crowded = F.col("n_strays") > _CROWD
+    mixed = attach(labelled, summary.where(F.col("n_strays") > 0), "bucket", "inner")
+    mixed, n_crowded = store_and_measure(mixed, "mixed-buckets", F.count_if(is_crowded))
+    if not n_crowded:
+        return mixed
+    return mixed.where(~is_crowded).union(_able_to_link(docs, mixed.where(is_crowded), similarity))
+
+
+def _able_to_link(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members that share enough shingles with all other classes together to link with one.
+
+    No partner can share more than that, nor be smaller than the bucket's smallest member. This
+    takes one row per shingle, and removes those that only have boilerplate in common.
+    """
+
+    def work(block: pa.Table) -> pa.Table:
+        sets = _shingle_sets(block["text"], similarity.shingle_words)
+        column = blocks.lists(np.concatenate(sets), blocks.offsets(list(map(len, sets))))
+        return block.select(["doc_id", "class_id"]).append_column("shingles", column)
+
+    involved = attach(docs, members.select("doc_id", "class_id").distinct(), "doc_id", "inner")
+    sets = blocks.map_blocks(involved, work, "doc_id long, class_id long, shingles array<long>")
+    shingles = store(sets.select("doc_id", "class_id", F.explode("shingles")), "crowd-shingles")
+    is_shared = (F.min("class_id") != F.max("class_id")).alias("is_shared")
+    marked = lookup(shingles, shingles.groupBy("col").agg(is_shared), "col")
+    counts = marked.groupBy("doc_id").agg(
+        F.count("*").alias("size"), F.count_if("is_shared").alias("shared")
+    )
+    counted = store(lookup(members, counts, "doc_id"), "crowd-members")
+    smallest = counted.groupBy("bucket").agg(F.min("size").alias("smallest"))
+    least_union = F.col("size") + F.greatest("smallest", "shared") - F.col("shared")
+    may_link = 100 * F.col("shared") >= similarity.min_percent * least_union
+    return lookup(counted, smallest, "bucket").where(may_link).select(*members.columns)
+
+
+def _open_pairs(mixed: DataFrame, bitmaps: DataFrame, similarity: Similarity) -> DataFrame:
+    """Plausible pairs of a stray ``a`` and a member ``b`` of another class in the same bucket."""
     sketched = lookup(mixed, bitmaps, "doc_id", "inner")
     stray_class = F.nullif("class_id", "largest")
 

@@ -58,12 +58,14 @@ def test_classes_at_the_threshold_along_chains_and_of_short_texts(spark, tmp_pat
 
 def test_a_crowded_group_loses_no_link_in_small_blocks_and_quotas(scattered, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_BLOCK_MEMBERS", 8)
+    monkeypatch.setattr(near_duplicates, "_CROWD", 3)
     monkeypatch.setattr(near_duplicates, "_QUOTA_GROWTH", 2)
     monkeypatch.setattr("caregrid.llm.corpus._BROADCAST_BYTES", -1)
     rng = random.Random(66)
     texts = [prose(rng, 120)]
     for _ in range(150):
         texts.append(edited(rng, rng.choice(texts), rng.randrange(4)))
+    texts += [f"{texts[0][:500]} {prose(rng, rng.randrange(25))}" for _ in range(60)]
     rng.shuffle(texts)
     result = duplicate_classes(documents(scattered, texts))
     assert by_id(result, "n_shingles component_id kept") == brute_force(texts, 5)
