@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from caregrid.access.policy import policy_summary
 from caregrid.access.services import with_utilization
-from caregrid.access.sites import with_site_facts
+from caregrid.access.sites import hospital_providers, with_site_counts
 from caregrid.functions.numbers import rounded
 from caregrid.operators.conditions import Condition, Rule, fired_rules
+from caregrid.operators.lineage import materialize_and_measure
 from caregrid.operators.ranking import neutral_score, percentile, rank_from_top, with_ranks
 
 DIMENSIONS = (
@@ -84,32 +85,33 @@ class Details(NamedTuple):
 
 def with_facts(units: DataFrame, details: Details) -> DataFrame:
     """Add all utilization, site and policy facts. Empty detail tables give zeros."""
-    facts = with_site_facts(
-        with_utilization(units, details.services),
-        details.services,
-        details.entities,
-        details.trial_sites,
-        details.affiliations,
-    )
+    tied = hospital_providers(details.affiliations)
+    facts = with_utilization(units, details.services, hospital_share=tied)
+    facts = with_site_counts(facts, details.entities, details.trial_sites)
     policy = policy_summary(details.articles).select(F.struct("*")).scalar()
     return facts.withColumn("policy_facts", policy).select(*facts.columns, "policy_facts.*")
 
 
 def scorecards(
-    units: DataFrame, details: Details, weights: Mapping[str, float] = EQUAL_WEIGHTS
+    units: DataFrame,
+    details: Details,
+    weights: Mapping[str, float] = EQUAL_WEIGHTS,
+    n_units: int | None = None,
 ) -> DataFrame:
     """The units with their facts, a score per dimension, and the weighted ``composite``.
 
     Scores are percentiles among the given ``units``, so they compare a shortlist's members with
-    each other, not with the country.
+    each other, not with the country. Knowing ``n_units`` saves a checkpoint.
     """
     unknown = sorted(set(weights) - set(DIMENSIONS))
     if unknown or not weights:
         raise ValueError(f"weights must be given for some of {DIMENSIONS}, not for {unknown}")
 
     facts = with_facts(units, details)
+    if n_units is None:
+        facts, n_units = materialize_and_measure(facts, F.count("*"))
     risks = {f"{name}_rank": name for name in ("svi", "ma_pct", "rucc")}
-    at_risk = with_ranks(facts, "unit_id", risks).select(
+    at_risk = with_ranks(facts, "unit_id", risks, n_rows=n_units).select(
         *facts.columns, sum(map(percentile, risks)).alias("risk")
     )
     measures = {
@@ -122,7 +124,7 @@ def scorecards(
     }
     scores = {"policy": F.col("policy_score"), **{name: neutral_score(name) for name in measures}}
     composite = sum(scores[name] * weights[name] for name in DIMENSIONS if name in weights)
-    return with_ranks(at_risk, "unit_id", measures).select(
+    return with_ranks(at_risk, "unit_id", measures, n_rows=n_units).select(
         *facts.columns,
         *(scores[name].alias(name) for name in DIMENSIONS),
         rounded(composite).alias("composite"),

@@ -49,19 +49,34 @@ def injectors(attributed: DataFrame) -> DataFrame:
     return injections.select("unit_id", "npi").distinct()
 
 
-def with_utilization(units: DataFrame, attributed: DataFrame) -> DataFrame:
-    """Add each unit's injections, imaging, injectors and biosimilar share of drug services."""
+def with_utilization(units: DataFrame, attributed: DataFrame, **groups: DataFrame) -> DataFrame:
+    """Add each unit's injections, imaging, injectors and biosimilar share of drug services.
+
+    Each of ``groups`` is a table of distinct ``npi``; the share of the injectors who are in it is
+    added under its name. The billing rows are read once, into one row per unit and provider.
+    """
 
     def services_of(*billing_codes: str) -> Column:
         return F.sum(F.when(F.col("hcpcs").isin(*billing_codes), F.col("services")))
 
-    injector = F.when(F.col("hcpcs") == codes.INJECTION_CODE, F.col("npi"))
-    share = rate(services_of(*codes.BIOSIMILAR_CODES), services_of(*codes.DRUG_CODES), 100)
-    volumes = attributed.groupBy("unit_id").agg(
+    providers = attributed.groupBy("unit_id", "npi").agg(
         services_of(codes.INJECTION_CODE).alias("inj_services"),
         services_of(codes.IMAGING_CODE).alias("imaging_services"),
-        F.count_distinct(injector).alias("injectors"),
-        share.alias("biosimilar_share_pct"),
+        services_of(*codes.BIOSIMILAR_CODES).alias("biosimilars"),
+        services_of(*codes.DRUG_CODES).alias("drugs"),
+        F.bool_or(F.col("hcpcs") == codes.INJECTION_CODE).alias("injects"),
+    )
+    for name, members in groups.items():
+        providers = providers.join(members.select("npi", F.lit(True).alias(name)), "npi", "left")
+    n_injectors = F.count_if("injects")
+    volumes = providers.groupBy("unit_id").agg(
+        *(F.sum(name).alias(name) for name in ("inj_services", "imaging_services")),
+        n_injectors.alias("injectors"),
+        rate(F.sum("biosimilars"), F.sum("drugs"), 100).alias("biosimilar_share_pct"),
+        *(
+            F.try_divide(F.count_if(F.col("injects") & F.col(name)), n_injectors).alias(name)
+            for name in groups
+        ),
     )
     facts = units.join(volumes, "unit_id", "left").fillna(0, volumes.drop("unit_id").columns)
     return facts.withColumn("inj_per_1k_benes", rate("inj_services", "medicare_benes", 1_000))

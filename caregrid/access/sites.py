@@ -10,6 +10,7 @@ from caregrid.functions.text import not_blank, zip5
 from caregrid.operators.components import connected_components
 from caregrid.operators.joins import lookup
 from caregrid.operators.lineage import materialize
+from caregrid.operators.rows import append_all
 from caregrid.operators.skew import GROUP_LIMIT
 
 
@@ -24,6 +25,22 @@ def participating_entities(entities: DataFrame, *kept: str) -> DataFrame:
     )
 
 
+def hospital_providers(affiliations: DataFrame) -> DataFrame:
+    """The distinct ``npi`` of providers who are tied to a hospital."""
+    at_hospital = F.lower("facility_type").contains("hospital")
+    return affiliations.where(at_hospital).select("npi").distinct()
+
+
+def with_site_counts(units: DataFrame, entities: DataFrame, trial_sites: DataFrame) -> DataFrame:
+    """Add each unit's number of entity rows and of distinct trials."""
+    entity_rows = entities.select("unit_id", F.lit(True).alias("is_entity"))
+    sites = append_all([entity_rows, trial_sites.select("unit_id", "nct_id")])
+    counts = sites.groupBy("unit_id").agg(
+        F.count("is_entity").alias("n_entities"), F.count_distinct("nct_id").alias("trial_count")
+    )
+    return units.join(counts, "unit_id", "left").fillna(0, ["n_entities", "trial_count"])
+
+
 def with_site_facts(
     units: DataFrame,
     attributed: DataFrame,
@@ -32,22 +49,11 @@ def with_site_facts(
     affiliations: DataFrame,
 ) -> DataFrame:
     """Add each unit's entities, its trials, and the share of its injectors tied to a hospital."""
-    at_hospital = (
-        affiliations.where(F.lower("facility_type").contains("hospital"))
-        .select("npi", F.lit(True).alias("at_hospital"))
-        .distinct()
-    )
-    facts = {
-        "n_entities": (entities, F.count("*")),
-        "trial_count": (trial_sites, F.count_distinct("nct_id")),
-        "hospital_share": (
-            injectors(attributed).join(at_hospital, "npi", "left"),
-            F.count("at_hospital") / F.count("*"),
-        ),
-    }
-    for name, (rows, fact) in facts.items():
-        units = units.join(rows.groupBy("unit_id").agg(fact.alias(name)), "unit_id", "left")
-    return units.fillna(0, list(facts))
+    tied = hospital_providers(affiliations).withColumn("is_tied", F.lit(True))
+    share = (F.count("is_tied") / F.count("*")).alias("hospital_share")
+    shares = injectors(attributed).join(tied, "npi", "left").groupBy("unit_id").agg(share)
+    counted = with_site_counts(units, entities, trial_sites)
+    return counted.join(shares, "unit_id", "left").fillna(0, "hospital_share")
 
 
 def care_networks(affiliations: DataFrame, finish_at: int = GROUP_LIMIT) -> DataFrame:

@@ -79,12 +79,14 @@ def with_ranks(
     values: Mapping[str, ColumnOrName],
     within: Mapping[str, str] | None = None,
     limit: int = GROUP_LIMIT,
+    n_rows: int | None = None,
 ) -> DataFrame:
     """Rank the rows by several values at once, adding one column for each name in ``values``.
 
     A ranking covers the whole table unless ``within`` names a column to group it by. Read the
     new columns with :func:`percentile`, :func:`neutral_score` or :func:`rank_from_top`.
-    ``key`` must be unique. Null and NaN values are unranked.
+    ``key`` must be unique. Null and NaN values are unranked. A table whose ``n_rows`` is known
+    to be within ``limit`` need not be stored and counted first.
     """
     pools = {name: F.col(column).cast("string") for name, column in (within or {}).items()}
     nothing = F.lit(None)
@@ -98,7 +100,8 @@ def with_ranks(
     ]
     # The row itself travels with just one of its entries, which saves joining back to it.
     carries_row = F.col("_ranking") == next(iter(values))
-    table, n_rows = materialize_and_measure(table, F.count("*"))
+    if n_rows is None or n_rows > limit:
+        table, n_rows = materialize_and_measure(table, F.count("*"))
     long = table.select("*", F.inline(F.array(*entries))).select(
         key, "_ranking", "_pool", "_value",
         F.when(carries_row, F.struct(*table.columns)).alias("_row"),

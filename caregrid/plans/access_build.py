@@ -154,8 +154,9 @@ class AccessBuild:
         details = scorecards.Details(
             *map(self.detail, ("providers", "entities", "trials", "affiliations", "articles"))
         )
-        selection = self.decisions.read("selection")
-        cards = scorecards.scorecards(selection, details, self.settings.weights)
+        selection = self.decisions.current("selection")
+        units = self.decisions.load(selection)
+        cards = scorecards.scorecards(units, details, self.settings.weights, selection.rows)
         self.work.write("scorecards", cards)
         return {"n_scorecards": self.work.current("scorecards").rows}
 
