@@ -7,6 +7,7 @@ counts the votes per host, and every page is then read again along its host's wi
 
 from __future__ import annotations
 
+import heapq
 from collections import defaultdict
 from collections.abc import Sequence
 
@@ -22,26 +23,34 @@ from caregrid.operators.joins import lookup
 from caregrid.operators.lineage import store
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
+# How many of its best-scoring containers a page names on its ballot.
+_BALLOT_SIZE = 8
 
 
-def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.1) -> DataFrame:
-    """Each ``host`` with its ``paths``, the one with most votes first and ties in text order.
+def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.02) -> DataFrame:
+    """Each ``host`` with its ``paths``, the most reliable first and ties in text order.
 
-    A path wins with ``min_votes`` and ``min_share`` of the host's votes, so no host has more than
-    ``1 / min_share`` of them. Pages without a host or without prose do not vote.
+    A path wins if at least half of the pages on which it is a candidate vote for it. It also needs
+    ``min_votes`` and ``min_share`` of the host's votes, so no host has more than ``1 / min_share``
+    paths. Pages without a host or without prose do not vote.
     """
 
     def vote(block: pa.Table) -> Columns:
-        best = (Page(markup).best() for markup in block["html"].to_pylist())
-        return {"host": block["host"], "path": [found and found.path for found in best]}
+        return {"host": block["host"], "ballot": list(map(_ballot, block["html"].to_pylist()))}
 
     voters = _with_hosts(pages).where(F.col("host").isNotNull()).select("host", "html")
-    votes = map_blocks(voters, vote, "host string, path string", ["html"]).dropna()
-    tally = store(votes.groupBy("host", "path").agg(F.count("*").alias("votes")), "path-votes")
+    ballots = map_blocks(voters, vote, "host string, ballot array<string>", ["html"])
+    candidates = ballots.select("host", F.posexplode("ballot").alias("place", "path"))
+    votes = F.count_if(F.col("place") == 0)
+    counted = candidates.groupBy("host", "path").agg(
+        votes.alias("votes"), (votes / F.count("*")).alias("win_rate")
+    )
+    tally = store(counted.where(F.col("votes") > 0), "path-votes")
     turnout = tally.groupBy("host").agg(F.sum("votes").alias("turnout"))
     needed = F.greatest(F.lit(min_votes), min_share * F.col("turnout"))
-    winners = lookup(tally, turnout, "host").where(F.col("votes") >= needed)
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("votes"), "path")))
+    wins = (F.col("votes") >= needed) & (F.col("win_rate") >= 0.5)
+    ranked = F.sort_array(F.collect_list(F.struct(-F.col("win_rate"), -F.col("votes"), "path")))
+    winners = lookup(tally, turnout, "host").where(wins)
     return winners.groupBy("host").agg(ranked["path"].alias("paths"))
 
 
@@ -53,7 +62,8 @@ def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataF
     empty if the html is null or has no prose. ``path`` tells where it was found.
 
     ``paths`` are :func:`winning_paths`, by default those of these pages. A page that has none of
-    its host's paths, or no host, keeps its own best container, and ``by_consensus`` is false.
+    its host's paths, or no host, keeps its own best container, and ``by_consensus`` is false. So
+    does one whose markup declares its article, where the host's path leads to nothing declared.
     """
 
     def extract(block: pa.Table) -> Columns:
@@ -73,16 +83,22 @@ def _with_hosts(pages: DataFrame) -> DataFrame:
     return pages.select(F.col("page_id").cast("long"), url, host.alias("host"), markup)
 
 
+def _ballot(markup: str) -> list[str]:
+    """The page's candidate paths; the first gets its vote."""
+    best = heapq.nlargest(_BALLOT_SIZE, Page(markup).containers, key=lambda found: found.score)
+    return list(dict.fromkeys(container.path for container in best if container.score > 0))
+
+
 def _extracted(markup: str, paths: Sequence[str] | None) -> tuple[str, str | None, bool]:
     page = Page(markup)
-    by_path = defaultdict(list)
+    own, by_path = page.best(), defaultdict(list)
     for container in page.containers if paths else ():
-        by_path[container.path].append(container)
+        if container.is_declared or not (own and own.is_declared):
+            by_path[container.path].append(container)
     for path in paths or ():
         if path in by_path:
             return page.text_of(_parts_of_article(by_path[path])), path, True
-    best = page.best()
-    return (page.text_of([best]), best.path, False) if best else ("", None, False)
+    return (page.text_of([own]), own.path, False) if own else ("", None, False)
 
 
 def _parts_of_article(matches: Sequence[Container]) -> Sequence[Container]:

@@ -82,6 +82,11 @@ class Container:
             node = node.parent
         return ">".join(reversed(steps))
 
+    @property
+    def is_declared(self) -> bool:
+        """Whether its tag, its class or a headline marks it as the article."""
+        return self.bonus > 1 or self.has_headline
+
     @property
     def is_furniture(self) -> bool:
         """Whether it is marked as such, or is a list of links."""

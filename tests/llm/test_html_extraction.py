@@ -7,7 +7,7 @@ import pytest
 
 from caregrid.llm import queries
 from caregrid.llm.corpus import read_table
-from caregrid.llm.html_extraction import extract_main_text
+from caregrid.llm.html_extraction import extract_main_text, winning_paths
 from caregrid.llm.html_page import Page
 from tests.llm.support import with_clashes
 from tests.support import rows, table
@@ -73,7 +73,7 @@ def test_the_host_outvotes_a_misleading_page(scattered):
         (3, "http://user@news.example:80/", misleading),
         (4, "https://other.example/", misleading),
         (5, "https://news.example/", page("", NOISE)),
-        (6, "https://news.example/", "<main>Another template</main>"),
+        (6, "https://news.example/", page("Imprint", "") + "<main>Another template</main>"),
         (7, None, f"<p>{'long ' * 300_000}"),
         *[(8, "not a url", None)] * 2,
         (None, "https://news.example/", ""),
@@ -91,6 +91,12 @@ def test_the_host_outvotes_a_misleading_page(scattered):
     ]
 
 
+def test_a_path_that_always_wins_outranks_one_with_more_votes(spark):
+    common, rarer = "<div>Story</div>", f"<div>Imprint</div><section>{NOISE}</section>"
+    pages = [(n, "//a.example", markup) for n, markup in enumerate([common] * 5 + [rarer] * 2)]
+    assert rows(winning_paths(table(spark, PAGES, pages))) == [("a.example", ["section", "div"])]
+
+
 def test_sample_pages_give_exactly_their_article(spark, small_tables):
     def article(markup):
         inner = re.search("<article>(.*)</article>", markup, re.DOTALL)[1]
