@@ -16,7 +16,7 @@ own block before steps 1 and 2 shuffle, so a passage that is in most documents i
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 
 import ahocorasick
 import numpy as np
@@ -93,7 +93,7 @@ def _suspect_stretches(docs: DataFrame, width: int) -> DataFrame:
 
     schema = "key long, doc_id long, start int, n_windows int, recurs boolean"
     recurs = F.col("recurs") | (F.count("*").over(Window.partitionBy("key")) > 1)
-    runs = blocks.map_blocks(docs, anchor_runs, schema).withColumn("recurs", recurs).where("recurs")
+    runs = _map_in_order(docs, anchor_runs, schema).withColumn("recurs", recurs).where("recurs")
 
     covered = F.sum("n_windows").over(Window.partitionBy("doc_id").orderBy("start"))
     skipped = (F.col("start") + F.col("n_windows") - covered).alias("skipped")
@@ -103,6 +103,11 @@ def _suspect_stretches(docs: DataFrame, width: int) -> DataFrame:
     return merged.groupBy("doc_id").agg(stretches.alias("stretches"))
 
 
+def _map_in_order(docs: DataFrame, work: Callable, schema: str) -> DataFrame:
+    """Shuffle keys depend on the blocks, so a task that is run again must form the same ones."""
+    return blocks.map_blocks(docs.sortWithinPartitions("doc_id"), work, schema)
+
+
 def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     covered = 1
     while covered < width:
@@ -130,7 +135,6 @@ def _repeats(suspects: DataFrame, width: int) -> DataFrame:
     """``doc_id`` with each earlier passage that its hashes match: the origin and the ``length``."""
 
     def fingerprints(block: pa.Table) -> blocks.Columns:
-        block = block.sort_by("doc_id")
         words = blocks.hash_words(blocks.utf8(block["text"]), _SPELLING)
         stretches = block["stretches"].combine_chunks()
         first, n_windows = (field.to_numpy() for field in stretches.flatten().flatten())
@@ -145,7 +149,7 @@ def _repeats(suspects: DataFrame, width: int) -> DataFrame:
     schema = "key long, doc_id long, start int, origin_doc long, shift int"
     origin = F.struct("origin_doc", (F.col("start") - F.col("shift")).alias("origin_start"))
     earliest = F.min(origin).over(Window.partitionBy("key")).alias("origin")
-    windows = blocks.map_blocks(suspects, fingerprints, schema).select("doc_id", "start", earliest)
+    windows = _map_in_order(suspects, fingerprints, schema).select("doc_id", "start", earliest)
     later = windows.select("doc_id", "start", "origin.*").where(
         (F.col("doc_id") != F.col("origin_doc")) | (F.col("start") != F.col("origin_start"))
     )
