@@ -58,10 +58,14 @@ def prefer(spark: SparkSession, settings: Mapping[str, str]) -> None:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """Apply SQL settings to the caller's session for one step, then restore its own."""
-    before = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, value)
+    """Apply SQL settings to the caller's session for one step, then restore its own.
+
+    A setting that is in force already is left to whoever set it, so overlapping steps leave none.
+    """
+    found = {key: spark.conf.get(key, None) for key in settings}
+    before = {key: value for key, value in found.items() if value != settings[key]}
+    for key in before:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:

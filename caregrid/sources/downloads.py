@@ -6,7 +6,7 @@ from collections.abc import Mapping
 from functools import cached_property
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregrid.errors import MissingInputError
@@ -15,7 +15,7 @@ from caregrid.operators.lineage import materialize
 from caregrid.operators.ranking import with_position
 from caregrid.operators.rows import append_all
 from caregrid.sources import archives, delimited, name_history, pages
-from caregrid.sources.files import Folder, literal_path
+from caregrid.sources.files import Folder, read_whole_files
 from caregrid.sources.layouts import LAYOUTS, read_plan_file
 from caregrid.sources.schemas import INPUT_COLUMNS, raw_schema
 
@@ -177,17 +177,8 @@ class Downloads:
         present = [name for name in self.folder.names("pages") if name in datasets]
         if not present:
             return _empty(self.spark, "pages")
-        paths = [literal_path(self.folder.path_of(f"pages/{name}")) for name in present]
-
-        def path_part(place: int) -> Column:
-            return F.element_at(F.split("path", "/"), place)
-
-        files = self.spark.read.format("binaryFile").load(paths).select(
-            path_part(-2).alias("dataset"),
-            path_part(-1).alias("request"),
-            F.col("modificationTime").cast("timestamp_ntz").alias("fetched_at"),
-            F.col("content").cast("string").alias("payload"),
-        )
+        folders = [self.folder.path_of(f"pages/{name}") for name in present]
+        files = read_whole_files(self.spark, folders).toDF(*INPUT_COLUMNS["pages"][1:])
         key = ["dataset", "request"]
         return enrich(files, with_position(files.select(*key), key, "page_id", start=1), key)
 

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import re
 import uuid
+from collections.abc import Sequence
 from contextlib import closing
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def literal_path(path: str) -> str:
@@ -15,6 +18,27 @@ def literal_path(path: str) -> str:
     return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
 
 
+def read_whole_files(spark: SparkSession, folders: Sequence[str], pattern: str = "*") -> DataFrame:
+    """The ``folder``, ``name``, time of ``modification`` and UTF-8 ``text`` of each matching file.
+
+    Spark passes over empty files, which is what a failed download often leaves. Here they have a
+    row too, with nulls.
+    """
+    files = spark.read.load(list(map(literal_path, folders)), "binaryFile", pathGlobFilter=pattern)
+    parts = F.split("path", "/")
+    read = files.select(
+        F.element_at(parts, -2).alias("folder"),
+        F.element_at(parts, -1).alias("name"),
+        F.col("modificationTime").cast("timestamp_ntz").alias("modification"),
+        F.col("content").cast("string").alias("text"),
+    )
+    listed = [unquote(path).split("/")[-2:] for path in files.inputFiles()]
+    if len(listed) == files.count():
+        return read
+    names = spark.createDataFrame(listed, "folder string, name string")
+    return read.unionByName(names.join(read, names.columns, "left_anti"), allowMissingColumns=True)
+
+
 class Folder:
     """A folder, reached through the session's Hadoop configuration. It need not exist."""
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from caregrid.functions.columns import or_else
 from caregrid.functions.json_text import is_json, parsed
 from caregrid.operators.rows import append_all
-from caregrid.sources.files import Folder, literal_path
+from caregrid.sources.files import Folder, literal_path, read_whole_files
 
 _RESPONSES = "rxcui string, payload string"
 _RESPONSE_TYPE = "struct<rxcuiStatusHistory: struct<attributes: struct<name: string, tty: string>>>"
@@ -24,9 +24,9 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     saved = Folder(spark, folder)
     tables = [spark.createDataFrame([], _RESPONSES).limit(0)]
     if saved.holds(""):
-        files = spark.read.load(literal_path(saved.path), "binaryFile", pathGlobFilter="*.json")
-        label = F.regexp_extract("path", r"([^/]*)\.json$", 1)
-        tables.append(files.select(label, F.col("content").cast("string")).toDF("rxcui", "payload"))
+        files = read_whole_files(spark, [saved.path], "*.json")
+        label = F.regexp_replace("name", r"\.json$", "")
+        tables.append(files.select(label, "text").toDF("rxcui", "payload"))
     if saved.holds("bundles"):
         tables.append(spark.read.schema(_RESPONSES).parquet(literal_path(saved.path_of("bundles"))))
     return append_all(tables)

@@ -377,11 +377,12 @@ class TestAccessBuild:
     def test_a_bad_page_is_set_aside_and_stops_a_strict_run(self, spark, tmp_path):
         folder = write_downloads(tmp_path)
         (tmp_path / "pages/services/1.json").write_text('[{"Rndrng_NPI": "2"}, {"Rn')
-        with pytest.raises(QualityError, match="'services': 1"):
+        (tmp_path / "pages/services/2 b.json").touch()
+        with pytest.raises(QualityError, match="'services': 2"):
             build_access(spark, folder, f"{folder}/out", settings=AccessSettings(strict=True))
         set_aside = TableStore(spark, f"{folder}/out/work").read("bad_pages")
         assert rows(set_aside, "dataset request") == [
-            ("age_bands", "0.json"), ("services", "1.json")
+            ("age_bands", "0.json"), ("services", "1.json"), ("services", "2 b.json"),
         ]
 
     def test_the_command_fails_cleanly_without_its_input(self, spark, downloads, tmp_path, caplog):
