@@ -33,6 +33,7 @@ from caregrid.llm.corpus import texts
 from caregrid.operators.joins import lookup
 from caregrid.operators.lineage import store, store_and_measure
 from caregrid.operators.rows import append_all
+from caregrid.sources.store import TableStore
 
 _SPELLING = blocks.spelling(fold_case=True)
 _END = np.uint64(1)
@@ -65,6 +66,23 @@ class KatzModel:
     sizes: Sequence[int]
     estimates: Estimates
 
+    def save(self, models: TableStore, name: str) -> None:
+        """Keep the model beyond this application, as one table partitioned by order."""
+        numbered = (t.withColumn("order", F.lit(n)) for n, t in enumerate(self.tables, start=1))
+        notes = {"sizes": self.sizes, "estimates": self.estimates._asdict()}
+        models.write(name, append_all(numbered), ["order"], **notes)
+
+    @classmethod
+    def load(cls, models: TableStore, name: str) -> KatzModel:
+        """A model that :meth:`save` wrote."""
+        saved = models.current(name)
+        entries, sizes = models.load(saved), saved.notes["sizes"]
+        *lower, highest = (
+            entries.where(F.col("order") == n + 1).drop("order") for n in range(len(sizes))
+        )
+        tables = [*lower, highest.select("gram", "count")]
+        return cls(tables, sizes, Estimates(**saved.notes["estimates"]))
+
 
 def train(
     docs: DataFrame, order: int = 2, min_count: int = 2, max_discounted: int = 5

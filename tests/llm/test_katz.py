@@ -9,6 +9,7 @@ from functools import cache
 import pytest
 
 from caregrid.llm import katz, queries
+from caregrid.sources.store import TableStore
 from tests.llm.support import BLANK_TEXTS, awkward, by_id, documents, folder_of, lowered, words
 from tests.support import rows
 
@@ -74,8 +75,9 @@ def test_scores_equal_the_textbook_over_many_blocks_and_shards(
     assert scores == pytest.approx([expected(text) for text in TEXTS], rel=1e-10)
 
 
-def test_each_context_gives_its_continuations_a_total_of_one(spark):
-    model = katz.train(documents(spark, TEXTS))
+def test_in_a_saved_model_the_continuations_of_a_context_sum_to_one(spark, tmp_path):
+    katz.train(documents(spark, TEXTS)).save(TableStore(spark, tmp_path), "bigrams")
+    model = katz.KatzModel.load(TableStore(spark, tmp_path), "bigrams")
     vocabulary = sorted({word for text in TEXTS for word in words(lowered(text))} | {"unseen"})
     # Texts 'the w' and 'unseen w' end alike, and an unknown context backs off with weight one.
     probes = [f"{context} {word}" for word in [*vocabulary, ""] for context in ("the", "unseen")]
