@@ -45,10 +45,15 @@ def attach(large: DataFrame, derived: DataFrame, on: JoinKey, how: str = "left")
     The derived table is stored and measured. It is broadcast if it proves small; otherwise both
     sides are shuffled, in a way that lets Spark split a hot key.
     """
-    derived, size = store_and_measure(derived, "attached", table_bytes())
+    derived, size = store_and_measure(in_few_files(derived), "attached", table_bytes())
     return join_by_size(large, derived, size, on, how, _BROADCAST_BYTES)
 
 
+def in_few_files(table: DataFrame) -> DataFrame:
+    """For a table far smaller than the corpus: write two files per core, not one per partition."""
+    return table.coalesce(2 * table.sparkSession.sparkContext.defaultParallelism)
+
+
 def first_by_hash(table: DataFrame, limit: int) -> DataFrame:
     """A repeatable random sample of at most ``limit`` rows, taken by a hash of ``doc_id``."""
     return table.orderBy(F.xxhash64("doc_id"), "doc_id").limit(limit)

@@ -7,10 +7,10 @@ of them about once in 75,000 times, and at 0.85 once in five million.
 
 A bucket is never expanded into all its pairs. Exact copies are set aside first. Each document is
 then checked against one central member of its buckets, which joins even a huge group of near
-copies with one check per member. After that only members of *different* classes are compared, in
-blocks, by bitmaps that can rule a pair out but never lose one. A bucket that boilerplate has
-crowded is first cleared of the members that provably cannot link. Every link is confirmed on the
-full shingle sets.
+copies with one check per member. What is left are *strays*, whose class shares a bucket with a
+larger one. Where there are many, those that provably cannot link are set aside by counting
+shingles. The rest meet the other classes in blocks, through bitmaps that can rule a pair out but
+never lose one. Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
@@ -25,14 +25,14 @@ from pyspark.sql import functions as F
 
 from caregrid.functions.columns import or_else
 from caregrid.llm import blocks
-from caregrid.llm.corpus import attach, distinct_documents, texts
+from caregrid.llm.corpus import attach, distinct_documents, in_few_files, texts
 from caregrid.operators.components import connected_components
 from caregrid.operators.joins import lookup
 from caregrid.operators.lineage import store, store_and_measure
 
 _SPELLING = blocks.spelling(fold_case=True)
 _BITMAP_LONGS = 32
-# The members of one bucket that a single task compares with that bucket's strays.
+# The members of one neighbourhood that a single task compares with its strays.
 _BLOCK_MEMBERS = 1024
 # With more strays than this, counting shared shingles is cheaper than comparing them all.
 _CROWD = 256
@@ -64,9 +64,9 @@ def duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity()) ->
     worded = sketches.where(F.col("n_shingles") > 0)
     originals = worded.groupBy("digest").agg(F.min("doc_id").alias("original"))
     matched = lookup(worded.select("doc_id", "digest"), originals, "digest")
-    copies = store(matched.where(F.col("doc_id") != F.col("original")).drop("digest"), "copies")
+    copies = _stored(matched.where(F.col("doc_id") != F.col("original")).drop("digest"), "copies")
 
-    members = _bucket_members(attach(worded, copies, "doc_id", "left_anti"))
+    members = _with_shared_halves(attach(worded, copies, "doc_id", "left_anti"))
     bitmaps = sketches.select("doc_id", F.struct("n_shingles", "bitmap").alias("sketch"))
     classes = _classes(docs, members, bitmaps, similarity)
 
@@ -126,51 +126,46 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     return blocks.map_blocks(docs, work, f"doc_id long, n_shingles long, digest binary, {arrays}")
 
 
-def _bucket_members(sketches: DataFrame) -> DataFrame:
-    """``bucket``, ``doc_id`` and the bucket's ``centre``, for buckets of two or more documents.
+def _with_shared_halves(sketches: DataFrame) -> DataFrame:
+    """The documents that may share a bucket, with the ``halves`` that others have too.
 
-    A table key can be shared only if both its halves are, so only those halves are paired. The
-    centre is the member whose halves are shared most. Of buckets with the same members, one stays.
+    A table key can be shared only if both its halves are. The more often a document's halves are
+    shared, the higher its ``centrality``.
     """
     halves = sketches.select("doc_id", F.explode("half_keys").alias("half"))
     shared = halves.groupBy("half").count().where(F.col("count") > 1)
     per_doc = attach(halves, shared, "half", "inner").groupBy("doc_id").agg(
         F.sort_array(F.collect_list("half")).alias("halves"), F.sum("count").alias("centrality")
     )
-    pairable = store(per_doc.where(F.size("halves") > 1), "shared-halves")
+    return _stored(per_doc.where(F.size("halves") > 1), "shared-halves")
+
+
+def _in_buckets(members: DataFrame) -> DataFrame:
+    """A row for each ``bucket`` of each document: one for every pair of its shared halves."""
     later = F.slice("halves", F.col("place") + 2, F.size("halves"))
-    firsts = pairable.select("*", F.posexplode("halves").alias("place", "first"))
-    keyed = firsts.withColumn("second", F.explode(later)).select(
-        F.xxhash64("first", "second").alias("bucket"), "doc_id", "centrality"
-    )
-    buckets = keyed.groupBy("bucket").agg(
-        F.count("*").alias("size"),
-        F.bit_xor(F.xxhash64("doc_id")).alias("membership"),
-        F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("centre"),
-    )
-    alike = buckets.where(F.col("size") > 1).groupBy("size", "membership", "centre")
-    distinct = alike.agg(F.min("bucket").alias("bucket")).select("bucket", "centre")
-    return store(attach(keyed.drop("centrality"), distinct, "bucket", "inner"), "bucket-members")
+    firsts = members.select("*", F.posexplode("halves").alias("place", "first"))
+    pairs = firsts.withColumn("second", F.explode(later))
+    return pairs.withColumn("bucket", F.xxhash64("first", "second"))
 
 
 def _classes(
     docs: DataFrame, members: DataFrame, bitmaps: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """``doc_id`` and ``class_id`` of the documents that have a link.
+    """``doc_id``, ``class_id`` and ``class_size`` of the documents that have a link.
 
     Strays try their closest partners first. If any had more than its quota, another pass follows
     with a larger one, by when most of them have joined the class of the rest.
     """
-    bitmaps = attach(bitmaps, members.select("doc_id").distinct(), "doc_id", "left_semi")
+    bitmaps = attach(bitmaps, members.select("doc_id"), "doc_id", "left_semi")
     bitmaps = store(bitmaps, "member-sketches")
     links = _confirmed(docs, _closest_centres(members, bitmaps, similarity), similarity)
     classes, quota = _labelled(links), _QUOTA_GROWTH
     while True:
         closest_first = Window.partitionBy("a").orderBy("distance", "b")
-        mixed = _mixed_buckets(docs, members, classes, similarity)
-        open_pairs = _open_pairs(mixed, bitmaps, similarity)
+        neighbours = _neighbourhoods(docs, members, classes, similarity)
+        open_pairs = _open_pairs(neighbours, bitmaps, similarity)
         ranked = open_pairs.select("a", "b", F.dense_rank().over(closest_first).alias("rank"))
-        in_quota = ranked.where(F.col("rank") <= quota).distinct()
+        in_quota = in_few_files(ranked.where(F.col("rank") <= quota).distinct())
         pairs, most = store_and_measure(in_quota, "open-pairs", or_else(F.max("rank"), 0))
         if most:
             links = links.union(_confirmed(docs, pairs, similarity))
@@ -181,38 +176,52 @@ def _classes(
 
 
 def _closest_centres(members: DataFrame, bitmaps: DataFrame, similarity: Similarity) -> DataFrame:
-    """For each document ``a``, the most promising centre ``b`` of its buckets."""
-    spokes = members.select("doc_id", "centre").toDF("a", "b").where("a != b").distinct()
+    """For each document ``a``, the closest ``b`` that is central to both halves of a table key."""
+    halves = members.select("doc_id", "centrality", F.explode("halves").alias("half"))
+    centre = F.max(F.struct("centrality", "doc_id"))["doc_id"].alias("centre")
+    met = attach(halves, halves.groupBy("half").agg(centre), "half").groupBy("doc_id", "centre")
+    spokes = met.count().where("count > 1 AND doc_id != centre").drop("count").toDF("a", "b")
     for end in ("a", "b"):
         spokes = lookup(spokes, bitmaps.toDF(end, f"sketch_{end}"), end, "inner")
     closest = F.min(F.struct("distance", "b"))["b"].alias("b")
-    return store(_plausible(spokes, similarity).groupBy("a").agg(closest), "spokes")
+    return _stored(_plausible(spokes, similarity).groupBy("a").agg(closest), "spokes")
 
 
-def _mixed_buckets(
+def _neighbourhoods(
     docs: DataFrame, members: DataFrame, classes: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """The members of buckets that have *strays*, members outside the bucket's ``largest`` class."""
-    class_id = F.coalesce("class_id", "doc_id").alias("class_id")
-    labelled = attach(members, classes, "doc_id").select("bucket", "doc_id", class_id)
-    summary = labelled.groupBy("bucket", "class_id").count().groupBy("bucket").agg(
-        (F.sum("count") - F.max("count")).alias("n_strays"),
-        F.max(F.struct("count", "class_id"))["class_id"].alias("largest"),
-        F.ceil(F.sum("count") / _BLOCK_MEMBERS).alias("n_blocks"),
+    """The members of classes that share a bucket, united by that bucket's ``largest`` class.
+
+    Near copies share most of their buckets, and would otherwise meet again in each of them.
+    """
+    alone = {"class_id": F.coalesce("class_id", "doc_id"), "class_size": or_else("class_size", 1)}
+    labelled = _stored(members.join(classes, "doc_id", "left").withColumns(alone), "labelled")
+    present = _in_buckets(labelled).select("bucket", "class_size", "class_id")
+    present = _stored(present.distinct(), "bucket-classes")
+    buckets = present.groupBy("bucket").agg(
+        F.count("*").alias("n_classes"),
+        F.max(F.struct("class_size", "class_id"))["class_id"].alias("largest"),
     )
-    is_crowded = F.col("n_strays") > _CROWD
-    mixed = attach(labelled, summary.where(F.col("n_strays") > 0), "bucket", "inner")
-    mixed, n_crowded = store_and_measure(mixed, "mixed-buckets", F.count_if(is_crowded))
-    if not n_crowded:
-        return mixed
-    return mixed.where(~is_crowded).union(_able_to_link(docs, mixed.where(is_crowded), similarity))
+    mixed = lookup(present, buckets.where(F.col("n_classes") > 1), "bucket", "inner")
+    met = lookup(labelled, mixed.select("largest", "class_id").distinct(), "class_id", "inner")
+    united = _stored(met.select("largest", "doc_id", "class_id"), "neighbours")
+
+    is_crowded = F.count_if(F.col("class_id") != F.col("largest")) > _CROWD
+    sizes = united.groupBy("largest").agg(
+        is_crowded.alias("is_crowded"), F.ceil(F.count("*") / _BLOCK_MEMBERS).alias("n_blocks")
+    )
+    sized = attach(united, sizes, "largest")
+    if sized.where("is_crowded").count() == 0:
+        return sized
+    hopeful = _able_to_link(docs, sized.where("is_crowded"), similarity)
+    return sized.where("NOT is_crowded").union(hopeful)
 
 
 def _able_to_link(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
     """The members that share enough shingles with all other classes together to link with one.
 
-    No partner can share more than that, nor be smaller than the bucket's smallest member. This
-    takes one row per shingle, and removes those that only have boilerplate in common.
+    No partner can share more than that, nor be smaller than the smallest neighbour. This takes one
+    row per shingle, and removes those that have only boilerplate in common or too many edits.
     """
 
     def work(block: pa.Table) -> pa.Table:
@@ -228,25 +237,25 @@ def _able_to_link(docs: DataFrame, members: DataFrame, similarity: Similarity) -
     counts = marked.groupBy("doc_id").agg(
         F.count("*").alias("size"), F.count_if("is_shared").alias("shared")
     )
-    counted = store(lookup(members, counts, "doc_id"), "crowd-members")
-    smallest = counted.groupBy("bucket").agg(F.min("size").alias("smallest"))
+    counted = _stored(lookup(members, counts, "doc_id"), "crowd-members")
+    smallest = counted.groupBy("largest").agg(F.min("size").alias("smallest"))
     least_union = F.col("size") + F.greatest("smallest", "shared") - F.col("shared")
     may_link = 100 * F.col("shared") >= similarity.min_percent * least_union
-    return lookup(counted, smallest, "bucket").where(may_link).select(*members.columns)
+    return lookup(counted, smallest, "largest").where(may_link).select(*members.columns)
 
 
-def _open_pairs(mixed: DataFrame, bitmaps: DataFrame, similarity: Similarity) -> DataFrame:
-    """Plausible pairs of a stray ``a`` and a member ``b`` of another class in the same bucket."""
-    sketched = lookup(mixed, bitmaps, "doc_id", "inner")
+def _open_pairs(neighbours: DataFrame, bitmaps: DataFrame, similarity: Similarity) -> DataFrame:
+    """Plausible pairs of a stray ``a`` and a neighbour ``b`` of another class."""
+    sketched = _stored(lookup(neighbours, bitmaps, "doc_id", "inner"), "neighbour-sketches")
     stray_class = F.nullif("class_id", "largest")
 
     def side(name: str, block: Column) -> DataFrame:
-        placed = sketched.select("bucket", block, "doc_id", stray_class, "sketch")
-        return placed.toDF("bucket", "block", name, f"stray_{name}", f"sketch_{name}")
+        placed = sketched.select("largest", block, "doc_id", stray_class, "sketch")
+        return placed.toDF("largest", "block", name, f"stray_{name}", f"sketch_{name}")
 
     strays = side("a", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
     partners = side("b", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
-    met = strays.where(F.col("stray_a").isNotNull()).join(partners, ["bucket", "block"])
+    met = strays.where(F.col("stray_a").isNotNull()).join(partners, ["largest", "block"])
     apart = F.col("stray_b").isNull() | (F.col("stray_a") < F.col("stray_b"))
     return _plausible(met.where(apart), similarity)
 
@@ -257,9 +266,10 @@ def _plausible(pairs: DataFrame, similarity: Similarity) -> DataFrame:
     Each shingle flips one bit of a bitmap, so two sets differ in at least as many shingles as
     their bitmaps do in bits (Sandes, Teodoro and Melo, Information Systems 2020).
     """
-    bits = (f"bit_count(sketch_a.bitmap[{i}] ^ sketch_b.bitmap[{i}])" for i in range(_BITMAP_LONGS))
+    flips = F.zip_with("sketch_a.bitmap", "sketch_b.bitmap", lambda a, b: a.bitwiseXOR(b))
+    n_flips = F.aggregate(flips, F.lit(0), lambda so_far, bits: so_far + F.bit_count(bits))
     size_a, size_b = F.col("sketch_a.n_shingles"), F.col("sketch_b.n_shingles")
-    distance = F.greatest(F.expr(" + ".join(bits)), F.abs(size_a - size_b))
+    distance = F.greatest(n_flips, F.abs(size_a - size_b))
     percent = similarity.min_percent
     within_reach = (100 + percent) * distance <= (100 - percent) * (size_a + size_b)
     return pairs.where(within_reach).select("a", "b", distance.alias("distance"))
@@ -281,11 +291,17 @@ def _confirmed(docs: DataFrame, pairs: DataFrame, similarity: Similarity) -> Dat
     needed = store(attach(docs, involved, "doc_id", "left_semi"), "candidate-texts")
     for end, side in zip("ab", sides):
         pairs = lookup(pairs, needed.toDF(end, side), end, "inner")
-    return store(blocks.map_blocks(pairs, work, "a long, b long", sides), "links")
+    return _stored(blocks.map_blocks(pairs, work, "a long, b long", sides), "links")
 
 
 def _labelled(links: DataFrame) -> DataFrame:
     components = connected_components(links)
-    smallest = components.groupBy("component").agg(F.min("vertex").alias("class_id"))
-    named = lookup(components, smallest, "component")
-    return named.select(F.col("vertex").alias("doc_id"), "class_id")
+    summary = components.groupBy("component").agg(
+        F.min("vertex").alias("class_id"), F.count("*").alias("class_size")
+    )
+    named = lookup(components, summary, "component")
+    return named.select(F.col("vertex").alias("doc_id"), "class_id", "class_size")
+
+
+def _stored(table: DataFrame, purpose: str) -> DataFrame:
+    return store(in_few_files(table), purpose)
