@@ -21,6 +21,8 @@ _ROW_BYTES = 64
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 _LOW_BYTES = np.array([2 ** (8 * n) - 1 for n in range(9)], np.uint64)
 _LONG_WORD_BYTES = 32
+# Hashing takes ten times the memory of its texts, so it works on a few at a time.
+_TEXTS_AT_ONCE = 128
 
 
 def map_blocks(
@@ -97,6 +99,13 @@ class Words(NamedTuple):
 
 def hash_words(texts: Sequence[bytes], table: bytes) -> Words:
     """Split texts into words by a :func:`spelling` table and hash each, eight bytes at a time."""
+    firsts = range(0, max(len(texts), 1), _TEXTS_AT_ONCE)
+    pieces = [_hashed(texts[first : first + _TEXTS_AT_ONCE], table) for first in firsts]
+    counts = np.concatenate([piece.counts for piece in pieces])
+    return Words(np.concatenate([piece.hashes for piece in pieces]), offsets(counts))
+
+
+def _hashed(texts: Sequence[bytes], table: bytes) -> Words:
     data = b" ".join([b"", *texts, b" " * 8]).translate(table)
     in_word = np.frombuffer(data, np.uint8) != ord(" ")
     edges = np.flatnonzero(in_word[1:] != in_word[:-1]) + 1

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterator
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 import numpy as np
@@ -28,6 +28,8 @@ from caregrid.operators.lineage import store_and_measure
 _SHAPES = ((0,), (0, 1), (0, 2), (0, 3))
 _SPELLING = spelling(fold_case=True, separators=string.whitespace + string.punctuation)
 _FILTER_BITS = 20
+# A learner builds its matrix from so many texts at a time, to keep its working memory small.
+_SLICE_TEXTS = 256
 
 
 @dataclass(frozen=True)
@@ -109,43 +111,43 @@ def _words(column: pa.ChunkedArray) -> Words:
     return hash_words(utf8(pc.utf8_lower(column)), _SPELLING)
 
 
-def _occurrences(words: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each shape, the text and the feature hash of every occurrence."""
-    for shape_no, shape in enumerate(_SHAPES):
-        text_no, first = words.windows(shape[-1] + 1)
-        hashes = np.full(len(first), shape_no, np.uint64)
-        for offset in shape:
-            hashes = combine(hashes, words.hashes[first + offset])
-        yield text_no, hashes.view(np.int64)
+def _occurrences(words: Words, shape: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """The text and the feature hash of every occurrence of a shape."""
+    text_no, first = words.windows(shape[-1] + 1)
+    hashes = np.full(len(first), _SHAPES.index(shape), np.uint64)
+    for offset in shape:
+        hashes = combine(hashes, words.hashes[offset:][first])
+    return text_no, hashes.view(np.int64)
 
 
 def _cells(
-    words: Words, text_no: np.ndarray, column: np.ndarray
+    words: Words, shape: tuple[int, ...], features: np.ndarray, first_row: int = 0
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and value of the feature matrix for these occurrences, sorted by row.
+    """Row, column and value of the matrix of these texts and the sorted ``features`` of a shape.
 
     A value grows with the count and shrinks with the text, but both slowly. So a few insults
     stand out in a long text, and a long clean text does not pile up chance evidence.
     """
-    cells, counts = np.unique(text_no << 32 | column, return_counts=True)
+    low_bits = 2**_FILTER_BITS - 1
+    may_be_feature = np.zeros(low_bits + 1, bool)
+    may_be_feature[features & low_bits] = True
+
+    text_no, hashes = _occurrences(words, shape)
+    likely = np.flatnonzero(may_be_feature[hashes & low_bits])
+    place = np.minimum(np.searchsorted(features, hashes[likely]), len(features) - 1)
+    found = features[place] == hashes[likely]
+    cells, counts = np.unique(text_no[likely[found]] << 32 | place[found], return_counts=True)
     rows = (cells >> 32).astype(np.int32)
     values = np.sqrt(counts / np.sqrt(words.counts[rows]))
-    return rows, cells.astype(np.int32), values.astype(np.float32)
+    return rows + first_row, cells.astype(np.int32), values.astype(np.float32)
 
 
 def _scores(
     column: pa.ChunkedArray, features: np.ndarray, weights: np.ndarray, bias: float
 ) -> np.ndarray:
-    low_bits = 2**_FILTER_BITS - 1
-    may_have_weight = np.zeros(low_bits + 1, bool)
-    may_have_weight[features & low_bits] = True
-
     words, logits = _words(column), np.full(len(column), bias)
-    for text_no, hashes in _occurrences(words):
-        likely = np.flatnonzero(may_have_weight[hashes & low_bits])
-        place = np.minimum(np.searchsorted(features, hashes[likely]), len(features) - 1)
-        found = features[place] == hashes[likely]
-        rows, columns, values = _cells(words, text_no[likely[found]], place[found])
+    for shape in _SHAPES:
+        rows, columns, values = _cells(words, shape, features)
         logits += np.bincount(rows, weights[columns] * values, len(logits))
     return _sigmoid(logits)
 
@@ -160,11 +162,13 @@ def _learned(shard: pa.Table, settings: Training) -> pa.Table:
     While learning, each feature is scaled by its association with the label, so that the L1 term
     spares the telling ones (Wang and Manning, ACL 2012). The scale ends up in the weight.
     """
-    words, labels = _words(shard["text"]), shard["toxic"].to_numpy()
+    labels, firsts = shard["toxic"].to_numpy(), range(0, len(shard), _SLICE_TEXTS)
+    slices = {first: _words(shard["text"].slice(first, _SLICE_TEXTS)) for first in firsts}
     features, scales, parts = [], [], []
-    for text_no, hashes in _occurrences(words):
-        distinct, column = np.unique(hashes, return_inverse=True)
-        rows, columns, values = _cells(words, text_no, column)
+    for shape in _SHAPES:
+        distinct = _recurring(slices.values(), shape, settings.min_documents)
+        cells = (_cells(words, shape, distinct, first) for first, words in slices.items())
+        rows, columns, values = map(np.concatenate, zip(*cells))
         scale = _association(columns, labels[rows], labels.mean(), settings)
         admitted = scale > 0
         kept = admitted[columns]
@@ -187,6 +191,14 @@ def _learned(shard: pa.Table, settings: Training) -> pa.Table:
     return pa.table({"feature": with_bias, "weight": np.append(weights[used], bias)})
 
 
+def _recurring(slices: Iterable[Words], shape: tuple[int, ...], times: int) -> np.ndarray:
+    """The sorted features of a shape that occur at least so many times."""
+    hashes = np.concatenate([_occurrences(words, shape)[1] for words in slices])
+    hashes.sort()
+    further = hashes[max(times - 1, 0) :]
+    return np.unique(further[further == hashes[: len(further)]])
+
+
 def _association(
     columns: np.ndarray, toxic: np.ndarray, base_rate: float, settings: Training
 ) -> np.ndarray:
