@@ -270,7 +270,8 @@ def _with_backoff(
 
 
 def _packed(block: pa.Table) -> blocks.Columns:
-    sink, options = pa.BufferOutputStream(), pa.ipc.IpcWriteOptions(compression="zstd")
+    sink = pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=5))
     with pa.ipc.new_stream(sink, block.schema, options=options) as stream:
         stream.write_table(block)
     return {"documents": [sink.getvalue().to_pybytes()]}
