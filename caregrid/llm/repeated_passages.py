@@ -150,9 +150,8 @@ def _repeats(suspects: DataFrame, width: int) -> DataFrame:
     origin = F.struct("origin_doc", (F.col("start") - F.col("shift")).alias("origin_start"))
     earliest = F.min(origin).over(Window.partitionBy("key")).alias("origin")
     windows = _map_in_order(suspects, fingerprints, schema).select("doc_id", "start", earliest)
-    later = windows.select("doc_id", "start", "origin.*").where(
-        (F.col("doc_id") != F.col("origin_doc")) | (F.col("start") != F.col("origin_start"))
-    )
+    is_later = (F.col("doc_id") != F.col("origin_doc")) | (F.col("start") != F.col("origin_start"))
+    later = store(windows.select("doc_id", "start", "origin.*").where(is_later), "later-windows")
 
     shift = F.col("start") - F.col("origin_start")
     along = Window.partitionBy("doc_id").orderBy("origin_doc", shift, "start")
