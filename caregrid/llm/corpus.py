@@ -2,15 +2,21 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregrid.functions.columns import or_else
-from caregrid.operators.joins import JoinKey, join_by_size, table_bytes
+from caregrid.operators.joins import lookup, table_bytes
 from caregrid.operators.lineage import store_and_measure
 
 # Lists of small numbers take several times their measured size once they are broadcast.
 _BROADCAST_BYTES = 16 * 2**20
+# A Bloom filter has at most so many 64-bit words, and each key sets so many bits in one of them.
+_FILTER_WORDS = 2**20
+_BITS_PER_KEY = 3
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -39,14 +45,48 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     return rows.groupBy("doc_id").agg(F.max_by("row", order).alias("row")).select("row.*")
 
 
-def attach(large: DataFrame, derived: DataFrame, on: JoinKey, how: str = "left") -> DataFrame:
+def attach(
+    large: DataFrame, derived: DataFrame, on: str | list[str], how: str = "left"
+) -> DataFrame:
     """Join a table that is costly to move, such as the texts, to one derived from the corpus.
 
-    The derived table is stored and measured. It is broadcast if it proves small; otherwise both
-    sides are shuffled, in a way that lets Spark split a hot key.
+    The derived table is stored and measured, and broadcast if it proves small. Otherwise only the
+    rows that :func:`sift` cannot rule out are shuffled to it, in a way that lets Spark split a hot
+    key. ``how`` is inner, left, left_semi or left_anti; the result is that of a plain join.
     """
     derived, size = store_and_measure(in_few_files(derived), "attached", table_bytes())
-    return join_by_size(large, derived, size, on, how, _BROADCAST_BYTES)
+    if size <= _BROADCAST_BYTES:
+        return large.join(F.broadcast(derived), on, how)
+    likely, unmatched = sift(large, derived, [on] if isinstance(on, str) else on)
+    joined = lookup(likely, derived, on, how)
+    if how in ("inner", "left_semi"):
+        return joined
+    return joined.unionByName(unmatched, allowMissingColumns=True)
+
+
+def sift(large: DataFrame, other: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The rows whose keys may be in ``other``, and those whose keys are not, without moving any.
+
+    They are told apart by a blocked Bloom filter (Putze, Sanders and Singler, WEA 2007), which is
+    broadcast as at most 16 MB of values however large ``other`` is. It lets about one stray row in
+    twenty through at ten million keys and nearly all at a hundred million, but never loses a match.
+    """
+    word, bits = _filter_cell(map(F.col, keys))
+    bloom = other.groupBy(word.alias("filter_word")).agg(F.bit_or(bits).alias("filter_bits"))
+    # Equal numbers of different types hash differently.
+    word, bits = _filter_cell(F.col(key).try_cast(other.schema[key].dataType) for key in keys)
+    passes = (bloom["filter_word"] == word) & (bloom["filter_bits"].bitwiseAND(bits) == bits)
+    shipped = F.broadcast(bloom)
+    return large.join(shipped, passes, "left_semi"), large.join(shipped, passes, "left_anti")
+
+
+def _filter_cell(keys: Iterable[Column]) -> tuple[Column, Column]:
+    """The number of a key's word in the filter, and its bits there."""
+    hashed, one = F.xxhash64(*keys), F.lit(1).cast("long")
+    places = (F.shiftright(hashed, 6 * i).bitwiseAND(63).cast("int") for i in range(_BITS_PER_KEY))
+    bits = (F.call_function("shiftleft", one, place) for place in places)
+    word = F.shiftrightunsigned(hashed, 32) % _FILTER_WORDS
+    return word, reduce(lambda a, b: a.bitwiseOR(b), bits)
 
 
 def in_few_files(table: DataFrame) -> DataFrame:

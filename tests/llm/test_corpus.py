@@ -1,6 +1,8 @@
 """The helpers that all corpus operators rest on, and the command line."""
 
 import random
+import re
+from collections import Counter
 
 import pytest
 
@@ -36,7 +38,34 @@ def test_each_id_keeps_its_greatest_text_and_ties_go_by_the_other_columns(spark)
 @pytest.mark.parametrize("n_rows, is_broadcast", [(10, True), (1_000_000, False)])
 def test_only_a_small_table_is_broadcast(scattered, n_rows, is_broadcast):
     joined = corpus.attach(scattered.range(5), scattered.range(n_rows), "id")
-    assert ("BroadcastHashJoin" in physical_plan(joined)) == is_broadcast
+    strategy = "BroadcastHashJoin" if is_broadcast else "SortMergeJoin"
+    assert re.findall(r"(\w+Join) .*LeftOuter", physical_plan(joined)) == [strategy]
+
+
+@pytest.mark.parametrize("n_words", [1, 2**20])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_sifted_join_equals_a_plain_one_even_if_its_filter_is_full(
+    spark, monkeypatch, how, n_words
+):
+    monkeypatch.setattr(corpus, "_BROADCAST_BYTES", -1)
+    monkeypatch.setattr(corpus, "_FILTER_WORDS", n_words)
+    large = spark.range(900, numPartitions=2).selectExpr(
+        "id AS filter_bits", "CAST(nullif(id % 400, 8) AS int) AS n", "string(id % 3) AS host"
+    )
+    derived = spark.range(0, 1500, 2, 2).selectExpr(
+        "nullif(id % 300, 8) AS n", "string(id % 3) AS host", "array(id) AS found"
+    )
+    result = corpus.attach(large, derived, ["n", "host"], how)
+    expected = large.join(derived, ["n", "host"], how)
+    assert result.dtypes == expected.dtypes
+    assert Counter(map(repr, result.collect())) == Counter(map(repr, expected.collect()))
+
+
+def test_sifting_spares_most_rows_at_ten_keys_a_word(spark, monkeypatch):
+    monkeypatch.setattr(corpus, "_FILTER_WORDS", 100)
+    likely, unmatched = corpus.sift(spark.range(100_000), spark.range(1000), ["id"])
+    assert likely.where("id < 1000").count() == 1000
+    assert 92_000 < unmatched.count() == 100_000 - likely.count()
 
 
 def test_the_command_line_writes_a_result(spark, small_tables, tmp_path):
