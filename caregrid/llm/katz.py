@@ -39,6 +39,8 @@ _SPELLING = blocks.spelling(fold_case=True)
 _END = np.uint64(1)
 _BLOCK_BYTES = 6 * 2**20
 _SHARD_ENTRIES = 1_000_000
+# The shards answer in so many turns, so that only one turn's shuffle is on disk at a time.
+_TURNS = 2
 _FIGURES = {"count": "long", "total": "long", "backoff": "double"}
 
 
@@ -85,18 +87,19 @@ class KatzModel:
 
 
 def train(
-    docs: DataFrame, order: int = 2, min_count: int = 2, max_discounted: int = 5
+    docs: DataFrame, order: int = 2, min_count: int = 1, max_discounted: int = 5
 ) -> KatzModel:
     """Count the n-grams of all rows, repeated ones included, and estimate the model.
 
-    As Katz advises, n-grams of two or more words that occur less than ``min_count`` times are left
-    to the backoff; they still count in the discounts. A null or empty text is just an end mark.
-    Without any rows, every token is the unknown word, which then has probability 1.
+    Every n-gram that was seen keeps its discounted count. A ``min_count`` above 1 gives a smaller,
+    less exact model: rarer n-grams of two or more words are left to the backoff, though they still
+    count in the discounts. A null or empty text is just an end mark. Without any rows, every token
+    is the unknown word, which then has probability 1.
     """
     counts = [_counts(texts(docs), n, min_count if n > 1 else 1) for n in range(1, order + 1)]
     capped = F.least("count", F.lit(max_discounted + 2)).alias("count")
     weighted = F.sum("n_grams").alias("n_grams"), F.sum(F.col("n_grams") * F.col("count"))
-    spectra = [table.groupBy(capped).agg(*weighted, F.count("gram")).collect() for table in counts]
+    spectra = [t.groupBy(capped).agg(*weighted, F.count("suffix")).collect() for t in counts]
     discounts = [_good_turing({r: n for r, n, *_ in rows}, max_discounted) for rows in spectra]
 
     n_tokens = sum(tokens for _, _, tokens, _ in spectra[0])
@@ -106,11 +109,11 @@ def train(
     sizes = [sum(row[-1] for row in rows) for rows in spectra]
     estimates = Estimates(n_tokens, sizes[0], word_total, (spared or 1) / word_total, discounts)
 
-    kept = [table.where(F.col("gram").isNotNull()) for table in counts]
+    kept = [table.where(F.col("suffix").isNotNull()).drop("n_grams") for table in counts]
     tables = []
-    for contexts, continuations in zip(kept, kept[1:]):
+    for contexts, continuations in zip(map(_with_gram, kept), kept[1:]):
         tables.append(store(_with_backoff(contexts, continuations, tables, estimates), "n-grams"))
-    return KatzModel([*tables, kept[-1].select("gram", "count")], sizes, estimates)
+    return KatzModel([*tables, _with_gram(kept[-1]).select("gram", "count")], sizes, estimates)
 
 
 def score(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -183,9 +186,10 @@ def _grouped(table: DataFrame, key: str, n_groups: int) -> GroupedData:
 
 
 def _counts(docs: DataFrame, order: int, min_count: int) -> DataFrame:
-    """``gram``, ``context``, ``suffix`` and ``count`` of the n-grams that are kept.
+    """``context``, ``suffix`` and ``count`` of the n-grams that are kept.
 
-    Each such row has ``n_grams`` 1. Rows without a gram stand for ``n_grams`` rarer ones.
+    Each such row has ``n_grams`` 1. Rows without a suffix stand for ``n_grams`` rarer ones. To save
+    disk, equal suffixes lie together and the n-gram's own hash is left to :func:`_with_gram`.
     """
     n_bytes = docs.agg(total(F.octet_length("text") + 1)).first()[0]
     n_shards = max(math.ceil(n_bytes / _BLOCK_BYTES), 1)
@@ -198,24 +202,35 @@ def _counts(docs: DataFrame, order: int, min_count: int) -> DataFrame:
     def add_up(shard: pa.Table) -> pa.Table:
         context, suffix, partial = map(blocks.flattened, shard.drop_columns("shard").columns)
         hashes = blocks.combine(context.view(np.uint64), suffix.view(np.uint64))
-        grams, sample, counts = _tally(hashes, partial)
+        _, sample, counts = _tally(hashes, partial)
         rare, n_rare = np.unique(counts[counts < min_count], return_counts=True)
         common = pa.table({
-            "gram": grams.view(np.int64),
             "context": context[sample],
             "suffix": suffix[sample],
             "count": counts,
             "n_grams": np.ones_like(counts),
         }).filter(counts >= min_count)
         summary = pa.table({"count": rare, "n_grams": n_rare})
-        return pa.concat_tables([common, summary], promote_options="default")
+        return pa.concat_tables([common.sort_by("suffix"), summary], promote_options="default")
 
     schema = "shard long, context array<long>, suffix array<long>, n array<long>"
     packets = blocks.map_blocks(docs, count_block, schema, block_bytes=_BLOCK_BYTES)
-    schema = "gram long, context long, suffix long, count long, n_grams long"
+    schema = "context long, suffix long, count long, n_grams long"
     return store(_grouped(packets, "shard", n_shards).applyInArrow(add_up, schema), "n-gram-counts")
 
 
+def _with_gram(counts: DataFrame) -> DataFrame:
+    """``gram``, ``suffix`` and ``count`` of n-grams that are given by their context and suffix."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            halves = (batch[half].to_numpy().view(np.uint64) for half in ("context", "suffix"))
+            grams = pa.array(blocks.combine(*halves).view(np.int64))
+            yield batch.select(["suffix", "count"]).add_column(0, "gram", grams)
+
+    return counts.mapInArrow(hashed, "gram long, suffix long, count long")
+
+
 def _tally(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct grams in order, the index of one occurrence of each, and their summed counts."""
     order = np.argsort(grams)
@@ -302,10 +317,15 @@ def _answers(corpus: DataFrame, order: int, table: DataFrame, n_shards: int) ->
 
     questions = corpus.mapInArrow(ask, "block long, shard long, grams array<long>")
     entries = table.withColumn("shard", _shard_of("gram", n_shards))
-    paired = _grouped(questions, "shard", n_shards).cogroup(_grouped(entries, "shard", n_shards))
     lists = ", ".join(f"{figure} array<{_FIGURES[figure]}>" for figure in figures)
-    replies = store(paired.applyInArrow(answer, f"block long, shard long, {lists}"), "answers")
-    return replies.withColumn("order", F.lit(order))
+
+    def answered(turn: int) -> DataFrame:
+        due = (side.where(F.col("shard") % _TURNS == turn) for side in (questions, entries))
+        asked, known = (_grouped(side, "shard", math.ceil(n_shards / _TURNS)) for side in due)
+        replies = asked.cogroup(known).applyInArrow(answer, f"block long, shard long, {lists}")
+        return store(replies, "answers")
+
+    return append_all(map(answered, range(min(_TURNS, n_shards)))).withColumn("order", F.lit(order))
 
 
 def _evaluated(block: pa.Table, replies: pa.Table, estimates: Estimates) -> pa.Table:

@@ -28,7 +28,7 @@ def grams(text, order):
     return [tuple(padded[max(0, end - order) : end]) for end in range(2, len(padded) + 1)]
 
 
-def textbook(texts, order, min_count=2, k=5):
+def textbook(texts, order, min_count=1, k=5):
     counts = Counter(g[i:] for text in texts for g in grams(text, order) for i in range(len(g)))
     spectrum = Counter((len(gram), count) for gram, count in counts.items())
 
@@ -62,7 +62,7 @@ def textbook(texts, order, min_count=2, k=5):
     return lambda text: sum(math.log10(probability(gram)) for gram in grams(text, order))
 
 
-@pytest.mark.parametrize("order, min_count", [(1, 2), (3, 1)])
+@pytest.mark.parametrize("order, min_count", [(1, 2), (2, 2), (3, 1)])
 def test_scores_equal_the_textbook_over_many_blocks_and_shards(
     spark, monkeypatch, order, min_count
 ):
@@ -75,6 +75,16 @@ def test_scores_equal_the_textbook_over_many_blocks_and_shards(
     assert scores == pytest.approx([expected(text) for text in TEXTS], rel=1e-10)
 
 
+def test_a_bigram_seen_once_keeps_its_discounted_count(spark):
+    counts = Counter(gram for text in TEXTS for gram in grams(text, 2))
+    text = max(TEXTS, key=lambda text: sum(counts[gram] == 1 for gram in grams(text, 2)))
+    model = katz.train(documents(spark, TEXTS))
+    assert model.sizes[1] == model.tables[1].count() == len(counts)
+    ((score,),) = rows(katz.score(documents(spark, [text]), model), "score")
+    assert score == pytest.approx(textbook(TEXTS, 2, min_count=1)(text), rel=1e-10)
+    assert score > textbook(TEXTS, 2, min_count=2)(text) + 1
+
+
 def test_in_a_saved_model_the_continuations_of_a_context_sum_to_one(spark, tmp_path):
     katz.train(documents(spark, TEXTS)).save(TableStore(spark, tmp_path), "bigrams")
     model = katz.KatzModel.load(TableStore(spark, tmp_path), "bigrams")
