@@ -29,8 +29,9 @@ class QualityRules:
     min_words: int = 50
     max_repeat_percent: int = 50
     # A line goes if it is in more of its host's documents than both this number and this share.
+    # With no share, the limit is the same for hosts of every size.
     max_line_documents: int = 4
-    max_line_share: float = 0.002
+    max_line_share: float = 0.0
     # A document is depleted if it loses more than this percentage of its words with those lines.
     max_removed_percent: int = 50
 

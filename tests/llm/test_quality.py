@@ -64,5 +64,15 @@ def test_lines_go_where_their_host_repeats_them(scattered, monkeypatch):
     ]
 
 
+def test_the_line_limit_is_the_same_on_a_small_and_a_large_host(spark):
+    texts = ["in five\nin four"] * 4 + ["in five"]
+    docs = [("small", text) for text in texts] + [("large", text) for text in texts + [""] * 3000]
+    numbered = [(doc_id, *doc) for doc_id, doc in enumerate(docs)]
+    result = assess_quality(table(spark, "doc_id long, source string, text string", numbered))
+    cleaned = [("in four", 1, False)] * 4 + [("", 1, True)]
+    found = by_id(result.where("n_words > 0"), "text n_removed_lines depleted")
+    assert found == dict(enumerate(cleaned * 2))
+
+
 def test_an_empty_table(spark):
     assert rows(assess_quality(documents(spark, []))) == []
