@@ -13,6 +13,9 @@ Each module is one operator, as functions from DataFrames to DataFrames:
 ``personal_data``      personal identifiers, by rules and bootstrapped contexts
 ``quality``            repetition statistics, and lines that a host repeats
 ``katz``               an n-gram language model with Katz backoff
+``conversation_trie``  the prefixes that conversations share, by time-forward processing
+``repeated_bytes``     later occurrences of byte strings, by merged Burrows-Wheeler transforms
+``token_alignment``    the groups and links between the tokens of two tokenizers
 =====================  ==============================================================
 
 Unless its docstring says otherwise, every operator treats awkward input like this:

@@ -137,6 +137,29 @@ def run_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
     return _scrambled(folded)
 
 
+def byte_run_hashes(data: bytes, width: int) -> np.ndarray:
+    """A hash of ``data[i:i + width]`` for every ``i`` that leaves room for it."""
+    covered = min(width, 8)
+    eight_bytes_at = np.ndarray(len(data) - covered + 1, "<u8", data + bytes(8), strides=(1,))
+    hashes = eight_bytes_at & _LOW_BYTES[covered]
+    while covered < width:
+        step = min(covered, width - covered)
+        leading = hashes[:-step] * _ODD
+        leading ^= leading >> np.uint64(23 + covered.bit_length())
+        hashes, covered = np.add(leading, hashes[step:], out=leading), covered + step
+    return _scrambled(hashes)
+
+
+def sliding_min(values: np.ndarray, width: int) -> np.ndarray:
+    """The least of ``values[i:i + width]`` for every ``i`` that leaves room for it."""
+    covered = 1
+    while covered < width:
+        step = min(covered, width - covered)
+        values = np.minimum(values[:-step], values[step:])
+        covered += step
+    return values
+
+
 def combine(first: np.ndarray, second: np.ndarray) -> np.ndarray:
     """A hash of each ordered pair of unsigned 64-bit values."""
     return _scrambled(first * _ODD + second)
@@ -163,6 +186,23 @@ def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     return np.arange(bounds[-1]) + np.repeat(starts - bounds[:-1], lengths)
 
 
+def merged_ranges(pairs: Iterable[tuple[int, int]]) -> list[tuple[int, int]]:
+    """The maximal ranges (start, end) that these cover, in order."""
+    merged = []
+    for start, end in sorted(pairs):
+        if merged and start <= merged[-1][1]:
+            merged[-1] = merged[-1][0], max(merged[-1][1], end)
+        else:
+            merged.append((start, end))
+    return merged
+
+
+def outside(items: Sequence, pairs: Sequence[tuple[int, int]]) -> list[Sequence]:
+    """The slices of ``items`` that :func:`merged_ranges` leave out."""
+    edges = [0, *(edge for pair in pairs for edge in pair), len(items)]
+    return [items[start:end] for start, end in zip(edges[::2], edges[1::2]) if start < end]
+
+
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in order; for hashes, sorting is faster than ``np.unique``."""
     values = np.sort(values)

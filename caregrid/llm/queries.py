@@ -1,8 +1,9 @@
 """Ready-made corpus queries. Each takes a session and a folder of Parquet tables.
 
 The tables are ``documents`` (doc_id, text, source), ``pages`` (page_id, url, html), ``labels``
-(doc_id, toxic) and ``benchmark`` (item_id, text). The queries report on every row, and give
-digests in place of bulky outputs so that runs are easy to compare.
+(doc_id, toxic), ``benchmark`` (item_id, text) and ``conversations`` (conv_id, turn, role, text).
+The queries report on every row, and give digests in place of bulky outputs so that runs are easy
+to compare.
 """
 
 from __future__ import annotations
@@ -10,14 +11,17 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregrid.llm import bpe, katz, personal_data, secret_scan, toxicity
+from caregrid.llm import bpe, katz, personal_data, secret_scan, token_alignment, toxicity
+from caregrid.llm.conversation_trie import numbered_turns, prefix_trie, with_last_turns
 from caregrid.llm.corpus import joined_sha256, read_table
 from caregrid.llm.decontamination import contamination
 from caregrid.llm.html_extraction import extract_main_text
 from caregrid.llm.near_duplicates import Similarity, duplicate_classes
 from caregrid.llm.quality import assess_quality
+from caregrid.llm.repeated_bytes import remove_repeated_bytes
 from caregrid.llm.repeated_passages import remove_repeated_passages
 from caregrid.llm.spans import span_report
+from caregrid.llm.token_spans import TokenizerPair
 
 # Documents fall into five folds by their ids. Each model leaves one out, to be judged on.
 _N_FOLDS = 5
@@ -124,3 +128,30 @@ def language_scores(spark: SparkSession, folder: str, order: int = 2) -> DataFra
         F.col("unigram_score").alias("base_score"),
         "score",
     )
+
+
+def shared_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every node of the conversations' prefix trie, with its last turn and its subtree's totals."""
+    turns = numbered_turns(read_table(spark, folder, "conversations"))
+    return with_last_turns(prefix_trie(turns).nodes, turns)
+
+
+def byte_removals(spark: SparkSession, folder: str) -> DataFrame:
+    """How many bytes each document loses to strings seen before, and a digest of the rest."""
+    return remove_repeated_bytes(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def tokenizer_agreement(
+    spark: SparkSession, folder: str, a_file: str | None = None, b_file: str | None = None
+) -> DataFrame:
+    """How the tokens of two tokenizers line up in each document, and how usual their links are."""
+    docs, pair = read_table(spark, folder, "documents"), TokenizerPair.load(a_file, b_file)
+    return token_alignment.link_scores(token_alignment.align(docs, pair, with_digest=True)).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"
+    )
