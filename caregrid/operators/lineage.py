@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import threading
 import uuid
+from collections.abc import Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -66,20 +67,23 @@ def materialize_and_measure(table: DataFrame, *aggregates: Column) -> tuple[Any,
     return stored, *map(seen.get.get, named)
 
 
-def store(table: DataFrame, purpose: str) -> DataFrame:
+def store(
+    table: DataFrame, purpose: str, partition_by: Sequence[str] = (), **options: object
+) -> DataFrame:
     """Like :func:`materialize`, for large tables: write Parquet and read it back.
 
     The table is compressed and can be read by column. The shuffle files that led to it are freed
     at once, so a job of many steps needs the disk space of its largest step only.
+    ``options`` go to the Parquet writer.
     """
     spark = table.sparkSession
     folder = scratch_folder(spark, purpose)
     with overridden(spark, _FREE_SHUFFLES):
-        table.write.options(**_TABLE_FORMAT).parquet(folder)
+        table.write.options(**_TABLE_FORMAT | options).partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(table.schema).parquet(folder)
 
 
-def store_and_measure(table: DataFrame, purpose: str, aggregate: Column) -> tuple[DataFrame, int]:
+def store_and_measure(table: DataFrame, purpose: str, aggregate: Column) -> tuple[DataFrame, Any]:
     """:func:`store` a table and take a count or sum on the way, without a job for that."""
     seen = Observation()
     stored = store(table.observe(seen, aggregate.alias("measure")), purpose)
