@@ -40,7 +40,7 @@ def map_blocks(
     returned = arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _regrouped(batches, weighed, block_bytes):
+        for block in regrouped(batches, weighed, block_bytes):
             yield from pa.table(work(block), returned).to_batches()
 
     return table.mapInArrow(run, schema)
@@ -51,9 +51,10 @@ def arrow_schema(schema: str) -> pa.Schema:
     return to_arrow_schema(StructType.fromDDL(schema))
 
 
-def _regrouped(
+def regrouped(
     batches: Iterable[pa.RecordBatch], weighed: Sequence[str], block_bytes: int
 ) -> Iterator[pa.Table]:
+    """A task's rows in blocks of about ``block_bytes`` of the weighed columns."""
     pending, room = [], block_bytes
     for batch in batches:
         sizes = sum(pc.binary_length(batch[name]).fill_null(0).to_numpy() for name in weighed)

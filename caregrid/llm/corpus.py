@@ -17,6 +17,7 @@ _BROADCAST_BYTES = 16 * 2**20
 # A Bloom filter has at most so many 64-bit words, and each key sets so many bits in one of them.
 _FILTER_WORDS = 2**20
 _BITS_PER_KEY = 3
+_TASK_BYTES = 8 * 2**20
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -90,8 +91,14 @@ def _filter_cell(keys: Iterable[Column]) -> tuple[Column, Column]:
 
 
 def in_few_files(table: DataFrame) -> DataFrame:
-    """For a table far smaller than the corpus: write two files per core, not one per partition."""
-    return table.coalesce(2 * table.sparkSession.sparkContext.defaultParallelism)
+    """Before a write, merge tasks that have little to do: to one for every 8 MB of the inputs.
+
+    Two tasks for each core always remain, and so do all if the size of an input is unknown.
+    """
+    leaves = table._jdf.queryExecution().analyzed().collectLeaves()
+    n_bytes = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
+    for_bytes = min(n_bytes // _TASK_BYTES + 1, 2**30)
+    return table.coalesce(max(for_bytes, 2 * table.sparkSession.sparkContext.defaultParallelism))
 
 
 def first_by_hash(table: DataFrame, limit: int) -> DataFrame:
