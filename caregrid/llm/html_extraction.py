@@ -1,15 +1,20 @@
 """The main text of web pages, found by consensus among the pages of each host.
 
-A page on its own can mislead: its comments may be longer than its article. But the pages of a
-host share a few templates. So each page votes for the path of its best-scoring container, Spark
-counts the votes per host, and every page is then read again along its host's winning paths.
+A page on its own can mislead: its comments may be longer than its article, and a box inside the
+article may be prose or an advert. But the pages of a host share a few templates. So each page
+votes for the path of its best-scoring container, and lists the parts inside that container. Spark
+counts both by host and path. Every page is then read again along its host's winning paths, without
+the parts that the host's articles repeat.
+
+All limits are per path, so a template is judged alike on a host of any size. Verdicts reach the
+pages by joins on host and path, and no list is ever gathered for a whole host.
 """
 
 from __future__ import annotations
 
-import heapq
 from collections import defaultdict
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -17,93 +22,138 @@ from pyspark.sql import functions as F
 
 from caregrid.functions.columns import or_else
 from caregrid.llm.blocks import Columns, map_blocks
-from caregrid.llm.corpus import attach
-from caregrid.llm.html_page import Container, Page
+from caregrid.llm.corpus import attach, in_few_files
+from caregrid.llm.html_page import Page, fingerprint
 from caregrid.operators.joins import lookup
 from caregrid.operators.lineage import store
+from caregrid.operators.rows import append_all
 
 _HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]*)"
-# How many of its best-scoring containers a page names on its ballot.
-_BALLOT_SIZE = 8
 
 
-def winning_paths(pages: DataFrame, min_votes: int = 2, min_share: float = 0.02) -> DataFrame:
-    """Each ``host`` with its ``paths``, the most reliable first and ties in text order.
+class Quorum(NamedTuple):
+    """How many pages must agree. They must also be half of those on which the path is present."""
 
-    A path wins if at least half of the pages on which it is a candidate vote for it. It also needs
-    ``min_votes`` and ``min_share`` of the host's votes, so no host has more than ``1 / min_share``
-    paths. Pages without a host or without prose do not vote.
+    # Votes for the path of the article, and distinct articles that repeat a part.
+    votes: int = 2
+    repeats: int = 3
+
+
+class Consensus(NamedTuple):
+    """What the pages of each ``host`` agree on. A ``path`` is a hash of all its tags and classes.
+
+    ``winners`` are the paths of articles, with their ``votes`` and ``win_rate``. ``furniture`` are
+    paths inside articles, with the ``content`` that is repeated there.
     """
 
-    def vote(block: pa.Table) -> Columns:
-        return {"host": block["host"], "ballot": list(map(_ballot, block["html"].to_pylist()))}
+    winners: DataFrame
+    furniture: DataFrame
 
-    voters = _with_hosts(pages).where(F.col("host").isNotNull()).select("host", "html")
-    ballots = map_blocks(voters, vote, "host string, ballot array<string>", ["html"])
-    candidates = ballots.select("host", F.posexplode("ballot").alias("place", "path"))
-    votes = F.count_if(F.col("place") == 0)
-    counted = candidates.groupBy("host", "path").agg(
-        votes.alias("votes"), (votes / F.count("*")).alias("win_rate")
-    )
-    tally = store(counted.where(F.col("votes") > 0), "path-votes")
-    turnout = tally.groupBy("host").agg(F.sum("votes").alias("turnout"))
-    needed = F.greatest(F.lit(min_votes), min_share * F.col("turnout"))
-    wins = (F.col("votes") >= needed) & (F.col("win_rate") >= 0.5)
-    ranked = F.sort_array(F.collect_list(F.struct(-F.col("win_rate"), -F.col("votes"), "path")))
-    winners = lookup(tally, turnout, "host").where(wins)
-    return winners.groupBy("host").agg(ranked["path"].alias("paths"))
 
+def host_consensus(pages: DataFrame, quorum: Quorum = Quorum()) -> Consensus:
+    """Count the votes of these pages. Those without a host or without prose do not vote."""
+    return _counted(_ballots(_with_hosts(pages)), quorum)
 
-def extract_main_text(pages: DataFrame, paths: DataFrame | None = None) -> DataFrame:
+
+def extract_main_text(
+    pages: DataFrame, consensus: Consensus | None = None, quorum: Quorum = Quorum()
+) -> DataFrame:
     """``page_id``, ``url`` and the ``text`` of every row's ``html``, repeated rows included.
 
     The text is the article without menus, headers, footers, sidebars, notices, adverts, forms and
     comments. Character references are decoded and all white space becomes single spaces. It is
-    empty if the html is null or has no prose. ``path`` tells where it was found.
+    empty if the html is null or has no prose. ``path`` spells out where it was found.
 
-    ``paths`` are :func:`winning_paths`, by default those of these pages. A page that has none of
-    its host's paths, or no host, keeps its own best container, and ``by_consensus`` is false. So
-    does one whose markup declares its article, where the host's path leads to nothing declared.
+    The ``consensus`` is by default that of these pages. Of the winning paths on a page, the highest
+    win rate counts, then the most votes, and on a tie the page's own order. A page that has none of
+    them, or no host, keeps its own best container, and ``by_consensus`` is false. So does one whose
+    markup declares its article, where the host's paths lead to nothing declared.
     """
 
     def extract(block: pa.Table) -> Columns:
-        found = map(_extracted, block["html"].to_pylist(), block["paths"].to_pylist())
+        found = map(_extracted, *block.select(["html", "paths", "furniture"]).to_pydict().values())
         columns = dict(zip(("text", "path", "by_consensus"), zip(*found)))
         return {"page_id": block["page_id"], "url": block["url"], **columns}
 
-    guided = attach(_with_hosts(pages), winning_paths(pages) if paths is None else paths, "host")
+    pages = _with_hosts(pages)
+    ballots = _ballots(pages)
+    verdicts = _verdicts(ballots, consensus or _counted(ballots, quorum))
     schema = "page_id long, url string, text string, path string, by_consensus boolean"
-    return map_blocks(guided, extract, schema, ["html"])
+    return map_blocks(attach(pages, verdicts, ["host", "page"]), extract, schema, ["html"])
 
 
 def _with_hosts(pages: DataFrame) -> DataFrame:
     url = F.col("url").cast("string")
-    host = F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit(""))
+    host = F.nullif(F.lower(F.regexp_extract(url, _HOST, 1)), F.lit("")).alias("host")
     markup = or_else("html", "").alias("html")
-    return pages.select(F.col("page_id").cast("long"), url, host.alias("host"), markup)
+    page = F.xxhash64("html").alias("page")
+    return pages.select(F.col("page_id").cast("long"), url, host, page, markup)
+
 
+def _ballots(pages: DataFrame) -> DataFrame:
+    """Each page's ``paths``, best first, and a hash of its ``article`` with the ``parts`` of it."""
 
-def _ballot(markup: str) -> list[str]:
-    """The page's candidate paths; the first gets its vote."""
-    best = heapq.nlargest(_BALLOT_SIZE, Page(markup).containers, key=lambda found: found.score)
-    return list(dict.fromkeys(container.path for container in best if container.score > 0))
+    def ballot(markup: str) -> tuple[list[int], int | None, list[tuple[int, int]]]:
+        page = Page(markup)
+        article = page.own_article()
+        digest = fingerprint(page.text_of(article)) if article else None
+        return page.ranked_paths(), digest, list(set(page.parts_of(article).values()))
+
+    def vote(block: pa.Table) -> Columns:
+        cast = zip(("paths", "article", "parts"), zip(*map(ballot, block["html"].to_pylist())))
+        return {"host": block["host"], "page": block["page"], **dict(cast)}
+
+    voters = pages.where(F.col("host").isNotNull()).select("host", "page", "html")
+    choices = "paths array<long>, article long, parts array<struct<path: long, content: long>>"
+    return store(map_blocks(voters, vote, f"host string, page long, {choices}", ["html"]), "votes")
+
+
+def _counted(ballots: DataFrame, quorum: Quorum) -> Consensus:
+    cast = ballots.dropna(subset="article")
+    votes = F.count_if(F.col("place") == 0)
+    candidates = cast.select("host", F.posexplode("paths").alias("place", "path"))
+    tally = candidates.groupBy("host", "path").agg(
+        votes.alias("votes"), (votes / F.count("*")).alias("win_rate")
+    )
+    winners = tally.where((F.col("votes") >= quorum.votes) & (F.col("win_rate") >= 0.5))
+
+    parts = cast.select("host", "article", F.inline("parts"))
+    n_articles = F.count_distinct("article")
+    repeats = parts.groupBy("host", "path", "content").agg(n_articles.alias("repeats"))
+    turnout = parts.groupBy("host", "path").agg(n_articles.alias("turnout"))
+    repeated = lookup(repeats.where(F.col("repeats") >= quorum.repeats), turnout, ["host", "path"])
+    return Consensus(winners, repeated.where("2 * repeats >= turnout").drop("turnout"))
+
+
+def _verdicts(ballots: DataFrame, consensus: Consensus) -> DataFrame:
+    """For each page, its own winning ``paths`` in order of preference, and its ``furniture``."""
+    candidates = ballots.select("host", "page", F.posexplode("paths").alias("place", "path"))
+    parts = ballots.select("host", "page", F.inline("parts"))
+    preference = F.struct(-F.col("win_rate"), -F.col("votes"), "place", "path").alias("choice")
+    won = lookup(candidates, consensus.winners, ["host", "path"], "inner")
+    repeated = lookup(parts, consensus.furniture, ["host", "path", "content"], "left_semi")
+    found = append_all([
+        won.select("host", "page", preference),
+        repeated.select("host", "page", F.struct("path", "content").alias("part")),
+    ])
+    return found.groupBy("host", "page").agg(
+        F.sort_array(F.collect_set("choice"))["path"].alias("paths"),
+        F.collect_set("part").alias("furniture"),
+    )
 
 
-def _extracted(markup: str, paths: Sequence[str] | None) -> tuple[str, str | None, bool]:
+def _extracted(
+    markup: str, paths: Sequence[int] | None, furniture: Sequence[dict] | None
+) -> tuple[str, str | None, bool]:
     page = Page(markup)
-    own, by_path = page.best(), defaultdict(list)
-    for container in page.containers if paths else ():
-        if container.is_declared or not (own and own.is_declared):
-            by_path[container.path].append(container)
-    for path in paths or ():
-        if path in by_path:
-            return page.text_of(_parts_of_article(by_path[path])), path, True
-    return (page.text_of([own]), own.path, False) if own else ("", None, False)
-
-
-def _parts_of_article(matches: Sequence[Container]) -> Sequence[Container]:
-    """Sections and like-named containers continue each other; anonymous ones are just rivals."""
-    step = matches[0].step
-    if step == "section" or ("." in step and "#" not in step):
-        return matches
-    return [max(matches, key=lambda container: container.score)]
+    article, by_path = page.own_article(), defaultdict(list)
+    is_declared = any(box.is_declared for box in article)
+    for box in page.boxes:
+        if box.is_declared or not is_declared:
+            by_path[box.path].append(box)
+    winner = next((path for path in paths or () if path in by_path), None)
+    if winner is not None:
+        article = page.article_among(by_path[winner])
+    repeated = {(part["path"], part["content"]) for part in furniture or ()}
+    steps = article[0].steps if article else None
+    return page.text_of(article, repeated), steps, winner is not None

@@ -1,13 +1,21 @@
-"""One web page as containers and blocks of text, read as forgivingly as a browser would."""
+"""One web page as containers and blocks of text, read as forgivingly as a browser would.
+
+Only a tag, a role or hiding removes an element outright. The words of a class or id are weaker
+evidence, since a section may well be called 'side-effects'. They weigh on which container the page
+takes for its article. Inside it, they remove an element only together with its shape or place, or
+when the pages of its host agree.
+"""
 
 from __future__ import annotations
 
 import html
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 
+import xxhash
+
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+"""
 # Comments, declarations and elements whose content is not prose are skipped whole.
 _MARKUP = re.compile(
@@ -44,29 +52,56 @@ _FURNITURE_WORDS = re.compile(
     r"|cookies?|consent|gdpr|notices?|alert|popup|modal|paywall|newsletter|subscribe|signup|login"
     r"|nav|navbar|navigation|(top|main|sub|side)(nav|menu|bar)|menu|breadcrumbs?|pagination|pager"
     r"|masthead|footer|foot|copyright|aside|side|widgets?|related|recommended|share|sharing|social"
-    r"|comments?|commentlist|replies|reply|respond|discussion|disqus"
+    r"|comments?|commentlist|replies|reply|respond|disqus"
+)
+# Words that add nothing to what a name says of an element.
+_FILLER_WORDS = re.compile(
+    r"[0-9]+|js|area|bar|block|box|buttons?|container|form|inner|items?|links|list|panel|section"
+    r"|slot|thread|wrap|wrapper|top|bottom|left|right|site|page|user|reader|posts|articles|stories"
 )
+# Tags that say nothing of prose, and blocks that can be taken out without leaving a gap in it.
+_BARE_BOXES = {"div", "ins", "center"}
+_STANDING_ALONE = _CONTAINERS - {"td"} | {"p", "blockquote", "address"}
+_HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 _CONTENT_WORDS = set("article content entry main post story text body".split())
 # A class such as 'has-sidebar' describes the layout and not the element itself.
 _LAYOUT_CLASS = re.compile(r"(?:^|[-_])(?:has|with|without|no|tag|category)[-_]")
 
-# How far an element's markup lets its text count as content.
-_FURNITURE, _SUSPECT, _PLAIN = 0.0, 0.02, 1.0
+# How far an element's markup lets its text count towards the article.
+_FURNITURE, _SUSPECT, _HINTED, _PLAIN = 0.0, 0.02, 0.5, 1.0
 # The share of a container's text that counts for the container around it.
 _DECAY = 0.6
 _BONUS = {"article": 4.0, "headline": 1.75, "content": 1.25}
-_PATH_STEPS = 8
+# The content of a suspect part, which is furniture wherever it recurs, whatever it says.
+_ANY_CONTENT = 0
+
+
+def fingerprint(text: str, seed: int = 0) -> int:
+    """A hash that fits a signed 64-bit column."""
+    return xxhash.xxh3_64_intdigest(text.encode(), seed) >> 1
 
 
 @dataclass(slots=True, eq=False)
 class Container:
-    """An element that may hold the article, or that is to be left out of it."""
+    """An element that may hold the article, or be a part of it that is to be left out."""
 
     parent: Container | None
+    tag: str
     step: str
+    # A hash of the steps from the root down to here: tags and classes, without positions.
+    path: int = 0
     trust: float = _PLAIN
     bonus: float = 1.0
+    # Whether its tag, its role or its being hidden says that it is no part of an article.
+    is_furniture: bool = False
+    # Whether several words of one name say so, as in 'cookie-notice'.
+    has_telling_name: bool = False
     has_headline: bool = False
+    # The level of its highest heading, at any depth; 7 if it has none.
+    top_heading: int = 7
+    # The range of the page's pieces of text that lie inside it.
+    start: int = 0
+    end: int = 0
     chars: int = 0
     link_chars: int = 0
     links: int = 0
@@ -74,31 +109,43 @@ class Container:
     score: float = 0.0
 
     @property
-    def path(self) -> str:
-        """The innermost tags and classes down to this element, without ids or positions."""
+    def steps(self) -> str:
+        """The path, spelt out."""
         steps, node = [], self
-        while node.parent and len(steps) < _PATH_STEPS:
+        while node.parent:
             steps.append(node.step)
             node = node.parent
         return ">".join(reversed(steps))
 
+    @property
+    def is_box(self) -> bool:
+        """Whether it could hold an article."""
+        return self.tag in _CONTAINERS or not self.parent
+
     @property
     def is_declared(self) -> bool:
         """Whether its tag, its class or a headline marks it as the article."""
         return self.bonus > 1 or self.has_headline
 
     @property
-    def is_furniture(self) -> bool:
-        """Whether it is marked as such, or is a list of links."""
-        return self.trust < _PLAIN or (self.links >= 3 and self.link_chars > 0.8 * self.chars)
+    def is_suspect(self) -> bool:
+        """Whether it has a whole name of furniture, or is an article that lacks the headline."""
+        return self.trust <= _SUSPECT
+
+    @property
+    def is_link_list(self) -> bool:
+        """Whether it is little else than links, as menus are, but also lists of references."""
+        return self.links >= 3 and self.link_chars > 0.8 * self.chars
 
 
 class Page:
-    """A parsed page whose ``containers`` are scored by how much prose they hold directly."""
+    """A parsed page whose ``boxes`` are scored by how much prose they hold directly."""
 
     def __init__(self, markup: str) -> None:
-        self.containers = [Container(None, "")]
+        self.containers = [Container(None, "", "")]
         self._pieces: list[tuple[Container | None, str]] = []
+        # The numbers of the pieces that are neither blank nor in a link, and if they are headings.
+        self._prose: dict[int, bool] = {}
         # For each open element: its tag, its container, and the depth of the block it lies in.
         self._open = [("", self.containers[0], 0)]
         self._depths: dict[str, list[int]] = defaultdict(list)
@@ -114,21 +161,99 @@ class Page:
             elif tag:
                 self._start(tag.lower(), attributes)
         self._text(markup[done:])
+        self._close_from(1)
+        self._demote_rival_articles()
         self._score()
+        self.boxes = [container for container in self.containers if container.is_box]
 
-    def best(self) -> Container | None:
-        """The container with the highest score, the first of equals; none without any prose."""
-        best = max(self.containers, key=lambda container: container.score)
-        return best if best.score > 0 else None
+    def ranked_paths(self) -> list[int]:
+        """The distinct paths of all boxes, by falling score and then in page order."""
+        ranked = sorted(self.boxes, key=lambda box: -box.score)
+        return list(dict.fromkeys(box.path for box in ranked))
 
-    def text_of(self, chosen: Sequence[Container]) -> str:
-        """The text of these containers in page order, without the furniture inside them."""
-        included = set(chosen)
-        for container in self.containers:
-            if container.parent in included and not container.is_furniture:
-                included.add(container)
-        kept = (text for holder, text in self._pieces if holder is None or holder in included)
-        return " ".join("".join(kept).split())
+    def own_article(self) -> list[Container]:
+        """The boxes that this page alone takes for its article; none if it has no prose."""
+        best = max(self.boxes, key=lambda box: box.score)
+        alike = [box for box in self.boxes if box.path == best.path]
+        return self.article_among(alike) if best.score > 0 else []
+
+    @staticmethod
+    def article_among(alike: Sequence[Container]) -> list[Container]:
+        """Of boxes with one path, sections and named ones continue each other; others compete."""
+        best = max(alike, key=lambda box: box.score)
+        if best.step == "section" or ("." in best.step and "#" not in best.step):
+            return [box for box in alike if box.is_suspect <= best.is_suspect]
+        return [best]
+
+    def parts_of(self, article: Sequence[Container]) -> dict[Container, tuple[int, int]]:
+        """The path and a hash of the content of each element inside that could be furniture."""
+        inside = self._inside(article)
+        contents = dict.fromkeys(inside, 0)
+        for holder, text in self._pieces if inside else ():
+            if holder in contents and not text.isspace():
+                contents[holder] = fingerprint(" ".join(text.split()), contents[holder])
+        for part in reversed(inside):
+            if contents[part] and part.parent in contents:
+                contents[part.parent] = fingerprint(str(contents[part]), contents[part.parent])
+        return {
+            part: (part.path, _ANY_CONTENT if part.is_suspect else contents[part])
+            for part in inside
+            if contents[part] and (part.is_suspect or part.tag in _STANDING_ALONE)
+        }
+
+    def text_of(
+        self, article: Sequence[Container], repeated: Collection[tuple[int, int]] = ()
+    ) -> str:
+        """The text of these boxes in page order, without the furniture inside them.
+
+        ``repeated`` are the :meth:`parts_of` it that the host takes for furniture. Where repeated
+        text is most of the article, the page is a version of another, and keeps that text.
+        """
+
+        def without(unwanted: set[Container]) -> str:
+            included = {None, *article, *self._inside(article, unwanted)}
+            return " ".join("".join(t for holder, t in self._pieces if holder in included).split())
+
+        parts = self.parts_of(article) if repeated else {}
+        agreed = {part for part, key in parts.items() if key in repeated}
+        evident = self._evident_furniture(article)
+        evident.update(part for part in agreed if part.is_suspect or part.is_link_list)
+        fuller = without(evident)
+        leaner = without(evident | agreed) if agreed - evident else fuller
+        return leaner if 2 * len(leaner) >= len(fuller) else fuller
+
+    def _inside(
+        self, article: Sequence[Container], unwanted: Collection[Container] = ()
+    ) -> list[Container]:
+        reached, inside = set(article), []
+        for part in self.containers:
+            if part.parent in reached and not part.is_furniture and part not in unwanted:
+                reached.add(part)
+                inside.append(part)
+        return inside
+
+    def _evident_furniture(self, article: Sequence[Container]) -> set[Container]:
+        """The parts that a page can tell by itself, because two signs point the same way.
+
+        A suspect goes if it is a bare box, lies in another suspect, stands outside the other prose
+        or has a telling name. A list of links goes if its name hints at furniture, if it comes
+        before all prose, or if it comes after it in a container that is not declared the article.
+        """
+        inside = self._inside(article)
+        doubtful = {part for part in inside if part.is_suspect or part.is_link_list}
+        plain = {*article, *self._inside(article, doubtful)}
+        prose = [n for n in self._prose if self._pieces[n][0] in plain] if doubtful else []
+        if all(self._prose[number] for number in prose):
+            return set()
+
+        def is_evident(part: Container) -> bool:
+            leads, trails = part.end <= prose[0], part.start > prose[-1]
+            if part.is_link_list:
+                return part.trust < _PLAIN or leads or (trails and not article[0].is_declared)
+            is_apart = leads or trails or part.tag in _BARE_BOXES or part.parent in doubtful
+            return is_apart or part.has_telling_name
+
+        return set(filter(is_evident, doubtful))
 
     def _start(self, tag: str, attributes: str) -> None:
         is_block = tag in _PARAGRAPHS or tag in _CONTAINERS
@@ -141,13 +266,19 @@ class Page:
                 self._close_from(self._open[-1][2])
         elif tag == "a":
             self._end("a")
+        is_link = tag == "a" and "href" in _attribute_values(attributes)
+        if tag == "a" and not is_link:
+            return
 
         _, container, block_depth = self._open[-1]
         if tag in _CONTAINERS or tag in _FURNITURE_TAGS or attributes:
-            element = _described(container, tag, attributes, bool(self._depths["article"]))
-            if tag in _CONTAINERS or element.trust < _PLAIN:
+            in_code = bool(self._depths["pre"] or self._depths["code"])
+            element = _described(container, tag, attributes, bool(self._depths["article"]), in_code)
+            if element.is_box or element.is_suspect or tag in _STANDING_ALONE:
+                element.path = fingerprint(element.step, container.path)
+                element.start = len(self._pieces)
                 self.containers.append(container := element)
-        container.links += tag == "a"
+        container.links += is_link
         container.has_headline |= tag == "h1"
         self._depths[tag].append(len(self._open))
         self._open.append((tag, container, len(self._open) if is_block else block_depth))
@@ -163,7 +294,9 @@ class Page:
 
     def _close_from(self, depth: int) -> None:
         while len(self._open) > depth:
-            self._depths[self._open.pop()[0]].pop()
+            tag, container, _ = self._open.pop()
+            self._depths[tag].pop()
+            container.end = len(self._pieces)
 
     def _text(self, text: str) -> None:
         if "&" in text:
@@ -174,44 +307,91 @@ class Page:
         container.chars += chars
         if self._depths["a"]:
             container.link_chars += chars
-        else:
+        elif chars:
             container.prose += chars
+            block = self._open[self._open[-1][2]][0]
+            self._prose[len(self._pieces) - 1] = block in _HEADINGS
+            if block in _HEADINGS:
+                container.top_heading = min(container.top_heading, int(block[1]))
+
+    def _demote_rival_articles(self) -> None:
+        """Beside or inside the story, an ``<article>`` without a headline is a comment or teaser.
+
+        The story has the page's headline or, if no article has that, comes first with a heading.
+        """
+        for container in reversed(self.containers[1:]):
+            if container.trust > _FURNITURE:
+                parent = container.parent
+                parent.top_heading = min(parent.top_heading, container.top_heading)
+        articles = [container for container in self.containers if container.tag == "article"]
+        levels = [article.top_heading for article in articles]
+        needed = 1 if 1 in levels else 6 if levels and levels[0] <= 6 else 7
+        for article in articles:
+            if article.top_heading > (1 if article.parent.is_suspect else needed):
+                article.trust = min(article.trust, _SUSPECT)
 
     def _score(self) -> None:
         for container in reversed(self.containers[1:]):
-            if not container.is_furniture:
-                container.parent.prose += _DECAY * container.prose
+            if not (container.is_suspect or container.is_link_list):
+                container.parent.prose += (_DECAY if container.is_box else 1) * container.prose
                 container.parent.chars += container.chars
                 container.parent.link_chars += container.link_chars
                 container.parent.links += container.links
         trust = {None: _PLAIN}
         for container in self.containers:
             trust[container] = trust[container.parent] * container.trust
+            # A hint in the name of what holds the headline is about the layout around the story.
+            if container.trust == _HINTED and container.top_heading == 1:
+                trust[container] = trust[container.parent]
             headline = _BONUS["headline"] if container.has_headline else 1
             container.score = container.prose * trust[container] * container.bonus * headline
 
 
-def _described(parent: Container, tag: str, attributes: str, in_article: bool) -> Container:
+def _attribute_values(attributes: str) -> dict[str, str]:
     found = _ATTRIBUTE.findall(attributes)
-    values = {name.lower(): "".join(value) for name, *value in reversed(found)}
-    classes = [] if tag in ("html", "body") else values.get("class", "").split()
-    names = [name for name in (*classes, values.get("id", "")) if not _LAYOUT_CLASS.search(name)]
-    words = {word.lower() for word in re.findall("[A-Z]?[a-z0-9]+|[A-Z]+", " ".join(names))}
+    return {name.lower(): "".join(value) for name, *value in reversed(found)}
+
+
+def _words_of(name: str) -> set[str]:
+    return {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+|[0-9]+", name)}
+
+
+def _is_furniture_name(name: str) -> bool:
+    """Such as 'ad', 'cookieNotice' or 'share-bar', but not 'market-share'."""
+    telling = [word for word in _words_of(name) if not _FILLER_WORDS.fullmatch(word)]
+    return bool(telling) and all(map(_FURNITURE_WORDS.fullmatch, telling))
+
+
+def _described(
+    parent: Container, tag: str, attributes: str, in_article: bool, in_code: bool
+) -> Container:
+    if tag in ("html", "body"):
+        return Container(parent, tag, tag)
+    values = _attribute_values(attributes)
+    # The classes of highlighted code name its syntax, such as its comments.
+    classes = [] if in_code else values.get("class", "").split()
+    classes, own_id = [c for c in classes if not _LAYOUT_CLASS.search(c)], values.get("id", "")
+    words = _words_of(" ".join([*classes, own_id]))
     role = values.get("role", "").lower()
     style = values.get("style", "").replace(" ", "").lower()
 
-    kinds = {re.sub("[0-9]{3,}", "#", name) for name in classes if name in names}
-    element = Container(parent, ".".join([tag, *sorted(kinds)]))
+    names = [*classes, own_id] if _is_furniture_name(own_id) else classes
+    kinds = {re.sub("[0-9]{3,}", "#", name) for name in names}
+    element = Container(parent, tag, ".".join([tag, *sorted(kinds)]))
     hidden = "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in style
-    if tag in ("html", "body"):
-        return element
+    heads_site = "header" in (tag, *words) and not (in_article or words & _CONTENT_WORDS - {"main"})
     if hidden or tag in _FURNITURE_TAGS or role in _FURNITURE_ROLES:
-        element.trust = _FURNITURE
-    elif tag == "form" or (tag != "main" and any(map(_FURNITURE_WORDS.fullmatch, words))):
-        element.trust = _SUSPECT
-    elif "header" in (tag, *words) and not (in_article or words & (_CONTENT_WORDS - {"main"})):
-        element.trust = _SUSPECT
-    elif tag == "article" or values.get("itemprop") == "articleBody":
+        element.trust, element.is_furniture = _FURNITURE, True
+    elif tag == "form" or heads_site:
+        element.trust, element.is_furniture = _SUSPECT, tag in ("form", "header")
+    elif tag != "main" and any(map(_is_furniture_name, names)):
+        spelt = (re.sub("[0-9]", "", name) for name in filter(_is_furniture_name, names))
+        element.trust, element.has_telling_name = _SUSPECT, max(map(len, map(_words_of, spelt))) > 1
+    elif tag != "main" and any(map(_FURNITURE_WORDS.fullmatch, words)):
+        element.trust = _HINTED
+    if element.is_suspect:
+        return element
+    if tag == "article" or values.get("itemprop") == "articleBody":
         element.bonus = _BONUS["article"]
     elif "main" in (tag, role) or words & _CONTENT_WORDS:
         element.bonus = _BONUS["content"]

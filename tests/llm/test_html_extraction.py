@@ -1,13 +1,15 @@
 """The main text of made-up pages, some of them broken on purpose."""
 
 import html
+import random
 import re
+from collections import Counter
 
 import pytest
 
 from caregrid.llm import queries
 from caregrid.llm.corpus import read_table
-from caregrid.llm.html_extraction import extract_main_text, winning_paths
+from caregrid.llm.html_extraction import extract_main_text, host_consensus
 from caregrid.llm.html_page import Page
 from tests.llm.support import with_clashes
 from tests.support import rows, table
@@ -19,14 +21,14 @@ LINKS = "".join(f"<li><a href='/{n}'>Link {n}</a>" for n in range(4))
 
 def alone(markup):
     page = Page(markup)
-    return page.text_of([page.best()])
+    return page.text_of(page.own_article())
 
 
 @pytest.mark.parametrize(
     "furniture",
     [
         f"<nav>{NOISE}</nav>", f"<aside><p>{NOISE}</aside>", f"<footer>{NOISE}</footer>",
-        f"<form><label>{NOISE}</label><input></form>", f"<ul>{LINKS}</ul>",
+        f"<form><label>{NOISE}</label><input></form>", f'<ul class="more-nav">{LINKS}</ul>',
         f'<div class="box ad">{NOISE}</div>', f"<div id=cookieNotice><p>{NOISE}</div>",
         f'<section class="comments"><article>{NOISE}</article></section>',
         f'<p class="share-bar">{NOISE}</p>', f'<span style="display: none">{NOISE}</span>',
@@ -56,6 +58,43 @@ def test_markup_and_references(markup, text):
     assert alone(markup) == text
 
 
+@pytest.mark.parametrize(
+    "inner",
+    [
+        '<section id="side-effects"><p>Kept text.</section>',
+        '<h2 id="related-work">Kept text.</h2>',
+        '<section id="discussion"><p>Kept text.</section>',
+        '<p class="market-share">Kept text.</p>',
+        '<div class="social-history">Kept text.</div>', '<a name="top">Kept <b>text.</b>',
+        '<pre><code><span class="comment">Kept</span> text.</code></pre>',
+        '<ol><li><a href="/a">Kept</a><li><a href="/b">text</a><a href="/c">.</a></ol>',
+    ],
+)
+@pytest.mark.parametrize("after", ["", "<p>End."])
+def test_no_name_alone_removes_prose_and_references_stay(inner, after):
+    page = f"<body><article><h1>Title</h1><p>Start.</p>{inner}{after}</article><p>Imprint"
+    assert alone(page) == f"Title Start. Kept text. {after[3:]}".strip()
+
+
+@pytest.mark.parametrize(
+    "markup",
+    [
+        '<article class="post comments-open">{}</article>',
+        '<div class="content-sidebar-wrap"><article>{}</article></div>',
+        '<a name="top"><article>{}</article>',
+        f"<article>{{}}</article><article><p>{NOISE * 3}</article>",
+        f"<article class=post>{{}}</article><article class=post><p>{NOISE}</article>",
+        f"<article>{{}}<article><p>{NOISE}</article></article>",
+        f"<div><ul>{LINKS}</ul>{{}}</div>",
+    ],
+)
+@pytest.mark.parametrize("heading", ["h1", "h2"])
+def test_the_story_wins_over_what_surrounds_it(markup, heading):
+    story = f"<{heading}>Title</{heading}><p>The story, which is told in one short sentence.</p>"
+    page = f"<body>{markup.format(story)}<div>Imprint of the site</div>"
+    assert alone(page) == "Title The story, which is told in one short sentence."
+
+
 def test_hostile_markup_takes_linear_time():
     assert alone(
         "<div>" * 30_000 + "<b>" * 30_000 + "deep" + "</i>" * 30_000 + "<a " * 30_000
@@ -91,10 +130,64 @@ def test_the_host_outvotes_a_misleading_page(scattered):
     ]
 
 
-def test_a_path_that_always_wins_outranks_one_with_more_votes(spark):
-    common, rarer = "<div>Story</div>", f"<div>Imprint</div><section>{NOISE}</section>"
-    pages = [(n, "//a.example", markup) for n, markup in enumerate([common] * 5 + [rarer] * 2)]
-    assert rows(winning_paths(table(spark, PAGES, pages))) == [("a.example", ["section", "div"])]
+def test_paths_go_by_win_rate_then_votes_and_on_a_tie_by_the_page(spark):
+    def page(**boxes):
+        return "".join(f"<div class={name}>{text}</div>" for name, text in boxes.items())
+
+    voters = [page(a="Story")] * 5 + [page(a="x", b=NOISE)] * 2 + [page(c="Story")] * 3
+    voters += [page(d="Story")] * 3
+    consensus = host_consensus(table(spark, PAGES, [(0, "//a.example", v) for v in voters]))
+    judged = [page(a=NOISE, b="b"), page(b=NOISE, c="c"), page(c="c", d="dd"), page(d="d", c="c")]
+    pages = table(spark, PAGES, [(n, "//a.example", markup) for n, markup in enumerate(judged)])
+    found = rows(extract_main_text(pages, consensus), "page_id text")
+    assert found == list(enumerate(["b", "c", "dd", "d"]))
+
+
+def test_votes_equal_a_plain_count_and_a_template_wins_on_a_host_of_any_size(scattered):
+    rng = random.Random(1)
+
+    def deep(story, replies):
+        """Both boxes end in the same twelve steps, and ten others outscore a short story."""
+        inner = "<div>" * 12 + "{}" + "</div>" * 12
+        others = "".join(f"<div><div><div class=n{n}>{'y' * 30}" + "</div>" * 3 for n in range(10))
+        boxes = f"<div class=x1>{inner}</div><div class=x2>{inner}</div>"
+        return boxes.format(story, replies) + others
+
+    def usual(n):
+        return f"<div class=t{n % 3}>{NOISE}{n}</div><div>{'z' * rng.randrange(180)}</div>"
+
+    rare = [deep(f"{NOISE}{n}", "Hm.") for n in range(10)] + [deep("Short.", NOISE)]
+    hosts = {f"h{size}": rare + list(map(usual, range(size))) for size in (100, 1000)}
+    given = [(n, f"//{host}", markup) for host in hosts for n, markup in enumerate(hosts[host])]
+    pages = table(scattered, PAGES, given)
+
+    ballots = [(host, Page(markup).ranked_paths()) for host in hosts for markup in hosts[host]]
+    votes = Counter((host, paths[0]) for host, paths in ballots)
+    present = Counter((host, path) for host, paths in ballots for path in paths)
+    tally = [(*key, n, n / present[key]) for key, n in votes.items()]
+    expected = [row for row in tally if row[2] >= 2 and row[3] >= 0.5]
+    assert len(expected) == 8 and rows(host_consensus(pages).winners) == sorted(expected)
+    assert rows(extract_main_text(pages).where("page_id = 10"), "text") == [("Short.",)] * 2
+
+
+def test_parts_that_a_host_repeats_go_and_its_varying_sections_stay(spark):
+    def page(n):
+        return (
+            f"<article><h1>Story {n}</h1><p>{NOISE}<p class=notice>Offer {n}</p>"
+            f"<section id=side-effects><p>Effect {n}</section><table><td>Yes<td>{n}</table>"
+            f"<div class=bio>About <b>us</b></div><ul>{LINKS}</ul></article>"
+        )
+
+    def version(n):
+        return f"<article><h1>Version {n}</h1><section>{NOISE}</section></article>"
+
+    given = [(n, "//many.example", page(n)) for n in range(3)]
+    given += [(3, "//copies.example", page(0))] * 3
+    given += [(4 + n, "//versions.example", version(n)) for n in range(3)]
+    found = dict(rows(extract_main_text(table(spark, PAGES, given)), "page_id text"))
+    assert found[2] == f"Story 2 {NOISE}Effect 2 Yes 2"
+    assert found[3] == f"Story 0 {NOISE}Offer 0 Effect 0 Yes 0 About us Link 0 Link 1 Link 2 Link 3"
+    assert found[4] == f"Version 0 {NOISE}".strip()
 
 
 def test_sample_pages_give_exactly_their_article(spark, small_tables):
