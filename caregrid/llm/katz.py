@@ -3,7 +3,8 @@
 A seen n-gram gets its relative frequency, with small counts discounted by Good-Turing. What the
 discounts leave over goes to the unseen continuations of the context, in proportion to the next
 lower order and scaled by a backoff weight that makes each distribution sum to exactly one. What
-is left over at the lowest order is the probability of an unknown word.
+is left over at the lowest order is shared among all unknown words, by how plausibly they are spelt.
+So the vocabulary is open, and a text of random strings is very unlikely.
 
 The model is one stored table per order. It grows with the corpus and is never broadcast. To
 score, each block of documents asks the shards of those tables for its distinct n-grams, and then
@@ -28,14 +29,13 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from caregrid.functions.numbers import total
-from caregrid.llm import blocks
+from caregrid.llm import blocks, spelling_model
 from caregrid.llm.corpus import texts
 from caregrid.operators.joins import lookup
 from caregrid.operators.lineage import store, store_and_measure
 from caregrid.operators.rows import append_all
 from caregrid.sources.store import TableStore
 
-_SPELLING = blocks.spelling(fold_case=True)
 _END = np.uint64(1)
 _BLOCK_BYTES = 6 * 2**20
 _SHARD_ENTRIES = 1_000_000
@@ -49,11 +49,14 @@ class Estimates(NamedTuple):
 
     n_tokens: int
     n_words: int
-    # What the counts of single words are divided by, and the probability of an unknown word.
+    # What the counts of single words are divided by, and the probability of all unknown words.
     word_total: int
     unknown: float
     # For each order, the factor for counts of 0, 1, 2 and so on; the last is for all higher ones.
     discounts: Sequence[Sequence[float]]
+    # The counts behind the spelling model, and the probability that it gives to the known words.
+    byte_pairs: Sequence[int]
+    known_spellings: float
 
 
 @dataclass(frozen=True)
@@ -93,10 +96,14 @@ def train(
 
     Every n-gram that was seen keeps its discounted count. A ``min_count`` above 1 gives a smaller,
     less exact model: rarer n-grams of two or more words are left to the backoff, though they still
-    count in the discounts. A null or empty text is just an end mark. Without any rows, every token
-    is the unknown word, which then has probability 1.
+    count in the discounts. A null or empty text is just an end mark. Without any rows, a text is
+    scored by the spelling of its words alone.
     """
-    counts = [_counts(texts(docs), n, min_count if n > 1 else 1) for n in range(1, order + 1)]
+    docs = texts(docs)
+    byte_pairs = spelling_model.byte_pair_counts(docs)
+    n_shards = max(math.ceil(sum(byte_pairs) / _BLOCK_BYTES), 1)
+    counts = [_counts(docs, 1, 1, n_shards, spelling_model.chain(byte_pairs))]
+    counts += (_counts(docs, n, min_count, n_shards) for n in range(2, order + 1))
     capped = F.least("count", F.lit(max_discounted + 2)).alias("count")
     weighted = F.sum("n_grams").alias("n_grams"), F.sum(F.col("n_grams") * F.col("count"))
     spectra = [t.groupBy(capped).agg(*weighted, F.count("suffix")).collect() for t in counts]
@@ -107,9 +114,12 @@ def train(
     spared = sum((1 - factors[count]) * tokens for count, _, tokens, _ in spectra[0])
     word_total = n_tokens + (spared == 0)
     sizes = [sum(row[-1] for row in rows) for rows in spectra]
-    estimates = Estimates(n_tokens, sizes[0], word_total, (spared or 1) / word_total, discounts)
+    unknown, known_spellings = (spared or 1) / word_total, counts[0].agg(total("spelt")).first()[0]
+    estimates = Estimates(
+        n_tokens, sizes[0], word_total, unknown, discounts, byte_pairs, known_spellings
+    )
 
-    kept = [table.where(F.col("suffix").isNotNull()).drop("n_grams") for table in counts]
+    kept = [table.where(F.col("suffix").isNotNull()).drop("n_grams", "spelt") for table in counts]
     tables = []
     for contexts, continuations in zip(map(_with_gram, kept), kept[1:]):
         tables.append(store(_with_backoff(contexts, continuations, tables, estimates), "n-grams"))
@@ -146,7 +156,8 @@ class _Tokens:
     """The tokens of a block in one stream. Each end mark is also the start of the next text."""
 
     def __init__(self, column: pa.ChunkedArray) -> None:
-        words = blocks.hash_words(blocks.utf8(column), _SPELLING)
+        words = blocks.hash_words(blocks.utf8(column), spelling_model.SPELLING)
+        self._column = column
         self.stream = np.insert(words.hashes, words.bounds, _END)
         self.per_text = words.counts + 1
         self.words_before = blocks.ranges(np.zeros_like(self.per_text), self.per_text)
@@ -168,6 +179,13 @@ class _Tokens:
         """The hashes of those n-grams."""
         return blocks.combine(*self.halves(order))
 
+    def spellings(self, steps: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Of the chosen tokens that are words: their text, and their spelling's log probability."""
+        chosen = chosen[self.stream[1:][chosen] != _END]
+        text_no = np.searchsorted(np.cumsum(self.per_text), chosen, "right")
+        texts_in_block = blocks.utf8(self._column)
+        return text_no, spelling_model.log_probabilities(steps, texts_in_block, chosen - text_no)
+
 
 def _packets(grams: np.ndarray, n_shards: int, /, **columns: np.ndarray) -> blocks.Columns:
     """Cut columns into one list per shard. Shards are ranges of the ``grams``, which are sorted."""
@@ -185,22 +203,28 @@ def _grouped(table: DataFrame, key: str, n_groups: int) -> GroupedData:
     return table.repartition(max(n_groups // 2, 1), key).groupBy(key)
 
 
-def _counts(docs: DataFrame, order: int, min_count: int) -> DataFrame:
+def _counts(
+    docs: DataFrame, order: int, min_count: int, n_shards: int, steps: np.ndarray | None = None
+) -> DataFrame:
     """``context``, ``suffix`` and ``count`` of the n-grams that are kept.
 
     Each such row has ``n_grams`` 1. Rows without a suffix stand for ``n_grams`` rarer ones. To save
     disk, equal suffixes lie together and the n-gram's own hash is left to :func:`_with_gram`.
+    For single words, ``spelt`` adds up to their probability under the spelling model's ``steps``.
     """
-    n_bytes = docs.agg(total(F.octet_length("text") + 1)).first()[0]
-    n_shards = max(math.ceil(n_bytes / _BLOCK_BYTES), 1)
 
     def count_block(block: pa.Table) -> blocks.Columns:
-        context, suffix = _Tokens(block["text"]).halves(order)
+        tokens = _Tokens(block["text"])
+        context, suffix = tokens.halves(order)
         grams, sample, counts = _tally(blocks.combine(context, suffix), np.ones(len(suffix), int))
-        return _packets(grams, n_shards, context=context[sample], suffix=suffix[sample], n=counts)
+        columns = {"context": context[sample], "suffix": suffix[sample], "n": counts}
+        if steps is not None:
+            columns["spelt"] = np.zeros(len(sample))
+            columns["spelt"][columns["suffix"] != _END] = 10 ** tokens.spellings(steps, sample)[1]
+        return _packets(grams, n_shards, **columns)
 
     def add_up(shard: pa.Table) -> pa.Table:
-        context, suffix, partial = map(blocks.flattened, shard.drop_columns("shard").columns)
+        context, suffix, partial, *spelt = map(blocks.flattened, shard.columns[1:])
         hashes = blocks.combine(context.view(np.uint64), suffix.view(np.uint64))
         _, sample, counts = _tally(hashes, partial)
         rare, n_rare = np.unique(counts[counts < min_count], return_counts=True)
@@ -211,11 +235,14 @@ def _counts(docs: DataFrame, order: int, min_count: int) -> DataFrame:
             "n_grams": np.ones_like(counts),
         }).filter(counts >= min_count)
         summary = pa.table({"count": rare, "n_grams": n_rare})
-        return pa.concat_tables([common.sort_by("suffix"), summary], promote_options="default")
+        rows = pa.concat_tables([common.sort_by("suffix"), summary], promote_options="default")
+        in_first_row = (np.arange(len(rows)) == 0) * (spelt[0][sample].sum() if spelt else 0.0)
+        return rows.append_column("spelt", [in_first_row])
 
     schema = "shard long, context array<long>, suffix array<long>, n array<long>"
+    schema += "" if steps is None else ", spelt array<double>"
     packets = blocks.map_blocks(docs, count_block, schema, block_bytes=_BLOCK_BYTES)
-    schema = "context long, suffix long, count long, n_grams long"
+    schema = "context long, suffix long, count long, n_grams long, spelt double"
     return store(_grouped(packets, "shard", n_shards).applyInArrow(add_up, schema), "n-gram-counts")
 
 
@@ -358,11 +385,15 @@ def _evaluated(block: pa.Table, replies: pa.Table, estimates: Estimates) -> pa.T
         return np.add.reduceat(values, blocks.offsets(tokens.per_text)[:-1])
 
     probability, word_count = recurse(len(estimates.discounts))
+    steps = spelling_model.chain(estimates.byte_pairs)
+    text_no, spelt = tokens.spellings(steps, np.flatnonzero(word_count == 0))
+    share_of_unknown = spelt - math.log10(1 - estimates.known_spellings)
+    for_unknown_words = np.bincount(text_no, share_of_unknown, len(block))
     smoothed_total = estimates.n_tokens + 0.5 * (estimates.n_words + 1)
     return pa.table({
         "doc_id": block["doc_id"],
         "n_tokens": tokens.per_text,
         "n_known": per_text((word_count > 0).astype(np.int64)),
         "unigram_score": per_text(np.log10((word_count + 0.5) / smoothed_total)),
-        "score": per_text(np.log10(probability)),
+        "score": per_text(np.log10(probability)) + for_unknown_words,
     })

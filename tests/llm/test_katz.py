@@ -2,13 +2,15 @@
 
 import math
 import random
+import string
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
 
 import pytest
 
-from caregrid.llm import katz, queries
+from caregrid.llm import katz, queries, spelling_model
+from caregrid.llm.corpus import read_table
 from caregrid.sources.store import TableStore
 from tests.llm.support import BLANK_TEXTS, awkward, by_id, documents, folder_of, lowered, words
 from tests.support import rows
@@ -28,6 +30,25 @@ def grams(text, order):
     return [tuple(padded[max(0, end - order) : end]) for end in range(2, len(padded) + 1)]
 
 
+def share_of_unknown(texts):
+    """The log10 share of an unknown word among all: its spelling's, without the known words'."""
+    known = Counter(word for text in texts for word in words(lowered(text)))
+    n_possible = 256 - len(string.ascii_uppercase) - 5
+
+    def steps(word):
+        return list(zip(f" {word}".encode(), f"{word} ".encode()))
+
+    pairs = Counter(step for word in known.elements() for step in steps(word))
+    firsts = Counter(a for a, _ in pairs.elements())
+
+    def spelt(word):
+        totals = (firsts[a] + 0.5 * (n_possible - (a == ord(" "))) for a, _ in steps(word))
+        return sum(math.log10((pairs[step] + 0.5) / n) for step, n in zip(steps(word), totals))
+
+    left = math.log10(1 - sum(10 ** spelt(word) for word in known))
+    return cache(lambda word: 0 if word in known or word == END else spelt(word) - left)
+
+
 def textbook(texts, order, min_count=1, k=5):
     counts = Counter(g[i:] for text in texts for g in grams(text, order) for i in range(len(g)))
     spectrum = Counter((len(gram), count) for gram, count in counts.items())
@@ -59,7 +80,8 @@ def textbook(texts, order, min_count=1, k=5):
         below = 1 - sum(probability((*context[1:], other)) for other in seen[context])
         return left / below * probability(gram[1:])
 
-    return lambda text: sum(math.log10(probability(gram)) for gram in grams(text, order))
+    share = share_of_unknown(texts)
+    return lambda text: sum(math.log10(probability(g)) + share(g[-1]) for g in grams(text, order))
 
 
 @pytest.mark.parametrize("order, min_count", [(1, 2), (2, 2), (3, 1)])
@@ -97,9 +119,34 @@ def test_in_a_saved_model_the_continuations_of_a_context_sum_to_one(spark, tmp_p
     opening = whole("unseen") - unigram("")
     joint = [the - unseen + opening + p for the, unseen, p in zip(scores[::2], scores[1::2], alone)]
     starts_with_the = sum(words(lowered(text))[:1] == ["the"] for text in TEXTS) / len(TEXTS)
+    # One unknown word stands for all of them.
+    joint[vocabulary.index("unseen")] -= share_of_unknown(TEXTS)("unseen")
     assert sum(10**p for p in joint) / starts_with_the == pytest.approx(1, abs=1e-9)
 
 
+def test_the_spellings_of_all_possible_words_sum_to_one():
+    counts = [RNG.randrange(5) * (1 + 99 * (pair % 256 == ord(" "))) for pair in range(256**2)]
+    steps = 10 ** spelling_model.chain(counts).reshape(256, 256)
+    unfinished, finished = steps[ord(" ")], 0
+    for _ in range(200):
+        unfinished = unfinished @ steps
+        finished, unfinished[ord(" ")] = finished + unfinished[ord(" ")], 0
+    assert finished == pytest.approx(1, abs=1e-12)
+
+
+def test_gibberish_scores_below_held_out_prose(spark, small_tables):
+    docs = read_table(spark, small_tables, "documents")
+    gibberish = {
+        -size: " ".join("".join(RNG.choices(string.ascii_lowercase, k=size)) for _ in range(200))
+        for size in (5, 8, 400)
+    }
+    judged = docs.where("doc_id % 5 = 1").unionByName(documents(spark, gibberish))
+    scored = katz.score(judged, katz.train(docs.where("doc_id % 5 != 1")))
+    worst_first = rows(scored.selectExpr("score / n_tokens", "doc_id"))
+    assert [doc_id for _, doc_id in worst_first[:3]] == [-400, -8, -5]
+    assert math.isfinite(worst_first[0][0])
+
+
 def test_the_query_learns_only_outside_its_fold(spark, tmp_path):
     texts = [*TEXTS, "w1 unseen " * 50_000]
     held_out = [zlib.crc32(str(doc_id).encode()) % 5 == 1 for doc_id in range(len(texts))]
@@ -120,10 +167,11 @@ def test_no_text_is_impossible_when_nothing_is_discounted(spark):
     model = katz.train(awkward(documents(spark, ["a b"] * 9)))
     scored = rows(katz.score(awkward(documents(spark, ["b a c"])), model), "doc_id n_tokens score")
     assert [row[:2] for row in scored] == [(None, 4), (0, 1), (0, 4), (0, 4)]
-    assert all(-10 < row[2] < 0 for row in scored)
+    assert all(-10 + share_of_unknown(["a b"] * 11)("c") < row[2] < 0 for row in scored)
 
 
 def test_empty_tables(spark):
     model = katz.train(documents(spark, []))
-    assert rows(katz.score(documents(spark, ["a b"]), model)) == [(0, 3, 0, 0.0, 0.0)]
+    by_spelling = pytest.approx(2 * math.log10(1 / 224 / 225))
+    assert rows(katz.score(documents(spark, ["a b"]), model)) == [(0, 3, 0, 0.0, by_spelling)]
     assert rows(katz.score(documents(spark, []), model)) == []
