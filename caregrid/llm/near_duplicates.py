@@ -7,37 +7,34 @@ of them about once in 75,000 times, and at 0.85 once in five million.
 
 A bucket is never expanded into all its pairs. Exact copies are set aside first. Each document is
 then checked against one central member of its buckets, which joins even a huge group of near
-copies with one check per member. What is left are *strays*, whose class shares a bucket with a
-larger one. Where there are many, those that provably cannot link are set aside by counting
-shingles. The rest meet the other classes in blocks, through bitmaps that can rule a pair out but
-never lose one. Every link is confirmed on the full shingle sets.
+copies with one check per member. Only the documents whose buckets still hold several classes are
+left. They go through an exact prefix filter, which compares a pair once however many buckets it
+shares (see :mod:`caregrid.llm.prefix_filter`). Every link is confirmed on the full shingle sets.
 """
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.functions.columns import or_else
+from caregrid.functions.numbers import total
 from caregrid.llm import blocks
 from caregrid.llm.corpus import attach, distinct_documents, in_few_files, texts
+from caregrid.llm.prefix_filter import bitmap, compare_classes, is_link
 from caregrid.operators.components import connected_components
 from caregrid.operators.joins import lookup
 from caregrid.operators.lineage import store, store_and_measure
 
+log = logging.getLogger(__name__)
+
 _SPELLING = blocks.spelling(fold_case=True)
-_BITMAP_LONGS = 32
-# The members of one neighbourhood that a single task compares with its strays.
-_BLOCK_MEMBERS = 1024
-# With more strays than this, counting shared shingles is cheaper than comparing them all.
-_CROWD = 256
-# By what factor the number of partners that a stray may try grows from pass to pass.
-_QUOTA_GROWTH = 16
 
 
 @dataclass(frozen=True)
@@ -96,11 +93,6 @@ def _sketches(docs: DataFrame, similarity: Similarity) -> DataFrame:
     """The size, digest, half keys and parity bitmap of each document's set."""
     shape = similarity.half_keys, similarity.key_hashes
     multipliers = np.random.default_rng(0).integers(2**32, size=shape, dtype=np.uint32) | 1
-    n_bits = 64 * _BITMAP_LONGS
-
-    def bitmap(shingles: np.ndarray) -> np.ndarray:
-        per_bit = np.bincount((shingles % n_bits).view(np.int64), minlength=n_bits)
-        return np.packbits(per_bit.astype(np.uint8) & 1).view(np.int64)
 
     def half_keys(sets: list[np.ndarray]) -> np.ndarray:
         padded = [shingles if len(shingles) else np.zeros(1, np.uint64) for shingles in sets]
@@ -151,28 +143,21 @@ def _in_buckets(members: DataFrame) -> DataFrame:
 def _classes(
     docs: DataFrame, members: DataFrame, bitmaps: DataFrame, similarity: Similarity
 ) -> DataFrame:
-    """``doc_id``, ``class_id`` and ``class_size`` of the documents that have a link.
-
-    Strays try their closest partners first. If any had more than its quota, another pass follows
-    with a larger one, by when most of them have joined the class of the rest.
-    """
+    """``doc_id``, ``class_id`` and ``class_size`` of the documents that have a link."""
     bitmaps = attach(bitmaps, members.select("doc_id"), "doc_id", "left_semi")
-    bitmaps = store(bitmaps, "member-sketches")
+    bitmaps = _stored(bitmaps, "member-sketches")
     links = _confirmed(docs, _closest_centres(members, bitmaps, similarity), similarity)
-    classes, quota = _labelled(links), _QUOTA_GROWTH
-    while True:
-        closest_first = Window.partitionBy("a").orderBy("distance", "b")
-        neighbours = _neighbourhoods(docs, members, classes, similarity)
-        open_pairs = _open_pairs(neighbours, bitmaps, similarity)
-        ranked = open_pairs.select("a", "b", F.dense_rank().over(closest_first).alias("rank"))
-        in_quota = in_few_files(ranked.where(F.col("rank") <= quota).distinct())
-        pairs, most = store_and_measure(in_quota, "open-pairs", or_else(F.max("rank"), 0))
-        if most:
-            links = links.union(_confirmed(docs, pairs, similarity))
-            classes = _labelled(links)
-        if most < quota:
-            return classes
-        quota *= _QUOTA_GROWTH
+    classes = _labelled(links)
+
+    undecided = _with_sets(docs, _in_mixed_buckets(members, classes), similarity)
+    sets, n_sets = store_and_measure(in_few_files(undecided), "undecided-sets", F.count("*"))
+    if not n_sets:
+        return classes
+    tiles = in_few_files(compare_classes(sets, similarity.min_percent))
+    figures = F.array(total("n_compared"), total(F.size("links")))
+    tiles, (n_compared, n_links) = store_and_measure(tiles, "tiles", figures)
+    log.info("%d undecided documents: %d pairs compared, %d links", n_sets, n_compared, n_links)
+    return _labelled(links.union(tiles.select(F.inline("links")))) if n_links else classes
 
 
 def _closest_centres(members: DataFrame, bitmaps: DataFrame, similarity: Similarity) -> DataFrame:
@@ -187,85 +172,35 @@ def _closest_centres(members: DataFrame, bitmaps: DataFrame, similarity: Similar
     return _stored(_plausible(spokes, similarity).groupBy("a").agg(closest), "spokes")
 
 
-def _neighbourhoods(
-    docs: DataFrame, members: DataFrame, classes: DataFrame, similarity: Similarity
-) -> DataFrame:
-    """The members of classes that share a bucket, united by that bucket's ``largest`` class.
+def _in_mixed_buckets(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """The members that share a bucket with another class.
 
-    Near copies share most of their buckets, and would otherwise meet again in each of them.
+    The least class that a member meets in this way names its ``neighbourhood``.
     """
     alone = {"class_id": F.coalesce("class_id", "doc_id"), "class_size": or_else("class_size", 1)}
     labelled = _stored(members.join(classes, "doc_id", "left").withColumns(alone), "labelled")
-    present = _in_buckets(labelled).select("bucket", "class_size", "class_id")
-    present = _stored(present.distinct(), "bucket-classes")
-    buckets = present.groupBy("bucket").agg(
-        F.count("*").alias("n_classes"),
-        F.max(F.struct("class_size", "class_id"))["class_id"].alias("largest"),
-    )
-    mixed = lookup(present, buckets.where(F.col("n_classes") > 1), "bucket", "inner")
-    met = lookup(labelled, mixed.select("largest", "class_id").distinct(), "class_id", "inner")
-    united = _stored(met.select("largest", "doc_id", "class_id"), "neighbours")
-
-    is_crowded = F.count_if(F.col("class_id") != F.col("largest")) > _CROWD
-    sizes = united.groupBy("largest").agg(
-        is_crowded.alias("is_crowded"), F.ceil(F.count("*") / _BLOCK_MEMBERS).alias("n_blocks")
-    )
-    sized = attach(united, sizes, "largest")
-    if sized.where("is_crowded").count() == 0:
-        return sized
-    hopeful = _able_to_link(docs, sized.where("is_crowded"), similarity)
-    return sized.where("NOT is_crowded").union(hopeful)
+    placed = _in_buckets(labelled).select("bucket", "doc_id", "class_id", "class_size")
+    buckets = placed.groupBy("bucket").agg(F.min("class_id"), F.max("class_id"))
+    mixed = buckets.toDF("bucket", "least", "greatest").where("least != greatest").drop("greatest")
+    met = attach(placed, mixed, "bucket", "inner").groupBy("doc_id", "class_id", "class_size")
+    return met.agg(F.min("least").alias("neighbourhood"))
 
 
-def _able_to_link(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
-    """The members that share enough shingles with all other classes together to link with one.
-
-    No partner can share more than that, nor be smaller than the smallest neighbour. This takes one
-    row per shingle, and removes those that have only boilerplate in common or too many edits.
-    """
+def _with_sets(docs: DataFrame, members: DataFrame, similarity: Similarity) -> DataFrame:
+    """The members, whose columns are all long integers, with their ``shingles``."""
+    columns = members.columns
 
     def work(block: pa.Table) -> pa.Table:
         sets = _shingle_sets(block["text"], similarity.shingle_words)
         column = blocks.lists(np.concatenate(sets), blocks.offsets(list(map(len, sets))))
-        return block.select(["doc_id", "class_id"]).append_column("shingles", column)
-
-    involved = attach(docs, members.select("doc_id", "class_id").distinct(), "doc_id", "inner")
-    sets = blocks.map_blocks(involved, work, "doc_id long, class_id long, shingles array<long>")
-    shingles = store(sets.select("doc_id", "class_id", F.explode("shingles")), "crowd-shingles")
-    is_shared = (F.min("class_id") != F.max("class_id")).alias("is_shared")
-    marked = lookup(shingles, shingles.groupBy("col").agg(is_shared), "col")
-    counts = marked.groupBy("doc_id").agg(
-        F.count("*").alias("size"), F.count_if("is_shared").alias("shared")
-    )
-    counted = _stored(lookup(members, counts, "doc_id"), "crowd-members")
-    smallest = counted.groupBy("largest").agg(F.min("size").alias("smallest"))
-    least_union = F.col("size") + F.greatest("smallest", "shared") - F.col("shared")
-    may_link = 100 * F.col("shared") >= similarity.min_percent * least_union
-    return lookup(counted, smallest, "largest").where(may_link).select(*members.columns)
-
-
-def _open_pairs(neighbours: DataFrame, bitmaps: DataFrame, similarity: Similarity) -> DataFrame:
-    """Plausible pairs of a stray ``a`` and a neighbour ``b`` of another class."""
-    sketched = _stored(lookup(neighbours, bitmaps, "doc_id", "inner"), "neighbour-sketches")
-    stray_class = F.nullif("class_id", "largest")
+        return block.select(columns).append_column("shingles", column)
 
-    def side(name: str, block: Column) -> DataFrame:
-        placed = sketched.select("largest", block, "doc_id", stray_class, "sketch")
-        return placed.toDF("largest", "block", name, f"stray_{name}", f"sketch_{name}")
-
-    strays = side("a", F.explode(F.sequence(F.lit(0), F.col("n_blocks") - 1)))
-    partners = side("b", F.pmod(F.xxhash64("doc_id"), "n_blocks"))
-    met = strays.where(F.col("stray_a").isNotNull()).join(partners, ["largest", "block"])
-    apart = F.col("stray_b").isNull() | (F.col("stray_a") < F.col("stray_b"))
-    return _plausible(met.where(apart), similarity)
+    schema = ", ".join([*(f"{name} long" for name in columns), "shingles array<long>"])
+    return blocks.map_blocks(attach(docs, members, "doc_id", "inner"), work, schema)
 
 
 def _plausible(pairs: DataFrame, similarity: Similarity) -> DataFrame:
-    """The pairs that their sketches do not rule out, with their ``distance``.
-
-    Each shingle flips one bit of a bitmap, so two sets differ in at least as many shingles as
-    their bitmaps do in bits (Sandes, Teodoro and Melo, Information Systems 2020).
-    """
+    """The pairs that their sizes and bitmaps do not rule out, with their least ``distance``."""
     flips = F.zip_with("sketch_a.bitmap", "sketch_b.bitmap", lambda a, b: a.bitwiseXOR(b))
     n_flips = F.aggregate(flips, F.lit(0), lambda so_far, bits: so_far + F.bit_count(bits))
     size_a, size_b = F.col("sketch_a.n_shingles"), F.col("sketch_b.n_shingles")
@@ -278,15 +213,11 @@ def _plausible(pairs: DataFrame, similarity: Similarity) -> DataFrame:
 def _confirmed(docs: DataFrame, pairs: DataFrame, similarity: Similarity) -> DataFrame:
     """The pairs whose full sets are similar enough. Only their texts are moved."""
 
-    def is_link(a: np.ndarray, b: np.ndarray) -> bool:
-        shared = len(np.intersect1d(a, b, assume_unique=True))
-        return 100 * shared >= similarity.min_percent * (len(a) + len(b) - shared)
-
     def work(block: pa.Table) -> pa.Table:
         sets = (_shingle_sets(block[side], similarity.shingle_words) for side in sides)
-        return block.select(["a", "b"]).filter(list(map(is_link, *sets)))
+        return block.select(["a", "b"]).filter([is_link(a, b, percent) for a, b in zip(*sets)])
 
-    sides = ["text_a", "text_b"]
+    sides, percent = ["text_a", "text_b"], similarity.min_percent
     involved = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     needed = store(attach(docs, involved, "doc_id", "left_semi"), "candidate-texts")
     for end, side in zip("ab", sides):

@@ -2,8 +2,11 @@
 
 import itertools
 import random
+from collections import Counter
 
-from caregrid.llm import near_duplicates, queries
+import numpy as np
+
+from caregrid.llm import prefix_filter, queries
 from caregrid.llm.near_duplicates import duplicate_classes
 from tests.llm.support import (
     BLANK_TEXTS,
@@ -15,7 +18,7 @@ from tests.llm.support import (
     prose,
     words,
 )
-from tests.support import rows
+from tests.support import rows, table
 
 
 def brute_force(texts, width):
@@ -56,10 +59,8 @@ def test_classes_at_the_threshold_along_chains_and_of_short_texts(spark, tmp_pat
     assert by_id(result, "n_shingles component_id kept") == expected
 
 
-def test_a_crowded_group_loses_no_link_in_small_blocks_and_quotas(scattered, monkeypatch):
-    monkeypatch.setattr(near_duplicates, "_BLOCK_MEMBERS", 8)
-    monkeypatch.setattr(near_duplicates, "_CROWD", 3)
-    monkeypatch.setattr(near_duplicates, "_QUOTA_GROWTH", 2)
+def test_a_crowded_group_loses_no_link_in_small_blocks(scattered, monkeypatch):
+    monkeypatch.setattr(prefix_filter, "_BLOCK_SHINGLES", 3000)
     monkeypatch.setattr("caregrid.llm.corpus._BROADCAST_BYTES", -1)
     rng = random.Random(66)
     texts = [prose(rng, 120)]
@@ -71,5 +72,44 @@ def test_a_crowded_group_loses_no_link_in_small_blocks_and_quotas(scattered, mon
     assert by_id(result, "n_shingles component_id kept") == brute_force(texts, 5)
 
 
+def test_just_the_pairs_whose_prefixes_meet_are_compared_and_each_once(scattered, monkeypatch):
+    monkeypatch.setattr(prefix_filter, "_BLOCK_SHINGLES", 4000)
+    rng = random.Random(3)
+    sets = [rng.sample(range(300), rng.randrange(20, 60)) for _ in range(120)]
+    counts = Counter(itertools.chain(*sets))
+
+    def prefix(shingles, numerator, denominator):
+        length = len(shingles) + (-numerator * len(shingles) // denominator) + 1
+        return set(sorted(shingles, key=lambda shingle: (counts[shingle], shingle))[:length])
+
+    prefixes = [(prefix(shingles, 4, 5), prefix(shingles, 8, 9)) for shingles in sets]
+    meeting = sum(bool(a[0] & b[1] or a[1] & b[0]) for a, b in itertools.combinations(prefixes, 2))
+    schema = "doc_id long, class_id long, class_size long, neighbourhood long, shingles array<long>"
+    given = table(scattered, schema, [(i, i, 1, 0, shingles) for i, shingles in enumerate(sets)])
+    tiles = rows(prefix_filter.compare_classes(given, 80))
+    assert len(tiles) > 20 and not any(links for _, links in tiles)
+    assert sum(n_compared for n_compared, _ in tiles) == meeting < 120 * 119 / 2
+
+
+def test_five_thousand_pages_of_one_template_equal_all_pairs(spark, caplog):
+    rng = random.Random(7)
+    fillings = np.array([rng.choices(range(4), k=20) for _ in range(5000)], np.int8)
+    texts = [
+        " ".join(f"w{at}" if at % 15 != 7 else f"v{at}-{row[at // 15]}" for at in range(300))
+        for row in fillings
+    ]
+    # A slot that differs costs each text 5 of its 296 shingles, so up to six may differ.
+    label = np.arange(len(texts))
+    for row in fillings:
+        joined = label[(fillings != row).sum(axis=1) <= 6]
+        label[np.isin(label, joined)] = joined.min()
+
+    with caplog.at_level("INFO", "caregrid.llm.near_duplicates"):
+        found = rows(duplicate_classes(documents(spark, texts)), "doc_id component_id")
+    assert found == list(enumerate(label)) and len(set(label)) < 4900
+    (n_sets, n_compared, _), *_ = (r.args for r in caplog.records if "compared" in r.msg)
+    assert n_compared <= n_sets * (n_sets - 1) / 2
+
+
 def test_an_empty_table(spark):
     assert rows(duplicate_classes(documents(spark, []))) == []
