@@ -2,34 +2,46 @@
 
 It is trained with FTRL-proximal (McMahan et al., KDD 2013). Each feature has its own learning
 rate, so that rare words learn quickly, and the L1 term leaves nearly all weights at exactly zero.
-Spark deals the labelled sample into shards, trains one learner on each and averages the weights.
 The few that remain travel with the scoring tasks, so scoring shuffles nothing.
+
+There are far more features than examples, so the matrix is sharded by feature. Training runs in
+rounds, each one FTRL step on the whole sample. The shards update their own coordinates, and their
+shares of each example's margin are summed to give the errors for the next round. So there is one
+model, which is the same for any number of shards.
 """
 
 from __future__ import annotations
 
 import math
 import string
-from collections.abc import Iterable
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from caregrid.errors import CaregridError
 from caregrid.functions.numbers import total
-from caregrid.llm.blocks import Columns, Words, combine, hash_words, map_blocks, spelling, utf8
-from caregrid.llm.corpus import first_by_hash, texts
-from caregrid.operators.lineage import store_and_measure
+from caregrid.llm import blocks
+from caregrid.llm.corpus import first_by_hash, in_few_files, texts
+from caregrid.operators.lineage import store, store_and_measure
+from caregrid.operators.rows import append_all
 
 # The offsets of the words of each feature: single words, pairs, and pairs around one or two others.
 _SHAPES = ((0,), (0, 1), (0, 2), (0, 3))
-_SPELLING = spelling(fold_case=True, separators=string.whitespace + string.punctuation)
+_SPELLING = blocks.spelling(fold_case=True, separators=string.whitespace + string.punctuation)
+# A feature's hash leaves so many of 64 bits for the number of an example.
+_ROW_BITS = 20
 _FILTER_BITS = 20
-# A learner builds its matrix from so many texts at a time, to keep its working memory small.
-_SLICE_TEXTS = 256
+_MATRIX = {"feature": "<i8", "size": "<i4", "scale": "<f4", "rows": "<i4", "values": "<f4"}
+# For a feature that ever had a weight: the pull of its past weights, and its root of squares.
+_STATE = ["pull", "root", "weight", "scale"]
+_BIAS_STEPS = 8
 
 
 @dataclass(frozen=True)
@@ -38,60 +50,58 @@ class Training:
 
     # At most this many labelled documents are used, chosen by a hash of their ids.
     max_examples: int = 30_000
-    # About this much text goes to each learner.
-    shard_bytes: int = 12 * 2**20
-    # At most this many weights are kept, the largest ones; the model is then within 16 MB.
+    # There is a shard for about this much text. That bounds memory, and does not change the model.
+    shard_bytes: int = 8 * 2**20
+    # More weights than this are an error, so that a model is always within 16 MB.
     max_weights: int = 1_000_000
-    # A learner admits a feature that is in this many of its texts, and whose share of toxic ones
-    # is this many standard errors from the base rate.
-    min_documents: int = 2
-    min_deviation: float = 3.0
-    epochs: int = 10
+    rounds: int = 12
     # A feature's learning rate is alpha / (beta + the root of its summed squared gradients).
-    alpha: float = 100.0
+    alpha: float = 10.0
     beta: float = 0.5
-    l1: float = 0.05
+    l1: float = 3.0
     l2: float = 0.0
+    # Features are divided by the root of their summed squares plus this, to weigh alike under L1.
+    norm_padding: float = 0.1
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The hashes of the features whose weight is not zero, in order, with those weights."""
+    """The hashes of the features whose weight is not zero, in order, with those weights.
+
+    ``n_seen`` is the number of features that the learner saw.
+    """
 
     features: np.ndarray
     weights: np.ndarray
     bias: float
+    n_seen: int
 
 
 def train(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -> ToxicityModel:
     """Learn from the texts whose ``doc_id`` has a ``toxic`` label of 0 or 1.
 
     Labels with a null are ignored. Copies of a text are one example, and of several labels for it
-    the highest counts. Without any example, every text scores just under 0.5.
+    the highest counts. The learner sees every feature that is in two examples or more. Without any
+    example, every text scores just under 0.5.
     """
+    if settings.max_examples > 2**_ROW_BITS:
+        raise ValueError(f"max_examples may be {2**_ROW_BITS} at most")
     known = labels.select(F.col("doc_id").cast("long"), F.col("toxic").cast("int")).dropna()
     by_id = known.groupBy("doc_id").agg((F.max("toxic") > 0).alias("toxic"))
     chosen = texts(docs).join(F.broadcast(first_by_hash(by_id, settings.max_examples)), "doc_id")
     distinct = chosen.groupBy("text").agg(F.max("toxic").alias("toxic"))
-    sample, n_bytes = store_and_measure(distinct, "examples", total(F.octet_length("text")))
-
-    def learn(shard: pa.Table) -> pa.Table:
-        return _learned(shard.sort_by([("turn", "ascending")]), settings)
-
-    n_shards = max(math.ceil(n_bytes / settings.shard_bytes), 1)
-    turn = F.xxhash64("text")
-    dealt = sample.withColumns({"turn": turn, "shard": F.pmod(turn, F.lit(n_shards))})
-    shards = dealt.repartition(4 * n_shards, "shard").groupBy("shard")
-    learned = shards.applyInArrow(learn, "feature long, weight double")
-    averaged = learned.groupBy("feature").agg((F.sum("weight") / n_shards).alias("weight"))
-    by_size = F.col("feature").isNotNull(), F.abs("weight").desc(), "feature"
-    weights = dict(averaged.orderBy(*by_size).limit(settings.max_weights + 1).collect())
+    keyed = in_few_files(distinct.withColumn("key", F.xxhash64("text")))
+    sample, n_bytes = store_and_measure(keyed, "examples", total(F.octet_length("text") + 1))
+    if not n_bytes:
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -1e-6, 0)
 
-    bias = weights.pop(None, -1e-6)
-    features = sorted(weights)
-    return ToxicityModel(
-        np.array(features, np.int64), np.array([*map(weights.get, features)]), bias
-    )
+    in_order = sample.select("key", "toxic").toArrow().sort_by("key")
+    keys, toxic = (column.to_numpy() for column in in_order.columns)
+    n_shards = math.ceil(n_bytes / settings.shard_bytes)
+    schema = ", ".join(["shard long", *(f"`{name}` binary" for name in _MATRIX)])
+    builders = (partial(_shard, keys, shard, n_shards, settings) for shard in range(n_shards))
+    matrix = append_all(sample.coalesce(1).mapInArrow(build, schema) for build in builders)
+    return _fitted(store(matrix, "feature-shards"), toxic, settings)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -101,135 +111,153 @@ def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """
     shipped = docs.sparkSession.sparkContext.broadcast((model.features, model.weights, model.bias))
 
-    def work(block: pa.Table) -> Columns:
+    def work(block: pa.Table) -> blocks.Columns:
         return {"doc_id": block["doc_id"], "score": _scores(block["text"], *shipped.value)}
 
-    return map_blocks(texts(docs), work, "doc_id long, score double")
+    return blocks.map_blocks(texts(docs), work, "doc_id long, score double")
 
 
-def _words(column: pa.ChunkedArray) -> Words:
-    return hash_words(utf8(pc.utf8_lower(column)), _SPELLING)
+def _words(column: pa.ChunkedArray | pa.Array) -> blocks.Words:
+    return blocks.hash_words(blocks.utf8(pc.utf8_lower(column)), _SPELLING)
 
 
-def _occurrences(words: Words, shape: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
-    """The text and the feature hash of every occurrence of a shape."""
-    text_no, first = words.windows(shape[-1] + 1)
-    hashes = np.full(len(first), _SHAPES.index(shape), np.uint64)
-    for offset in shape:
-        hashes = combine(hashes, words.hashes[offset:][first])
-    return text_no, hashes.view(np.int64)
+def _occurrences(words: blocks.Words, firsts: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """For each shape, the text and the hash of the features that start at these words."""
+    text_no = np.repeat(np.arange(len(words.counts)), words.counts)[firsts]
+    room = words.bounds[text_no + 1] - firsts
+    for number, shape in enumerate(_SHAPES):
+        fits = room > shape[-1]
+        starts = firsts[fits]
+        hashes = np.full(len(starts), number, np.uint64)
+        for offset in shape:
+            hashes = blocks.combine(hashes, words.hashes[offset:][starts])
+        yield text_no[fits], hashes.view(np.int64) >> _ROW_BITS
 
 
-def _cells(
-    words: Words, shape: tuple[int, ...], features: np.ndarray, first_row: int = 0
-) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, column and value of the matrix of these texts and the sorted ``features`` of a shape.
+def _cells(occurrences: list[np.ndarray], lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Feature, row and value, in that order, of occurrences that pack a feature and a row.
 
     A value grows with the count and shrinks with the text, but both slowly. So a few insults
     stand out in a long text, and a long clean text does not pile up chance evidence.
     """
-    low_bits = 2**_FILTER_BITS - 1
-    may_be_feature = np.zeros(low_bits + 1, bool)
-    may_be_feature[features & low_bits] = True
-
-    text_no, hashes = _occurrences(words, shape)
-    likely = np.flatnonzero(may_be_feature[hashes & low_bits])
-    place = np.minimum(np.searchsorted(features, hashes[likely]), len(features) - 1)
-    found = features[place] == hashes[likely]
-    cells, counts = np.unique(text_no[likely[found]] << 32 | place[found], return_counts=True)
-    rows = (cells >> 32).astype(np.int32)
-    values = np.sqrt(counts / np.sqrt(words.counts[rows]))
-    return rows + first_row, cells.astype(np.int32), values.astype(np.float32)
+    cells, counts = np.unique(np.concatenate(occurrences), return_counts=True)
+    rows = (cells & (2**_ROW_BITS - 1)).astype(np.int32)
+    return cells >> _ROW_BITS, rows, np.sqrt(counts / np.sqrt(lengths)[rows])
 
 
 def _scores(
     column: pa.ChunkedArray, features: np.ndarray, weights: np.ndarray, bias: float
 ) -> np.ndarray:
-    words, logits = _words(column), np.full(len(column), bias)
-    for shape in _SHAPES:
-        rows, columns, values = _cells(words, shape, features)
-        logits += np.bincount(rows, weights[columns] * values, len(logits))
-    return _sigmoid(logits)
+    low_bits = 2**_FILTER_BITS - 1
+    may_be_feature = np.zeros(low_bits + 1, bool)
+    may_be_feature[features & low_bits] = True
+
+    words, occurrences = _words(column), []
+    for text_no, hashes in _occurrences(words, np.arange(len(words.hashes))):
+        likely = np.flatnonzero(may_be_feature[hashes & low_bits])
+        occurrences.append(hashes[likely] << _ROW_BITS | text_no[likely])
+    found, rows, values = _cells(occurrences, words.counts)
+    place = np.searchsorted(features, found).clip(max=len(features) - 1)
+    evidence = weights[place] * values * (features[place] == found)
+    return _sigmoid(bias + np.bincount(rows, evidence, len(column)))
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * logits)
 
 
-def _learned(shard: pa.Table, settings: Training) -> pa.Table:
-    """One learner's weights that are not zero; the bias has a null ``feature``.
+def _shard(
+    keys: np.ndarray,
+    shard: int,
+    n_shards: int,
+    settings: Training,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """The columns of the features whose first word falls to this shard, as one row.
 
-    While learning, each feature is scaled by its association with the label, so that the L1 term
-    spares the telling ones (Wang and Manning, ACL 2012). The scale ends up in the weight.
+    Each shard reads the sample itself, which is several times smaller than its features.
     """
-    labels, firsts = shard["toxic"].to_numpy(), range(0, len(shard), _SLICE_TEXTS)
-    slices = {first: _words(shard["text"].slice(first, _SLICE_TEXTS)) for first in firsts}
-    features, scales, parts = [], [], []
-    for shape in _SHAPES:
-        distinct = _recurring(slices.values(), shape, settings.min_documents)
-        cells = (_cells(words, shape, distinct, first) for first, words in slices.items())
-        rows, columns, values = map(np.concatenate, zip(*cells))
-        scale = _association(columns, labels[rows], labels.mean(), settings)
-        admitted = scale > 0
-        kept = admitted[columns]
-        rows, columns, values = rows[kept], columns[kept], values[kept]
-        renumbered = np.cumsum(admitted) - 1 + sum(map(len, features))
-        parts.append((rows, renumbered[columns], values * scale[columns]))
-        features.append(distinct[admitted])
-        scales.append(scale[admitted])
-
-    rows, columns, values = map(np.concatenate, zip(*parts))
-    by_row = np.argsort(rows, kind="stable")
-    cuts = np.searchsorted(rows[by_row], np.arange(1, len(shard)))
-    examples = list(zip(np.split(columns[by_row], cuts), np.split(values[by_row], cuts), labels))
-
-    features = np.concatenate(features)
-    weights, bias = _ftrl(examples, len(features), settings)
-    weights *= np.concatenate(scales)
-    used = np.flatnonzero(weights)
-    with_bias = pa.array([*features[used].tolist(), None], pa.int64())
-    return pa.table({"feature": with_bias, "weight": np.append(weights[used], bias)})
-
-
-def _recurring(slices: Iterable[Words], shape: tuple[int, ...], times: int) -> np.ndarray:
-    """The sorted features of a shape that occur at least so many times."""
-    hashes = np.concatenate([_occurrences(words, shape)[1] for words in slices])
-    hashes.sort()
-    further = hashes[max(times - 1, 0) :]
-    return np.unique(further[further == hashes[: len(further)]])
-
-
-def _association(
-    columns: np.ndarray, toxic: np.ndarray, base_rate: float, settings: Training
-) -> np.ndarray:
-    """The gap between the base rate and the Wilson interval of each feature's toxic share."""
-    n, n_toxic, z = np.bincount(columns), np.bincount(columns, toxic), settings.min_deviation
-    centre = (n_toxic + z**2 / 2) / (n + z**2)
-    radius = z * np.sqrt(n_toxic * (n - n_toxic) / n + z**2 / 4) / (n + z**2)
-    return (np.abs(centre - base_rate) - radius).clip(0) * (n >= settings.min_documents)
-
-
-def _ftrl(
-    examples: list[tuple[np.ndarray, np.ndarray, bool]], n_features: int, settings: Training
-) -> tuple[np.ndarray, float]:
-    """FTRL-proximal over (columns, values, label).
-
-    The bias is held at the log-odds of the labels, so a text without evidence scores the base rate.
+    lengths, occurrences = np.zeros(len(keys), np.int64), []
+    for block in blocks.regrouped(batches, ["text"], 2**20):
+        words, rows = _words(block["text"]), np.searchsorted(keys, block["key"].to_numpy())
+        lengths[rows] = words.counts
+        own = np.flatnonzero(words.hashes % n_shards == shard)
+        occurrences += (hashes << _ROW_BITS | rows[at] for at, hashes in _occurrences(words, own))
+    features, rows, values = _cells(occurrences, lengths)
+
+    firsts = np.flatnonzero(np.diff(features, prepend=~features[:1]))
+    sizes = np.diff(firsts, append=len(features))
+    recurs = np.repeat(sizes > 1, sizes)
+    features, sizes = features[firsts[sizes > 1]], sizes[sizes > 1]
+    rows, values = rows[recurs], values[recurs]
+    squares = np.add.reduceat(values**2, blocks.offsets(sizes)[:-1])
+    scales = 1 / np.sqrt(squares + settings.norm_padding)
+    values *= np.repeat(scales, sizes)
+    arrays = zip(_MATRIX.items(), (features, sizes, scales, rows, values))
+    packed = {name: [array.astype(dtype).tobytes()] for (name, dtype), array in arrays}
+    yield pa.record_batch({"shard": [shard], **packed})
+
+
+def _fitted(matrix: DataFrame, toxic: np.ndarray, settings: Training) -> ToxicityModel:
+    """Run the rounds. All that they exchange is figures per example, and the state of the weights.
+
+    The gradients of a feature add up to its column times the examples' summed errors, and likewise
+    their squares. So the millions of features that never get a weight need no stored state.
     """
-    n_toxic = sum(label for _, _, label in examples)
-    bias = math.log((n_toxic + 1) / (len(examples) - n_toxic + 2))
-    pull, root_of_squares = np.zeros(n_features), np.zeros(n_features)
-
-    def weights_of(z: np.ndarray, root: np.ndarray) -> np.ndarray:
+    bias = math.log((toxic.sum() + 1) / ((~toxic).sum() + 2))
+    margins, errors, squares = np.zeros((3, len(toxic)))
+    state = pd.DataFrame(columns=_STATE, index=pd.Index([], np.int64), dtype=float)
+    figures = ", ".join(f"{name} array<double>" for name in ("margins", *_STATE))
+    for _ in range(settings.rounds):
+        error = _sigmoid(bias + margins) - toxic
+        errors, squares = errors + error, squares + error**2
+        step = partial(_step, errors, squares, state, settings)
+        schema = f"shard long, n_seen long, feature array<long>, {figures}"
+        shards = matrix.mapInArrow(step, schema).toArrow().sort_by("shard")
+
+        features = blocks.flattened(shards["feature"])
+        state = pd.DataFrame({name: blocks.flattened(shards[name]) for name in _STATE}, features)
+        if len(state) > settings.max_weights:
+            raise CaregridError(f"{len(state):,} features got a weight; raise l1 or max_weights")
+        margins = blocks.flattened(shards["margins"]).reshape(len(shards), -1).sum(axis=0)
+        # The bias has no penalty. The loss curves by a quarter at most, so these steps are safe.
+        for _ in range(_BIAS_STEPS):
+            bias -= 4 * float(np.mean(_sigmoid(bias + margins) - toxic))
+
+    weights = (state["weight"] * state["scale"])[state["weight"] != 0].sort_index()
+    n_seen = sum(shards["n_seen"].to_pylist())
+    return ToxicityModel(weights.index.to_numpy(), weights.to_numpy(), bias, n_seen)
+
+
+def _step(
+    errors: np.ndarray,
+    squares: np.ndarray,
+    state: pd.DataFrame,
+    settings: Training,
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
+    """One FTRL-proximal update of each shard's features, and the shard's share of the margins."""
+    for shard in (row for batch in batches for row in batch.to_pylist()):
+        arrays = (np.frombuffer(shard[name], dtype) for name, dtype in _MATRIX.items())
+        features, sizes, scale, rows, values = arrays
+        starts, before = blocks.offsets(sizes)[:-1], state.reindex(features, fill_value=0.0)
+        old_pull, old_root, old_weight, _ = before.to_numpy().T
+
+        root = np.sqrt(np.add.reduceat(squares.take(rows) * values * values, starts))
+        pull = old_pull + (root - old_root) / settings.alpha * old_weight
+        z = np.add.reduceat(errors.take(rows) * values, starts) - pull
         beyond_l1 = z - z.clip(-settings.l1, settings.l1)
-        return -beyond_l1 / ((settings.beta + root) / settings.alpha + settings.l2)
-
-    for _ in range(settings.epochs):
-        for columns, values, label in examples:
-            z, root = pull[columns], root_of_squares[columns]
-            weights = weights_of(z, root)
-            gradient = (_sigmoid(bias + weights @ values) - label) * values
-            new_root = np.sqrt(root * root + gradient * gradient)
-            pull[columns] = z + gradient - (new_root - root) / settings.alpha * weights
-            root_of_squares[columns] = new_root
-    return weights_of(pull, root_of_squares), bias
+        weight = -beyond_l1 / ((settings.beta + root) / settings.alpha + settings.l2)
+
+        kept = np.flatnonzero((weight != 0) | (pull != 0))
+        cells = blocks.ranges(starts[kept], sizes[kept])
+        shares = values[cells] * np.repeat(weight[kept], sizes[kept])
+        margins = np.bincount(rows[cells], shares, len(errors)).astype(float)
+        after = zip(_STATE, (pull, root, weight, scale.astype(float)))
+        yield pa.record_batch({
+            "shard": [shard["shard"]],
+            "n_seen": [len(features)],
+            "feature": [features[kept]],
+            "margins": [margins],
+            **{name: [figure[kept]] for name, figure in after},
+        })

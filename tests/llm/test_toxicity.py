@@ -1,11 +1,16 @@
-"""The toxicity model on held-out documents."""
+"""The toxicity model against a plain FTRL learner, and on held-out documents."""
 
+import math
+import os
 import random
 import zlib
+from collections import Counter, defaultdict
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
+from caregrid.errors import CaregridError
 from caregrid.llm import queries, toxicity
 from caregrid.llm.corpus import read_table
 from tests.llm.support import BLANK_TEXTS, awkward, documents, folder_of, prose, with_clashes
@@ -24,6 +29,47 @@ def examples(seed, count):
     return [f"{prose(rng, 30)} {middle} {prose(rng, 20)}" for middle in middles], labels
 
 
+def sigmoid(logit):
+    return 1 / (1 + math.exp(-logit))
+
+
+def features(text):
+    words = text.split()
+    grams = [(gap, *pair) for gap in (1, 2, 3) for pair in zip(words, words[gap:])]
+    return {f: math.sqrt(n / math.sqrt(len(words))) for f, n in Counter([*words, *grams]).items()}
+
+
+def plain_learner(texts, labels, settings):
+    """FTRL-proximal with z and n for every feature. Returns its size and its scorer."""
+    columns = defaultdict(dict)
+    for row, text in enumerate(texts):
+        for feature, value in features(text).items():
+            columns[feature][row] = value
+    columns = {feature: cells for feature, cells in columns.items() if len(cells) > 1}
+    z, n, w, weights = Counter(), Counter(), Counter(), Counter()
+    bias = math.log((sum(labels) + 1) / (len(labels) - sum(labels) + 2))
+
+    def margin(text):
+        return sum(weights[feature] * value for feature, value in features(text).items())
+
+    margins = [0.0] * len(texts)
+    for _ in range(settings.rounds):
+        errors = [sigmoid(bias + m) - label for m, label in zip(margins, labels)]
+        for f, cells in columns.items():
+            scale = (sum(value**2 for value in cells.values()) + settings.norm_padding) ** -0.5
+            for row, value in cells.items():
+                g = errors[row] * value * scale
+                z[f] += g - (math.sqrt(n[f] + g * g) - math.sqrt(n[f])) / settings.alpha * w[f]
+                n[f] += g * g
+            rate = 1 / ((settings.beta + math.sqrt(n[f])) / settings.alpha + settings.l2)
+            w[f] = -rate * math.copysign(max(abs(z[f]) - settings.l1, 0), z[f])
+            weights[f] = w[f] * scale
+        margins = list(map(margin, texts))
+        for _ in range(8):
+            bias -= 4 * sum(sigmoid(bias + m) - y for m, y in zip(margins, labels)) / len(labels)
+    return sum(map(bool, w.values())), lambda text: sigmoid(bias + margin(text))
+
+
 @pytest.fixture(scope="module")
 def model(spark):
     texts, labels = examples(1, 1200)
@@ -36,7 +82,7 @@ def test_words_pairs_and_skip_grams_are_learned_with_few_weights(spark, model):
     texts, labels = examples(2, 300)
     scores = rows(toxicity.score(documents(spark, texts), model))
     assert [int(score >= 0.5) for _, score in scores] == labels
-    assert 3 <= len(model.weights) < 1000
+    assert 3 <= len(model.weights) < model.n_seen / 100
 
 
 def test_whole_texts_count_whatever_their_case_and_punctuation(spark, model):
@@ -46,10 +92,30 @@ def test_whole_texts_count_whatever_their_case_and_punctuation(spark, model):
     assert clean < 0.5 < toxic
 
 
-def test_every_row_is_scored_and_blank_texts_get_the_base_rate(spark, model):
+def test_every_row_is_scored_and_blank_texts_get_the_learned_bias(spark, model):
     scores = rows(toxicity.score(awkward(documents(spark, BLANK_TEXTS)), model))
     assert [doc_id for doc_id, _ in scores] == [None, 0, 0, 0, 1, 2]
-    assert [score for _, score in scores] == pytest.approx([0.25] * 6, abs=0.02)
+    assert [score for _, score in scores] == pytest.approx([sigmoid(model.bias)] * 6)
+    assert sigmoid(model.bias) < 0.2
+
+
+def test_any_number_of_shards_gives_the_model_of_a_plain_learner(spark):
+    (texts, labels), (unseen, _) = examples(4, 300), examples(5, 50)
+    docs, labelled = documents(spark, texts), table(spark, LABELS, enumerate(labels))
+    settings = toxicity.Training(rounds=5, l1=1.0, l2=0.01)
+    n_weights, score = plain_learner(texts, labels, settings)
+    for shard_bytes in (10**9, 40_000):
+        learned = toxicity.train(docs, labelled, replace(settings, shard_bytes=shard_bytes))
+        scores = [value for _, value in rows(toxicity.score(documents(spark, unseen), learned))]
+        assert len(learned.weights) == n_weights > 10
+        assert scores == pytest.approx(list(map(score, unseen)), abs=1e-5)
+
+
+def test_without_l1_every_feature_gets_a_weight_and_too_many_are_an_error(spark):
+    texts, labels = examples(4, 300)
+    docs, labelled = documents(spark, texts), table(spark, LABELS, enumerate(labels))
+    with pytest.raises(CaregridError, match=r"\d,\d{3} features got a weight"):
+        toxicity.train(docs, labelled, toxicity.Training(l1=0.0, max_weights=1000))
 
 
 @pytest.mark.parametrize("texts", [[], [None]])
@@ -73,3 +139,11 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, medium_tables,
     ).otherwise(F.col("toxic"))
     folder = folder_of(tmp_path, documents=docs, labels=labels.withColumn("toxic", flipped))
     assert rows(queries.toxicity_scores(spark, folder)) == scores
+
+
+def test_most_toxic_documents_are_found_with_a_few_thousand_labels(spark):
+    folder = f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    held_out = queries.toxicity_scores(spark, folder).where("held_out")
+    judged = held_out.join(read_table(spark, folder, "labels"), "doc_id")
+    rejected = dict(judged.groupBy("toxic").avg("predicted").collect())
+    assert rejected[1] >= 0.85 and rejected[0] <= 0.01
