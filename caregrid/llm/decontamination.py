@@ -5,6 +5,10 @@ number of benchmarks. A phrase occurs where the postings of its terms coincide o
 moved back by the term's offset in the phrase. The two rarest terms of a phrase are intersected
 first, so the long lists of common terms are consulted only in the few documents that remain.
 
+Postings are partitioned and sorted by term, so a search reads only the partitions and row groups
+that hold its terms. Each task sorts and writes a segment of its own. So building the index shuffles
+no posting, and the list of the commonest term is spread over all segments.
+
 Everything here is built from Spark's own functions. Lists meet on document and position, which
 spreads even the most common term evenly.
 """
@@ -12,31 +16,71 @@ spreads even the most common term evenly.
 from __future__ import annotations
 
 import string
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregrid.functions.columns import let, or_else, or_empty_list
-from caregrid.llm.corpus import attach, distinct_documents, indexes, texts
+from caregrid.llm.corpus import attach, distinct_documents, in_few_files, indexes, texts
 from caregrid.operators.joins import lookup
 from caregrid.operators.lineage import store
+from caregrid.session import overridden
 
 WINDOW_WORDS = 10
 
 # A run of ASCII letters and digits and of any characters beyond ASCII.
 _WORD = r"[a-z\x{80}-\x{10FFFF}A-Z0-9]+"
 _POSTING = ["doc_id", "position", "term"]
+# Up to so many terms are named in the scan itself. More are in nearly every row group anyway.
+_NAMED_TERMS = 1000
+_END_PARTITION = -1
 
 
-def build_index(docs: DataFrame) -> DataFrame:
-    """Store the postings of the :func:`distinct_documents`: ``term``, ``doc_id``, ``position``.
+@dataclass(frozen=True)
+class Index:
+    """A stored index. A ``term`` is the 64-bit hash of a word with A-Z in lower case.
 
-    Terms have A-Z in lower case. A document without words has one posting, with a null term.
+    ``postings`` has ``term``, ``doc_id`` and ``position``. The ``lexicon`` has each term's
+    ``count``, and ``lengths`` each document's ``n_words``.
     """
-    words = F.posexplode_outer(_words("text")).alias("position", "word")
-    worded = distinct_documents(texts(docs)).select("doc_id", words)
-    postings = worded.select(_term(F.col("word")).alias("term"), "doc_id", "position")
-    return store(postings, "postings")
+
+    postings: DataFrame
+    lexicon: DataFrame
+    lengths: DataFrame
+    n_partitions: int
+
+    def postings_of(self, terms: DataFrame) -> DataFrame:
+        """The postings of a table's ``term`` column; if those are many, also their neighbours'."""
+        terms = terms.select("term").distinct()
+        partition = _partition(F.col("term"), self.n_partitions)
+        few = dict(terms.select("term", partition).limit(_NAMED_TERMS + 1).collect())
+        if len(few) <= _NAMED_TERMS:
+            wanted = F.col("partition").isin(*set(few.values())) & F.col("term").isin(*few)
+        else:
+            wanted = F.col("partition").isin(terms.agg(F.collect_set(partition)).first()[0])
+        return self.postings.where(wanted).select(*_POSTING)
+
+
+def build_index(docs: DataFrame, n_partitions: int = 8, row_group_bytes: int = 2**20) -> Index:
+    """Index the :func:`distinct_documents`. A null or empty text has a length but no postings."""
+    # An empty word after the last one has the length for its position.
+    words = F.posexplode(F.array_append(_words("text"), "")).alias("position", "word")
+    worded = in_few_files(distinct_documents(texts(docs))).select("doc_id", words)
+    is_end = F.col("word") == ""
+    partition = F.when(is_end, _END_PARTITION).otherwise(_partition(F.col("term"), n_partitions))
+    placed = worded.withColumn("term", _term(F.col("word"))).withColumn("partition", partition)
+    segments = placed.drop("word").sortWithinPartitions("term")
+
+    # With a writer open for each partition, Spark leaves the rows in this order.
+    open_writers = {"spark.sql.maxConcurrentOutputFileWriters": str(n_partitions + 2)}
+    with overridden(docs.sparkSession, open_writers):
+        layout = {"parquet.block.size": row_group_bytes}
+        stored = store(segments, "postings", ["partition"], **layout)
+    postings = stored.where(F.col("partition") != _END_PARTITION)
+    ends = stored.where(F.col("partition") == _END_PARTITION)
+    lexicon = store(in_few_files(postings.groupBy("term").count()), "lexicon")
+    return Index(postings, lexicon, ends.selectExpr("doc_id", "position AS n_words"), n_partitions)
 
 
 def benchmark_phrases(benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFrame:
@@ -56,19 +100,21 @@ def benchmark_phrases(benchmark: DataFrame, width: int = WINDOW_WORDS) -> DataFr
     return store(phrases.withColumn("phrase_id", F.monotonically_increasing_id()), "phrases")
 
 
-def find_matches(index: DataFrame, phrases: DataFrame, slop: int = 0) -> DataFrame:
+def find_matches(index: Index, phrases: DataFrame, slop: int = 0) -> DataFrame:
     """Every occurrence of a phrase: ``doc_id``, ``phrase_id``, ``start`` and word ``positions``.
 
     With ``slop``, proximity matches count too: each term may stand up to that many words from
     where the phrase's rarest term would put it, which lets words be inserted or swapped.
-    ``distance`` is the largest such shift, so 0 marks an exact match.
+    ``distance`` is the largest such shift, so 0 marks an exact match. Of equally rare terms the
+    first counts as the rarest, and of equally near words the earlier one is reported.
     """
     slots = store(_ranked_slots(index, phrases), "phrase-terms")
     candidates = store(_rarest_pair_matches(index, slots, slop), "phrase-candidates")
 
     expected = lookup(candidates, slots, "phrase_id", "inner")
     wanted = _around(expected, F.col("start") + F.col("offset"), slop)
-    nearby = attach(index, candidates.select("doc_id").distinct(), "doc_id", "left_semi")
+    needed = index.postings_of(expected)
+    nearby = attach(needed, candidates.select("doc_id").distinct(), "doc_id", "left_semi")
     occurrence = ["doc_id", "phrase_id", "start"]
     nearest = F.min(F.struct(F.abs("shift").alias("distance"), "position")).alias("nearest")
     found = wanted.join(nearby, _POSTING).groupBy(*occurrence, "n_terms", "offset").agg(nearest)
@@ -93,14 +139,13 @@ def contamination(
     index, phrases = build_index(docs), benchmark_phrases(benchmark, width)
     matches = find_matches(index, phrases, slop)
 
-    lengths = index.groupBy("doc_id").agg(F.count("position").alias("n_words"))
     hit = matches.select("doc_id", F.explode("positions").alias("position"))
     hits = hit.groupBy("doc_id").agg(F.count_distinct("position").alias("n_hit"))
     quoted = lookup(matches, phrases, "phrase_id").select("doc_id", F.explode("item_ids"))
     items = quoted.groupBy("doc_id").agg(F.sort_array(F.collect_set("col")).alias("item_ids"))
-    return lengths.join(hits, "doc_id", "left").join(items, "doc_id", "left").select(
+    return index.lengths.join(hits, "doc_id", "left").join(items, "doc_id", "left").select(
         "doc_id",
-        "n_words",
+        F.col("n_words").cast("long"),
         or_else("n_hit", 0).alias("n_hit"),
         or_empty_list("item_ids").alias("item_ids"),
         F.col("n_hit").isNotNull().alias("contaminated"),
@@ -114,15 +159,21 @@ def _words(text: str) -> Column:
 def _term(word: Column) -> Column:
     """``lower`` is much faster than ``translate``, but right only for words in plain ASCII."""
     folded = F.translate(word, string.ascii_uppercase, string.ascii_lowercase)
-    return F.when(F.octet_length(word) == F.length(word), F.lower(word)).otherwise(folded)
+    is_ascii = F.octet_length(word) == F.length(word)
+    return F.xxhash64(F.when(is_ascii, F.lower(word)).otherwise(folded))
+
+
+def _partition(term: Column, n_partitions: int) -> Column:
+    """Partitions are ranges of terms, so that sorted postings fill one after the other."""
+    return F.shiftrightunsigned(F.shiftrightunsigned(term, 32) * n_partitions, 32)
 
 
-def _ranked_slots(index: DataFrame, phrases: DataFrame) -> DataFrame:
+def _ranked_slots(index: Index, phrases: DataFrame) -> DataFrame:
     """The terms of each phrase, ranked from the rarest; phrases with an unknown term are gone."""
     terms = F.posexplode("terms").alias("offset", "term")
     slots = phrases.select("phrase_id", F.size("terms").alias("n_terms"), terms)
-    postings = attach(index, slots.select("term").distinct(), "term", "left_semi")
-    counted = lookup(slots, postings.groupBy("term").count(), "term", "inner")
+    counts = attach(index.lexicon, slots.select("term").distinct(), "term", "left_semi")
+    counted = lookup(slots, counts, "term", "inner")
     phrase = Window.partitionBy("phrase_id")
     ranked = counted.withColumns({
         "rank": F.row_number().over(phrase.orderBy("count", "offset")),
@@ -131,7 +182,7 @@ def _ranked_slots(index: DataFrame, phrases: DataFrame) -> DataFrame:
     return ranked.where(F.col("n_known") == F.col("n_terms")).drop("n_known", "count")
 
 
-def _rarest_pair_matches(index: DataFrame, slots: DataFrame, slop: int) -> DataFrame:
+def _rarest_pair_matches(index: Index, slots: DataFrame, slop: int) -> DataFrame:
     """The places (``doc_id``, ``start``) where the two rarest terms of a phrase fit together.
 
     Overlapping windows mostly share those terms, so each pair is looked up once for all of them.
@@ -144,10 +195,11 @@ def _rarest_pair_matches(index: DataFrame, slots: DataFrame, slop: int) -> DataF
         F.min_by("offset", "rank").alias("offset"),
     )
     pair = ["rarest", "term", "gap"]
-    anchors = index.select(F.col("term").alias("rarest"), "doc_id", F.col("position").alias("at"))
+    terms = slots.where(F.col("rank") <= 2).select("term").distinct()
+    rare = store(attach(index.postings_of(terms), terms, "term", "left_semi"), "rare-postings")
+    anchors = rare.select(F.col("term").alias("rarest"), "doc_id", F.col("position").alias("at"))
     firsts = attach(anchors, pairs.select(*pair).distinct(), "rarest", "inner")
-    seconds = attach(index, pairs.select("term").distinct(), "term", "left_semi")
-    both = _around(firsts, F.col("at") + F.col("gap"), slop).join(seconds, _POSTING, "left_semi")
+    both = _around(firsts, F.col("at") + F.col("gap"), slop).join(rare, _POSTING, "left_semi")
     start = (F.col("at") - F.col("offset")).alias("start")
     return lookup(both, pairs, pair, "inner").select("doc_id", "phrase_id", start).distinct()
 

@@ -1,14 +1,15 @@
-"""Benchmark matches against a scan of every position, and proximity matches by hand."""
+"""Benchmark matches against a scan of every position, and the layout of the index."""
 
 import random
 import re
+from collections import Counter
 
 import pytest
 
 from caregrid.llm import decontamination, queries
 from tests.llm import support
 from tests.llm.support import BLANK_TEXTS, awkward, by_id, documents, folder_of, prose, sha256
-from tests.support import rows, table
+from tests.support import physical_plan, rows, table
 
 BENCHMARK = "item_id long, text string"
 
@@ -65,6 +66,47 @@ def test_proximity_matches_allow_insertions_and_swaps(scattered, monkeypatch):
     ]
 
 
+def test_proximity_matches_equal_a_scan_from_the_first_rarest_term(spark):
+    rng = random.Random(5)
+    texts = [rng.choices("abcde", [1, 2, 3, 4, 5], k=40) for _ in range(10)] + [list("xyaycx")]
+    wanted, counts = ["dcab", "eae", "xy", "yx"], Counter(word for own in texts for word in own)
+    expected = []
+    for item_id, phrase in enumerate(wanted):
+        anchor = min(range(len(phrase)), key=lambda offset: counts[phrase[offset]])
+        for doc_id, own in enumerate(texts):
+            for start in (at - anchor for at, word in enumerate(own) if word == phrase[anchor]):
+                nearest = [
+                    min((abs(at - to) if word == term else 99, at) for at, word in enumerate(own))
+                    for to, term in enumerate(phrase, start)
+                ]
+                if (distance := max(nearest)[0]) <= 2:
+                    positions = sorted({at for _, at in nearest})
+                    expected.append(([item_id], doc_id, start, positions, distance))
+
+    index = decontamination.build_index(documents(spark, map(" ".join, texts)))
+    items = table(spark, BENCHMARK, enumerate(map(" ".join, wanted)))
+    phrases = decontamination.benchmark_phrases(items)
+    matches = decontamination.find_matches(index, phrases, slop=2).join(phrases, "phrase_id")
+    assert rows(matches, "item_ids doc_id start positions distance") == sorted(expected)
+
+
+def test_a_search_reads_only_the_partitions_and_row_groups_of_its_terms(spark):
+    rng = random.Random(6)
+    texts = [prose(rng, 2000) for _ in range(100)]
+    index = decontamination.build_index(documents(spark, texts), row_group_bytes=8192)
+    counts = Counter(" ".join(texts).split())
+    assert rows(index.lexicon, "count") == sorted((count,) for count in counts.values())
+
+    word = table(spark, "word string", [["keba"]])
+    postings = index.postings_of(word.selectExpr("xxhash64(word) AS term"))
+    assert len(postings.collect()) == counts["keba"]
+    plan = physical_plan(postings)
+    assert re.search(r"PartitionFilters: \[[^]]*partition#", plan) and "EqualTo(term" in plan
+    scan = postings._jdf.queryExecution().executedPlan().collectLeaves().head().metrics()
+    assert scan.apply("numPartitions").value() == 1
+    assert scan.apply("numOutputRows").value() < counts.total() / index.n_partitions / 2
+
+
 @pytest.mark.parametrize("texts, items", [([], [(1, "a")]), (["a"], [])])
 def test_empty_tables(spark, texts, items):
     result = decontamination.contamination(documents(spark, texts), table(spark, BENCHMARK, items))
