@@ -10,23 +10,24 @@ passages are narrowed down by hashes first:
 3. The passages are sharded by the documents that may hold them. Each shard is compiled into an
    automaton, and every document is streamed through the automata of its own block.
 
-Only what an automaton finds, word for word, is removed. A task settles the repeats within its
-own block before steps 1 and 2 shuffle, so a passage that is in most documents is no hot key.
+Only what an automaton finds, word for word, is removed. Steps 1 and 2 aggregate by hash, which
+each task does first for its own rows, and join the result back. Spark can split that join, so a
+passage that is in most documents weighs on no single task.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping
 
 import ahocorasick
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregrid.llm import blocks
-from caregrid.llm.corpus import attach, distinct_documents, texts
+from caregrid.llm.corpus import attach, distinct_documents, in_few_files, texts
 from caregrid.operators.joins import lookup
 from caregrid.operators.lineage import store
 
@@ -74,26 +75,21 @@ def _suspect_stretches(docs: DataFrame, width: int) -> DataFrame:
         words = blocks.hash_words(blocks.utf8(block["text"]), _SPELLING)
         phrases = blocks.run_hashes(words.hashes, anchor_words)
         text_no, first_word = words.windows(width)
-        anchors = _sliding_min(phrases, width - anchor_words + 1)[first_word]
+        anchors = blocks.sliding_min(phrases, width - anchor_words + 1)[first_word]
         # A run also ends when its anchor leaves the window, even if an equal phrase takes over.
         ends = (np.diff(anchors) != 0) | (np.diff(text_no) != 0)
         ends |= (phrases[first_word] == anchors)[:-1]
         firsts = np.flatnonzero(np.concatenate([[len(anchors) > 0], ends]))
 
-        doc_ids = block["doc_id"].to_numpy()[text_no[firsts]]
-        starts = first_word[firsts] - words.bounds[text_no[firsts]]
-        keys, leader = _shuffle_keys(anchors[firsts], doc_ids, starts)
         return {
-            "key": keys,
-            "doc_id": doc_ids,
-            "start": starts,
+            "key": anchors[firsts].view(np.int64),
+            "doc_id": block["doc_id"].to_numpy()[text_no[firsts]],
+            "start": first_word[firsts] - words.bounds[text_no[firsts]],
             "n_windows": np.diff(firsts, append=len(anchors)),
-            "recurs": np.bincount(leader)[leader] > 1,
         }
 
-    schema = "key long, doc_id long, start int, n_windows int, recurs boolean"
-    recurs = F.col("recurs") | (F.count("*").over(Window.partitionBy("key")) > 1)
-    runs = _map_in_order(docs, anchor_runs, schema).withColumn("recurs", recurs).where("recurs")
+    runs = blocks.map_blocks(docs, anchor_runs, "key long, doc_id long, start int, n_windows int")
+    runs = lookup(runs, _recurring(runs), "key", "left_semi")
 
     covered = F.sum("n_windows").over(Window.partitionBy("doc_id").orderBy("start"))
     skipped = (F.col("start") + F.col("n_windows") - covered).alias("skipped")
@@ -103,32 +99,10 @@ def _suspect_stretches(docs: DataFrame, width: int) -> DataFrame:
     return merged.groupBy("doc_id").agg(stretches.alias("stretches"))
 
 
-def _map_in_order(docs: DataFrame, work: Callable, schema: str) -> DataFrame:
-    """Shuffle keys depend on the blocks, so a task that is run again must form the same ones."""
-    return blocks.map_blocks(docs.sortWithinPartitions("doc_id"), work, schema)
-
-
-def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
-    covered = 1
-    while covered < width:
-        step = min(covered, width - covered)
-        values = np.minimum(values[:-step], values[step:])
-        covered += step
-    return values
-
-
-def _shuffle_keys(
-    hashes: np.ndarray, doc_ids: np.ndarray, starts: np.ndarray
-) -> tuple[np.ndarray, np.ndarray]:
-    """A key for each row of a block, and the index of the block's first row with the same hash.
-
-    That first row stands for the others, and keeps the hash as its key. Theirs are scattered.
-    """
-    _, first, inverse = np.unique(hashes, return_index=True, return_inverse=True)
-    leader = first[inverse]
-    place = blocks.combine(doc_ids.view(np.uint64), starts.view(np.uint64))
-    keys = np.where(leader == np.arange(len(hashes)), hashes, blocks.combine(hashes, place))
-    return keys.view(np.int64), leader
+def _recurring(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Each ``key`` that has several rows, with any aggregates of them."""
+    counted = rows.groupBy("key").agg(F.count("*").alias("n_rows"), *aggregates)
+    return store(in_few_files(counted.where("n_rows > 1").drop("n_rows")), "recurring")
 
 
 def _repeats(suspects: DataFrame, width: int) -> DataFrame:
@@ -142,14 +116,11 @@ def _repeats(suspects: DataFrame, width: int) -> DataFrame:
         doc_ids, starts = block["doc_id"].to_numpy()[text_no], blocks.ranges(first, n_windows)
 
         hashes = blocks.run_hashes(words.hashes, width)[words.bounds[text_no] + starts]
-        keys, leader = _shuffle_keys(hashes, doc_ids, starts)
-        own_block = {"origin_doc": doc_ids[leader], "shift": starts - starts[leader]}
-        return {"key": keys, "doc_id": doc_ids, "start": starts, **own_block}
-
-    schema = "key long, doc_id long, start int, origin_doc long, shift int"
-    origin = F.struct("origin_doc", (F.col("start") - F.col("shift")).alias("origin_start"))
-    earliest = F.min(origin).over(Window.partitionBy("key")).alias("origin")
-    windows = _map_in_order(suspects, fingerprints, schema).select("doc_id", "start", earliest)
+        return {"key": hashes.view(np.int64), "doc_id": doc_ids, "start": starts}
+
+    windows = blocks.map_blocks(suspects, fingerprints, "key long, doc_id long, start int")
+    place = F.struct(F.col("doc_id").alias("origin_doc"), F.col("start").alias("origin_start"))
+    windows = lookup(windows, _recurring(windows, F.min(place).alias("origin")), "key", "inner")
     is_later = (F.col("doc_id") != F.col("origin_doc")) | (F.col("start") != F.col("origin_start"))
     later = store(windows.select("doc_id", "start", "origin.*").where(is_later), "later-windows")
 
@@ -193,12 +164,11 @@ def _without_passages(block: pa.Table) -> blocks.Columns:
     removed = [[] for _ in worded]
     for automaton in _automata(origins):
         for doc_id, line, ranges in zip(block["doc_id"].to_pylist(), lines, removed):
-            ranges[:] = _merged([*ranges, *_later_occurrences(automaton, doc_id, line)])
+            found = _later_occurrences(automaton, doc_id, line)
+            ranges[:] = blocks.merged_ranges([*ranges, *found])
 
     def rest(words: list[bytes], ranges: list[tuple[int, int]]) -> bytes:
-        edges = [0, *(edge for pair in ranges for edge in pair), len(words)]
-        gaps = zip(edges[::2], edges[1::2])
-        return b" ".join(b" ".join(words[start:end]) for start, end in gaps if start < end)
+        return b" ".join(map(b" ".join, blocks.outside(words, ranges)))
 
     return {
         "doc_id": block["doc_id"],
@@ -231,13 +201,3 @@ def _later_occurrences(
         read_to = last_space
         if (doc_id, end - length) > origin:
             yield end - length, end
-
-
-def _merged(ranges: Sequence[tuple[int, int]]) -> list[tuple[int, int]]:
-    merged = []
-    for start, end in sorted(ranges):
-        if merged and start <= merged[-1][1]:
-            merged[-1] = merged[-1][0], max(merged[-1][1], end)
-        else:
-            merged.append((start, end))
-    return merged
