@@ -21,12 +21,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
 from pyspark.sql import DataFrame
 
 from caregrid.errors import LayoutError
 from caregrid.llm.blocks import Columns, lists, map_blocks, offsets
 from caregrid.llm.corpus import texts
+from caregrid.llm.split_pattern import SplitPattern, pinned
 
 # How the GPT-2 family of tokenizers splits a text into words before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -42,7 +42,7 @@ class Vocabulary:
     tokens: pa.LargeBinaryArray
     parts: np.ndarray
     byte_ids: np.ndarray
-    pattern: str
+    pattern: SplitPattern
 
 
 def load_vocabulary(path: str | None = None, pattern: str = SPLIT_PATTERN) -> Vocabulary:
@@ -60,7 +60,8 @@ def vocabulary_from_ranks(ranks: Mapping[bytes, int], pattern: str = SPLIT_PATTE
         raise LayoutError("ranks must count up from 0 and include every single byte")
     parts = [_last_merge(token, ranks) if len(token) > 1 else (-1, -1) for token in tokens]
     byte_ids = np.array([ranks[byte] for byte in single_bytes], np.int32)
-    return Vocabulary(pa.array(tokens, pa.large_binary()), np.array(parts), byte_ids, pattern)
+    spelt = pa.array(tokens, pa.large_binary())
+    return Vocabulary(spelt, np.array(parts), byte_ids, pinned(pattern))
 
 
 def _last_merge(token: bytes, ranks: Mapping[bytes, int]) -> tuple[int, int]:
@@ -108,7 +109,7 @@ def decode(encoded: DataFrame, vocabulary: Vocabulary) -> DataFrame:
 
 
 def _encoded(block: Sequence[str], vocabulary: Vocabulary) -> pa.ListArray:
-    split = regex.compile(vocabulary.pattern).findall
+    split = vocabulary.pattern.split
     numbers = defaultdict(itertools.count().__next__)
     worded = [np.fromiter(map(numbers.__getitem__, split(text)), np.int32) for text in block]
     by_word = _Replay([word.encode() for word in numbers], vocabulary).run()

@@ -20,6 +20,7 @@ TEXTS = [
     "<|endoftext|> naïve 你好，世界 🙂🙂 \x00\x1c\x1f\x85\xa0\u2028\ufeff ½ Ⅷ",
     *("".join(RNG.choices("ab e\n'st1é.=-", k=300)) for _ in range(40)),
     "".join(map(chr, range(0x0, 0x800))),
+    "\u0558's \U000323b0's a\u0558 1\U00011de0",
     prose(RNG, 20_000),
     *BLANK_TEXTS,
 ]
@@ -52,6 +53,21 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, tmp_path, fil
     assert by_id(result, "n_tokens ids_sha256 decoded_sha256") == expected
 
 
+def test_every_code_point_is_split_as_tiktoken_splits_it(vocabulary):
+    # With a merge across each gap, the tokens show whether the split pattern cut there.
+    joints = [bytes([before, byte]) for before in b"a1" for byte in range(256)]
+    tokens = dict.fromkeys([*(bytes([byte]) for byte in range(256)), b"'s", *joints])
+    ranks = {token: rank for rank, token in enumerate(tokens)}
+    probe = tiktoken.Encoding(
+        "probe", pat_str=bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
+    unsplit = tiktoken.Encoding("whole", pat_str="[^\0]+", mergeable_ranks=ranks, special_tokens={})
+    for first in (n for n in range(0, 0x110000, 0x800) if n != 0xD800):
+        text = "".join(f"a{c}'s1{c}" for c in map(chr, range(max(first, 1), first + 0x800)))
+        pieces = vocabulary.pattern.split(text)
+        assert unsplit.encode_ordinary("\0".join(pieces)) == probe.encode_ordinary(text)
+
+
 def test_every_row_makes_the_round_trip_even_with_a_huge_word(spark, vocabulary):
     docs = awkward(documents(spark, ["Grüße", "a" * 1_000_001, None]))
     decoded = bpe.decode(bpe.encode(docs, vocabulary), vocabulary)
