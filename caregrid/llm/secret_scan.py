@@ -8,6 +8,7 @@ model is a constant table of a few thousand log-likelihood ratios inside the sca
 
 from __future__ import annotations
 
+import logging
 import math
 import string
 from collections import Counter
@@ -21,6 +22,8 @@ from caregrid.functions.columns import constant, let
 from caregrid.llm.corpus import distinct_documents, first_by_hash, indexes, texts
 from caregrid.llm.spans import Rule, find_spans, reach_of
 
+log = logging.getLogger(__name__)
+
 _ASSIGNMENT = (
     r"""(?i)(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 )
@@ -34,6 +37,16 @@ _CLASSES = (string.ascii_lowercase, string.ascii_uppercase, string.digits, "+/",
 _CLASS_OF = {character: members for members in _CLASSES for character in members}
 _TOKEN_CHARACTER = "[a-zA-Z0-9+/_-]"
 _ASCII = 128
+# Words that are common in the identifiers of programs, whatever the language of the text.
+_PROGRAM_WORDS = """
+    add address application array body buffer build cache check class client close column config
+    connection content context create current data default delete document element error event field
+    find format function group handler header image index input item label length level list load
+    manager message method model name number object option output page path process public query
+    read response result server service size source start state string table text time type update
+    value version view window write
+""".split()
+_PROGRAM_PHRASES = 1000
 
 
 @dataclass(frozen=True)
@@ -52,7 +65,7 @@ def train_model(samples: DataFrame) -> RandomnessModel:
     """Fit both chains to labelled samples: a text ``value``, and whether it ``is_random``.
 
     Rows with a null are ignored. Without samples of both kinds there is nothing to compare, and
-    the model finds no evidence for anything.
+    the model finds no evidence for anything; that is logged as a warning.
     """
     tokens = F.explode(F.regexp_extract_all("value", F.lit(f"{_TOKEN_CHARACTER}+"), 0))
     labelled = samples.select(F.col("is_random").cast("boolean"), tokens.alias("token")).dropna()
@@ -66,6 +79,8 @@ def train_model(samples: DataFrame) -> RandomnessModel:
         random, ordinary = _chain(counts[True]), _chain(counts[False])
         for a, b in random:
             log_ratios[_ASCII * ord(a) + ord(b)] = round(math.log(random[a, b] / ordinary[a, b]), 3)
+    else:
+        log.warning("random or ordinary samples are missing, so only the rules will find secrets")
     return RandomnessModel(log_ratios)
 
 
@@ -99,6 +114,7 @@ def corpus_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
 
     Every three words give identifiers in the usual naming styles, so the ordinary chain learns
     the corpus's own languages. Their digest gives random strings in the usual encodings of keys.
+    Phrases of common words from programs are always added, for corpora in other scripts.
     """
     docs = texts(docs)
     chosen = first_by_hash(docs.select("doc_id").dropna(), max_documents)
@@ -106,6 +122,11 @@ def corpus_samples(docs: DataFrame, max_documents: int = 500) -> DataFrame:
     phrases = docs.join(F.broadcast(chosen), "doc_id", "left_semi").select(
         F.explode(F.regexp_extract_all("text", three_words, 0)).alias("phrase")
     )
+    listed, n_listed = F.lit(_PROGRAM_WORDS), F.lit(len(_PROGRAM_WORDS))
+    picks = (listed[F.pmod(F.xxhash64("id", F.lit(place)), n_listed)] for place in range(3))
+    numbers = docs.sparkSession.range(_PROGRAM_PHRASES, numPartitions=1)
+    phrases = phrases.union(numbers.select(F.concat_ws(" ", *picks)))
+
     phrase, number = F.lower("phrase"), F.pmod(F.hash("phrase"), F.lit(2100)).cast("string")
     digest = F.sha2("phrase", 256)
     base64 = F.substring(F.base64(F.unhex(digest)), 1, 40)
