@@ -12,6 +12,7 @@ pattern and identifier, so copies of a text add no evidence, and it stays distri
 
 from __future__ import annotations
 
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -22,6 +23,8 @@ from caregrid.llm.spans import Rule, find_spans, reach_of
 from caregrid.operators.joins import lookup
 from caregrid.operators.lineage import store, store_and_measure
 
+log = logging.getLogger(__name__)
+
 
 def _digits(value: Column) -> Column:
     return F.regexp_replace(value, "[^0-9]", "")
@@ -57,7 +60,10 @@ _REFUTED = "refuted"
 class Bootstrap:
     """How eagerly contexts are trusted."""
 
-    iterations: int = 3
+    # The graph has settled when no kind changes, and no confidence by more than this.
+    tolerance: float = 0.001
+    # A graph that has not settled after so many iterations is reported in a warning.
+    max_iterations: int = 100
     # The confidence that a pattern needs before it may reveal identifiers.
     min_confidence: float = 0.7
     # Counter-examples that every pattern starts with, so that a few coincidences are not enough.
@@ -137,20 +143,29 @@ def _bootstrapped(edges: DataFrame, settings: Bootstrap) -> DataFrame:
     """Each revealed ``instance`` with its ``kind`` and ``confidence``."""
     unknown = edges.where(F.col("seed").isNull())
     revealed = edges.selectExpr("instance", "seed AS kind", "0D AS confidence").limit(0)
-    n_revealed = 0
-    for _ in range(settings.iterations):
+    n_before = 0
+    for _ in range(settings.max_iterations):
         vouched = lookup(unknown, _trusted_patterns(edges, revealed, settings), "pattern", "inner")
         any_is_right = 1 - F.product(1 - F.col("confidence"))
         by_kind = vouched.groupBy("instance", "kind").agg(any_is_right.alias("confidence"))
         best = F.max(F.struct(F.round("confidence", 9).alias("confidence"), "kind")).alias("best")
         chosen = by_kind.groupBy("instance").agg(best).select("instance", "best.*")
+        before = revealed
         revealed, n_now = store_and_measure(chosen, "revealed", F.count("*"))
-        if n_now == n_revealed:
-            break
-        n_revealed = n_now
+        if n_now == n_before and (not n_now or _agree(before, revealed, settings.tolerance)):
+            return revealed
+        n_before = n_now
+    log.warning("the patterns have not settled after %d iterations", settings.max_iterations)
     return revealed
 
 
+def _agree(before: DataFrame, after: DataFrame, tolerance: float) -> bool:
+    old = before.selectExpr("instance", "kind AS old_kind", "confidence AS old_confidence")
+    paired = after.join(old, "instance", "left")
+    has_moved = F.abs(F.col("confidence") - F.col("old_confidence")) > tolerance
+    return paired.where(~F.col("kind").eqNullSafe(F.col("old_kind")) | has_moved).count() == 0
+
+
 def _trusted_patterns(edges: DataFrame, revealed: DataFrame, settings: Bootstrap) -> DataFrame:
     """Each confident ``pattern`` with its likeliest ``kind``: that kind's share of its evidence."""
     is_seed = F.col("seed").isNotNull()

@@ -5,9 +5,13 @@ Every address and number here is made up for the test.
 
 import random
 import re
+from collections import Counter, defaultdict
+from math import prod
+
+import pytest
 
 from caregrid.llm import queries
-from caregrid.llm.personal_data import find_personal_data
+from caregrid.llm.personal_data import Bootstrap, find_personal_data
 from caregrid.llm.spans import redact
 from tests.llm.support import (
     BLANK_TEXTS,
@@ -87,6 +91,54 @@ def test_contexts_reveal_new_formats_and_these_reveal_new_contexts(scattered):
     ]
 
 
+def settled_graph(edges, seeds, settings):
+    """Each unknown instance's confidence and kind, from edges of (pattern, instance)."""
+    revealed = {}
+    for _ in range(200):
+        support, evidence, doubts = defaultdict(Counter), Counter(), defaultdict(list)
+        for pattern, instance in edges:
+            as_known = (1, seeds[instance]) if instance in seeds else (0, "")
+            confidence, kind = revealed.get(instance, as_known)
+            support[pattern][kind] += confidence
+            evidence[pattern] += 1 if kind else settings.unknown_weight
+        for pattern, instance in edges:
+            total = evidence[pattern] + settings.doubt
+            confidence, kind = max((n / total, kind) for kind, n in support[pattern].items())
+            if confidence >= settings.min_confidence and instance not in seeds:
+                doubts[instance, kind].append(1 - confidence)
+        chances = sorted((1 - prod(left), kind, i) for (i, kind), left in doubts.items())
+        revealed = {instance: (chance, kind) for chance, kind, instance in chances}
+    return revealed
+
+
+def test_a_chain_of_five_contexts_settles_as_in_plain_python_and_a_tie_goes_by_name(spark):
+    phones = [f"+44 20 7946 {n:04}" for n in range(30)]
+    addresses = [f"10.0.0.{n}" for n in range(9)]
+    seeds = dict.fromkeys(phones, "phone") | dict.fromkeys(addresses, "ip")
+    edges, known = [], phones
+    for step, (context, count) in enumerate(zip("abcde", [16, 8, 4, 2, 1])):
+        new = [f"020 555{step} {n:04}" for n in range(count)]
+        edges, known = edges + [(context, instance) for instance in known + new], new
+    edges += [("tel", i) for i in [*phones[:9], "999 888 777"]]
+    edges += [("host", i) for i in [*addresses, "999 888 777"]]
+
+    settings = Bootstrap(min_confidence=0.4, doubt=0.5, tolerance=0.02)
+    expected = settled_graph(edges, seeds, settings)
+    assert expected[known[0]][1] == expected["999 888 777"][1] == "phone"
+    spans = find_personal_data(documents(spark, map(" ".join, edges)), settings).where("learned")
+    assert rows(spans, "doc_id kind confidence") == [
+        (doc_id, expected[instance][1], pytest.approx(expected[instance][0], abs=0.05))
+        for doc_id, (_, instance) in enumerate(edges)
+        if instance not in seeds
+    ]
+
+
+def test_a_graph_that_has_not_settled_is_reported(spark, caplog):
+    texts = [*(f"tel +44 20 7946 {n:04}" for n in range(20)), "tel 020 5550 0000"]
+    find_personal_data(documents(spark, texts), Bootstrap(max_iterations=1))
+    assert "not settled after 1 iterations" in caplog.text
+
+
 def test_overlapping_spans_are_masked_together(spark):
     docs = with_clashes(documents(spark, ["\ufeff🙂 abcdef \ufeffgh é", "xy", "clean", None]))
     spans = [
