@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from caregrid.functions.columns import let, or_empty_list
 from caregrid.llm.corpus import attach, distinct_documents, indexes, texts
-from caregrid.operators.joins import lookup
 from caregrid.operators.lineage import store
 
 _WORD = r"[^\x20\x09-\x0D]+"
@@ -28,10 +27,8 @@ class QualityRules:
     # A text needs this many words, and at most this percentage of them in repeated phrases.
     min_words: int = 50
     max_repeat_percent: int = 50
-    # A line goes if it is in more of its host's documents than both this number and this share.
-    # With no share, the limit is the same for hosts of every size.
+    # A line goes if it is in more of its host's documents than this.
     max_line_documents: int = 4
-    max_line_share: float = 0.0
     # A document is depleted if it loses more than this percentage of its words with those lines.
     max_removed_percent: int = 50
 
@@ -76,9 +73,7 @@ def _frequent_lines(docs: DataFrame, rules: QualityRules) -> DataFrame:
 
     once_each = hashed.select("host", F.explode(F.array_distinct("hashes")).alias("line")).dropna()
     spread = once_each.groupBy("host", "line").count()
-    host_sizes = hashed.groupBy("host").agg(F.count("*").alias("host_size"))
-    recurring = lookup(spread.where(F.col("count") > rules.max_line_documents), host_sizes, "host")
-    frequent = recurring.where(F.col("count") > rules.max_line_share * F.col("host_size"))
+    frequent = spread.where(F.col("count") > rules.max_line_documents)
 
     lines = hashed.select("doc_id", "host", F.posexplode("hashes").alias("line_no", "line"))
     found = attach(lines, frequent.select("host", "line"), ["host", "line"], "left_semi")

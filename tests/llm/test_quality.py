@@ -1,6 +1,7 @@
-"""Repetition figures against plain Python, and the removal of a host's frequent lines by hand."""
+"""Repetition figures and the removal of a host's frequent lines, against plain Python."""
 
 import random
+import re
 from collections import Counter
 
 from caregrid.llm import queries
@@ -48,9 +49,9 @@ def test_lines_go_where_their_host_repeats_them(scattered, monkeypatch):
         (3, "a", "twice only\n\npage 3 of 9"),
         (4, "b", "Page 1 of 9"),
         *((doc_id, None, "no host") for doc_id in (5, 6, 7)),
-        *((doc_id, "large", "too rare here" if doc_id < 13 else "") for doc_id in range(10, 40)),
+        *((doc_id, "large", "too rare here" if doc_id < 12 else "") for doc_id in range(10, 40)),
     ]
-    rules = QualityRules(min_words=1, max_line_documents=2, max_line_share=0.1)
+    rules = QualityRules(min_words=1, max_line_documents=2)
     result = assess_quality(
         table(scattered, "doc_id long, site string, text string", docs), "site", rules
     )
@@ -64,6 +65,25 @@ def test_lines_go_where_their_host_repeats_them(scattered, monkeypatch):
     ]
 
 
+def test_line_removal_equals_plain_python(spark):
+    rng = random.Random(2)
+    styles = [str, str.upper, lambda line: f" {line}\t{rng.randrange(99)} ", lambda _: " "]
+    lines = [[rng.choice(styles)(prose(rng, 2, 4)) for _ in range(6)] for _ in range(90)]
+    docs = [(doc_id, f"host {doc_id % 3}", "\n".join(own)) for doc_id, own in enumerate(lines)]
+
+    def key(doc_id, line):
+        return doc_id % 3, re.sub("[0-9]+", "0", " ".join(words(line))).lower()
+
+    spread = Counter(k for i, own in enumerate(lines) for k in {key(i, line) for line in own})
+    expected = {}
+    for doc_id, _, text in docs:
+        kept = "\n".join(x for x in lines[doc_id] if not words(x) or spread[key(doc_id, x)] <= 4)
+        expected[doc_id] = kept, 2 * len(words(kept)) < len(words(text))
+    result = assess_quality(table(spark, "doc_id long, source string, text string", docs))
+    assert by_id(result, "text depleted") == expected
+    assert {depleted for _, depleted in expected.values()} == {True, False}
+
+
 def test_the_line_limit_is_the_same_on_a_small_and_a_large_host(spark):
     texts = ["in five\nin four"] * 4 + ["in five"]
     docs = [("small", text) for text in texts] + [("large", text) for text in texts + [""] * 3000]
