@@ -5,8 +5,9 @@ tables, from which it may read ``labels``, ``benchmark`` and the labelled ``docu
 is written as Parquet to shared storage and read back, so a lost executor costs one stage at most.
 
 All stages but the last return the columns of ``documents``; any others are dropped. They leave
-out rows without an id and keep one row for each id. Null and empty texts are clean, so they stay
-as they are and end up with no tokens. An empty table stays empty.
+out rows without an id. Of rows that share an id they keep the one with the greatest text, and the
+other columns settle a tie. Null and empty texts are clean, so they stay as they are and end up with
+no tokens. Very long texts are judged, masked and encoded whole. An empty table stays empty.
 """
 
 from __future__ import annotations
@@ -14,13 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from caregrid.llm import bpe, decontamination
+from caregrid.llm import bpe, decontamination, secret_scan
 from caregrid.llm.corpus import attach, distinct_documents, read_table
 from caregrid.llm.near_duplicates import duplicate_classes
 from caregrid.llm.personal_data import find_personal_data
 from caregrid.llm.queries import toxicity_scores
 from caregrid.llm.spans import redact
 from caregrid.operators.lineage import store
+from caregrid.operators.rows import append_all
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -45,9 +47,11 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal identifiers by the names of their kinds, and count the characters anew."""
+    """Replace personal identifiers and secrets by their kinds, and count the characters anew."""
     docs = _documents(docs)
-    masked = redact(docs, find_personal_data(docs))
+    model = secret_scan.train_model(secret_scan.corpus_samples(docs))
+    spans = append_all([find_personal_data(docs), secret_scan.find_secrets(docs, model)])
+    masked = redact(docs, spans)
     return masked.withColumn("n_chars", F.coalesce(F.length("text").cast("long"), "n_chars"))
 
 
