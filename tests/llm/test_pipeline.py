@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 from tests.llm.support import BLANK_TEXTS, awkward, by_id, documents, folder_of, prose, sha256
 from tests.support import rows, table
@@ -16,6 +18,7 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
         300: f"{original} grumbleworm grumbleworm", 301: original, 302: f"{original} more",
         303: original.upper(), 304: f"{prose(rng, 40)} {item[:200]}",
         305: "Write to ann@mail.example today", 306: prose(rng, 30_000),
+        307: "Log in with password = madeUpForTheTest1 or q8ZxT2mWv9LcR4yHn7BdK3sF now",
         **dict(enumerate(BLANK_TEXTS * 2, start=310)),
     }
     labels = [(doc_id, int(doc_id in toxic)) for doc_id in range(240)]
@@ -27,11 +30,19 @@ def test_each_stage_takes_effect_and_clean_documents_stay(spark, tmp_path):
     )
     kept = clean | {i: text for i, text in special.items() if i not in (300, 302, 303, 304)}
     kept[305] = "Write to [EMAIL] today"
+    kept[307] = "Log in with [ASSIGN] or [RANDOM] now"
     assert by_id(corpus_pipeline.run(spark, folder), "decoded_sha256") == {
         doc_id: (sha256(text or ""),) for doc_id, text in kept.items()
     }
 
 
+@pytest.mark.parametrize("name", ["near_duplicates", "decontamination", "personal_data"])
+def test_a_later_stage_takes_awkward_rows_by_itself(spark, small_tables, name):
+    docs = documents(spark, ["a plain text", prose(random.Random(1), 30_000), *BLANK_TEXTS])
+    kept = dict(corpus_pipeline.STAGES)[name](spark, awkward(docs), small_tables)
+    assert rows(kept) == rows(docs)
+
+
 def test_an_empty_table_passes_every_stage_with_its_columns(spark, small_tables):
     empty = documents(spark, [])
     *filters, last = (stage(spark, empty, small_tables) for _, stage in corpus_pipeline.STAGES)
