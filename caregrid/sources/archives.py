@@ -1,37 +1,169 @@
-"""Tables inside zip archives.
+"""Tables inside zip archives of any size.
 
-A zip cannot be split, so the work is parallel across archives, and each must be under Spark's
-2 GB limit for a binary file. Members are decompressed as a stream and may be much larger.
+A read is planned from the archives' central directories, which tasks fetch from the ends of the
+files. That gives a table of members, in which Spark chooses the wanted ones. Each is then read by
+a task of its own, which seeks to it and inflates and parses it block by block. So the members of
+one archive load in parallel, unwanted ones are never fetched, and memory follows no file's size.
+
+Tasks open the archives themselves (see :mod:`caregrid.sources.task_files`). On a file system that
+only Spark can reach, it has to bring each archive to its tasks whole, and limits that to 2 GB.
 """
 
 from __future__ import annotations
 
-import io
-import itertools
+import math
 import zipfile
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from functools import partial
+from typing import BinaryIO
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from caregrid.errors import LayoutError
-from caregrid.operators.lineage import materialize
-from caregrid.sources import unzip
+from caregrid.functions.numbers import total
+from caregrid.operators.lineage import materialize, materialize_and_measure
+from caregrid.sources import task_files, unzip
 from caregrid.sources.files import Folder, literal_path
 
 # Send the helpers along with the tasks, so that executors need not have this package installed.
 cloudpickle.register_pickle_by_value(unzip)
 
-_BATCH_ROWS = 2_000
-
 # The vocabulary's member suffix, its number of fields, and the places of the fields in use.
 VOCABULARY_SUFFIX = "CONSO.RRF"
 VOCABULARY_WIDTH = 19
 VOCABULARY_FIELDS = {"rxcui": 0, "sab": 11, "tty": 12, "drug_name": 14, "suppress": 16}
 
+_ZIP_FILES = "*.[zZ][iI][pP]"
+_MEMBERS = f"archive string, inner_zip {unzip.ENTRY_TYPE}, member {unzip.ENTRY_TYPE}"
+# Once every core has a task, small members share one up to about this much text.
+_TASK_BYTES = 64 * 2**20
+
+
+class Archives:
+    """The zip files of a folder, or one such file. The path need not exist."""
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.spark = spark
+        self._is_reachable = task_files.is_reachable(Folder(spark, path).url)
+        if Folder(spark, path).holds(""):
+            files = spark.read.load(literal_path(path), "binaryFile", pathGlobFilter=_ZIP_FILES)
+        else:
+            files = spark.createDataFrame([], "path string, content binary").limit(0)
+        self._files = files.select(F.col("path").alias("archive"), "content")
+
+    def members(self, nested: bool = False) -> DataFrame:
+        """Each ``archive`` with the directory entry of each ``member``, or null if it has none.
+
+        If ``nested``, the zips among them are listed too, as the ``inner_zip`` of their members.
+        """
+
+        def listing(source: dict, archive: BinaryIO) -> Iterator[dict]:
+            entries = unzip.directory(archive) or [None]
+            yield {name: [source[name]] * len(entries) for name in source} | {"member": entries}
+
+        no_zip = F.lit(None).cast(unzip.ENTRY_TYPE).alias("inner_zip")
+        outer = self._visit(self._files.select("archive", no_zip), listing, _MEMBERS)
+        if not nested:
+            return outer
+        outer = materialize(outer)
+        zips = self._dealt(outer.where(F.lower("member.filename").endswith(".zip")))
+        inner = zips.select("archive", F.col("member").alias("inner_zip"))
+        return outer.union(self._visit(inner, listing, _MEMBERS))
+
+    def first_members(self, suffix: str | None) -> DataFrame:
+        """Each archive's first member with ``suffix``, in any case. If one has none, this fails."""
+        matches = F.lower("member.filename").endswith((suffix or "").lower())
+        problem = F.concat("archive", F.lit(f" has no member ending in '{suffix or ''}'"))
+        first = F.coalesce(F.min(F.when(matches, F.col("member"))), F.raise_error(problem))
+        by_archive = self.members().groupBy("archive", "inner_zip")
+        return self._dealt(by_archive.agg(first.alias("member")))
+
+    def table_members(self, tokens: Sequence[str]) -> DataFrame:
+        """In each archive and each zip directly inside, the CSV file for each ``token``.
+
+        Related tables extend a table's name, so that is the file with the shortest whole name that
+        contains the token, and the first in the alphabet on a tie.
+        """
+        name = F.col("member.filename")
+        files = self.members(nested=True).where(F.lower(name).endswith(".csv"))
+        tried = files.withColumn("token", F.explode(F.lit(list(tokens))))
+        matches = tried.where(F.lower(name).contains(F.col("token")))
+        shortest = F.min_by("member", F.struct(F.length(name), name, "member.place"))
+        by_table = matches.groupBy("archive", "inner_zip", "token")
+        return self._dealt(by_table.agg(shortest.alias("member")))
+
+    def read(
+        self,
+        members: DataFrame,
+        columns: Sequence[str],
+        parse: Callable[[zipfile.ZipExtFile], Iterator[list[pa.Array]]],
+    ) -> DataFrame:
+        """The text ``columns`` that ``parse`` finds, with their ``archive`` and ``row_no``."""
+
+        def blocks(source: dict, archive: BinaryIO) -> Iterator[dict]:
+            done = 0
+            for values in parse(unzip.open_member(archive, source["member"])):
+                numbers = done + 1 + np.arange(len(values[0]))
+                origin = {"archive": pa.repeat(source["archive"], len(numbers)), "row_no": numbers}
+                yield origin | dict(zip(columns, values))
+                done += len(numbers)
+
+        schema = ", ".join(["archive string", "row_no bigint", *(f"`{c}` string" for c in columns)])
+        return self._visit(members, blocks, schema)
+
+    def header_counts(
+        self, members: DataFrame, headers: Sequence[str], delimiter: str, encoding: str
+    ) -> tuple[int, dict[str, int]]:
+        """The number of CSV members, and how many of them have each of the headers."""
+
+        def presence(member: zipfile.ZipExtFile) -> Iterator[list[pa.Array]]:
+            found = unzip.header(member, delimiter, encoding)
+            cells = (header if unzip.header_key(header) in found else None for header in headers)
+            yield [pa.array([cell], pa.string()) for cell in cells]
+
+        names = [f"header_{place}" for place in range(len(headers))]
+        present = self.read(members, names, presence)
+        n_members, *counts = present.agg(F.count("*"), *map(F.count, names)).first()
+        return n_members, dict(zip(headers, counts))
+
+    def _dealt(self, members: DataFrame) -> DataFrame:
+        """Store a choice of members, and deal them out to tasks."""
+        members, count, size = materialize_and_measure(
+            members, F.count("*"), total("member.file_size")
+        )
+        enough = max(math.ceil(size / _TASK_BYTES), self.spark.sparkContext.defaultParallelism)
+        return members.repartition(max(min(count, enough), 1))
+
+    def _visit(
+        self, sources: DataFrame, work: Callable[[dict, BinaryIO], Iterator[dict]], schema: str
+    ) -> DataFrame:
+        """Give ``work`` each row with its open ``archive``, or its ``inner_zip`` if it has one."""
+        returned = to_arrow_schema(StructType.fromDDL(schema))
+
+        def opened(path: str, content: bytes | None) -> pa.NativeFile:
+            if content is not None:
+                return pa.BufferReader(content)
+            files, within = task_files.locate(path)
+            return files.open_input_file(within)
+
+        def visit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for source in (row for batch in batches for row in batch.to_pylist()):
+                with opened(source["archive"], source.pop("content", None)) as file:
+                    inner = source["inner_zip"]
+                    archive = unzip.open_inner_archive(file, inner) if inner else file
+                    for columns in work(source, archive):
+                        yield from pa.table(columns, returned).to_batches()
+
+        if not self._is_reachable:
+            sources = sources.join(self._files, "archive")
+        return sources.mapInArrow(visit, schema)
+
 
 def read_member_lines(
     spark: SparkSession, folder: str, suffix: str | None = None, encoding: str = "UTF-8"
@@ -41,8 +173,9 @@ def read_member_lines(
     ``archive`` and ``row_no`` say where a line came from. An archive without such a member
     fails the job.
     """
-    lines = partial(unzip.member_lines, suffix=suffix or "", encoding=encoding)
-    return _read_archives(spark, folder, ["line"], lines)
+    archives = Archives(spark, folder)
+    lines = partial(unzip.lines, encoding=encoding)
+    return archives.read(archives.first_members(suffix), ["line"], lines)
 
 
 def read_member_table(
@@ -57,16 +190,13 @@ def read_member_table(
 
     The headers are checked at once, and a missing one is an error.
     """
-    layout = {
-        "suffix": suffix or "",
-        "columns": list(headers.values()),
-        "delimiter": delimiter,
-        "encoding": encoding,
-    }
-    faults = _read_archives(spark, folder, ["column"], partial(unzip.absent_columns, **layout))
-    if absent := sorted(column for (column,) in faults.select("column").distinct().collect()):
+    archives, wanted = Archives(spark, folder), list(headers.values())
+    members = archives.first_members(suffix)
+    n_members, n_with = archives.header_counts(members, wanted, delimiter, encoding)
+    if absent := sorted(header for header in wanted if n_with[header] < n_members):
         raise LayoutError(f"{folder} lacks the columns {absent}")
-    return _read_archives(spark, folder, list(headers), partial(unzip.member_rows, **layout))
+    parse = partial(unzip.csv_columns, columns=wanted, delimiter=delimiter, encoding=encoding)
+    return archives.read(members, list(headers), parse)
 
 
 def read_vocabulary(
@@ -90,45 +220,28 @@ def read_nested_tables(
     tables: Mapping[str, Sequence[str]],
     delimiter: str = ",",
     encoding: str = "ISO-8859-1",
+    expected: Mapping[str, str] | None = None,
 ) -> dict[str, DataFrame]:
-    """Append tables from all archives and from the zips directly inside them, in one read.
+    """Append tables from all archives and from the zips directly inside them.
 
-    ``tables`` gives the wanted columns by token. In each zip, a table is the CSV file with the
-    shortest whole name that contains its token, the first in the alphabet on a tie. Columns are
+    ``tables`` gives the wanted columns by the token of :meth:`Archives.table_members`. Columns are
     matched by header, and an absent column or empty field is null. Fields may be of any length.
-    Without archives or such files a table is empty.
+    Without archives or such files a table is empty. But if a token has files and none of them has
+    its ``expected`` column, as under a wrong delimiter, that is an error.
     """
-    columns = list(dict.fromkeys(itertools.chain(*tables.values())))
-    layout = {"tokens": list(tables), "columns": columns, "delimiter": delimiter}
-    rows_of = partial(unzip.nested_csv_rows, encoding=encoding, **layout)
-    rows = materialize(_read_archives(spark, folder, ["_token", *columns], rows_of).drop("archive"))
-    return {token: rows.where(F.col("_token") == token).select(*tables[token]) for token in tables}
-
-
-def _read_archives(
-    spark: SparkSession,
-    folder: str,
-    columns: Sequence[str],
-    rows_of: Callable[[zipfile.ZipFile], unzip.Rows],
-) -> DataFrame:
-    schema = ", ".join(["archive string", "row_no bigint", *(f"`{c}` string" for c in columns)])
-    if not Folder(spark, folder).holds(""):
-        return spark.createDataFrame([], schema).limit(0)
-
-    def batches_of(path: str, content: bytes) -> Iterator[pa.RecordBatch]:
-        with zipfile.ZipFile(io.BytesIO(content)) as archive:
-            archive.filename = path
-            rows = enumerate(rows_of(archive), start=1)
-            while chunk := list(itertools.islice(rows, _BATCH_ROWS)):
-                numbers, values = zip(*chunk)
-                texts = (pa.array(column, pa.string()) for column in zip(*values))
-                origin = {"archive": [path] * len(chunk), "row_no": list(numbers)}
-                yield pa.record_batch({**origin, **dict(zip(columns, texts))})
-
-    def unpack(files: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in files:
-            for path, content in zip(batch["path"], batch["content"]):
-                yield from batches_of(path.as_py(), content.as_py())
-
-    reader = spark.read.format("binaryFile").option("pathGlobFilter", "*.[zZ][iI][pP]")
-    return reader.load(literal_path(folder)).select("path", "content").mapInArrow(unpack, schema)
+    archives = Archives(spark, folder)
+    chosen = archives.table_members(list(tables))
+    members = {token: chosen.where(F.col("token") == token) for token in tables}
+    for token, column in (expected or {}).items():
+        n_members, n_with = archives.header_counts(members[token], [column], delimiter, encoding)
+        if n_members and not n_with[column]:
+            raise LayoutError(
+                f"no '{token}' file in {folder} has the column {column}; "
+                f"is their delimiter really {delimiter!r}?"
+            )
+
+    def read(token: str, columns: Sequence[str]) -> DataFrame:
+        parse = partial(unzip.csv_columns, columns=columns, delimiter=delimiter, encoding=encoding)
+        return archives.read(members[token], columns, parse).select(*columns)
+
+    return {token: read(token, columns) for token, columns in tables.items()}

@@ -48,6 +48,11 @@ class Folder:
         self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._hadoop_path(self.path).getFileSystem(spark._jsc.hadoopConfiguration())
 
+    @property
+    def url(self) -> str:
+        """The path with the scheme of its file system."""
+        return self._files.makeQualified(self._entry("")).toString()
+
     def path_of(self, name: str) -> str:
         """The path of an entry."""
         return f"{self.path}/{name}"
@@ -74,11 +79,11 @@ class Folder:
             reader = java_io.BufferedReader(java_io.InputStreamReader(stream, encoding))
             return reader.readLine() or ""
 
-    def add_file(self, name: str, text: str = "") -> None:
+    def add_file(self, name: str, content: str | bytes = "") -> None:
         """Create a small file that appears whole or not at all."""
         draft = self._entry(f"_draft-{uuid.uuid4().hex}")
         with closing(self._files.create(draft, False)) as stream:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content.encode() if isinstance(content, str) else content))
         if self.holds(name) or not self._files.rename(draft, self._entry(name)):
             raise FileExistsError(self.path_of(name))
 

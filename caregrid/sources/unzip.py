@@ -1,15 +1,33 @@
-"""What a task does with one zip archive: choose members and stream their rows."""
+"""What a task does with one zip archive or member. It holds a few blocks of it at a time."""
 
 from __future__ import annotations
 
 import codecs
 import csv
 import io
+import re
+import struct
 import sys
 import zipfile
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from functools import lru_cache
+from typing import Any, BinaryIO, TextIO
 
-Rows = Iterator[tuple[str | None, ...]]
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyarrow import csv as arrow_csv
+
+Entry = Mapping[str, Any]
+
+# A member's line in the central directory, which is all that a task needs to read it.
+ENTRY_TYPE = """struct<
+    place: int, filename: string, header_offset: long, flag_bits: int, compress_type: int,
+    compress_size: long, file_size: long, CRC: long
+>"""
+_INFO_FIELDS = re.findall(r"(\w+):", ENTRY_TYPE)[1:]
+# A local header's signature, and the lengths of the name and the extra field that follow it.
+_LOCAL_HEADER = "<4s22xHH"
+_BLOCK_BYTES = 4 * 2**20
 
 
 def header_key(header: str) -> str:
@@ -17,80 +35,142 @@ def header_key(header: str) -> str:
     return header.strip().lower().replace(" ", "_")
 
 
-def member_lines(archive: zipfile.ZipFile, suffix: str, encoding: str) -> Iterator[tuple[str]]:
-    """The lines of the first file whose name ends in ``suffix``, in any case."""
-    with io.TextIOWrapper(archive.open(_first_member(archive, suffix)), encoding=encoding) as text:
-        for line in text:
-            yield (line.removesuffix("\n"),)
-
-
-def member_rows(
-    archive: zipfile.ZipFile, suffix: str, columns: Sequence[str], delimiter: str, encoding: str
-) -> Rows:
-    """The rows of the first file whose name ends in ``suffix``, which starts with a header."""
-    return _rows(archive, _first_member(archive, suffix), columns, delimiter, encoding)
-
-
-def absent_columns(
-    archive: zipfile.ZipFile, suffix: str, columns: Sequence[str], delimiter: str, encoding: str
-) -> Rows:
-    """Those ``columns`` that the header of that file lacks."""
-    header = next(_records(archive, _first_member(archive, suffix), delimiter, encoding), [])
-    return ((column,) for column in columns if header_key(column) not in map(header_key, header))
-
-
-def nested_csv_rows(
-    archive: zipfile.ZipFile,
-    tokens: Sequence[str],
-    columns: Sequence[str],
-    delimiter: str,
-    encoding: str,
-) -> Rows:
-    """The token and ``columns`` of each table's rows, in the archive and its own zips."""
-    for level in _with_inner_archives(archive):
-        files = [name for name in _file_names(level) if name.lower().endswith(".csv")]
-        for token in tokens:
-            # Related tables extend a table's name, so the shortest match is the table itself.
-            if matches := sorted(name for name in files if token in name.lower()):
-                for row in _rows(level, min(matches, key=len), columns, delimiter, encoding):
-                    yield token, *row
-
-
-def _with_inner_archives(archive: zipfile.ZipFile) -> Iterator[zipfile.ZipFile]:
-    yield archive
-    for name in _file_names(archive):
-        if name.lower().endswith(".zip"):
-            with zipfile.ZipFile(io.BytesIO(archive.read(name))) as inner:
-                yield inner
-
-
-def _rows(
-    archive: zipfile.ZipFile, name: str, columns: Sequence[str], delimiter: str, encoding: str
-) -> Rows:
-    lines = _records(archive, name, delimiter, encoding)
-    header = list(map(header_key, next(lines, [])))
-    places = [header.index(key) if key in header else None for key in map(header_key, columns)]
-    for line in filter(None, lines):
-        fields = dict(enumerate(line))
-        yield tuple(fields.get(place) or None for place in places)
-
-
-def _records(
-    archive: zipfile.ZipFile, name: str, delimiter: str, encoding: str
-) -> Iterator[list[str]]:
-    csv.field_size_limit(sys.maxsize)
-    with archive.open(name) as member:
-        if member.peek(3).startswith(codecs.BOM_UTF8):
-            member.read(3)
-        yield from csv.reader(io.TextIOWrapper(member, encoding, newline=""), delimiter=delimiter)
+def directory(archive: BinaryIO) -> list[Entry]:
+    """The files of a zip, ZIP64 or not. Only the end of the archive is read."""
+    with zipfile.ZipFile(archive) as listing:
+        files = [info for info in listing.infolist() if not info.is_dir()]
+    return [
+        {"place": place} | {field: getattr(info, field) for field in _INFO_FIELDS}
+        for place, info in enumerate(files)
+    ]
+
+
+def open_member(archive: BinaryIO, entry: Entry) -> zipfile.ZipExtFile:
+    """A member as a stream, which fails at its end if the checksum is wrong."""
+    info = zipfile.ZipInfo()
+    for field in _INFO_FIELDS:
+        setattr(info, field, entry[field])
+    return zipfile.ZipExtFile(_packed(archive, entry), "r", info)
+
+
+def open_inner_archive(archive: BinaryIO, entry: Entry) -> BinaryIO:
+    """A zip inside a zip. If it was compressed again, a seek has to inflate what it skips."""
+    if entry["compress_type"] == zipfile.ZIP_STORED:
+        return _packed(archive, entry)
+    return io.BufferedReader(_Range(open_member(archive, entry), 0, entry["file_size"]))
+
+
+def lines(member: zipfile.ZipExtFile, encoding: str) -> Iterator[list[pa.Array]]:
+    """Blocks of one column: the lines of a text."""
+    text = io.TextIOWrapper(member, encoding)
+    while block := text.read(_BLOCK_BYTES) + text.readline():
+        yield [pc.split_pattern(pa.array([block.removesuffix("\n")]), "\n").flatten()]
+
+
+def header(member: zipfile.ZipExtFile, delimiter: str, encoding: str) -> list[str]:
+    """The :func:`header_key` of each column of a CSV file."""
+    return _header(_csv_text(member, encoding), delimiter)
 
 
-def _first_member(archive: zipfile.ZipFile, suffix: str) -> str:
-    for name in _file_names(archive):
-        if name.lower().endswith(suffix.lower()):
-            return name
-    raise FileNotFoundError(f"{archive.filename} has no member ending in '{suffix}'")
+def csv_columns(
+    member: zipfile.ZipExtFile, columns: Sequence[str], delimiter: str, encoding: str
+) -> Iterator[list[pa.Array]]:
+    """Blocks of these columns of a CSV file. An absent column or an empty field is null."""
+    text = _csv_text(member, encoding)
+    keys = _header(text, delimiter)
+    for records in _whole_records(text, delimiter):
+        table = _parsed(records, len(keys), delimiter)
+        absent = pa.nulls(len(table), pa.string())
+        yield [table[keys.index(k)] if k in keys else absent for k in map(header_key, columns)]
 
 
-def _file_names(archive: zipfile.ZipFile) -> list[str]:
-    return [member.filename for member in archive.infolist() if not member.is_dir()]
+class _Range(io.RawIOBase):
+    """Part of a file as a file. Seeks cost nothing until a block is read that is not at hand."""
+
+    def __init__(self, file: BinaryIO, start: int, size: int) -> None:
+        def block(number: int) -> memoryview:
+            file.seek(start + number * _BLOCK_BYTES)
+            return memoryview(file.read(min(_BLOCK_BYTES, size - number * _BLOCK_BYTES)))
+
+        self._block, self._size, self._at = lru_cache(2)(block), size, 0
+
+    def readable(self) -> bool:
+        return True
+
+    def seekable(self) -> bool:
+        return True
+
+    def seek(self, offset: int, whence: int = io.SEEK_SET) -> int:
+        self._at = max((0, self._at, self._size)[whence] + offset, 0)
+        return self._at
+
+    def readinto(self, buffer: memoryview) -> int:
+        number, skipped = divmod(min(self._at, self._size), _BLOCK_BYTES)
+        data = self._block(number)[skipped : skipped + len(buffer)]
+        buffer[: len(data)] = data
+        self._at += len(data)
+        return len(data)
+
+
+def _packed(archive: BinaryIO, entry: Entry) -> BinaryIO:
+    archive.seek(entry["header_offset"])
+    signature, *lengths = struct.unpack(_LOCAL_HEADER, archive.read(struct.calcsize(_LOCAL_HEADER)))
+    if signature != b"PK\x03\x04" or entry["flag_bits"] & 1:
+        raise zipfile.BadZipFile(f"the member {entry['filename']} is damaged or encrypted")
+    start = archive.tell() + sum(lengths)
+    return io.BufferedReader(_Range(archive, start, entry["compress_size"]))
+
+
+def _csv_text(member: zipfile.ZipExtFile, encoding: str) -> TextIO:
+    csv.field_size_limit(sys.maxsize)
+    if member.peek(3).startswith(codecs.BOM_UTF8):
+        member.read(3)
+    return io.TextIOWrapper(member, encoding, newline="")
+
+
+def _header(text: TextIO, delimiter: str) -> list[str]:
+    records = filter(None, csv.reader(iter(text.readline, ""), delimiter=delimiter))
+    return list(map(header_key, next(records, [])))
+
+
+def _whole_records(text: TextIO, delimiter: str) -> Iterator[str]:
+    """Blocks that end at a line break outside quotes, and grow to hold a record of any length."""
+    between = re.escape(delimiter)
+    field = rf'(?:"[^"]*+")*+(?!")[^{between}\r\n]*+'
+    records = re.compile(rf"(?:{field}(?:{between}{field})*+[\r\n])*+")
+    pending = ""
+    while more := text.read(max(_BLOCK_BYTES, len(pending))):
+        pending += more
+        if end := ('"' not in pending and pending.rfind("\n") + 1) or records.match(pending).end():
+            yield pending[:end]
+        pending = pending[end:]
+    if pending:
+        yield pending
+
+
+def _parsed(records: str, width: int, delimiter: str) -> pa.Table:
+    """Parse with Arrow. It refuses rows of another width, so a block that has any is squared."""
+
+    def with_arrow(text: str) -> pa.Table:
+        # After an empty line, a field that starts with a byte order mark keeps it.
+        data = f"\n{text}".encode()
+        return arrow_csv.read_csv(
+            pa.BufferReader(data),
+            arrow_csv.ReadOptions(column_names=names, use_threads=False, block_size=len(data)),
+            arrow_csv.ParseOptions(delimiter=delimiter, newlines_in_values=True),
+            arrow_csv.ConvertOptions(
+                column_types=dict.fromkeys(names, "string"),
+                null_values=[""],
+                strings_can_be_null=True,
+            ),
+        )
+
+    names = list(map(str, range(width)))
+    try:
+        return with_arrow(records)
+    except pa.ArrowInvalid:
+        ragged = filter(None, csv.reader(io.StringIO(records, newline=""), delimiter=delimiter))
+        squared = io.StringIO()
+        writer = csv.writer(squared, delimiter=delimiter, quoting=csv.QUOTE_ALL)
+        writer.writerows((row + [""] * width)[:width] for row in ragged)
+        return with_arrow(squared.getvalue())
