@@ -35,6 +35,25 @@ def elements(text: ColumnOrName, member: str | None = None) -> Column:
     return F.from_json(text, f"struct<{member}: array<string>>", _STRICT)[member]
 
 
+def exactly(text: ColumnOrName, data_type: str, sample: str) -> Column:
+    """The text as ``data_type`` if all of it is valid and fits, else null, from a single parse.
+
+    As in :func:`is_json`, the text is parsed between seals. Here those must have its type, so they
+    are made from ``sample``: JSON of that type with ``%s`` in a string.
+    """
+    seal = F.format_string(sample, F.xxhash64(text))
+    sealed = F.concat(F.lit('{"all": ['), seal, F.lit(","), text, F.lit(","), seal, F.lit("]}"))
+    options = {**_STRICT, "columnNameOfCorruptRecord": "fault"}
+    outcome = F.from_json(sealed, f"struct<all: array<{data_type}>, fault: string>", options)
+
+    def between_seals(found: Column) -> Column:
+        first, value, last = (F.get(found["all"], place) for place in range(3))
+        is_sealed = (first == last) & (first == F.from_json(seal, data_type))
+        return F.when(found["fault"].isNull() & is_sealed, value)
+
+    return let(outcome, between_seals)
+
+
 def parsed(text: ColumnOrName, data_type: str) -> Column:
     """Valid JSON as ``data_type``. What does not fit is null; of repeated keys, the last counts.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.operators.concurrency import together
-from caregrid.sources.pages import RECORD_TYPES, records, typed_records, with_status
+from caregrid.sources.pages import RECORD_TYPES, records, split_pages, typed_records
 from caregrid.sources.store import TableStore
 
 
@@ -17,23 +17,16 @@ def load_pages(pages: DataFrame, store: TableStore) -> DataFrame:
 
     A known dataset goes to ``records/<dataset>`` under its declared fields. Records of any other
     stay JSON text in ``records/other``, partitioned by dataset. ``bad_pages`` keeps the payloads
-    that could not be read, so that they can be looked into and fetched again.
+    that could not be read, so that they can be looked into and fetched again. All of these come
+    from ``page_log``, whose write is the only job that reads and splits the payloads.
     """
-
-    def store_known(dataset: str) -> None:
-        store.write(f"records/{dataset}", records(pages, dataset))
-
-    def store_others() -> None:
-        others = pages.where(~F.col("dataset").isin(*RECORD_TYPES))
-        store.write("records/other", typed_records(others, "string"), ["dataset"])
-
-    def store_statuses() -> DataFrame:
-        is_bad = F.col("page_status") == "bad"
-        statuses = with_status(pages).withColumn("payload", F.when(is_bad, F.col("payload")))
-        stored = store.write("page_log", statuses)
-        store.write("bad_pages", stored.where(is_bad).select(*pages.columns))
-        return stored
-
-    known = (partial(store_known, dataset) for dataset in RECORD_TYPES)
-    statuses, *_ = together(pages.sparkSession, store_statuses, store_others, *known)
-    return statuses.select("page_id", "dataset", "page_status", "n_records")
+    split = store.write("page_log", split_pages(pages))
+    tables = {f"records/{dataset}": records(split, dataset) for dataset in RECORD_TYPES}
+    tables["bad_pages"] = split.where(F.col("page_status") == "bad").select(*pages.columns)
+    others = typed_records(split.where(~F.col("dataset").isin(*RECORD_TYPES)), "string")
+    together(
+        pages.sparkSession,
+        partial(store.write_all, tables),
+        partial(store.write, "records/other", others, ["dataset"]),
+    )
+    return split.select("page_id", "dataset", "page_status", "n_records")

@@ -4,6 +4,9 @@ A page's records are the elements of its payload if that is a JSON array, else o
 ``results`` array, else of its ``studies`` array. Any other page is bad: an error page, say, or
 a download that was cut off. Nothing is salvaged from it. A valid page is never bad for its size.
 Everything here also works on streams.
+
+A job that needs both statuses and records stores :func:`split_pages` and passes those on in place
+of the pages. Their payloads are then not parsed again.
 """
 
 from __future__ import annotations
@@ -13,8 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caregrid.functions.columns import or_else
-from caregrid.functions.json_text import elements, is_json, parsed
+from caregrid.functions.columns import let, or_else
+from caregrid.functions.json_text import elements, exactly, is_json, parsed
 
 _LOCATION = "struct<facility:string, city:string, state:string, zip:string, country:string>"
 
@@ -34,6 +37,21 @@ RECORD_TYPES = {
     "drug_spend": "map<string,string>",
     "age_bands": "array<string>",
 }
+# The members of an object that may hold its records, in order of preference.
+_LISTS = ("results", "studies")
+_SPLIT = "record_texts"
+# The dataset whose payloads :func:`matrices` reads.
+SURVEY = "age_bands"
+
+
+def split_pages(pages: DataFrame) -> DataFrame:
+    """The pages :func:`with_status`, and with the texts of their records in place of the payload.
+
+    Bad pages keep their payload, and so do those of the survey.
+    """
+    split = with_status(pages.withColumn(_SPLIT, _once(_elements(pages))))
+    is_needed = F.col(_SPLIT).isNull() | (F.col("dataset") == SURVEY)
+    return split.withColumn("payload", F.when(is_needed, F.col("payload")))
 
 
 def records(pages: DataFrame, dataset: str) -> DataFrame:
@@ -49,7 +67,7 @@ def records(pages: DataFrame, dataset: str) -> DataFrame:
 
 def typed_records(pages: DataFrame, record_type: str) -> DataFrame:
     """Every ``record`` of the pages as ``record_type``; as a string it stays JSON text."""
-    found = _elements()
+    found = _elements(pages)
     if record_type != "string":
         found = F.transform(found, lambda text: parsed(text, record_type))
     return (
@@ -64,7 +82,7 @@ def with_status(pages: DataFrame) -> DataFrame:
     size = F.col("size")
     status = F.when(size.isNull(), "bad").when(size == 0, "empty").otherwise("ok")
     n_records = or_else(size, 0).cast("long").alias("n_records")
-    sized = pages.withColumn("size", _once(F.array_size(_elements())))
+    sized = pages.withColumn("size", _once(F.array_size(_elements(pages))))
     return sized.select(*pages.columns, status.alias("page_status"), n_records)
 
 
@@ -92,10 +110,20 @@ def matrix_rows(pages: DataFrame, columns: Sequence[str]) -> DataFrame:
     return rows.select("page_id", F.col("row_no").cast("long"), *cells)
 
 
-def _elements() -> Column:
-    """The text of each record; null for a bad page."""
-    shapes = (elements("payload", member) for member in (None, "results", "studies"))
-    return F.when(is_json("payload"), F.coalesce(*shapes))
+def _elements(pages: DataFrame) -> Column:
+    """The text of each record; null for a bad page.
+
+    A page of a usual shape is checked and split by one parse. Only the others are tried in turn.
+    """
+    if _SPLIT in pages.columns:
+        return F.col(_SPLIT)
+    lists = ", ".join(f"{member}: array<string>" for member in _LISTS)
+    as_object = exactly("payload", f"struct<{lists}>", f'{{"{_LISTS[0]}": ["%s"]}}')
+    in_object = let(as_object, lambda page: F.coalesce(*(page[member] for member in _LISTS)))
+    is_object = F.ltrim(F.substring("payload", 1, 64), F.lit(" \t\r\n")).startswith("{")
+    usual = F.when(is_object, in_object).otherwise(exactly("payload", "array<string>", '["%s"]'))
+    shapes = (elements("payload", member) for member in (None, *_LISTS))
+    return F.coalesce(usual, F.when(is_json("payload"), F.coalesce(*shapes)))
 
 
 def _once(value: Column) -> Column:

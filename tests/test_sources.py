@@ -6,10 +6,13 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from caregrid.errors import LayoutError, MissingInputError
+from caregrid.functions.json_text import exactly
+from caregrid.plans.page_load import load_pages
 from caregrid.sources import archives, delimited, pages
 from caregrid.sources.downloads import Downloads
 from caregrid.sources.layouts import LAYOUTS, read_plan_file
-from tests.support import in_order, rows, saved_pages, vocabulary_line, zipped
+from caregrid.sources.store import TableStore
+from tests.support import in_order, recorded_plans, rows, saved_pages, vocabulary_line, zipped
 
 TASK_FAILURE = (PySparkException, Py4JJavaError)
 
@@ -178,11 +181,14 @@ class TestPages:
             '{"results": {"a": 1}, "studies": [{}, {}]}': ("ok", 2),
             '[{"a": "1", "a": "2"}]': ("ok", 1),
             '{"results": []}': ("empty", 0),
+            '{"results": null, "studies": [[]]}': ("ok", 1),
+            " " * 100 + '{"studies": [1, 2]}': ("ok", 2),
         }
         bad = [
             None, "", "null", "7", '"[1]"', "<html>", '{"results": [{}', "[1] x", "[1]]", "[1],[2]",
             "[1],2]", "[1,]", "[NaN]", "['a']", '{"Results": [1]}', '{"results": "[1]"}',
             '{"results": [1], "more": [}', '["\\x"]', '["\t"]', "[01]",
+            '{"results": [1], "studies": [NaN]}', '[1]], "all": [["1"], [2], ["1"]', "{}", "[1]]}",
         ]
         expected = {**good, **dict.fromkeys(bad, ("bad", 0))}
         statuses = pages.with_status(saved_pages(plain, "any", dict(enumerate(expected))))
@@ -190,6 +196,27 @@ class TestPages:
             (payload, *outcome) for payload, outcome in expected.items()
         )
 
+    def test_a_load_splits_the_payloads_in_one_job_only(self, spark, tmp_path):
+        payloads = {1: {"results": [{"npi": "1"}, {"npi": "2"}]}, 2: "<html>", 3: []}
+        saved = saved_pages(spark, "affiliations", payloads).union(saved_pages(spark, "", {4: [7]}))
+        saved.write.parquet(f"{tmp_path}/saved_pages")
+        store = TableStore(spark, f"{tmp_path}/out")
+        with recorded_plans(spark) as plans:
+            statuses = rows(load_pages(spark.read.parquet(f"{tmp_path}/saved_pages"), store))
+        assert sum("xxhash64(payload" in plan for plan in plans) == 1
+        assert statuses == [
+            (1, "affiliations", "ok", 2), (2, "affiliations", "bad", 0),
+            (3, "affiliations", "empty", 0), (4, "", "ok", 1),
+        ]
+        assert rows(store.read("records/affiliations"), "record_no npi") == [(1, "1"), (2, "2")]
+        assert rows(store.read("records/other"), "page_id record") == [(4, "7")]
+        assert rows(store.read("bad_pages"), "page_id payload") == [(2, "<html>")]
+
+    def test_a_usual_page_needs_a_single_parse(self, spark):
+        texts = saved_pages(spark, "any", {1: '[1, {"a":2}]', 2: "[1] x", 3: "{}", 4: None})
+        found = texts.select("page_id", exactly("payload", "array<string>", '["%s"]'))
+        assert rows(found) == [(1, ["1", '{"a":2}']), (2, None), (3, None), (4, None)]
+
     def test_no_valid_page_is_too_large(self, plain):
         def page(page_id, n_records, n_characters):
             record = F.concat(F.lit('{"npi": "'), F.repeat(F.col("x"), n_characters), F.lit('"}'))
