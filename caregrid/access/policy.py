@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.codes import LISTED_CODES
 from caregrid.functions.columns import or_else
 from caregrid.functions.dates import leading_iso_date
 from caregrid.operators.joins import lookup
+from caregrid.operators.rows import append_all
 
 # The billing article on injected retina drugs; a load that lacks it is probably incomplete.
 ANCHOR_ARTICLE = "52451"
@@ -35,6 +36,28 @@ def policy_articles(
     )
 
 
+def article_accounts(
+    articles: DataFrame, links: DataFrame, billing_codes: Sequence[str] = LISTED_CODES
+) -> DataFrame:
+    """For each ``article_id`` of either table: its rows, their characters and the rows kept."""
+
+    def sized(table: DataFrame, **flags: Column) -> DataFrame:
+        n_chars = sum(or_else(F.length(c), 0) for c in table.columns if c != "article_id")
+        return table.withColumns(flags).select("article_id", n_chars.alias("n_chars"), *flags)
+
+    rows = append_all([
+        sized(articles, is_article=F.lit(True)),
+        sized(links, is_article=F.lit(False), listed=F.trim("hcpc_code_id").isin(*billing_codes)),
+    ])
+    n_articles = F.count_if("is_article")
+    return rows.dropna(subset="article_id").groupBy("article_id").agg(
+        n_articles.alias("n_articles"),
+        (F.count("*") - n_articles).alias("n_links"),
+        F.sum("n_chars").alias("n_chars"),
+        F.when(F.bool_or("listed"), n_articles).otherwise(0).alias("n_kept"),
+    )
+
+
 def policy_summary(articles: DataFrame, anchor: str = ANCHOR_ARTICLE) -> DataFrame:
     """One row of policy facts, which hold for all units alike."""
     n_articles = F.count("*")

@@ -26,7 +26,7 @@ from caregrid.plans import access_build, coverage_build
 from caregrid.plans import queries as build_queries
 from caregrid.plans.stages import ALL
 from caregrid.session import cluster_session, local_session
-from caregrid.sources.downloads import Downloads
+from caregrid.sources.downloads import POLICY_DELIMITER, Downloads
 from caregrid.sources.store import JsonStore, TableStore
 from caregrid.sources.tables import LandedTables, stream_input
 from caregrid.streaming.listings import maintain_listings
@@ -88,7 +88,11 @@ def _build_access(options: argparse.Namespace) -> None:
     spark = _session(options)
     rules = RULES if options.rules is None else [Rule.from_dict(rule) for rule in options.rules]
     settings = access_build.AccessSettings(
-        options.run_date, options.strict, weights=options.weights, rules=rules
+        options.run_date,
+        options.strict,
+        weights=options.weights,
+        rules=rules,
+        policy_delimiter=options.policy_delimiter,
     )
     inputs = (LandedTables if options.landed else Downloads)(spark, options.input)
     reports = access_build.build_access(
@@ -183,6 +187,9 @@ def _parser() -> argparse.ArgumentParser:
     access.add_argument(
         "--weights", type=_json_file, default=EQUAL_WEIGHTS, help="a JSON file of dimension weights"
     )
+    access.add_argument(
+        "--policy-delimiter", default=POLICY_DELIMITER, help="the delimiter of the policy CSV files"
+    )
 
     stream = commands.add_parser("stream", help="keep a table current with the files that arrive")
     stream.set_defaults(command=_run_stream)

@@ -20,9 +20,9 @@ from caregrid.operators.joins import lookup
 from caregrid.operators.lineage import materialize, materialize_and_measure
 from caregrid.operators.quality import enforce, outcomes
 from caregrid.operators.selection import Quotas
-from caregrid.plans.access_ingest import IngestedInputs, ingest_downloads
+from caregrid.plans.access_ingest import IngestedInputs, ingest_downloads, ingest_policy
 from caregrid.plans.stages import ALL, Report, run_stages, stores
-from caregrid.sources.downloads import Downloads
+from caregrid.sources.downloads import POLICY_DELIMITER, Downloads
 from caregrid.sources.schemas import Inputs
 from caregrid.sources.store import JsonStore, JsonTables, TableStore
 
@@ -44,6 +44,7 @@ class AccessSettings:
     quotas: Quotas = field(default_factory=lambda: screen.QUOTAS)
     weights: Mapping[str, float] = field(default_factory=scorecards.EQUAL_WEIGHTS.copy)
     rules: Sequence[Rule] = scorecards.RULES
+    policy_delimiter: str = POLICY_DELIMITER
 
 
 @dataclass(frozen=True)
@@ -83,7 +84,12 @@ class AccessBuild:
         """Load a folder of downloads into raw tables. Other inputs need no loading."""
         if not isinstance(self.inputs, Downloads):
             return {}
-        return ingest_downloads(self.inputs, self.work, self.settings.strict)
+        settings = self.settings
+        return ingest_downloads(self.inputs, self.work, settings.strict, settings.policy_delimiter)
+
+    def reload_policy(self) -> Report:
+        """Replace the raw policy tables alone, from downloads. The next deep dive reads them."""
+        return ingest_policy(self.inputs, self.work, self.settings.policy_delimiter)
 
     def screen(self) -> Report:
         """Clean and check the county sources, then store unit scores, counties and ZIP areas."""
@@ -126,7 +132,7 @@ class AccessBuild:
         model = AccessModel(self.spark, self.raw)
         chosen_zips = geography.zip_units(self.work.read("zip_counties"), chosen_counties)
         model.zip_units = materialize(chosen_zips.dropna(subset="unit_id"))
-        pages = self.inputs.read("pages")
+        pages = self.raw.read("pages")
 
         def store_cohort() -> None:
             cohort = self.work.write("detail/providers", model.services).select("npi").distinct()

@@ -13,7 +13,6 @@ from caregrid.errors import MissingInputError
 from caregrid.operators.joins import enrich
 from caregrid.operators.lineage import materialize
 from caregrid.operators.ranking import with_position
-from caregrid.operators.rows import append_all
 from caregrid.sources import archives, delimited, name_history, pages
 from caregrid.sources.files import Folder, read_whole_files
 from caregrid.sources.layouts import LAYOUTS, read_plan_file
@@ -80,6 +79,7 @@ PAGED_FIELDS = {
 
 # What the name of each policy table's file contains.
 POLICY_TOKENS = {"articles": "article", "article_links": "hcpc"}
+POLICY_DELIMITER = ","
 
 _DATASETS = list(pages.RECORD_TYPES)
 _PLAN_LAYOUTS = {layout.input_name: layout for layout in LAYOUTS.values()}
@@ -94,15 +94,11 @@ class Downloads:
     * ``entities.csv``, or else older exports in ``entities/``
     * ``pages/<dataset>/*``, one saved response per file, in page order by name
     * ``name_history/<rxcui>.json``, the saved responses on retired drug ids
-
-    The long ``description`` of policy articles, which no build uses, is null unless
-    ``article_texts`` is set.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, article_texts: bool = False) -> None:
+    def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = Folder(spark, folder)
-        self.article_texts = article_texts
         self._pages: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
@@ -111,10 +107,19 @@ class Downloads:
 
     def pages_of(self, name: str) -> DataFrame:
         """The saved pages, readable or not, behind ``pages`` or one of the ``PAGED_FIELDS``."""
+        if name in PAGED_FIELDS:
+            self._required(f"pages/{name}")
         if name not in self._pages:
             self._pages[name] = self._page_files([name] if name in PAGED_FIELDS else _DATASETS)
         return self._pages[name]
 
+    def policy_tables(self, delimiter: str = POLICY_DELIMITER) -> dict[str, DataFrame]:
+        """The articles and their links. Article files that all lack their id are an error."""
+        wanted = {token: INPUT_COLUMNS[name] for name, token in POLICY_TOKENS.items()}
+        folder, expected = self.folder.path_of("policy"), {POLICY_TOKENS["articles"]: "article_id"}
+        read = archives.read_nested_tables(self.spark, folder, wanted, delimiter, expected=expected)
+        return {name: read[token] for name, token in POLICY_TOKENS.items()}
+
     def name_responses(self) -> DataFrame | None:
         """The saved name-history responses, if the folder has any."""
         if not self.folder.holds("name_history"):
@@ -129,9 +134,9 @@ class Downloads:
         if name in TEXT_FILES:
             return self._text_table(*TEXT_FILES[name])
         if name in PAGED_FIELDS:
-            return self._paged_table(name)
+            return paged_table(self.pages_of(name), name)
         if name in POLICY_TOKENS:
-            return append_all([self._policy_tables[POLICY_TOKENS[name]], _empty(spark, name)])
+            return self._policy_tables[name]
         if name == "vocabulary":
             return _in_archive_order(archives.read_vocabulary(spark, self._required("vocabulary")))
         if name == "entities":
@@ -141,11 +146,7 @@ class Downloads:
 
     @cached_property
     def _policy_tables(self) -> dict[str, DataFrame]:
-        wanted = {
-            token: [c for c in INPUT_COLUMNS[name] if c != "description" or self.article_texts]
-            for name, token in POLICY_TOKENS.items()
-        }
-        return archives.read_nested_tables(self.spark, self.folder.path_of("policy"), wanted)
+        return self.policy_tables()
 
     def _required(self, name: str) -> str:
         if not self.folder.holds(name):
@@ -165,14 +166,6 @@ class Downloads:
         rows = delimited.read_delimited(self.spark, path, headers, delimiter, encoding, True)
         return _in_file_order(rows)
 
-    def _paged_table(self, name: str) -> DataFrame:
-        self._required(f"pages/{name}")
-        declared = ", ".join(f"`{field}`: string" for field in PAGED_FIELDS[name].values())
-        records = pages.typed_records(self.pages_of(name), f"struct<{declared}>")
-        fields = (F.col("record")[field].alias(c) for c, field in PAGED_FIELDS[name].items())
-        line_no = F.shiftleft("page_id", 32) + F.col("record_no")
-        return records.select(line_no.alias("line_no"), *fields)
-
     def _page_files(self, datasets: list[str]) -> DataFrame:
         present = [name for name in self.folder.names("pages") if name in datasets]
         if not present:
@@ -183,6 +176,15 @@ class Downloads:
         return enrich(files, with_position(files.select(*key), key, "page_id", start=1), key)
 
 
+def paged_table(saved: DataFrame, name: str) -> DataFrame:
+    """The input called ``name``, one of the ``PAGED_FIELDS``, from saved or split pages."""
+    declared = ", ".join(f"`{field}`: string" for field in PAGED_FIELDS[name].values())
+    records = pages.typed_records(saved.where(F.col("dataset") == name), f"struct<{declared}>")
+    fields = (F.col("record")[field].alias(c) for c, field in PAGED_FIELDS[name].items())
+    line_no = F.shiftleft("page_id", 32) + F.col("record_no")
+    return records.select(line_no.alias("line_no"), *fields).select(*INPUT_COLUMNS[name])
+
+
 def _in_archive_order(rows: DataFrame) -> DataFrame:
     return with_position(rows, ["archive", "row_no"], "line_no", start=1)
 
