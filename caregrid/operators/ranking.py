@@ -2,19 +2,21 @@
 
 A window sorts each of its partitions in one task. Here only groups of a checked size go through
 a window; whole tables and larger groups are sorted across the cluster and numbered by slice.
+To rank a large group, only the histogram of its distinct values is sorted.
 """
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregrid.functions.columns import ColumnOrName, as_column, constant
-from caregrid.functions.numbers import rounded
-from caregrid.operators.joins import enrich, lookup
-from caregrid.operators.lineage import materialize_and_measure
+from caregrid.functions.numbers import rounded, total
+from caregrid.operators.joins import enrich
+from caregrid.operators.lineage import materialize, materialize_and_measure
 from caregrid.operators.skew import GROUP_LIMIT, GroupSizes, split_hot_groups
 
 NEUTRAL_SCORE = 50.0
@@ -43,6 +45,22 @@ def with_position(
     return sliced.withColumn(name, position).drop(*local)
 
 
+def with_running_total(
+    table: DataFrame, order: Sequence[ColumnOrName], amount: str, name: str
+) -> DataFrame:
+    """Sum a whole ``amount`` over the rows up to each, in an ``order`` that has no ties.
+
+    As in :func:`with_position`, each slice of a distributed sort sums its own rows, and starts from
+    the total of the slices before it.
+    """
+    sliced = materialize(table.orderBy(*order).withColumn("_slice", F.spark_partition_id()))
+    totals = dict(sliced.groupBy("_slice").agg(total(amount)).collect())
+    before = (totals.get(slice_no, 0) for slice_no in range(max(totals, default=0)))
+    start = F.get(constant([0, *itertools.accumulate(before)], "array<bigint>"), "_slice")
+    so_far = Window.partitionBy("_slice").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return sliced.withColumn(name, start + F.sum(amount).over(so_far)).drop("_slice")
+
+
 def number_large_groups(
     table: DataFrame, by: Sequence[str], order: Sequence[ColumnOrName], name: str
 ) -> DataFrame:
@@ -111,7 +129,7 @@ def with_ranks(
     ordinary, hot = split_hot_groups(long, by, limit) if n_rows > limit else (long, None)
     ranked = _rank_in_windows(ordinary, by)
     if hot is not None:
-        ranked = ranked.unionByName(_rank_large_groups(hot, by, key))
+        ranked = ranked.unionByName(_rank_large_groups(hot, by))
 
     ranks = [
         F.first(F.when(F.col("_ranking") == name, F.col("_rank")), ignorenulls=True).alias(name)
@@ -163,15 +181,18 @@ def _rank_in_windows(entries: DataFrame, by: Sequence[str]) -> DataFrame:
     return entries.select("*", rank)
 
 
-def _rank_large_groups(entries: DataFrame, by: Sequence[str], key: str) -> DataFrame:
-    placed = number_large_groups(entries, by, [F.asc_nulls_last("_value"), key], "_place")
-    placed = placed.withColumns({"_group": F.struct(*by), "_run": F.struct(*by, "_value")})
-    runs = placed.groupBy("_run").agg(
-        F.min("_place").alias("lowest"), F.max("_place").alias("highest")
-    )
-    groups = placed.groupBy("_group").agg(
-        F.count("_value").alias("n_ranked"),
+def _rank_large_groups(entries: DataFrame, by: Sequence[str]) -> DataFrame:
+    """A value's places follow from the prefix sums of its group's histogram."""
+    ties, up_to, run = F.col("count"), F.col("_up_to"), F.struct(*by, "_value").alias("_run")
+    histogram = entries.groupBy(*by, "_value").count()
+    summed = with_running_total(histogram, [*by, F.asc_nulls_last("_value")], "count", "_up_to")
+    summed = materialize(summed.withColumn("_group", F.struct(*by)))
+    groups = summed.groupBy("_group").agg(
+        F.min(up_to - ties).alias("_before"),
+        total(F.when(F.col("_value").isNotNull(), ties)).alias("n_ranked"),
         F.min("_value").eqNullSafe(F.max("_value")).alias("uniform"),
     )
-    rank = _rank(F.col("lowest"), F.col("highest"), F.col("n_ranked"), F.col("uniform"))
-    return enrich(lookup(placed, runs, "_run"), groups, "_group").select(*entries.columns, rank)
+    highest = up_to - F.col("_before")
+    rank = _rank(highest - ties + 1, highest, F.col("n_ranked"), F.col("uniform"))
+    ranks = enrich(summed, groups, "_group").select(run, rank)
+    return enrich(entries.select("*", run), ranks, "_run").drop("_run")

@@ -1,13 +1,14 @@
 """Positions and ranks, against pandas, through both the window and the distributed path."""
 
 import random
+import re
 
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
 from caregrid.operators import paging, ranking
-from tests.support import rows, table
+from tests.support import recorded_plans, rows, table
 
 ALL_IN_WINDOWS, SOME_DISTRIBUTED, ALL_DISTRIBUTED = 10_000, 100, 0
 LIMITS = [ALL_IN_WINDOWS, SOME_DISTRIBUTED, ALL_DISTRIBUTED]
@@ -73,6 +74,24 @@ def test_ranks_agree_with_pandas(scattered, sample, limit):
     pd.testing.assert_frame_equal(actual, expected, check_exact=True, check_index_type=False)
 
 
+def test_a_large_group_sorts_only_its_distinct_values(scattered):
+    frame = scattered.range(20_000).selectExpr("id AS row_key", "id % 4 AS value")
+    with recorded_plans(scattered) as plans:
+        ranked = ranking.with_ranks(frame, "row_key", {"r": "value"}, limit=100)
+        found = rows(ranked.select("value", "r.lowest", "r.highest").distinct())
+    assert found == [(value, 5000 * value + 1, 5000 * (value + 1)) for value in range(4)]
+    ranged = re.findall(r"Input \S+ (.*)\nArguments: rangepartitioning", "".join(plans))
+    assert ranged and all("count" in columns and "row_key" not in columns for columns in ranged)
+
+
+def test_running_totals_continue_across_slices(scattered):
+    frame = scattered.range(1000).selectExpr("id", "id % 7 AS amount")
+    summed = ranking.with_running_total(frame, [F.desc("id")], "amount", "so_far")
+    expected = [(n, sum(i % 7 for i in range(n, 1000))) for n in range(1000)]
+    assert rows(summed, "id so_far") == expected
+    assert rows(ranking.with_running_total(frame.limit(0), ["id"], "amount", "so_far")) == []
+
+
 def test_ties_share_their_average_rank_and_nan_has_none(spark):
     values = [10.0, 20.0, 20.0, 40.0, float("nan")]
     frame = table(spark, "id int, x double", enumerate(values))
