@@ -3,16 +3,15 @@
 from __future__ import annotations
 
 from collections import defaultdict
-from collections.abc import Callable, Collection, Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from caregrid.errors import MissingInputError
-from caregrid.operators.joins import enrich
-from caregrid.operators.lineage import materialize
+from caregrid.operators.lineage import materialize_and_measure
 from caregrid.operators.rows import append_all
 from caregrid.session import SKEW_SETTINGS, STATE_SETTINGS, prefer
 from caregrid.sources.store import BUCKET, TableStore
@@ -20,111 +19,76 @@ from caregrid.sources.store import BUCKET, TableStore
 BUCKETS_SETTING = "spark.caregrid.liveTable.buckets"
 _DEFAULT_BUCKETS = "16"
 
-# For each bucket, the numbers of the versions that hold its rows, newest first.
-_Chains = Mapping[int, list[int]]
-
 
 @dataclass(frozen=True)
 class LiveTable:
     """A table in a store, with a unique, non-null key, in hash buckets of the key's first column.
 
-    A batch writes only the rows that it changes, as a new version, and a reader takes each key's
-    newest row. Once a bucket is spread over ``compact_every`` versions, the next batch that touches
-    it writes it whole. So a batch reads and compacts its own buckets only. It appears whole or not
-    at all, and writing it twice changes nothing, which is what makes a restart safe.
+    A batch is merged with the buckets that it touches, and those are written whole as a new
+    version. Its manifest names the versions that hold the other buckets. So a bucket is always one
+    folder of plain Parquet, and a batch appears whole or not at all.
 
     The first batch fixes the number of buckets: ``buckets``, or else the session's setting
-    ``spark.caregrid.liveTable.buckets``. Allow one for every gigabyte that the table will reach.
+    ``spark.caregrid.liveTable.buckets``. More buckets mean less to rewrite for a small batch.
     """
 
     store: TableStore
     name: str
     key: Sequence[str]
     buckets: int | None = None
-    compact_every: int = 16
 
     def upsert(self, changes: DataFrame, batch_id: int) -> None:
-        """Insert or replace rows. ``changes`` has at most one row per key."""
-        chains = self._chains()
-        due = {bucket for bucket, chain in chains.items() if len(chain) >= self.compact_every}
-        if due:
-            changes = materialize(changes)
-            due &= set(changes.agg(F.collect_set(self._bucket())).first()[0])
-            changes = self._newest([changes, *self._change_sets(chains, due)])
-        placed = changes.withColumn(BUCKET, self._bucket()).hint("rebalance", BUCKET)
-        self.store.write(
-            self.name,
-            placed.sortWithinPartitions(BUCKET, *self.key),
-            [BUCKET],
-            batch_id=batch_id,
-            buckets=self._n_buckets(),
-            earlier=[[bucket, chain] for bucket, chain in chains.items() if bucket not in due],
-        )
+        """Insert or replace rows, at most one per key. Doing so twice changes nothing."""
+
+        def replaced(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+            return append_all([incoming, stored.join(incoming, list(self.key), "left_anti")])
+
+        self.merge(changes, batch_id, replaced)
+
+    def merge(
+        self, rows: DataFrame, batch_id: int, combine: Callable[[DataFrame, DataFrame], DataFrame]
+    ) -> None:
+        """Replace the buckets of these rows by ``combine(their stored rows, these rows)``."""
+        n_buckets, homes = self._layout()
+        bucket = F.pmod(F.xxhash64(self.key[0]), F.lit(n_buckets))
+        if homes:
+            rows, touched = materialize_and_measure(rows, F.collect_set(bucket))
+            if outdated := {number: homes.pop(number) for number in touched if number in homes}:
+                rows = combine(self._load(outdated), rows)
+        placed = rows.withColumn(BUCKET, bucket).hint("rebalance", BUCKET)
+        notes = {"batch_id": batch_id, "buckets": n_buckets, "untouched": sorted(homes.items())}
+        in_order = placed.sortWithinPartitions(BUCKET, *self.key)
+        self.store.write(self.name, in_order, [BUCKET], **notes)
 
     def read(self) -> DataFrame:
         """The current rows."""
-        if self.is_new():
+        if self.last_batch() is None:
             raise MissingInputError(f"no batch has reached '{self.name}' yet")
-        chains = self._chains()
-        stored = self._change_sets(chains, chains)
-        return self._newest(stored) if stored else self.store.read(self.name).drop(BUCKET)
-
-    def is_new(self) -> bool:
-        """Whether no batch has been written yet."""
-        return next(self.store.versions(self.name), None) is None
-
-    def rows_for(self, incoming: DataFrame, before_batch: int | None = None) -> DataFrame:
-        """The rows that ``incoming`` would replace, as they are or as they were before a batch.
-
-        Only its buckets are read, and in those only the row groups within its range of keys.
-        A batch that adds to what is stored passes its own id. If it is run again after a restart,
-        it then does not see what it wrote the first time.
-        """
-        chains, leading = self._chains(before_batch), F.col(self.key[0])
-        if chains:
-            reach = F.collect_set(self._bucket()), F.min(leading), F.max(leading)
-            touched, lowest, highest = incoming.agg(*reach).first()
-            if stored := self._change_sets(chains, touched):
-                in_range = [rows.where(leading.between(lowest, highest)) for rows in stored]
-                return self._newest(in_range, incoming.select(*self.key))
-        return incoming.limit(0)
-
-    def _bucket(self) -> Column:
-        return F.pmod(F.xxhash64(self.key[0]), F.lit(self._n_buckets()))
-
-    def _n_buckets(self) -> int:
-        if self.is_new():
-            return self.buckets or int(self.store.spark.conf.get(BUCKETS_SETTING, _DEFAULT_BUCKETS))
-        return self.store.current(self.name).notes["buckets"]
-
-    def _chains(self, before_batch: int | None = None) -> _Chains:
-        for version in self.store.versions(self.name):
-            if before_batch is None or version.notes["batch_id"] < before_batch:
-                chains = dict(version.notes["earlier"])
-                for bucket in self.store.buckets_of(version):
-                    chains[bucket] = [version.number, *chains.get(bucket, [])]
-                return chains
-        return {}
-
-    def _change_sets(self, chains: _Chains, buckets: Collection[int]) -> list[DataFrame]:
-        """These buckets' rows by version, newest first. Older sets may hold replaced rows."""
+        _, homes = self._layout()
+        return self._load(homes) if homes else self.store.read(self.name).drop(BUCKET)
+
+    def last_batch(self) -> int | None:
+        """The id of the batch that was written last, if any."""
+        newest = next(self.store.versions(self.name), None)
+        return newest and newest.notes["batch_id"]
+
+    def _layout(self) -> tuple[int, dict[int, int]]:
+        """The number of buckets, and for each that has rows, the version that holds it."""
+        newest = next(self.store.versions(self.name), None)
+        if newest is None:
+            by_setting = int(self.store.spark.conf.get(BUCKETS_SETTING, _DEFAULT_BUCKETS))
+            return self.buckets or by_setting, {}
+        rewritten = dict.fromkeys(self.store.buckets_of(newest), newest.number)
+        return newest.notes["buckets"], dict(newest.notes["untouched"]) | rewritten
+
+    def _load(self, homes: Mapping[int, int]) -> DataFrame:
         held = defaultdict(list)
-        for bucket in buckets:
-            for number in chains.get(bucket, []):
-                held[number].append(bucket)
-        return [
-            self.store.load_buckets(self.store.version(self.name, number), held[number])
-            for number in sorted(held, reverse=True)
-        ]
-
-    def _newest(self, newest_first: list[DataFrame], keys: DataFrame | None = None) -> DataFrame:
-        rows = append_all(t.withColumn("_age", F.lit(age)) for age, t in enumerate(newest_first))
-        if keys is not None:
-            rows = enrich(rows, keys, list(self.key), "left_semi")
-        if len(newest_first) > 1:
-            place = F.row_number().over(Window.partitionBy(*self.key).orderBy("_age"))
-            rows = rows.withColumn("_place", place).where(F.col("_place") == 1)
-        return rows.select(*newest_first[0].columns)
+        for bucket, number in homes.items():
+            held[number].append(bucket)
+        return append_all(
+            self.store.load_buckets(self.store.version(self.name, number), buckets)
+            for number, buckets in held.items()
+        )
 
 
 def for_each_change(

@@ -1,23 +1,32 @@
-"""Monthly payment totals, kept current while pages of payments arrive."""
+"""Monthly payment totals, kept current while pages of payments arrive.
+
+An earlier copy of a record that arrives late may have another amount, month or state, so totals can
+fall as well as rise. A streaming aggregate cannot say what it replaced. So each record keeps its
+counted copy in Spark's state store, and answers an earlier copy with two bookings: one that takes
+the old copy back, and one for the new. A batch touches the state of its own records only.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from functools import partial
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from caregrid.access.payments import payment_records, to_specialist
+from caregrid.functions.columns import or_else
 from caregrid.functions.numbers import total
 from caregrid.functions.text import not_blank
-from caregrid.operators.concurrency import together
-from caregrid.operators.lineage import materialize
 from caregrid.operators.rows import append_all
 from caregrid.sources.store import TableStore
 from caregrid.streaming.live_table import LiveTable, for_each_change
 
 _MONTH = ("state_code", "month_start")
+_ENTRY = "state_code string, month_start date, amount double"
 # Totals are decimals, so that taking a payment back leaves no rounding residue. An amount too
 # large for that is kept apart as a double.
 _AMOUNT = "decimal(28,12)"
@@ -29,31 +38,36 @@ def maintain_monthly_payments(pages: DataFrame, store: TableStore) -> DataStream
 
     A record counts once, as its first copy in record order, and in the month when it was paid.
     """
-    counts = to_specialist() & not_blank("state_code")
-    month = F.when(counts, F.trunc("paid_on", "month")).alias("month_start")
-    records = payment_records(pages).where(not_blank("record_id"))
-    place = F.struct("page_id", "record_no").alias("place")
-    copies = records.select("record_id", place, "state_code", month, "amount")
-    return for_each_change(copies, _totals(store), partial(book_payments, store))
+    return for_each_change(bookings(pages), _totals(store), partial(_book, _totals(store)))
 
 
-def book_payments(store: TableStore, copies: DataFrame, batch_id: int) -> None:
-    """Apply one batch: take back what its records counted before, and add their first copies.
-
-    An earlier copy that arrives late may have another amount, month or state, so that totals can
-    fall as well as rise. A streaming aggregate cannot say what it replaced; the counted copies
-    are therefore kept in a table of their own. Only the records and months concerned are written.
-    """
-    counted, totals = LiveTable(store, "counted_payments", ["record_id"]), _totals(store)
-    incoming = materialize(_first_copies(copies))
-    before = materialize(counted.rows_for(incoming, before_batch=batch_id))
-    after = _first_copies(append_all([incoming, before]))
+def bookings(pages: DataFrame) -> DataFrame:
+    """A stream of ``state_code``, ``month_start`` and ``amount``, with a ``sign`` of 1 or -1."""
 
-    def update_totals() -> None:
-        changes = materialize(_summed(_entries(after, 1), _entries(before, -1)))
-        totals.upsert(_summed(changes, totals.rows_for(changes, before_batch=batch_id)), batch_id)
+    def recount(_: tuple, copies: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
+        counted = state.getOption
+        first = min(min(map(tuple, chunk.to_numpy()[:, 1:])) for chunk in copies)
+        if counted is None or first < counted:
+            state.update(first)
+            old, new = counted[-1] if counted else "", first[-1]
+            if old != new:
+                yield pd.DataFrame({"sign": [-1, 1], "entry": [old, new]})
 
-    together(store.spark, update_totals, lambda: counted.upsert(after, batch_id))
+    # An entry is what a copy would add to the totals, as JSON; it is empty if that is nothing.
+    counts = to_specialist() & not_blank("state_code") & F.col("paid_on").isNotNull()
+    month = F.trunc("paid_on", "month").alias("month_start")
+    entry = or_else(F.when(counts, F.to_json(F.struct("state_code", month, "amount"))), "")
+    records = payment_records(pages).where(not_blank("record_id"))
+    copies = records.select("record_id", "page_id", "record_no", entry.alias("entry"))
+    booked = copies.groupBy("record_id").applyInPandasWithState(
+        recount,
+        outputStructType="sign long, entry string",
+        stateStructType="page_id long, record_no long, entry string",
+        outputMode="update",
+        timeoutConf=GroupStateTimeout.NoTimeout,
+    )
+    read = booked.where(F.col("entry") != "").withColumn("entry", F.from_json("entry", _ENTRY))
+    return read.select("sign", "entry.*")
 
 
 def monthly_payments(store: TableStore) -> DataFrame:
@@ -67,20 +81,20 @@ def _totals(store: TableStore) -> LiveTable:
     return LiveTable(store, "monthly_payments", _MONTH, buckets=1)
 
 
-def _first_copies(copies: DataFrame) -> DataFrame:
-    first = F.min(F.struct("place", *_MONTH, "amount")).alias("first")
-    return copies.groupBy("record_id").agg(first).select("record_id", "first.*")
-
-
-def _entries(copies: DataFrame, sign: int) -> DataFrame:
-    signed = F.col("amount") * sign
+def _book(totals: LiveTable, booked: DataFrame, batch_id: int) -> None:
+    """Add a batch to the totals. If a restart repeats one, it is run for its state alone."""
+    if totals.last_batch() == batch_id:
+        booked.write.format("noop").mode("append").save()
+        return
+    signed = F.col("amount") * F.col("sign")
     exact = signed.try_cast(_AMOUNT)
-    return copies.dropna(subset="month_start").select(
+    entries = booked.select(
         *_MONTH,
-        F.lit(sign).alias("n_payments"),
+        F.col("sign").alias("n_payments"),
         exact.alias("amount"),
         F.when(exact.isNull(), signed).alias("outsized"),
     )
+    totals.merge(_summed(entries), batch_id, _summed)
 
 
 def _summed(*entries: DataFrame) -> DataFrame:

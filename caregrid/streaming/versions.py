@@ -26,22 +26,24 @@ def merge_delivery(products: DataFrame, store: TableStore, delivery_no: int) ->
 
     Delivered rows and the stored rows of the same products are reduced together, by a rule that
     ignores order and repeats. So deliveries may come late or twice. Only the buckets of the
-    delivered formularies are read. Rows without a product code go to ``set_aside/<delivery_no>``.
+    delivered formularies are read and written. Rows without a product code go to
+    ``set_aside/<delivery_no>``.
     """
-    table = product_table(store)
+
+    def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
+        return _merged(append_all([stored, incoming]))
+
     has_code = or_else(not_blank("ndc"), False)
-    rows = typed_products(products.where(has_code)).withColumn("delivered", F.lit(True))
-    if not table.is_new():
-        rows = append_all([rows, table.rows_for(rows)])
+    delivered = _merged(typed_products(products.where(has_code)))
     together(
         store.spark,
-        lambda: table.upsert(_merged(rows), delivery_no),
+        lambda: product_table(store).merge(delivered, delivery_no, combine),
         lambda: store.write(f"set_aside/{delivery_no}", products.where(~has_code)),
     )
 
 
 def _merged(rows: DataFrame) -> DataFrame:
-    """Per delivered product, the lowest tier and any restrictions in its highest version."""
+    """Per product, the lowest tier and any restrictions in its highest version."""
     version, tier = F.col("version_no"), F.col("tier")
     newest = F.max(version)
 
@@ -50,10 +52,8 @@ def _merged(rows: DataFrame) -> DataFrame:
 
     # By version, then by falling tier. One number, unlike a struct, allows a hash aggregate.
     preference = version.cast("long") * 2**32 + (2**31 - 1 - tier.cast("long"))
-    merged = rows.groupBy(*_KEY).agg(
+    return rows.groupBy(*_KEY).agg(
         newest.alias("version_no"),
         F.when(in_newest(tier.isNotNull()), F.max_by(tier, preference)).alias("tier"),
         *(in_newest(F.col(name)).alias(name) for name in RESTRICTIONS),
-        F.bool_or("delivered").alias("delivered"),
     )
-    return merged.where("delivered").drop("delivered")

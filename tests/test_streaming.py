@@ -1,6 +1,5 @@
 """Incremental jobs: late rows, restarts between batches, and batches that run twice."""
 
-import re
 from datetime import date
 
 import pytest
@@ -13,7 +12,7 @@ from caregrid.sources.store import TableStore
 from caregrid.sources.tables import LandedTables, stream_input
 from caregrid.streaming import listings, payments, trials, utilization, versions
 from caregrid.streaming.live_table import LiveTable
-from tests.support import raw, rows, saved_pages, study, table
+from tests.support import raw, recorded_plans, rows, saved_pages, study, table
 
 
 @pytest.fixture
@@ -40,33 +39,39 @@ def forget_commit(tmp_path, batch_id):
     (commits / f".{batch_id}.crc").unlink(missing_ok=True)
 
 
-def test_a_live_table_holds_the_newest_row_of_each_key_across_compactions(spark, store):
-    live = LiveTable(store, "things", ["key"], buckets=1, compact_every=2)
+def test_a_live_table_holds_the_newest_row_of_each_key(spark, store):
+    live = LiveTable(store, "things", ["key"], buckets=1)
     with pytest.raises(MissingInputError):
         live.read()
-    batches = [[("a", 0), ("b", 0)], [("b", 1)], [("c", 2)], [("a", None)]]
+    batches = [[], [("a", 0), ("b", 0)], [("b", 1)], [("c", 2)], [("a", None)], []]
     for batch_id, changes in enumerate(batches):
         live.upsert(table(spark, "key string, value int", changes), batch_id)
     assert rows(live.read()) == [("a", None), ("b", 1), ("c", 2)]
-    assert [version.rows for version in store.versions("things")] == [1, 3, 1, 2]
-    assert rows(live.rows_for(live.read().where("key != 'a'"), before_batch=1)) == [("b", 0)]
+    assert [version.rows for version in store.versions("things")] == [0, 3, 3, 2, 2, 0]
 
 
-def test_a_small_batch_reads_and_compacts_only_its_own_bucket(spark, store):
-    live = LiveTable(store, "things", ["key"], buckets=4, compact_every=2)
+def test_a_small_batch_rewrites_only_its_own_bucket_and_reading_merges_nothing(spark, store):
+    live = LiveTable(store, "things", ["key"], buckets=4)
     live.upsert(table(spark, "key string, value int", [(str(n), 0) for n in range(100)]), 0)
-    small = table(spark, "key string, value int", [("7", 1)])
-    files = live.rows_for(small).inputFiles()
-    (bucket,) = {int(found) for path in files for found in re.findall("bucket=([0-9]+)", path)}
-
-    reopened = LiveTable(store, "things", ["key"], buckets=99, compact_every=2)
+    reopened = LiveTable(store, "things", ["key"], buckets=99)
     for batch_id in (1, 2):
-        reopened.upsert(small, batch_id)
-    compacted, _, first = store.versions("things")
-    assert store.buckets_of(compacted) == {bucket}
-    assert 1 < compacted.rows == store.load_buckets(first, [bucket]).count() < 50
-    assert rows(live.read()) == sorted((str(n), int(n == 7)) for n in range(100))
-    assert not any("v000001" in path for path in live.rows_for(small).inputFiles())
+        reopened.upsert(table(spark, "key string, value int", [("7", 1)]), batch_id)
+
+    last, _, first = store.versions("things")
+    (bucket,) = store.buckets_of(last)
+    assert 1 < last.rows == store.load_buckets(first, [bucket]).count() < 50
+    with recorded_plans(spark) as plans:
+        assert rows(live.read()) == sorted((str(n), int(n == 7)) for n in range(100))
+    assert "Exchange" not in "".join(plans)
+    assert not any("v000002" in path for path in live.read().inputFiles())
+
+
+def test_a_merge_that_fails_leaves_the_table_as_it_was(spark, store):
+    live, one = LiveTable(store, "things", ["key"]), table(spark, "key string", [["a"]])
+    live.upsert(one, 0)
+    with pytest.raises(Exception, match="stopped"):
+        live.merge(one, 1, lambda stored, _: stored.where("raise_error(key || 'stopped') IS NULL"))
+    assert (rows(live.read()), live.last_batch()) == ([("a",)], 0)
 
 
 def test_state_is_kept_in_rocksdb_on_a_plain_session(plain, tmp_path):
@@ -160,7 +165,12 @@ def test_an_earlier_copy_moves_a_payment_even_if_its_batch_runs_twice(
     moved = arrive(2, ("a", "01/15/2025", "junk"), ("c", "6/1/2025", "1"))
     assert moved == [(january, 1, 0.0), (may, 1, 0.2)]
     forget_commit(tmp_path, 1)
-    assert arrive(7, *first) == moved
+    with recorded_plans(spark) as plans:
+        assert arrive(7, *first) == moved
+    assert "FlatMapGroupsInPandasWithState" in "".join(plans)
+    assert store.folder.names() == ["monthly_payments", "progress"]
+    # The batch that ran twice must have left its state, or this copy would replace another.
+    assert arrive(1, ("a", "05/02/2025", "1")) == [(may, 2, 1.2)]
 
 
 @pytest.mark.parametrize("order", [(0, 1, 2), (2, 0, 1, 0)])
