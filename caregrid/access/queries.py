@@ -18,6 +18,7 @@ from caregrid.access import (
     screen,
     services,
     sites,
+    travel,
 )
 from caregrid.access.model import AccessModel
 from caregrid.coverage.model import CoverageModel
@@ -258,3 +259,16 @@ def unit_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
         coverage.plans,
         coverage.products,
     )
+
+
+def care_distance(
+    spark: SparkSession,
+    folder: str,
+    reach_km: float = travel.REACH_KM,
+    excluded_state: str | None = screen.EXCLUDED_STATE,
+) -> DataFrame:
+    """Each county's distance to the nearest injector, trial and entity, and how many are near."""
+    model = _model(spark, folder).pin("counties", "zip_counties")
+    sources = model.services, model.trial_sites, model.entities
+    placed = travel.care_sites(*sources, model.zip_counties)
+    return travel.care_distance(model.counties, placed, reach_km, excluded_state)

@@ -7,19 +7,21 @@ they read back.
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from caregrid.coverage import (
+    changes,
     checks,
     comparison,
     costs,
     counties,
     documents,
     drugs,
+    finder,
     listings,
     lookup,
     molecules,
@@ -305,6 +307,33 @@ def selected_drug_cost_sharing(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def plan_finder(
+    spark: SparkSession,
+    folder: str,
+    baskets: Mapping[str, Sequence[str]] | None = None,
+    size: int = finder.SHORTLIST_SIZE,
+) -> DataFrame:
+    """In every county, the plans that best cover each basket of drugs.
+
+    ``baskets`` lists drug ids by name; the default is the negotiated drugs and the eye drops.
+    """
+    model = _model(spark, folder).pin("plans")
+    if baskets is None:
+        wanted = finder.standard_baskets(model.selected_ids, model.best_names)
+    else:
+        pairs = [(name, rxcui) for name, ids in baskets.items() for rxcui in ids]
+        wanted = spark.createDataFrame(pairs, "basket string, rxcui string")
+    return finder.best_plans(
+        wanted, model.raw("products"), model.plans, model.plans_by_county, model.raw("costs"), size
+    )
+
+
+def formulary_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every change of a product's tier or restrictions between versions of its formulary."""
+    model = _model(spark, folder)
+    return changes.formulary_changes(model.raw("products"), model.plans)
+
+
 def compare_plans(spark: SparkSession, folder: str) -> DataFrame:
     """Each contract's cheapest plans, up to four, side by side on nine metrics."""
     model = _model(spark, folder)

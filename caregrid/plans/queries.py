@@ -6,6 +6,7 @@ that stage stored or a summary of it.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from caregrid.plans import published
 from caregrid.plans.access_build import AccessBuild
 from caregrid.plans.access_build import STAGES as ACCESS_STAGES
 from caregrid.plans.coverage_build import CoverageBuild, CoverageSettings
+from caregrid.plans.delivery_gate import check_delivery
 from caregrid.plans.page_load import load_pages
 from caregrid.plans.stages import stores
 from caregrid.sources.store import TableStore
@@ -159,3 +161,13 @@ def check_unique_keys(spark: SparkSession, folder: str, strict: bool = False) ->
         unique_key_report("crosswalk", model.crosswalk, ["fips"]),
     ]
     return enforce_report(append_all(reports), strict)
+
+
+def source_quality_gate(
+    spark: SparkSession,
+    folder: str,
+    ceilings: Mapping[str, float] | None = None,
+    strict: bool = False,
+) -> DataFrame:
+    """The share of blank cells in each plan and provider column, and of keys that match nothing."""
+    return check_delivery(LandedTables(spark, folder), ceilings, strict)
