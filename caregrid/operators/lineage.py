@@ -5,7 +5,7 @@ from __future__ import annotations
 import os
 import threading
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -88,3 +88,19 @@ def store_and_measure(table: DataFrame, purpose: str, aggregate: Column) -> tupl
     seen = Observation()
     stored = store(table.observe(seen, aggregate.alias("measure")), purpose)
     return stored, seen.get["measure"]
+
+
+def store_bucketed(parts: Iterable[DataFrame], purpose: str, key: str, n_buckets: int) -> DataFrame:
+    """:func:`store` some tables as one, in buckets, so that grouping it by ``key`` is no shuffle.
+
+    Spark keeps the buckets of a table in its catalog, where the entry is needed only to open it.
+    """
+    name = f"caregrid_{uuid.uuid4().hex}"
+    for part in parts:
+        spark = part.sparkSession
+        options = {**_TABLE_FORMAT, "path": f"{shared_folder(spark)}/{purpose}-{name}"}
+        with overridden(spark, _FREE_SHUFFLES):
+            part.write.bucketBy(n_buckets, key).saveAsTable(name, "parquet", "append", **options)
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
