@@ -216,6 +216,20 @@ def lists(values: np.ndarray, bounds: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), signed)
 
 
+def packed(values: np.ndarray) -> bytes:
+    """Numbers, compressed. Integers go byte place by byte place, since high bytes are mostly 0."""
+    width = values.itemsize if values.dtype.kind != "f" else 1
+    planes = values.view(np.uint8).reshape(-1, width).T
+    return values.nbytes.to_bytes(8) + pa.compress(planes.tobytes(), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, dtype: str) -> np.ndarray:
+    """The numbers that :func:`packed` was given."""
+    planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd"), np.uint8)
+    width = np.dtype(dtype).itemsize if np.dtype(dtype).kind != "f" else 1
+    return planes.reshape(width, -1).T.ravel().view(dtype)
+
+
 def flattened(column: pa.ChunkedArray) -> np.ndarray:
     """All elements of a column of arrays."""
     return pc.list_flatten(column).to_numpy()

@@ -6,42 +6,41 @@ lower order and scaled by a backoff weight that makes each distribution sum to e
 is left over at the lowest order is shared among all unknown words, by how plausibly they are spelt.
 So the vocabulary is open, and a text of random strings is very unlikely.
 
-The model is one stored table per order. It grows with the corpus and is never broadcast. To
-score, each block of documents asks the shards of those tables for its distinct n-grams, and then
-evaluates the recursion for every token. Counts, questions and answers all travel as one packet
-per block and shard, so even the commonest n-gram costs one entry per block.
+The model is one table per order, stored in buckets by shard. It grows with the corpus, and is
+neither broadcast nor shuffled to score. Instead each block of documents asks the shards for its
+distinct n-grams, and then evaluates the recursion for every token. Counts, questions and answers
+travel as one packet per block and shard, so even the commonest n-gram costs one entry per block.
 
-Tokens are words with A-Z in lower case, as 64-bit hashes, and an end mark after each text. The
-end mark is also the context of a text's first word.
+Texts are split into tokens once (see :mod:`caregrid.llm.token_blocks`). The end mark is also the
+context of a text's first word.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from caregrid.functions.numbers import total
 from caregrid.llm import blocks, spelling_model
-from caregrid.llm.corpus import texts
+from caregrid.llm.token_blocks import END, TokenBlocks, Tokens, each_block, tokenize
 from caregrid.operators.joins import lookup
-from caregrid.operators.lineage import store, store_and_measure
+from caregrid.operators.lineage import store, store_bucketed
 from caregrid.operators.rows import append_all
 from caregrid.sources.store import TableStore
 
-_END = np.uint64(1)
-_BLOCK_BYTES = 6 * 2**20
-_SHARD_ENTRIES = 1_000_000
-# The shards answer in so many turns, so that only one turn's shuffle is on disk at a time.
+# The shards work in so many turns, so that only one turn's shuffle is on disk at a time.
 _TURNS = 2
-_FIGURES = {"count": "long", "total": "long", "backoff": "double"}
+_COUNTED = ["shard", "context", "suffix", "count"]
+_FIGURES = {"count": "<i8", "total": "<i8", "backoff": "<f8"}
 
 
 class Estimates(NamedTuple):
@@ -61,21 +60,23 @@ class Estimates(NamedTuple):
 
 @dataclass(frozen=True)
 class KatzModel:
-    """A table for each order from 1, with the ``count`` of each ``gram``, and their sizes.
+    """A table for each order from 1, with the ``shard`` and ``count`` of each ``gram``.
 
     Below the highest order an n-gram is also a context, with the ``total`` that divides the counts
-    of its continuations, and its ``backoff`` weight.
+    of its continuations, and its ``backoff`` weight. At the highest, the ``context`` and ``suffix``
+    stand for the gram, because they compress better.
     """
 
     tables: Sequence[DataFrame]
     sizes: Sequence[int]
+    n_shards: int
     estimates: Estimates
 
     def save(self, models: TableStore, name: str) -> None:
         """Keep the model beyond this application, as one table partitioned by order."""
         numbered = (t.withColumn("order", F.lit(n)) for n, t in enumerate(self.tables, start=1))
-        notes = {"sizes": self.sizes, "estimates": self.estimates._asdict()}
-        models.write(name, append_all(numbered), ["order"], **notes)
+        notes = {"sizes": self.sizes, "n_shards": self.n_shards}
+        models.write(name, append_all(numbered), ["order"], **notes, estimates=self.estimates)
 
     @classmethod
     def load(cls, models: TableStore, name: str) -> KatzModel:
@@ -85,12 +86,14 @@ class KatzModel:
         *lower, highest = (
             entries.where(F.col("order") == n + 1).drop("order") for n in range(len(sizes))
         )
-        tables = [*lower, highest.select("gram", "count")]
-        return cls(tables, sizes, Estimates(**saved.notes["estimates"]))
+        tables = [*(t.select("shard", "gram", *_FIGURES) for t in lower), highest.select(*_COUNTED)]
+        n_shards = saved.notes["n_shards"]
+        stored = [_stored([_dealt(table, "shard", n_shards)], n_shards) for table in tables]
+        return cls(stored, sizes, n_shards, Estimates(*saved.notes["estimates"]))
 
 
 def train(
-    docs: DataFrame, order: int = 2, min_count: int = 1, max_discounted: int = 5
+    docs: DataFrame | TokenBlocks, order: int = 2, min_count: int = 1, max_discounted: int = 5
 ) -> KatzModel:
     """Count the n-grams of all rows, repeated ones included, and estimate the model.
 
@@ -99,14 +102,13 @@ def train(
     count in the discounts. A null or empty text is just an end mark. Without any rows, a text is
     scored by the spelling of its words alone.
     """
-    docs = texts(docs)
-    byte_pairs = spelling_model.byte_pair_counts(docs)
-    n_shards = max(math.ceil(sum(byte_pairs) / _BLOCK_BYTES), 1)
-    counts = [_counts(docs, 1, 1, n_shards, spelling_model.chain(byte_pairs))]
-    counts += (_counts(docs, n, min_count, n_shards) for n in range(2, order + 1))
+    corpus = tokenize(docs)
+    byte_pairs, n_shards = _byte_pairs(corpus), max(corpus.n_blocks, 1)
+    counts = [_counts(corpus, 1, 1, n_shards, spelling_model.chain(byte_pairs))]
+    counts += (_counts(corpus, n, min_count, n_shards) for n in range(2, order + 1))
     capped = F.least("count", F.lit(max_discounted + 2)).alias("count")
-    weighted = F.sum("n_grams").alias("n_grams"), F.sum(F.col("n_grams") * F.col("count"))
-    spectra = [t.groupBy(capped).agg(*weighted, F.count("suffix")).collect() for t in counts]
+    sums = F.sum("n_grams").alias("n_grams"), F.sum(F.col("n_grams") * F.col("count"))
+    spectra = [t.groupBy(capped).agg(*sums, F.count("suffix")).collect() for t in counts]
     discounts = [_good_turing({r: n for r, n, *_ in rows}, max_discounted) for rows in spectra]
 
     n_tokens = sum(tokens for _, _, tokens, _ in spectra[0])
@@ -119,114 +121,112 @@ def train(
         n_tokens, sizes[0], word_total, unknown, discounts, byte_pairs, known_spellings
     )
 
-    kept = [table.where(F.col("suffix").isNotNull()).drop("n_grams", "spelt") for table in counts]
+    kept = [table.where(F.col("suffix").isNotNull()).select(*_COUNTED) for table in counts]
     tables = []
     for contexts, continuations in zip(map(_with_gram, kept), kept[1:]):
-        tables.append(store(_with_backoff(contexts, continuations, tables, estimates), "n-grams"))
-    return KatzModel([*tables, _with_gram(kept[-1]).select("gram", "count")], sizes, estimates)
+        weighted = _with_backoff(contexts, continuations, tables, estimates)
+        tables.append(_sharded(weighted, n_shards))
+    return KatzModel([*tables, kept[-1]], sizes, n_shards, estimates)
 
 
-def score(docs: DataFrame, model: KatzModel) -> DataFrame:
+def score(docs: DataFrame | TokenBlocks, model: KatzModel) -> DataFrame:
     """The log10 probability of every row's text, repeated rows and null ids included.
 
     The result has ``doc_id``, ``n_tokens``, ``n_known`` (those seen in training), the model's
     ``score`` and, for comparison, the ``unigram_score`` under word counts plus one half. A null or
     empty text has one token, its end mark.
     """
-    packed = blocks.map_blocks(texts(docs), _packed, "documents binary", block_bytes=_BLOCK_BYTES)
-    numbered = packed.withColumn("block", F.monotonically_increasing_id())
-    corpus, n_blocks = store_and_measure(numbered, "text-blocks", F.count("*"))
-    answers = [
-        _answers(corpus, order, table, max(n_blocks, math.ceil(size / _SHARD_ENTRIES), 1))
-        for order, (table, size) in enumerate(zip(model.tables, model.sizes), start=1)
-    ]
+    corpus, tables, n_shards = tokenize(docs), model.tables, model.n_shards
+    if corpus.n_blocks > _TURNS * n_shards:
+        # A shard holds all its questions at once, so a far larger corpus needs more shards.
+        n_shards, highest = corpus.n_blocks, _with_gram(tables[-1]).drop("suffix")
+        tables = [_sharded(table, n_shards) for table in (*tables[:-1], highest)]
+    answers = (_answers(corpus, n, table, n_shards) for n, table in enumerate(tables, start=1))
     estimates = model.estimates
 
     def evaluate(block: pa.Table, replies: pa.Table) -> pa.Table:
-        return _evaluated(_unpacked(block), replies.sort_by("shard"), estimates)
+        return _evaluated(block.to_pylist()[0], replies.sort_by("shard"), estimates)
 
-    paired = _grouped(corpus, "block", n_blocks).cogroup(
-        _grouped(append_all(answers), "block", n_blocks)
-    )
+    sides = (corpus.rows, append_all(answers))
+    asking, answered = (_dealt(side, "block", corpus.n_blocks).groupBy("block") for side in sides)
+    paired = asking.cogroup(answered)
     schema = "doc_id long, n_tokens long, n_known long, unigram_score double, score double"
     return paired.applyInArrow(evaluate, schema)
 
 
-class _Tokens:
-    """The tokens of a block in one stream. Each end mark is also the start of the next text."""
+def _shards(grams: np.ndarray, n_shards: int) -> np.ndarray:
+    """Shards are ranges of the grams' hashes."""
+    return ((grams >> 32) * np.uint64(n_shards) >> 32).astype(np.int64)
 
-    def __init__(self, column: pa.ChunkedArray) -> None:
-        words = blocks.hash_words(blocks.utf8(column), spelling_model.SPELLING)
-        self._column = column
-        self.stream = np.insert(words.hashes, words.bounds, _END)
-        self.per_text = words.counts + 1
-        self.words_before = blocks.ranges(np.zeros_like(self.per_text), self.per_text)
 
-    def has_gram(self, order: int) -> np.ndarray:
-        """Which tokens have enough of their own text before them to end an n-gram of this order."""
-        return self.words_before >= order - 2
+def _packets(grams: np.ndarray, n_shards: int, /, **columns: np.ndarray) -> blocks.Columns:
+    """Cut columns into one list per shard of the ``grams``, which are sorted."""
+    shards = _shards(grams, n_shards)
+    starts = np.flatnonzero(np.diff(shards, prepend=-1))
+    bounds = np.append(starts, len(grams))
+    return {"shard": shards[starts]} | {n: blocks.lists(c, bounds) for n, c in columns.items()}
 
-    def halves(self, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of those n-grams without their last token, and without their first."""
-        context, suffix = np.zeros_like(self.stream), self.stream
-        for _ in range(order - 1):
-            suffix = blocks.combine(context, suffix)
-            context = np.roll(suffix, 1)
-        present = self.has_gram(order)
-        return context[1:][present], suffix[1:][present]
 
-    def grams(self, order: int) -> np.ndarray:
-        """The hashes of those n-grams."""
-        return blocks.combine(*self.halves(order))
+def _n_tasks(n_groups: int) -> int:
+    return max(n_groups // 2, 1)
 
-    def spellings(self, steps: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of the chosen tokens that are words: their text, and their spelling's log probability."""
-        chosen = chosen[self.stream[1:][chosen] != _END]
-        text_no = np.searchsorted(np.cumsum(self.per_text), chosen, "right")
-        texts_in_block = blocks.utf8(self._column)
-        return text_no, spelling_model.log_probabilities(steps, texts_in_block, chosen - text_no)
 
+def _dealt(table: DataFrame, key: str, n_groups: int) -> DataFrame:
+    return table.repartition(_n_tasks(n_groups), key)
 
-def _packets(grams: np.ndarray, n_shards: int, /, **columns: np.ndarray) -> blocks.Columns:
-    """Cut columns into one list per shard. Shards are ranges of the ``grams``, which are sorted."""
-    shards = ((grams >> 32) * np.uint64(n_shards) >> 32).astype(np.int64)
-    starts = np.flatnonzero(np.diff(shards, prepend=-1))
-    bounds = np.append(starts, len(grams))
-    return {"shard": shards[starts]} | {n: blocks.lists(c, bounds) for n, c in columns.items()}
+
+def _stored(parts: Iterable[DataFrame], n_shards: int) -> DataFrame:
+    return store_bucketed(parts, "n-grams", "shard", _n_tasks(n_shards))
+
+
+def _sharded(table: DataFrame, n_shards: int) -> DataFrame:
+    shard = F.shiftrightunsigned(F.shiftrightunsigned("gram", 32) * n_shards, 32)
+    return _stored([_dealt(table.withColumn("shard", shard), "shard", n_shards)], n_shards)
 
 
-def _shard_of(gram: str, n_shards: int) -> Column:
-    return F.shiftrightunsigned(F.shiftrightunsigned(gram, 32) * n_shards, 32)
+def _byte_pairs(corpus: TokenBlocks) -> list[int]:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in (Tokens(block, training_only=True) for block in each_block(batches)):
+            counts = spelling_model.byte_pair_counts(tokens.words, tokens.ids)
+            yield pa.record_batch({"pair": np.flatnonzero(counts), "count": counts[counts > 0]})
 
+    counted = corpus.rows.mapInArrow(count, "pair long, count long")
+    totals = dict(counted.groupBy("pair").sum("count").collect())
+    return [totals.get(pair, 0) for pair in range(256**2)]
 
-def _grouped(table: DataFrame, key: str, n_groups: int) -> GroupedData:
-    return table.repartition(max(n_groups // 2, 1), key).groupBy(key)
+
+def _turns(order: int, n_shards: int) -> range:
+    """Single words are few enough for one turn."""
+    return range(min(_TURNS, n_shards) if order > 1 else 1)
 
 
 def _counts(
-    docs: DataFrame, order: int, min_count: int, n_shards: int, steps: np.ndarray | None = None
+    corpus: TokenBlocks, order: int, min_count: int, n_shards: int, steps: np.ndarray | None = None
 ) -> DataFrame:
-    """``context``, ``suffix`` and ``count`` of the n-grams that are kept.
+    """``shard``, ``context``, ``suffix`` and ``count`` of the n-grams that are kept.
 
     Each such row has ``n_grams`` 1. Rows without a suffix stand for ``n_grams`` rarer ones. To save
     disk, equal suffixes lie together and the n-gram's own hash is left to :func:`_with_gram`.
     For single words, ``spelt`` adds up to their probability under the spelling model's ``steps``.
     """
-
-    def count_block(block: pa.Table) -> blocks.Columns:
-        tokens = _Tokens(block["text"])
-        context, suffix = tokens.halves(order)
-        grams, sample, counts = _tally(blocks.combine(context, suffix), np.ones(len(suffix), int))
-        columns = {"context": context[sample], "suffix": suffix[sample], "n": counts}
-        if steps is not None:
-            columns["spelt"] = np.zeros(len(sample))
-            columns["spelt"][columns["suffix"] != _END] = 10 ** tokens.spellings(steps, sample)[1]
-        return _packets(grams, n_shards, **columns)
+    turns = _turns(order, n_shards)
+
+    def count(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens in (Tokens(block, training_only=True) for block in each_block(batches)):
+            context, suffix = tokens.halves(order)
+            grams = blocks.combine(context, suffix)
+            due = np.flatnonzero(_shards(grams, n_shards) % len(turns) == turn)
+            grams, sample, counts = _tally(grams[due], np.ones(len(due), int))
+            columns = {"context": context[due[sample]], "suffix": suffix[due[sample]], "n": counts}
+            if steps is not None:
+                columns["spelt"], is_word = np.zeros(len(sample)), columns["suffix"] != END
+                columns["spelt"][is_word] = 10 ** tokens.spellings(steps, due[sample])[1]
+            yield pa.record_batch(_packets(grams, n_shards, **columns))
 
     def add_up(shard: pa.Table) -> pa.Table:
-        context, suffix, partial, *spelt = map(blocks.flattened, shard.columns[1:])
+        context, suffix, counted, *spelt = map(blocks.flattened, shard.columns[1:])
         hashes = blocks.combine(context.view(np.uint64), suffix.view(np.uint64))
-        _, sample, counts = _tally(hashes, partial)
+        _, sample, counts = _tally(hashes, counted)
         rare, n_rare = np.unique(counts[counts < min_count], return_counts=True)
         common = pa.table({
             "context": context[sample],
@@ -237,13 +237,24 @@ def _counts(
         summary = pa.table({"count": rare, "n_grams": n_rare})
         rows = pa.concat_tables([common.sort_by("suffix"), summary], promote_options="default")
         in_first_row = (np.arange(len(rows)) == 0) * (spelt[0][sample].sum() if spelt else 0.0)
-        return rows.append_column("spelt", [in_first_row])
+        rows = rows.append_column("spelt", [in_first_row])
+        return rows.append_column("shard", pa.repeat(shard["shard"][0], len(rows)))
+
+    def added(turn: int) -> DataFrame:
+        schema = "shard long, context array<long>, suffix array<long>, n array<long>"
+        schema += "" if steps is None else ", spelt array<double>"
+        packets = _dealt(corpus.rows.mapInArrow(partial(count, turn), schema), "shard", n_shards)
+        schema = "context long, suffix long, count long, n_grams long, spelt double, shard long"
+        return packets.groupBy("shard").applyInArrow(add_up, schema)
 
-    schema = "shard long, context array<long>, suffix array<long>, n array<long>"
-    schema += "" if steps is None else ", spelt array<double>"
-    packets = blocks.map_blocks(docs, count_block, schema, block_bytes=_BLOCK_BYTES)
-    schema = "context long, suffix long, count long, n_grams long, spelt double"
-    return store(_grouped(packets, "shard", n_shards).applyInArrow(add_up, schema), "n-gram-counts")
+    return _stored(map(added, turns), n_shards)
+
+
+def _grams_of(entries: pa.Table | pa.RecordBatch) -> np.ndarray:
+    if "gram" in entries.column_names:
+        return entries["gram"].to_numpy()
+    halves = (entries[half].to_numpy().view(np.uint64) for half in ("context", "suffix"))
+    return blocks.combine(*halves).view(np.int64)
 
 
 def _with_gram(counts: DataFrame) -> DataFrame:
@@ -251,8 +262,7 @@ def _with_gram(counts: DataFrame) -> DataFrame:
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            halves = (batch[half].to_numpy().view(np.uint64) for half in ("context", "suffix"))
-            grams = pa.array(blocks.combine(*halves).view(np.int64))
+            grams = pa.array(_grams_of(batch))
             yield batch.select(["suffix", "count"]).add_column(0, "gram", grams)
 
     return counts.mapInArrow(hashed, "gram long, suffix long, count long")
@@ -311,52 +321,43 @@ def _with_backoff(
     return table.select("gram", "count", divisor.alias("total"), backoff.alias("backoff"))
 
 
-def _packed(block: pa.Table) -> blocks.Columns:
-    sink = pa.BufferOutputStream()
-    options = pa.ipc.IpcWriteOptions(compression=pa.Codec("zstd", compression_level=5))
-    with pa.ipc.new_stream(sink, block.schema, options=options) as stream:
-        stream.write_table(block)
-    return {"documents": [sink.getvalue().to_pybytes()]}
-
-
-def _unpacked(row: pa.Table | pa.RecordBatch) -> pa.Table:
-    return pa.ipc.open_stream(row["documents"][0].as_buffer()).read_all()
-
-
-def _answers(corpus: DataFrame, order: int, table: DataFrame, n_shards: int) -> DataFrame:
+def _answers(corpus: TokenBlocks, order: int, table: DataFrame, n_shards: int) -> DataFrame:
     """For each block and shard, the table's figures for the block's distinct n-grams, in order."""
-    figures = table.columns[1:]
+    figures, turns = [name for name in _FIGURES if name in table.columns], _turns(order, n_shards)
 
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch[i : i + 1] for batch in batches for i in range(len(batch))):
-            grams = blocks.sorted_distinct(_Tokens(_unpacked(row)["text"]).grams(order))
+    def ask(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in each_block(batches):
+            grams = Tokens(block).grams(order)
+            grams = blocks.sorted_distinct(grams[_shards(grams, n_shards) % len(turns) == turn])
             packets = _packets(grams, n_shards, grams=grams)
-            block = pa.repeat(row["block"][0], len(packets["shard"]))
-            yield pa.record_batch({"block": block, **packets})
+            sender = np.full_like(packets["shard"], block["block"])
+            yield pa.record_batch({"block": sender, **packets})
 
     def answer(questions: pa.Table, entries: pa.Table) -> pa.Table:
         asked = questions["grams"].combine_chunks()
-        found = pd.Index(entries["gram"].to_numpy()).get_indexer(asked.flatten().to_numpy())
-        bounds = blocks.offsets(asked.value_lengths().to_numpy())
-        # An n-gram that is not found has the index -1, and so gets the zero at the end.
-        replies = {f: blocks.lists(np.append(entries[f], 0)[found], bounds) for f in figures}
-        return pa.table({"block": questions["block"], "shard": questions["shard"], **replies})
-
-    questions = corpus.mapInArrow(ask, "block long, shard long, grams array<long>")
-    entries = table.withColumn("shard", _shard_of("gram", n_shards))
-    lists = ", ".join(f"{figure} array<{_FIGURES[figure]}>" for figure in figures)
+        found = pd.Index(_grams_of(entries)).get_indexer(asked.flatten().to_numpy())
+        ends = np.cumsum(asked.value_lengths().to_numpy())
+        replies = questions.select(["block", "shard"])
+        for figure in figures:
+            # An n-gram that is not found has the index -1, and so gets the zero at the end.
+            per_block = np.split(np.append(entries[figure], 0)[found], ends)[:-1]
+            column = pa.array(map(blocks.packed, per_block), pa.binary())
+            replies = replies.append_column(figure, column)
+        return replies
 
     def answered(turn: int) -> DataFrame:
-        due = (side.where(F.col("shard") % _TURNS == turn) for side in (questions, entries))
-        asked, known = (_grouped(side, "shard", math.ceil(n_shards / _TURNS)) for side in due)
-        replies = asked.cogroup(known).applyInArrow(answer, f"block long, shard long, {lists}")
-        return store(replies, "answers")
+        schema = "block long, shard long, grams array<long>"
+        questions = _dealt(corpus.rows.mapInArrow(partial(ask, turn), schema), "shard", n_shards)
+        due = table.where(F.col("shard") % len(turns) == turn)
+        paired = questions.groupBy("shard").cogroup(due.groupBy("shard"))
+        schema = ", ".join(["block long", "shard long", *(f"{name} binary" for name in figures)])
+        return store(paired.applyInArrow(answer, schema), "answers")
 
-    return append_all(map(answered, range(min(_TURNS, n_shards)))).withColumn("order", F.lit(order))
+    return append_all(map(answered, turns)).withColumn("order", F.lit(order))
 
 
-def _evaluated(block: pa.Table, replies: pa.Table, estimates: Estimates) -> pa.Table:
-    tokens = _Tokens(block["text"])
+def _evaluated(block: dict, replies: pa.Table, estimates: Estimates) -> pa.Table:
+    tokens = Tokens(block)
 
     def entries(order: int, *figures: str) -> Iterator[np.ndarray]:
         """Figures of the n-gram that ends at each token; zero where the model has none."""
@@ -364,7 +365,8 @@ def _evaluated(block: pa.Table, replies: pa.Table, estimates: Estimates) -> pa.T
         _, place = np.unique(tokens.grams(order), return_inverse=True)
         for figure in figures:
             per_token = np.zeros(len(tokens.words_before))
-            per_token[tokens.has_gram(order)] = blocks.flattened(answered[figure])[place]
+            parts = (blocks.unpacked(p, _FIGURES[figure]) for p in answered[figure].to_pylist())
+            per_token[tokens.has_gram(order)] = np.concatenate([[], *parts])[place]
             yield per_token
 
     def recurse(order: int, *figures: str) -> tuple[np.ndarray, ...]:
@@ -388,10 +390,10 @@ def _evaluated(block: pa.Table, replies: pa.Table, estimates: Estimates) -> pa.T
     steps = spelling_model.chain(estimates.byte_pairs)
     text_no, spelt = tokens.spellings(steps, np.flatnonzero(word_count == 0))
     share_of_unknown = spelt - math.log10(1 - estimates.known_spellings)
-    for_unknown_words = np.bincount(text_no, share_of_unknown, len(block))
+    for_unknown_words = np.bincount(text_no, share_of_unknown, len(tokens.per_text))
     smoothed_total = estimates.n_tokens + 0.5 * (estimates.n_words + 1)
     return pa.table({
-        "doc_id": block["doc_id"],
+        "doc_id": pa.array(block["doc_ids"], pa.int64()),
         "n_tokens": tokens.per_text,
         "n_known": per_text((word_count > 0).astype(np.int64)),
         "unigram_score": per_text(np.log10((word_count + 0.5) / smoothed_total)),

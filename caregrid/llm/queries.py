@@ -21,6 +21,7 @@ from caregrid.llm.quality import assess_quality
 from caregrid.llm.repeated_bytes import remove_repeated_bytes
 from caregrid.llm.repeated_passages import remove_repeated_passages
 from caregrid.llm.spans import span_report
+from caregrid.llm.token_blocks import tokenize
 from caregrid.llm.token_spans import TokenizerPair
 
 # Documents fall into five folds by their ids. Each model leaves one out, to be judged on.
@@ -116,10 +117,10 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def language_scores(spark: SparkSession, folder: str, order: int = 2) -> DataFrame:
     """Each document's log10 probability under a Katz model of all but a held-out fold."""
-    docs = read_table(spark, folder, "documents")
     held_out = _in_fold(_LANGUAGE_FOLD)
-    model = katz.train(docs.where(~held_out), order)
-    return katz.score(docs, model).select(
+    corpus = tokenize(read_table(spark, folder, "documents"), for_training=~held_out)
+    model = katz.train(corpus, order)
+    return katz.score(corpus, model).select(
         "doc_id",
         held_out.alias("held_out"),
         "n_tokens",

@@ -5,8 +5,6 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
 
 from caregrid.llm import blocks
 
@@ -16,16 +14,15 @@ _BREAK = ord(" ")
 _PRIOR_COUNT = 0.5
 
 
-def byte_pair_counts(docs: DataFrame) -> list[int]:
-    """At ``256 * a + b``, how often byte b follows a in the texts, with a space around each."""
+def byte_pair_counts(words: bytes, ids: np.ndarray) -> np.ndarray:
+    """At ``256 * a + b``, how often byte b follows a in the words that have these ``ids``.
 
-    def count(block: pa.Table) -> blocks.Columns:
-        counts = np.bincount(_pairs(blocks.utf8(block["text"])))
-        return {"pair": np.flatnonzero(counts), "count": counts[counts > 0]}
-
-    partial = blocks.map_blocks(docs.select("text"), count, "pair long, count long")
-    totals = dict(partial.groupBy("pair").sum("count").collect())
-    return [totals.get(pair, 0) for pair in range(256**2)]
+    ``words`` are joined by single spaces. A space also marks the start and the end of each.
+    """
+    pairs = _pairs(words)
+    word_no = np.cumsum(pairs >> 8 == _BREAK) - 1
+    times = np.bincount(ids, minlength=word_no[-1] + 1)
+    return np.bincount(pairs, times[word_no], 256**2).astype(np.int64)
 
 
 def chain(pair_counts: Sequence[int]) -> np.ndarray:
@@ -37,16 +34,15 @@ def chain(pair_counts: Sequence[int]) -> np.ndarray:
         return np.log10(counts / counts.sum(axis=1, keepdims=True)).ravel()
 
 
-def log_probabilities(steps: np.ndarray, texts: Sequence[bytes], chosen: np.ndarray) -> np.ndarray:
-    """For the ``chosen`` words, numbered through all texts, the sum of their :func:`chain` steps."""
-    pairs = _pairs(texts)
-    edges = np.flatnonzero((pairs >> 8 == _BREAK) != (pairs & 255 == _BREAK))
-    first = edges[::2][chosen]
-    n_steps = edges[1::2][chosen] - first + 1
-    taken = steps[pairs[blocks.ranges(first, n_steps)]]
+def log_probabilities(steps: np.ndarray, words: bytes, ids: np.ndarray) -> np.ndarray:
+    """For the words that have these ``ids``, the sum of their :func:`chain` steps."""
+    pairs = _pairs(words)
+    bounds = np.append(np.flatnonzero(pairs >> 8 == _BREAK), len(pairs))
+    n_steps = bounds[ids + 1] - bounds[ids]
+    taken = steps[pairs[blocks.ranges(bounds[ids], n_steps)]]
     return np.add.reduceat(taken, blocks.offsets(n_steps)[:-1])
 
 
-def _pairs(texts: Sequence[bytes]) -> np.ndarray:
-    data = np.frombuffer(b" ".join([b"", *texts, b""]).translate(SPELLING), np.uint8)
+def _pairs(words: bytes) -> np.ndarray:
+    data = np.frombuffer(b" " + words + b" ", np.uint8)
     return data[:-1].astype(np.uint16) << 8 | data[1:]

@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import string
 import zlib
 from collections import Counter, defaultdict
@@ -9,11 +10,11 @@ from functools import cache
 
 import pytest
 
-from caregrid.llm import katz, queries, spelling_model
+from caregrid.llm import katz, queries, spelling_model, token_blocks
 from caregrid.llm.corpus import read_table
 from caregrid.sources.store import TableStore
 from tests.llm.support import BLANK_TEXTS, awkward, by_id, documents, folder_of, lowered, words
-from tests.support import rows
+from tests.support import recorded_plans, rows
 
 END = "\n"
 RNG = random.Random(10)
@@ -88,7 +89,7 @@ def textbook(texts, order, min_count=1, k=5):
 def test_scores_equal_the_textbook_over_many_blocks_and_shards(
     spark, monkeypatch, order, min_count
 ):
-    monkeypatch.setattr(katz, "_BLOCK_BYTES", 4000)
+    monkeypatch.setattr(token_blocks, "_BLOCK_BYTES", 4000)
     model = katz.train(documents(spark, TEXTS[30:]), order, min_count)
     expected = textbook(TEXTS[30:], order, min_count)
     scores = [
@@ -163,6 +164,24 @@ def test_the_query_learns_only_outside_its_fold(spark, tmp_path):
         assert found[doc_id][4:] == pytest.approx((base, score(text)), rel=1e-9)
 
 
+def test_texts_are_read_once_and_scoring_does_not_shuffle_the_model(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_blocks, "_BLOCK_BYTES", 4000)
+    folder = folder_of(tmp_path, documents=documents(spark, TEXTS))
+    with recorded_plans(spark) as plans:
+        queries.language_scores(spark, folder).collect()
+    assert sum("text:string" in plan for plan in plans) == 1
+    answering = [plan for plan in plans if "CoGroupsInArrow" in plan and "Bucketed: true" in plan]
+    shuffled = re.findall(r"Input \S+ (.*)\nArguments: hashpartitioning", "".join(answering))
+    assert len(answering) == 3 and all("grams#" in columns for columns in shuffled)
+
+
+def test_a_small_model_scores_a_far_larger_corpus(spark, monkeypatch):
+    model = katz.train(documents(spark, TEXTS[:60]))
+    monkeypatch.setattr(token_blocks, "_BLOCK_BYTES", 3000)
+    scores = [s for _, s in rows(katz.score(documents(spark, TEXTS), model), "doc_id score")]
+    assert scores == pytest.approx(list(map(textbook(TEXTS[:60], 2), TEXTS)), rel=1e-10)
+
+
 def test_no_text_is_impossible_when_nothing_is_discounted(spark):
     model = katz.train(awkward(documents(spark, ["a b"] * 9)))
     scored = rows(katz.score(awkward(documents(spark, ["b a c"])), model), "doc_id n_tokens score")
