@@ -9,6 +9,9 @@ To sweep in parallel, the trie is cut into shards by weight. A node's *tier* is
 its number of members, and a shard is a connected part of one tier. So a shard has fewer than
 ``fan_out`` branches, however popular a first turn is. The lowest tier is swept first, and the
 totals of its shard roots are summed by parent and posted to the sweeps of the tiers above.
+
+Shards also end with each *section* of depths, so that no task gets all of an endless conversation.
+The few roots that this adds are swept as a tree of their own, and post their totals likewise.
 """
 
 from __future__ import annotations
@@ -21,15 +24,19 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from caregrid.functions.columns import or_else
 from caregrid.llm.spilling_queue import SpillingQueue
 from caregrid.operators.joins import lookup
 from caregrid.operators.lineage import shared_folder, store, store_and_measure
+from caregrid.operators.ranking import with_row_number
+from caregrid.operators.rows import append_all
+from caregrid.operators.skew import GROUP_LIMIT
 
 _TOTALS = ["n_children", "n_leaves", "saved_bytes"]
+_HALVES = ["high", "low"]
 _DIGESTS_AT_ONCE = 10_000
 
 
@@ -46,24 +53,25 @@ class Trie(NamedTuple):
     members: DataFrame
 
 
-def numbered_turns(conversations: DataFrame) -> DataFrame:
+def numbered_turns(conversations: DataFrame, limit: int = GROUP_LIMIT) -> DataFrame:
     """``conv_id``, ``depth`` from 1, ``role`` and ``text`` of each row, in the order of ``turn``.
 
     A null turn comes first, and a null role or text is empty. Rows with equal turns go by role and
-    then text, and repeated rows are repeated turns. Rows without a ``conv_id`` are left out. Like
-    the words of a text, the turns of one conversation are ordered by one task.
+    then text, and repeated rows are repeated turns. Rows without a ``conv_id`` are left out. A
+    conversation of more than ``limit`` turns is sorted across the cluster.
     """
     spoken = (or_else(F.col(name).cast("string"), "").alias(name) for name in ("role", "text"))
     turns = conversations.select(F.col("conv_id").cast("long"), "turn", *spoken)
-    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_first("turn"), "role", "text")
-    depth = F.row_number().over(in_order).cast("long").alias("depth")
-    return turns.where(F.col("conv_id").isNotNull()).select("conv_id", depth, "role", "text")
+    order = [F.asc_nulls_first("turn"), "role", "text"]
+    numbered = with_row_number(turns.dropna(subset="conv_id"), ["conv_id"], order, "depth", limit)
+    return numbered.select("conv_id", "depth", "role", "text")
 
 
 def prefix_trie(
     turns: DataFrame,
     conv_ids: DataFrame | None = None,
     fan_out: int = 4096,
+    section_turns: int = GROUP_LIMIT,
     queue_entries: int = 200_000,
 ) -> Trie:
     """The trie of :func:`numbered_turns`, whose root has depth 0 and no text.
@@ -73,20 +81,22 @@ def prefix_trie(
     of any length are never shuffled. A sweep keeps ``queue_entries`` messages in memory, and puts
     the others in the shared folder.
     """
-    members = store(_members(turns, turns if conv_ids is None else conv_ids), "trie-members")
+    steps = _steps(turns, turns if conv_ids is None else conv_ids, section_turns)
+    steps, has_sections = store_and_measure(steps, "trie-steps", F.max("section") > 0)
+    members = _members(_carried_over(steps) if has_sections else steps)
     nodes, tiers = store_and_measure(_nodes(members, fan_out), "trie-nodes", F.collect_set("tier"))
-    lowest, *higher = sorted(tiers) or [0]
-
-    no_mail = dict.fromkeys(_TOTALS, F.lit(0).cast("long"))
-    swept = _sweep(nodes.where(F.col("tier") == lowest).withColumns(no_mail), queue_entries)
-    for tier in higher:
-        shard_roots = swept.where("node = shard").groupBy(F.col("parent").alias("node"))
-        mail = shard_roots.agg(*(F.sum(total).alias(total) for total in _TOTALS[1:]), F.count("*"))
-        mail = mail.toDF("node", *_TOTALS[1:], _TOTALS[0])
-        addressed = nodes.where(F.col("tier") == tier).join(mail, "node", "left")
-        swept = swept.unionByName(_sweep(addressed.fillna(0, _TOTALS), queue_entries))
+
+    swept = []
+    for tier in sorted(tiers) or [0]:
+        due = nodes.where(F.col("tier") == tier)
+        if swept:
+            due = _with_mail(due, append_all(swept).where("node = shard"))
+        if has_sections:
+            due = _with_mail(due, _section_roots(_sweep(due, queue_entries), queue_entries))
+        swept.append(_sweep(due, queue_entries))
     described = ["node", "conv_id", "depth", "parent_conv_id", "n_convs", *_TOTALS]
-    return Trie(swept.select(*described), members.drop("n_bytes"))
+    paths = members.select("conv_id", "depth", "node", "is_last")
+    return Trie(append_all(swept).select(*described), paths)
 
 
 def with_last_turns(nodes: DataFrame, turns: DataFrame) -> DataFrame:
@@ -121,53 +131,113 @@ def with_ending_digests(trie: Trie) -> DataFrame:
     return trie.nodes.join(hashed, "node", "left").fillna(of_nothing, "ends_sha256")
 
 
-def _members(turns: DataFrame, conv_ids: DataFrame) -> DataFrame:
+def _along_section() -> WindowSpec:
+    return Window.partitionBy("conv_id", "section").orderBy("depth")
+
+
+def _steps(turns: DataFrame, conv_ids: DataFrame, section_turns: int) -> DataFrame:
     """A turn's hash includes its depth, so the running exclusive-or of them stands for a prefix."""
-    halves = {half: F.xxhash64(F.lit(half), "depth", "role", "text") for half in ("high", "low")}
+    halves = {half: F.xxhash64(F.lit(half), "depth", "role", "text") for half in _HALVES}
     facts = {"depth": F.col("depth"), "n_bytes": F.octet_length("text"), **halves}
     hashed = turns.select("conv_id", *(fact.alias(name) for name, fact in facts.items()))
     roots = conv_ids.select(F.col("conv_id").cast("long")).dropna().distinct()
     steps = hashed.union(roots.withColumns(dict.fromkeys(facts, F.lit(0).cast("long"))))
 
-    path = Window.partitionBy("conv_id").orderBy("depth")
-    so_far = path.rowsBetween(Window.unboundedPreceding, 0)
-    node = F.concat_ws("-", *(F.hex(F.bit_xor(half).over(so_far)) for half in halves))
-    is_last = F.lead("depth").over(path).isNull()
-    return steps.select("conv_id", "depth", node.alias("node"), is_last.alias("is_last"), "n_bytes")
+    so_far = _along_section().rowsBetween(Window.unboundedPreceding, 0)
+    return steps.withColumn("section", F.floor(F.col("depth") / section_turns)).withColumns({
+        **{f"prefix_{half}": F.bit_xor(half).over(so_far) for half in _HALVES},
+        "is_last": F.lead("depth").over(_along_section()).isNull(),
+    })
 
 
-def _nodes(members: DataFrame, fan_out: int) -> DataFrame:
-    """Each node, as seen on the path of its smallest member, with the root of its ``shard``."""
-    sizes = members.groupBy("node").agg(F.min("conv_id").alias("first"), F.count("*").alias("size"))
-    n_convs = or_else("size", 1)
-    sized = lookup(members, sizes.where("size > 1"), "node").withColumns({
-        "first": F.coalesce("first", "conv_id"),
-        "n_convs": n_convs,
-        "tier": F.floor(F.log(n_convs) / math.log(fan_out)),
+def _carried_over(steps: DataFrame) -> DataFrame:
+    """Continue the prefixes of each section from where those before it ended."""
+    in_order = Window.partitionBy("conv_id").orderBy("section")
+    before = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    prefixes = [f"prefix_{half}" for half in _HALVES]
+    carry = F.struct(
+        *(or_else(F.bit_xor(prefix).over(before), 0).alias(prefix) for prefix in prefixes),
+        F.lead("section").over(in_order).isNull().alias("is_last"),
+    )
+    sections = steps.where("is_last").select("conv_id", "section", carry.alias("carry"))
+    continued = lookup(steps, sections, ["conv_id", "section"]).withColumns({
+        **{prefix: F.col(prefix).bitwiseXOR(F.col("carry")[prefix]) for prefix in prefixes},
+        "is_last": F.col("is_last") & F.col("carry.is_last"),
     })
-    path = Window.partitionBy("conv_id").orderBy("depth")
-    placed = sized.withColumns({
-        "parent": F.lag("node").over(path),
-        "parent_conv_id": F.lag("first").over(path),
-        "shard": F.when(~F.lag("tier").over(path).eqNullSafe(F.col("tier")), F.col("node")),
-    })
-    sharded = placed.withColumn("shard", F.last("shard", ignorenulls=True).over(path))
-    return sharded.where("conv_id = first").drop("first", "size", "is_last")
+    return store(continued.drop("carry"), "trie-steps")
+
+
+def _members(steps: DataFrame) -> DataFrame:
+    """The steps with the keys of their ``node`` and its ``parent``. Keys sort deepest first."""
+
+    def key(depth: Column, halves: list[Column]) -> Column:
+        return F.concat_ws("-", F.hex(F.bitwise_not(depth)), *map(F.hex, halves))
+
+    own = [F.col(f"prefix_{half}") for half in _HALVES]
+    shorter = [prefix.bitwiseXOR(F.col(half)) for prefix, half in zip(own, _HALVES)]
+    keys = key(F.col("depth"), own).alias("node"), key(F.col("depth") - 1, shorter).alias("parent")
+    return steps.select("conv_id", "section", "depth", *keys, "is_last", "n_bytes")
+
+
+def _nodes(members: DataFrame, fan_out: int) -> DataFrame:
+    """Each node as its smallest member sees it, with its own totals and its ``shard``'s root."""
+
+    def tier(sharing: Column) -> Column:
+        return F.floor(F.log(sharing["size"]) / math.log(fan_out))
+
+    facts = F.min("conv_id").alias("first"), F.count("*").alias("size"), F.bool_and("is_last")
+    counted = members.groupBy("node").agg(*facts).toDF("node", "first", "size", "is_leaf")
+    shared = counted.where("size > 1").select("node", F.struct("first", "size", "is_leaf"))
+    for end in ("node", "parent"):
+        members = lookup(members, shared.toDF(end, f"shared_{end}"), end)
+    alone = F.expr("struct(conv_id AS first, 1L AS size, is_last AS is_leaf)")
+    own, above = F.coalesce("shared_node", alone), F.coalesce("shared_parent", alone)
+
+    starts_shard = (F.row_number().over(_along_section()) == 1) | (tier(own) != tier(above))
+    placed = members.withColumn("shard", F.when(starts_shard, F.col("node")))
+    sharded = placed.withColumn("shard", F.last("shard", ignorenulls=True).over(_along_section()))
+    return sharded.where(F.col("conv_id") == own["first"]).select(
+        "node", "parent", "shard", "conv_id", "depth",
+        tier(own).alias("tier"),
+        F.when(F.col("depth") > 0, above["first"]).alias("parent_conv_id"),
+        own["size"].alias("n_convs"),
+        F.lit(0).cast("long").alias("n_children"),
+        own["is_leaf"].cast("long").alias("n_leaves"),
+        ((own["size"] - 1) * F.col("n_bytes")).alias("saved_bytes"),
+    )
+
+
+def _with_mail(nodes: DataFrame, children: DataFrame) -> DataFrame:
+    """Add to the nodes the finished totals of children that lie in other shards."""
+    sums = F.array(F.count("*"), *map(F.sum, _TOTALS[1:])).alias("mail")
+    mail = children.groupBy(F.col("parent").alias("node")).agg(sums)
+    added = {name: F.col(name) + or_else(F.col("mail")[i], 0) for i, name in enumerate(_TOTALS)}
+    return nodes.join(mail, "node", "left").withColumns(added).drop("mail")
+
+
+def _section_roots(swept: DataFrame, queue_entries: int) -> DataFrame:
+    """The finished totals of the shard roots whose parent is in the same tier.
+
+    There is at most one for each whole section of a conversation, so they make a single shard.
+    """
+    parents = swept.selectExpr("node AS parent", "shard AS root_above")
+    roots = swept.where("node = shard").join(parents, "parent")
+    tree = roots.selectExpr("node", "root_above parent", "parent addressee", "'' shard", *_TOTALS)
+    return _sweep(tree, queue_entries).selectExpr("addressee AS parent", *_TOTALS)
 
 
 def _sweep(nodes: DataFrame, queue_entries: int) -> DataFrame:
-    """Complete the totals of one tier's nodes, which so far hold what lower tiers sent them."""
+    """Add to each node's totals those of its descendants in its shard."""
     folder = shared_folder(nodes.sparkSession)
-    read = ["depth", "node", "parent", "shard", "n_convs", "n_bytes", *_TOTALS]
 
     def totals(batch: pa.RecordBatch, queue: SpillingQueue) -> Iterator[tuple[int, int, int]]:
-        for row in zip(*batch.select(read).to_pydict().values()):
-            depth, node, parent, shard, n_convs, n_bytes, children, leaves, saved = row
-            for *_, more_leaves, more_saved in queue.pop_all([-depth, node]):
-                children, leaves, saved = children + 1, leaves + more_leaves, saved + more_saved
-            leaves, saved = max(leaves, 1), saved + (n_convs - 1) * n_bytes
+        columns = batch.select(["node", "parent", "shard", *_TOTALS]).to_pydict().values()
+        for node, parent, shard, children, leaves, saved in zip(*columns):
+            for addressee, more_leaves, more_saved in queue.pop_through(node):
+                if addressee == node:
+                    children, leaves, saved = children + 1, leaves + more_leaves, saved + more_saved
             if node != shard:
-                queue.push([1 - depth, parent, leaves, saved])
+                queue.push([parent, leaves, saved])
             yield children, leaves, saved
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -32,11 +32,11 @@ class SpillingQueue(ExitStack):
         if len(self._recent) > self.capacity:
             self._spill()
 
-    def pop_all(self, key: list) -> Iterator[list]:
-        """Take the least entries, for as long as they start with ``key``."""
-        while self._recent and self._recent[0][: len(key)] == key:
+    def pop_through(self, key: object) -> Iterator[list]:
+        """Take all entries whose first value is at most ``key``."""
+        while self._recent and self._recent[0][0] <= key:
             yield heapq.heappop(self._recent)
-        while self._runs and self._runs[0][0][: len(key)] == key:
+        while self._runs and self._runs[0][0][0] <= key:
             entry, number, rest = heapq.heappop(self._runs)
             self._advance(number, rest)
             yield entry

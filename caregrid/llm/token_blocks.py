@@ -32,7 +32,7 @@ class TokenBlocks(NamedTuple):
 
 
 def tokenize(docs: DataFrame | TokenBlocks, for_training: Column | bool = True) -> TokenBlocks:
-    """Split every row's text into words, unless that is done. Models learn from marked rows only."""
+    """Split every text into words, unless that is done. Models learn from marked rows only."""
     if isinstance(docs, TokenBlocks):
         return docs
 

@@ -44,16 +44,18 @@ def as_table(spark, conversations):
     return table(spark, CONVERSATIONS, turns)
 
 
-@pytest.mark.parametrize(("fan_out", "queue_entries"), [(4096, 200_000), (5, 200_000), (64, 3)])
-def test_totals_do_not_depend_on_shards_or_spills(scattered, fan_out, queue_entries):
+@pytest.mark.parametrize(
+    "settings", [{}, {"fan_out": 5}, {"fan_out": 64, "section_turns": 3, "queue_entries": 3}]
+)
+def test_totals_do_not_depend_on_shards_sections_or_spills(scattered, settings):
     rng = random.Random(4)
     said = [("user", "hi"), ("user", "hi"), ("user", "é😀"), ("bot", "hi"), ("us", "erhi")]
     conversations = {i: rng.choices(said, k=rng.randrange(8)) for i in range(-20, 400)}
     conversations |= {i: said[:2] for i in range(1000, 1200)}
     conversations |= {2000: said * 40, 2001: said * 30 + [("bot", "x" * 200_000)]}
     ids = table(scattered, "conv_id long", [[i] for i in conversations])
-    turns = numbered_turns(as_table(scattered, conversations))
-    trie = prefix_trie(turns, ids, fan_out, queue_entries)
+    turns = numbered_turns(as_table(scattered, conversations), limit=100)
+    trie = prefix_trie(turns, ids, **settings)
     assert rows(with_ending_digests(trie), COLUMNS) == brute_force(conversations)
 
 
@@ -89,7 +91,7 @@ def test_the_queue_spills_in_order_and_removes_its_runs(tmp_path):
     rng, sent, taken = random.Random(0), [], []
     with SpillingQueue(str(tmp_path), capacity=8) as queue:
         for now in range(200):
-            due = list(queue.pop_all([now]))
+            due = list(queue.pop_through(now))
             assert all(entry[0] == now for entry in due)
             taken += due
             for _ in range(3):
