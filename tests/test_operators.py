@@ -16,6 +16,7 @@ from caregrid.operators.concurrency import together
 from caregrid.operators.conditions import Condition, Rule, all_of, fired_rules, matches_of_each
 from caregrid.operators.documents import assemble
 from caregrid.operators.joins import enrich, lookup
+from caregrid.operators.lineage import store_bucketed
 from caregrid.operators.rows import append_all, keep_first, latest_vintage, top_per_group
 from caregrid.operators.selection import Quotas, diverse_top
 from caregrid.operators.skew import split_hot_groups
@@ -258,3 +259,10 @@ class TestQuality:
         assert rows(report) == [("k", 2, 1, 2, False, "a|1")]
         with pytest.raises(QualityError, match=r"a\|1"):
             quality.enforce_report(report, strict=True)
+
+
+def test_a_bucketed_table_is_grouped_without_a_shuffle_and_leaves_no_catalog_entry(scattered):
+    parts = [scattered.range(start, start + 50).selectExpr("id % 5 AS key") for start in (0, 50)]
+    counts = store_bucketed(parts, "numbers", "key", 3).groupBy("key").count()
+    assert rows(counts) == [(key, 20) for key in range(5)]
+    assert "Exchange" not in physical_plan(counts) and not scattered.catalog.listTables()
