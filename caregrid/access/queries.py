@@ -165,6 +165,11 @@ def provider_percentiles(spark: SparkSession, folder: str) -> DataFrame:
     return services.provider_percentiles(_raw(spark, folder, "services"))
 
 
+def volume_benchmarks(spark: SparkSession, folder: str) -> DataFrame:
+    """For each billing code, the exact percentile of every service volume that was billed."""
+    return services.volume_benchmarks(_raw(spark, folder, "services"))
+
+
 def approx_service_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """The estimated median, 90th and 99th percentile of payment for every billing code."""
     return services.payment_quantiles(_raw(spark, folder, "services"))

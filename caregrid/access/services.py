@@ -11,7 +11,7 @@ from caregrid import codes
 from caregrid.access.geography import with_unit
 from caregrid.functions.columns import decode
 from caregrid.functions.numbers import number, rate, total
-from caregrid.operators.ranking import neutral_score, percentile, with_ranks
+from caregrid.operators.ranking import neutral_score, percentile, ranked_histogram, with_ranks
 from caregrid.operators.rows import top_per_group
 
 TOP_PROVIDERS = 15
@@ -131,3 +131,14 @@ def payment_quantiles(services: DataFrame) -> DataFrame:
             *(estimates[place].alias(name) for place, name in enumerate(QUANTILES)),
         )
     )
+
+
+def volume_benchmarks(services: DataFrame) -> DataFrame:
+    """For each billing code, the exact percentile of every volume of ``services`` that was billed.
+
+    A provider's volume can be looked up in this table without ranking the billing rows again.
+    """
+    billed = typed_services(services).dropna(subset="services")
+    return ranked_histogram(billed, ["hcpcs"], "services", "rank").select(
+        "hcpcs", "services", F.col("count").alias("n_rows"), percentile("rank").alias("percentile")
+    )

@@ -139,6 +139,25 @@ def with_ranks(
     return ranked.groupBy(key).agg(row, *ranks).select("_row.*", *values)
 
 
+def ranked_histogram(table: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
+    """Each group's distinct values, with their ``count`` and a rank as in :func:`with_ranks`.
+
+    A value's places follow from the prefix sums of the counts, so no row of the table is sorted.
+    """
+    ties, up_to = F.col("count"), F.col("_up_to")
+    histogram = table.groupBy(*by, F.col(value).alias("_value")).count()
+    summed = with_running_total(histogram, [*by, F.asc_nulls_last("_value")], "count", "_up_to")
+    summed = materialize(summed.withColumn("_group", F.struct(*by)))
+    groups = summed.groupBy("_group").agg(
+        F.min(up_to - ties).alias("_before"),
+        total(F.when(F.col("_value").isNotNull(), ties)).alias("n_ranked"),
+        F.min("_value").eqNullSafe(F.max("_value")).alias("uniform"),
+    )
+    highest = up_to - F.col("_before")
+    rank = _rank(highest - ties + 1, highest, F.col("n_ranked"), F.col("uniform")).alias(name)
+    return enrich(summed, groups, "_group").select(*by, F.col("_value").alias(value), ties, rank)
+
+
 def percentile(rank: str) -> Column:
     """The rank, averaged over ties, as a share of the ranked rows.
 
@@ -182,17 +201,6 @@ def _rank_in_windows(entries: DataFrame, by: Sequence[str]) -> DataFrame:
 
 
 def _rank_large_groups(entries: DataFrame, by: Sequence[str]) -> DataFrame:
-    """A value's places follow from the prefix sums of its group's histogram."""
-    ties, up_to, run = F.col("count"), F.col("_up_to"), F.struct(*by, "_value").alias("_run")
-    histogram = entries.groupBy(*by, "_value").count()
-    summed = with_running_total(histogram, [*by, F.asc_nulls_last("_value")], "count", "_up_to")
-    summed = materialize(summed.withColumn("_group", F.struct(*by)))
-    groups = summed.groupBy("_group").agg(
-        F.min(up_to - ties).alias("_before"),
-        total(F.when(F.col("_value").isNotNull(), ties)).alias("n_ranked"),
-        F.min("_value").eqNullSafe(F.max("_value")).alias("uniform"),
-    )
-    highest = up_to - F.col("_before")
-    rank = _rank(highest - ties + 1, highest, F.col("n_ranked"), F.col("uniform"))
-    ranks = enrich(summed, groups, "_group").select(run, rank)
+    run = F.struct(*by, "_value").alias("_run")
+    ranks = ranked_histogram(entries, by, "_value", "_rank").select(run, "_rank")
     return enrich(entries.select("*", run), ranks, "_run").drop("_run")
