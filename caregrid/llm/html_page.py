@@ -57,7 +57,8 @@ _FURNITURE_WORDS = re.compile(
 # Words that add nothing to what a name says of an element.
 _FILLER_WORDS = re.compile(
     r"[0-9]+|js|area|bar|block|box|buttons?|container|form|inner|items?|links|list|panel|section"
-    r"|slot|thread|wrap|wrapper|top|bottom|left|right|site|page|user|reader|posts|articles|stories"
+    r"|slot|thread|wrap|wrapper|top|bottom|left|right|site|page|user|reader|inline|body"
+    r"|posts?|articles?|entry|story|stories"
 )
 # Tags that say nothing of prose, and blocks that can be taken out without leaving a gap in it.
 _BARE_BOXES = {"div", "ins", "center"}

@@ -34,6 +34,7 @@ def alone(markup):
         f'<p class="share-bar">{NOISE}</p>', f'<span style="display: none">{NOISE}</span>',
         f'<div role="complementary">{NOISE}</div>', f"<!-- <p>{NOISE} -->",
         f'<SCRIPT>x = "</p></article>{NOISE}"</script >', "<style>p > b {}</style>",
+        f'<div class="post-comments"><p class="comment-body">{NOISE}</div>',
     ],
 )
 @pytest.mark.parametrize("container", ["article", "main", "div class='post has-comments'", "div"])
