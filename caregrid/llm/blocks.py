@@ -42,10 +42,17 @@ def map_blocks(
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in regrouped(batches, weighed, block_bytes):
             yield from pa.table(work(block), returned).to_batches()
+        release_memory()
 
     return table.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Hand freed memory back at the end of a task, because the worker lives on, often idle."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def arrow_schema(schema: str) -> pa.Schema:
     """The Arrow form of a Spark schema."""
     return to_arrow_schema(StructType.fromDDL(schema))
@@ -204,6 +211,25 @@ def outside(items: Sequence, pairs: Sequence[tuple[int, int]]) -> list[Sequence]
     return [items[start:end] for start, end in zip(edges[::2], edges[1::2]) if start < end]
 
 
+def hash_order(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The indexes that sort unsigned hashes, and where each run of equal ones starts among those.
+
+    Sorting with the index in place of the lowest bits is several times faster than ``argsort``.
+    """
+    index_bits = len(hashes).bit_length()
+    keys = hashes >> index_bits
+    keys <<= index_bits
+    keys |= np.arange(len(hashes), dtype=np.uint64)
+    keys.sort()
+    keys &= 2**index_bits - 1
+    order = keys.view(np.int64)
+    ordered = hashes.take(order)
+    if (ordered[1:] < ordered[:-1]).any():
+        mended = np.argsort(ordered, kind="stable")
+        order, ordered = order.take(mended), ordered.take(mended)
+    return order, np.flatnonzero(np.append(len(hashes) > 0, ordered[1:] != ordered[:-1]))
+
+
 def sorted_distinct(values: np.ndarray) -> np.ndarray:
     """The distinct values in order; for hashes, sorting is faster than ``np.unique``."""
     values = np.sort(values)
@@ -227,7 +253,7 @@ def unpacked(data: bytes, dtype: str) -> np.ndarray:
     """The numbers that :func:`packed` was given."""
     planes = np.frombuffer(pa.decompress(data[8:], int.from_bytes(data[:8]), "zstd"), np.uint8)
     width = np.dtype(dtype).itemsize if np.dtype(dtype).kind != "f" else 1
-    return planes.reshape(width, -1).T.ravel().view(dtype)
+    return np.stack(planes.reshape(width, -1), axis=1).ravel().view(dtype)
 
 
 def flattened(column: pa.ChunkedArray) -> np.ndarray:

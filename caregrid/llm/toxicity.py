@@ -31,6 +31,7 @@ from caregrid.llm import blocks
 from caregrid.llm.corpus import first_by_hash, in_few_files, texts
 from caregrid.operators.lineage import store, store_and_measure
 from caregrid.operators.rows import append_all
+from caregrid.session import overridden
 
 # The offsets of the words of each feature: single words, pairs, and pairs around one or two others.
 _SHAPES = ((0,), (0, 1), (0, 2), (0, 3))
@@ -42,6 +43,8 @@ _MATRIX = {"feature": "<i8", "size": "<i4", "scale": "<f4", "rows": "<i4", "valu
 # For a feature that ever had a weight: the pull of its past weights, and its root of squares.
 _STATE = ["pull", "root", "weight", "scale"]
 _BIAS_STEPS = 8
+# A shard is built, stored and updated in slices of about so many occurrences of features.
+_SLICE_OCCURRENCES = 2**19
 
 
 @dataclass(frozen=True)
@@ -101,7 +104,10 @@ def train(docs: DataFrame, labels: DataFrame, settings: Training = Training()) -
     schema = ", ".join(["shard long", *(f"`{name}` binary" for name in _MATRIX)])
     builders = (partial(_shard, keys, shard, n_shards, settings) for shard in range(n_shards))
     matrix = append_all(sample.coalesce(1).mapInArrow(build, schema) for build in builders)
-    return _fitted(store(matrix, "feature-shards"), toxic, settings)
+    # Spark would otherwise unite the shards' single partitions into one.
+    with overridden(docs.sparkSession, {"spark.sql.unionOutputPartitioning": "false"}):
+        matrix = store(matrix, "feature-shards")
+    return _fitted(matrix, toxic, settings)
 
 
 def score(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -134,13 +140,13 @@ def _occurrences(words: blocks.Words, firsts: np.ndarray) -> Iterator[tuple[np.n
         yield text_no[fits], hashes.view(np.int64) >> _ROW_BITS
 
 
-def _cells(occurrences: list[np.ndarray], lengths: np.ndarray) -> tuple[np.ndarray, ...]:
+def _cells(occurrences: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
     """Feature, row and value, in that order, of occurrences that pack a feature and a row.
 
     A value grows with the count and shrinks with the text, but both slowly. So a few insults
     stand out in a long text, and a long clean text does not pile up chance evidence.
     """
-    cells, counts = np.unique(np.concatenate(occurrences), return_counts=True)
+    cells, counts = np.unique(occurrences, return_counts=True)
     rows = (cells & (2**_ROW_BITS - 1)).astype(np.int32)
     return cells >> _ROW_BITS, rows, np.sqrt(counts / np.sqrt(lengths)[rows])
 
@@ -156,7 +162,7 @@ def _scores(
     for text_no, hashes in _occurrences(words, np.arange(len(words.hashes))):
         likely = np.flatnonzero(may_be_feature[hashes & low_bits])
         occurrences.append(hashes[likely] << _ROW_BITS | text_no[likely])
-    found, rows, values = _cells(occurrences, words.counts)
+    found, rows, values = _cells(np.concatenate(occurrences), words.counts)
     place = np.searchsorted(features, found).clip(max=len(features) - 1)
     evidence = weights[place] * values * (features[place] == found)
     return _sigmoid(bias + np.bincount(rows, evidence, len(column)))
@@ -173,7 +179,7 @@ def _shard(
     settings: Training,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """The columns of the features whose first word falls to this shard, as one row.
+    """The columns of the features whose first word falls to this shard, a slice in each row.
 
     Each shard reads the sample itself, which is several times smaller than its features.
     """
@@ -183,8 +189,17 @@ def _shard(
         lengths[rows] = words.counts
         own = np.flatnonzero(words.hashes % n_shards == shard)
         occurrences += (hashes << _ROW_BITS | rows[at] for at, hashes in _occurrences(words, own))
-    features, rows, values = _cells(occurrences, lengths)
+    occurrences = np.concatenate(occurrences)
+    occurrences.sort()
+    features_at_cuts = occurrences[_SLICE_OCCURRENCES::_SLICE_OCCURRENCES] >> _ROW_BITS
+    for part in np.split(occurrences, np.searchsorted(occurrences, features_at_cuts << _ROW_BITS)):
+        yield pa.record_batch({"shard": [shard], **_columns(part, lengths, settings)})
+    blocks.release_memory()
+
 
+def _columns(occurrences: np.ndarray, lengths: np.ndarray, settings: Training) -> blocks.Columns:
+    """The ``_MATRIX`` of the features that occur in several examples."""
+    features, rows, values = _cells(occurrences, lengths)
     firsts = np.flatnonzero(np.diff(features, prepend=~features[:1]))
     sizes = np.diff(firsts, append=len(features))
     recurs = np.repeat(sizes > 1, sizes)
@@ -194,8 +209,7 @@ def _shard(
     scales = 1 / np.sqrt(squares + settings.norm_padding)
     values *= np.repeat(scales, sizes)
     arrays = zip(_MATRIX.items(), (features, sizes, scales, rows, values))
-    packed = {name: [array.astype(dtype).tobytes()] for (name, dtype), array in arrays}
-    yield pa.record_batch({"shard": [shard], **packed})
+    return {name: [array.astype(dtype).tobytes()] for (name, dtype), array in arrays}
 
 
 def _fitted(matrix: DataFrame, toxic: np.ndarray, settings: Training) -> ToxicityModel:
@@ -207,12 +221,12 @@ def _fitted(matrix: DataFrame, toxic: np.ndarray, settings: Training) -> Toxicit
     bias = math.log((toxic.sum() + 1) / ((~toxic).sum() + 2))
     margins, errors, squares = np.zeros((3, len(toxic)))
     state = pd.DataFrame(columns=_STATE, index=pd.Index([], np.int64), dtype=float)
-    figures = ", ".join(f"{name} array<double>" for name in ("margins", *_STATE))
+    figures = ", ".join(f"{name} array<double>" for name in _STATE)
+    schema = f"shard long, n_seen long, margins array<double>, feature array<long>, {figures}"
     for _ in range(settings.rounds):
         error = _sigmoid(bias + margins) - toxic
         errors, squares = errors + error, squares + error**2
         step = partial(_step, errors, squares, state, settings)
-        schema = f"shard long, n_seen long, feature array<long>, {figures}"
         shards = matrix.mapInArrow(step, schema).toArrow().sort_by("shard")
 
         features = blocks.flattened(shards["feature"])
@@ -236,9 +250,10 @@ def _step(
     settings: Training,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """One FTRL-proximal update of each shard's features, and the shard's share of the margins."""
-    for shard in (row for batch in batches for row in batch.to_pylist()):
-        arrays = (np.frombuffer(shard[name], dtype) for name, dtype in _MATRIX.items())
+    """One FTRL-proximal update of a task's features, and their share of the margins."""
+    margins, n_seen, states = np.zeros(len(errors)), 0, []
+    for part in (batch[row : row + 1] for batch in batches for row in range(len(batch))):
+        arrays = (np.frombuffer(part[name][0].as_py(), dtype) for name, dtype in _MATRIX.items())
         features, sizes, scale, rows, values = arrays
         starts, before = blocks.offsets(sizes)[:-1], state.reindex(features, fill_value=0.0)
         old_pull, old_root, old_weight, _ = before.to_numpy().T
@@ -252,12 +267,10 @@ def _step(
         kept = np.flatnonzero((weight != 0) | (pull != 0))
         cells = blocks.ranges(starts[kept], sizes[kept])
         shares = values[cells] * np.repeat(weight[kept], sizes[kept])
-        margins = np.bincount(rows[cells], shares, len(errors)).astype(float)
-        after = zip(_STATE, (pull, root, weight, scale.astype(float)))
-        yield pa.record_batch({
-            "shard": [shard["shard"]],
-            "n_seen": [len(features)],
-            "feature": [features[kept]],
-            "margins": [margins],
-            **{name: [figure[kept]] for name, figure in after},
-        })
+        margins += np.bincount(rows[cells], shares, len(errors))
+        states.append([each[kept] for each in (features, pull, root, weight, scale.astype(float))])
+        n_seen += len(features)
+    if states:
+        after = zip(["feature", *_STATE], ([np.concatenate(figure)] for figure in zip(*states)))
+        totals = {"shard": part["shard"], "n_seen": [n_seen], "margins": [margins]}
+        yield pa.record_batch(totals | dict(after))

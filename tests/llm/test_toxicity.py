@@ -99,7 +99,8 @@ def test_every_row_is_scored_and_blank_texts_get_the_learned_bias(spark, model):
     assert sigmoid(model.bias) < 0.2
 
 
-def test_any_number_of_shards_gives_the_model_of_a_plain_learner(spark):
+def test_any_number_of_shards_gives_the_model_of_a_plain_learner(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "_SLICE_OCCURRENCES", 5000)
     (texts, labels), (unseen, _) = examples(4, 300), examples(5, 50)
     docs, labelled = documents(spark, texts), table(spark, LABELS, enumerate(labels))
     settings = toxicity.Training(rounds=5, l1=1.0, l2=0.01)
