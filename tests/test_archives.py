@@ -53,8 +53,8 @@ def table_in(archive, columns, delimiter=","):
 def test_blocks_of_any_size_parse_as_the_csv_module_does(monkeypatch, block_bytes):
     monkeypatch.setattr(unzip, "_BLOCK_BYTES", block_bytes)
     rng = random.Random(block_bytes)
-    fields = ["", "x", " é ", '5" disk', '"a|b"', '"say ""hi"""', '"two\r\nlines"', '""', "NA", "\ufeff"]
-    fields.append('"' + "long\n" * 50 + '"')
+    fields = ["", "x", " é ", '5" disk', '"a|b"', '"say ""hi"""', '"two\r\nlines"', '""', "NA"]
+    fields += ["\ufeff", '"' + "long\n" * 50 + '"']
     for widths in ([3], [1, 2, 3, 4]):
         lines = ("|".join(rng.choices(fields, k=rng.choice(widths))) for _ in range(300))
         text = "".join(line + rng.choice(["\n", "\r\n", "\r", "\n\n"]) for line in lines) + "a|b|c"
@@ -134,4 +134,5 @@ def test_the_build_loads_policy_tables_under_its_delimiter(spark, tmp_path):
     (tmp_path / "policy/b.zip").write_bytes(zipped({"hcpc.csv": "lcd_id|hcpc_code_id\n2|67028\n"}))
     with pytest.raises(LayoutError, match="delimiter"):
         reload()
-    assert reload(policy_delimiter="|") == [("1", 2, 2, 14, 2), ("2", 1, 0, 3, 0), ("3", 0, 1, 5, 0)]
+    accounts = reload(policy_delimiter="|")
+    assert accounts == [("1", 2, 2, 14, 2), ("2", 1, 0, 3, 0), ("3", 0, 1, 5, 0)]

@@ -34,7 +34,8 @@ def test_the_grid_finds_what_all_pairs_do_at_the_poles_and_the_date_line(scatter
         return polar + seam
 
     origins, targets = [*scatter(60), (-60.0, 0.0)], scatter(30)
-    tables = [table(scattered, POINTS, [(n, *p) for n, p in enumerate(s)]) for s in (origins, targets)]
+    numbered = ([(n, *point) for n, point in enumerate(side)] for side in (origins, targets))
+    tables = [table(scattered, POINTS, points) for points in numbered]
     km = [[arc_km(a, b) for b in targets] for a in origins]
 
     pairs = within_reach(*tables, 200)
@@ -52,8 +53,8 @@ def test_a_county_prefers_itself_and_counts_an_id_in_two_counties_once(spark):
         ("5", "CT", 0.0, 0.0), ("6", "TX", 91.0, 0.0),
     ])
     offered = [("p", "1"), ("p", "2"), ("q", "2"), (None, "4"), ("r", "5"), ("s", "6")]
-    sites = table(spark, "site_id string, fips string", offered).selectExpr("'trial' care_kind", "*")
-    found = care_distance(counties, sites)
+    sites = table(spark, "site_id string, fips string", offered)
+    found = care_distance(counties, sites.selectExpr("'trial' AS care_kind", "*"))
     assert rows(found.where("care_kind = 'trial'").drop("care_kind")) == [
         ("1", "1", 0.0, 2), ("2", "2", 0.0, 2), ("3", "1", pytest.approx(DEGREE_KM / 2), 2),
         ("4", "4", 0.0, 0),
