@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from caregrid.functions.numbers import total
 from caregrid.llm import blocks, spelling_model
-from caregrid.llm.token_blocks import END, TokenBlocks, Tokens, each_block, tokenize
+from caregrid.llm.token_blocks import TokenBlocks, Tokens, each_block, tokenize
 from caregrid.operators.joins import lookup
 from caregrid.operators.lineage import store, store_bucketed
 from caregrid.operators.rows import append_all
@@ -154,14 +154,15 @@ def score(docs: DataFrame | TokenBlocks, model: KatzModel) -> DataFrame:
     return paired.applyInArrow(evaluate, schema)
 
 
-def _shards(grams: np.ndarray, n_shards: int) -> np.ndarray:
-    """Shards are ranges of the grams' hashes."""
-    return ((grams >> 32) * np.uint64(n_shards) >> 32).astype(np.int64)
+def _is_due(grams: np.ndarray, shards: range, n_shards: int) -> np.ndarray:
+    """Which grams fall to these shards. Shards are ranges of the hashes."""
+    first, end = (-(-(shard << 32) // n_shards) << 32 for shard in (shards.start, shards.stop))
+    return (grams >= first) & (grams <= end - 1)
 
 
 def _packets(grams: np.ndarray, n_shards: int, /, **columns: np.ndarray) -> blocks.Columns:
     """Cut columns into one list per shard of the ``grams``, which are sorted."""
-    shards = _shards(grams, n_shards)
+    shards = ((grams >> 32) * np.uint64(n_shards) >> 32).astype(np.int64)
     starts = np.flatnonzero(np.diff(shards, prepend=-1))
     bounds = np.append(starts, len(grams))
     return {"shard": shards[starts]} | {n: blocks.lists(c, bounds) for n, c in columns.items()}
@@ -187,7 +188,7 @@ def _sharded(table: DataFrame, n_shards: int) -> DataFrame:
 def _byte_pairs(corpus: TokenBlocks) -> list[int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in (Tokens(block, training_only=True) for block in each_block(batches)):
-            counts = spelling_model.byte_pair_counts(tokens.words, tokens.ids)
+            counts = spelling_model.byte_pair_counts(tokens.words, tokens.word_counts()[:-1])
             yield pa.record_batch({"pair": np.flatnonzero(counts), "count": counts[counts > 0]})
 
     counted = corpus.rows.mapInArrow(count, "pair long, count long")
@@ -195,9 +196,10 @@ def _byte_pairs(corpus: TokenBlocks) -> list[int]:
     return [totals.get(pair, 0) for pair in range(256**2)]
 
 
-def _turns(order: int, n_shards: int) -> range:
-    """Single words are few enough for one turn."""
-    return range(min(_TURNS, n_shards) if order > 1 else 1)
+def _turns(order: int, n_shards: int) -> list[range]:
+    """The shards of each turn. Single words are few enough for one turn."""
+    size = math.ceil(n_shards / (_TURNS if order > 1 else 1))
+    return [range(n_shards)[first : first + size] for first in range(0, n_shards, size)]
 
 
 def _counts(
@@ -209,18 +211,19 @@ def _counts(
     disk, equal suffixes lie together and the n-gram's own hash is left to :func:`_with_gram`.
     For single words, ``spelt`` adds up to their probability under the spelling model's ``steps``.
     """
-    turns = _turns(order, n_shards)
 
-    def count(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def count(turn: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for tokens in (Tokens(block, training_only=True) for block in each_block(batches)):
             context, suffix = tokens.halves(order)
             grams = blocks.combine(context, suffix)
-            due = np.flatnonzero(_shards(grams, n_shards) % len(turns) == turn)
-            grams, sample, counts = _tally(grams[due], np.ones(len(due), int))
-            columns = {"context": context[due[sample]], "suffix": suffix[due[sample]], "n": counts}
-            if steps is not None:
-                columns["spelt"], is_word = np.zeros(len(sample)), columns["suffix"] != END
-                columns["spelt"][is_word] = 10 ** tokens.spellings(steps, due[sample])[1]
+            times = tokens.word_counts() if order == 1 else np.ones(len(grams), np.int8)
+            due = np.flatnonzero(_is_due(grams, turn, n_shards) & (times > 0))
+            grams, sample, counts = _tally(grams[due], times[due])
+            sample = due[sample]
+            columns = {"context": context[sample], "suffix": suffix[sample], "n": counts}
+            if order == 1:
+                spelt = 10 ** spelling_model.log_probabilities(steps, tokens.words)
+                columns["spelt"] = np.append(spelt, 0.0)[sample]
             yield pa.record_batch(_packets(grams, n_shards, **columns))
 
     def add_up(shard: pa.Table) -> pa.Table:
@@ -236,18 +239,20 @@ def _counts(
         }).filter(counts >= min_count)
         summary = pa.table({"count": rare, "n_grams": n_rare})
         rows = pa.concat_tables([common.sort_by("suffix"), summary], promote_options="default")
-        in_first_row = (np.arange(len(rows)) == 0) * (spelt[0][sample].sum() if spelt else 0.0)
-        rows = rows.append_column("spelt", [in_first_row])
+        if order == 1:
+            in_first_row = (np.arange(len(rows)) == 0) * spelt[0][sample].sum()
+            rows = rows.append_column("spelt", [in_first_row])
         return rows.append_column("shard", pa.repeat(shard["shard"][0], len(rows)))
 
-    def added(turn: int) -> DataFrame:
-        schema = "shard long, context array<long>, suffix array<long>, n array<long>"
-        schema += "" if steps is None else ", spelt array<double>"
-        packets = _dealt(corpus.rows.mapInArrow(partial(count, turn), schema), "shard", n_shards)
-        schema = "context long, suffix long, count long, n_grams long, spelt double, shard long"
-        return packets.groupBy("shard").applyInArrow(add_up, schema)
+    def added(turn: range) -> DataFrame:
+        sent = "shard long, context array<long>, suffix array<long>, n array<long>"
+        summed = "context long, suffix long, count long, n_grams long"
+        if order == 1:
+            sent, summed = f"{sent}, spelt array<double>", f"{summed}, spelt double"
+        packets = _dealt(corpus.rows.mapInArrow(partial(count, turn), sent), "shard", n_shards)
+        return packets.groupBy("shard").applyInArrow(add_up, f"{summed}, shard long")
 
-    return _stored(map(added, turns), n_shards)
+    return _stored(map(added, _turns(order, n_shards)), n_shards)
 
 
 def _grams_of(entries: pa.Table | pa.RecordBatch) -> np.ndarray:
@@ -270,10 +275,9 @@ def _with_gram(counts: DataFrame) -> DataFrame:
 
 def _tally(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The distinct grams in order, the index of one occurrence of each, and their summed counts."""
-    order = np.argsort(grams)
-    ordered = grams[order]
-    starts = np.flatnonzero(np.diff(ordered, prepend=~ordered[:1]))
-    return ordered[starts], order[starts], np.add.reduceat(counts[order], starts)
+    order, starts = blocks.hash_order(grams)
+    sample = order[starts]
+    return grams[sample], sample, np.add.reduceat(counts[order], starts, dtype=np.int64)
 
 
 def _good_turing(n_grams_by_count: Mapping[int, int], max_discounted: int) -> list[float]:
@@ -323,12 +327,12 @@ def _with_backoff(
 
 def _answers(corpus: TokenBlocks, order: int, table: DataFrame, n_shards: int) -> DataFrame:
     """For each block and shard, the table's figures for the block's distinct n-grams, in order."""
-    figures, turns = [name for name in _FIGURES if name in table.columns], _turns(order, n_shards)
+    figures = [name for name in _FIGURES if name in table.columns]
 
-    def ask(turn: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def ask(turn: range, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in each_block(batches):
             grams = Tokens(block).grams(order)
-            grams = blocks.sorted_distinct(grams[_shards(grams, n_shards) % len(turns) == turn])
+            grams = blocks.sorted_distinct(grams.compress(_is_due(grams, turn, n_shards)))
             packets = _packets(grams, n_shards, grams=grams)
             sender = np.full_like(packets["shard"], block["block"])
             yield pa.record_batch({"block": sender, **packets})
@@ -345,15 +349,15 @@ def _answers(corpus: TokenBlocks, order: int, table: DataFrame, n_shards: int) -
             replies = replies.append_column(figure, column)
         return replies
 
-    def answered(turn: int) -> DataFrame:
+    def answered(turn: range) -> DataFrame:
         schema = "block long, shard long, grams array<long>"
         questions = _dealt(corpus.rows.mapInArrow(partial(ask, turn), schema), "shard", n_shards)
-        due = table.where(F.col("shard") % len(turns) == turn)
+        due = table.where(F.col("shard").between(turn[0], turn[-1]))
         paired = questions.groupBy("shard").cogroup(due.groupBy("shard"))
         schema = ", ".join(["block long", "shard long", *(f"{name} binary" for name in figures)])
         return store(paired.applyInArrow(answer, schema), "answers")
 
-    return append_all(map(answered, turns)).withColumn("order", F.lit(order))
+    return append_all(map(answered, _turns(order, n_shards))).withColumn("order", F.lit(order))
 
 
 def _evaluated(block: dict, replies: pa.Table, estimates: Estimates) -> pa.Table:
@@ -362,35 +366,39 @@ def _evaluated(block: dict, replies: pa.Table, estimates: Estimates) -> pa.Table
     def entries(order: int, *figures: str) -> Iterator[np.ndarray]:
         """Figures of the n-gram that ends at each token; zero where the model has none."""
         answered = replies.filter(replies["order"].to_numpy() == order)
-        _, place = np.unique(tokens.grams(order), return_inverse=True)
+        ordered, starts = blocks.hash_order(tokens.grams(order))
+        place = np.empty_like(ordered)
+        place[ordered] = np.repeat(np.arange(len(starts)), np.diff(starts, append=len(ordered)))
         for figure in figures:
-            per_token = np.zeros(len(tokens.words_before))
-            parts = (blocks.unpacked(p, _FIGURES[figure]) for p in answered[figure].to_pylist())
-            per_token[tokens.has_gram(order)] = np.concatenate([[], *parts])[place]
-            yield per_token
+            parts = [blocks.unpacked(p, _FIGURES[figure]) for p in answered[figure].to_pylist()]
+            told = np.concatenate([np.zeros(0, _FIGURES[figure]), *parts])
+            yield tokens.per_token(order, told.take(place))
 
     def recurse(order: int, *figures: str) -> tuple[np.ndarray, ...]:
         """Each token's probability at this order, its count as a word, and further figures."""
         count, *more = entries(order, "count", *figures)
-        factors = np.array(estimates.discounts[order - 1])
-        discounted = count * factors[count.clip(max=len(factors) - 1).astype(int)]
+        discounted = count * np.take(estimates.discounts[order - 1], count, mode="clip")
         if order == 1:
             known = discounted / estimates.word_total
             return np.where(count > 0, known, estimates.unknown), count, *more
         below, word_count, *as_context = recurse(order - 1, "total", "backoff")
         # A token's context ends at the token before; the block's last end mark serves its first.
         divisor, backoff = (np.roll(values, 1) for values in as_context)
-        backed_off = below * np.where(tokens.has_gram(order) & (divisor > 0), backoff, 1)
-        return np.divide(discounted, divisor, out=backed_off, where=count > 0), word_count, *more
+        present = tokens.has_gram(order)
+        below[present] *= np.where(divisor > 0, backoff, 1)[present]
+        return np.divide(discounted, divisor, out=below, where=count > 0), word_count, *more
 
     def per_text(values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, blocks.offsets(tokens.per_text)[:-1])
 
     probability, word_count = recurse(len(estimates.discounts))
     steps = spelling_model.chain(estimates.byte_pairs)
-    text_no, spelt = tokens.spellings(steps, np.flatnonzero(word_count == 0))
-    share_of_unknown = spelt - math.log10(1 - estimates.known_spellings)
-    for_unknown_words = np.bincount(text_no, share_of_unknown, len(tokens.per_text))
+    shares = spelling_model.log_probabilities(steps, tokens.words)
+    shares = np.append(shares - math.log10(1 - estimates.known_spellings), 0.0)
+    unknown = np.flatnonzero(word_count == 0)
+    unknown_ids = tokens.stream[1:][unknown]
+    text_no = np.searchsorted(np.cumsum(tokens.per_text), unknown, "right")
+    for_unknown_words = np.bincount(text_no, shares[unknown_ids], len(tokens.per_text))
     smoothed_total = estimates.n_tokens + 0.5 * (estimates.n_words + 1)
     return pa.table({
         "doc_id": pa.array(block["doc_ids"], pa.int64()),

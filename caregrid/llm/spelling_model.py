@@ -14,15 +14,14 @@ _BREAK = ord(" ")
 _PRIOR_COUNT = 0.5
 
 
-def byte_pair_counts(words: bytes, ids: np.ndarray) -> np.ndarray:
-    """At ``256 * a + b``, how often byte b follows a in the words that have these ``ids``.
+def byte_pair_counts(words: bytes, times: np.ndarray) -> np.ndarray:
+    """At ``256 * a + b``, how often byte b follows a in words that occur so many ``times`` each.
 
     ``words`` are joined by single spaces. A space also marks the start and the end of each.
     """
-    pairs = _pairs(words)
-    word_no = np.cumsum(pairs >> 8 == _BREAK) - 1
-    times = np.bincount(ids, minlength=word_no[-1] + 1)
-    return np.bincount(pairs, times[word_no], 256**2).astype(np.int64)
+    pairs, firsts = _pairs(words)
+    weights = np.repeat(times, np.diff(firsts, append=len(pairs)))
+    return np.bincount(pairs, weights, 256**2).astype(np.int64)
 
 
 def chain(pair_counts: Sequence[int]) -> np.ndarray:
@@ -34,15 +33,13 @@ def chain(pair_counts: Sequence[int]) -> np.ndarray:
         return np.log10(counts / counts.sum(axis=1, keepdims=True)).ravel()
 
 
-def log_probabilities(steps: np.ndarray, words: bytes, ids: np.ndarray) -> np.ndarray:
-    """For the words that have these ``ids``, the sum of their :func:`chain` steps."""
-    pairs = _pairs(words)
-    bounds = np.append(np.flatnonzero(pairs >> 8 == _BREAK), len(pairs))
-    n_steps = bounds[ids + 1] - bounds[ids]
-    taken = steps[pairs[blocks.ranges(bounds[ids], n_steps)]]
-    return np.add.reduceat(taken, blocks.offsets(n_steps)[:-1])
+def log_probabilities(steps: np.ndarray, words: bytes) -> np.ndarray:
+    """For each of the words, the sum of its :func:`chain` steps."""
+    pairs, firsts = _pairs(words)
+    return np.add.reduceat(steps[pairs], firsts)
 
 
-def _pairs(words: bytes) -> np.ndarray:
-    data = np.frombuffer(b" " + words + b" ", np.uint8)
-    return data[:-1].astype(np.uint16) << 8 | data[1:]
+def _pairs(words: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of neighbouring bytes, and where those of each word start."""
+    data = np.frombuffer(b" %s " % words if words else b" ", np.uint8)
+    return data[:-1].astype(np.uint16) << 8 | data[1:], np.flatnonzero(data[:-1] == _BREAK)

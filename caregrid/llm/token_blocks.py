@@ -15,12 +15,12 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from caregrid.llm import blocks, spelling_model
+from caregrid.llm import blocks
 from caregrid.llm.corpus import texts
+from caregrid.llm.spelling_model import SPELLING
 from caregrid.operators.lineage import store_and_measure
 
-END = np.uint64(1)
-
+_END = np.uint64(1)
 _BLOCK_BYTES = 6 * 2**20
 
 
@@ -37,7 +37,7 @@ def tokenize(docs: DataFrame | TokenBlocks, for_training: Column | bool = True)
         return docs
 
     def work(block: pa.Table) -> blocks.Columns:
-        spelt = (text.translate(spelling_model.SPELLING) for text in blocks.utf8(block["text"]))
+        spelt = (text.translate(SPELLING) for text in blocks.utf8(block["text"]))
         pieces = pc.split_pattern(pa.array(spelt, pa.binary()), b" ")
         is_word = pc.binary_length(pieces.values).to_numpy() > 0
         words = pieces.values.filter(is_word).dictionary_encode()
@@ -64,39 +64,53 @@ def each_block(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
 
 
 class Tokens:
-    """The tokens of a block in one stream. Each end mark is also the start of the next text."""
+    """The tokens of a block as one stream of ids. The end mark has the last id.
+
+    Each end mark is also the start of the next text, and the stream opens with an extra one.
+    """
 
     def __init__(self, block: dict, training_only: bool = False) -> None:
         self.words = blocks.unpacked(block["words"], "u1").tobytes()
-        self.ids, lengths = blocks.unpacked(block["ids"], "<i4"), np.array(block["lengths"])
+        self.hashes = np.append(blocks.hash_words([self.words], SPELLING).hashes, _END)
+        ids, lengths = blocks.unpacked(block["ids"], "<i4"), np.array(block["lengths"])
         if training_only:
             chosen = np.array(block["for_training"])
-            self.ids, lengths = self.ids[np.repeat(chosen, lengths)], lengths[chosen]
-        hashes = blocks.hash_words([self.words], spelling_model.SPELLING).hashes
-        self.stream = np.insert(hashes[self.ids], blocks.offsets(lengths), END)
+            ids, lengths = ids[np.repeat(chosen, lengths)], lengths[chosen]
+        self.stream = np.insert(ids, blocks.offsets(lengths), len(self.hashes) - 1)
         self.per_text = lengths + 1
-        self.words_before = blocks.ranges(np.zeros_like(self.per_text), self.per_text)
 
-    def has_gram(self, order: int) -> np.ndarray:
+    def word_counts(self) -> np.ndarray:
+        """How often each id occurs."""
+        return np.bincount(self.stream[1:], minlength=len(self.hashes))
+
+    def has_gram(self, order: int) -> np.ndarray | slice:
         """Which tokens have enough of their own text before them to end an n-gram of this order."""
-        return self.words_before >= order - 2
+        if order <= 2:
+            return slice(None)
+        return blocks.ranges(np.zeros_like(self.per_text), self.per_text) >= order - 2
 
     def halves(self, order: int) -> tuple[np.ndarray, np.ndarray]:
-        """The hashes of those n-grams without their last token, and without their first."""
-        context, suffix = np.zeros_like(self.stream), self.stream
-        for _ in range(order - 1):
-            suffix = blocks.combine(context, suffix)
-            context = np.roll(suffix, 1)
+        """The hashes of the n-grams without their last token, and without their first.
+
+        At order 1 there is an entry for each id, and above for each token that ends an n-gram.
+        """
+        context, suffix = np.zeros_like(self.hashes), self.hashes
+        if order == 1:
+            return context, suffix
+        suffix = blocks.combine(context, suffix).take(self.stream)
+        for _ in range(order - 2):
+            suffix = blocks.combine(np.roll(suffix, 1), suffix)
         present = self.has_gram(order)
-        return context[1:][present], suffix[1:][present]
+        return suffix[:-1][present], suffix[1:][present]
 
     def grams(self, order: int) -> np.ndarray:
-        """The hashes of those n-grams."""
+        """The hashes of those entries."""
         return blocks.combine(*self.halves(order))
 
-    def spellings(self, steps: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Of the chosen tokens that are words: their text, and their spelling's log probability."""
-        chosen = chosen[self.stream[1:][chosen] != END]
-        text_no = np.searchsorted(np.cumsum(self.per_text), chosen, "right")
-        word_ids = self.ids[chosen - text_no]
-        return text_no, spelling_model.log_probabilities(steps, self.words, word_ids)
+    def per_token(self, order: int, figures: np.ndarray) -> np.ndarray:
+        """Figures of those entries as figures of the tokens; zero for one that ends no n-gram."""
+        if order == 1:
+            return figures.take(self.stream[1:])
+        spread = np.zeros(len(self.stream) - 1, figures.dtype)
+        spread[self.has_gram(order)] = figures
+        return spread
