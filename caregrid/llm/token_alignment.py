@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from caregrid.llm import blocks
 from caregrid.llm.corpus import texts
-from caregrid.llm.token_spans import TokenizerPair, binaries, concatenated
+from caregrid.llm.token_spans import Aligner, TokenizerPair, binaries, concatenated
 from caregrid.operators.joins import lookup
 from caregrid.operators.lineage import store, store_and_measure
 
@@ -67,10 +67,13 @@ def align(docs: DataFrame, pair: TokenizerPair, with_digest: bool = False) -> Da
     ``with_digest`` adds ``groups_sha256``, of the ids written as ``a1,a2|b1;a3|b2,b3``. It is empty
     for a text without tokens.
     """
-    shipped = docs.sparkSession.sparkContext.broadcast(TokenizerPair(pair.a_json, pair.b_model))
+    # A worker keeps a broadcast from task to task, and with it the aligner and its known words.
+    shipped = docs.sparkSession.sparkContext.broadcast({"files": tuple(pair)})
 
     def work(block: pa.Table) -> blocks.Columns:
-        aligned = shipped.value.aligner.align(blocks.utf8(block["text"]))
+        if "aligner" not in shipped.value:
+            shipped.value["aligner"] = Aligner(*shipped.value["files"])
+        aligned = shipped.value["aligner"].align(blocks.utf8(block["text"]))
         a, b = (_Side(*side) for side in aligned)
         return {
             "doc_id": block["doc_id"],
@@ -91,7 +94,7 @@ def token_groups(aligned: DataFrame, pair: TokenizerPair) -> DataFrame:
 
     The offsets count the bytes of a space and the text, and ``end`` is exclusive.
     """
-    token_lengths = np.diff(concatenated(pair.aligner.token_bytes[0])[1])
+    token_lengths = np.diff(concatenated(Aligner(*pair).token_bytes[0])[1])
 
     def work(block: pa.Table) -> blocks.Columns:
         a, b = _Side.of(block["a"]), _Side.of(block["b"])

@@ -14,9 +14,8 @@ import json
 import os
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
-from functools import cached_property
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +35,7 @@ _REMEMBERED_WORDS = 1_000_000
 _CODES = pa.list_(pa.int32())
 
 
-@dataclass
-class TokenizerPair:
+class TokenizerPair(NamedTuple):
     """The files of A, a byte-level BPE of ``tokenizers``, and B, a ``sentencepiece`` model."""
 
     a_json: str
@@ -60,21 +58,16 @@ class TokenizerPair:
             raise CaregridError(f"{a_file} and {b_file} must both keep words apart")
         return pair
 
-    @cached_property
-    def aligner(self) -> Aligner:
-        """The loaded tokenizers. A worker keeps them for as long as it keeps the broadcast pair."""
-        return Aligner(self)
-
 
 class Aligner:
     """Aligns texts word by word, and remembers a bounded number of words."""
 
-    def __init__(self, pair: TokenizerPair) -> None:
-        self._a = tokenizers.Tokenizer.from_str(pair.a_json)
+    def __init__(self, a_json: str, b_model: bytes) -> None:
+        self._a = tokenizers.Tokenizer.from_str(a_json)
         self._a.encode_special_tokens = True
         self._a.post_processor = tokenizers.processors.ByteLevel(trim_offsets=False)
         self._a.no_truncation()
-        self._b = sentencepiece.SentencePieceProcessor(model_proto=pair.b_model)
+        self._b = sentencepiece.SentencePieceProcessor(model_proto=b_model)
         self._is_fallback = np.array([self._b.is_byte(i) for i in range(self._b.vocab_size())])
         self.token_bytes = _byte_level_entries(self._a), _piece_entries(self._b)
         self._known = self._encoded([])

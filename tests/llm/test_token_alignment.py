@@ -91,7 +91,7 @@ def odd_texts(count: int, seed: int) -> list[str]:
 
 def test_words_are_aligned_as_in_whole_texts_whatever_is_remembered(pair, groups_of, monkeypatch):
     monkeypatch.setattr(token_spans, "_REMEMBERED_WORDS", 500)
-    aligner = Aligner(pair)
+    aligner = Aligner(*pair)
     for seed in range(5):
         texts = [*odd_texts(1000, seed), "a ▁ b", "kept", "end▁", " next", ""]
         for side, (codes, bounds) in enumerate(aligner.align([text.encode() for text in texts])):
@@ -102,7 +102,7 @@ def test_words_are_aligned_as_in_whole_texts_whatever_is_remembered(pair, groups
 
 
 def test_bytes_that_are_no_text_have_no_tokens(pair):
-    (_, bounds), _ = pair.aligner.align([b"a \xff b", b"b"])
+    (_, bounds), _ = Aligner(*pair).align([b"a \xff b", b"b"])
     assert bounds.tolist() == [0, 0, 1]
 
 
