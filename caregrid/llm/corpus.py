@@ -18,6 +18,8 @@ _BROADCAST_BYTES = 16 * 2**20
 _FILTER_WORDS = 2**20
 _BITS_PER_KEY = 3
 _TASK_BYTES = 8 * 2**20
+# The number of tasks for inputs of unknown size, which Spark takes to be enormous.
+_UNKNOWN = 2**30
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -95,10 +97,20 @@ def in_few_files(table: DataFrame) -> DataFrame:
 
     Two tasks for each core always remain, and so do all if the size of an input is unknown.
     """
+    return table.coalesce(_n_tasks(table, _TASK_BYTES))
+
+
+def in_pieces(table: DataFrame, piece_bytes: int) -> DataFrame:
+    """Deal the rows into a task for every so many bytes of their inputs, if those are known."""
+    n_tasks = _n_tasks(table, piece_bytes)
+    return table.repartition(n_tasks) if n_tasks < _UNKNOWN else table
+
+
+def _n_tasks(table: DataFrame, task_bytes: int) -> int:
     leaves = table._jdf.queryExecution().analyzed().collectLeaves()
     n_bytes = sum(int(str(leaves.apply(i).stats().sizeInBytes())) for i in range(leaves.size()))
-    for_bytes = min(n_bytes // _TASK_BYTES + 1, 2**30)
-    return table.coalesce(max(for_bytes, 2 * table.sparkSession.sparkContext.defaultParallelism))
+    for_cores = 2 * table.sparkSession.sparkContext.defaultParallelism
+    return min(max(n_bytes // task_bytes + 1, for_cores), _UNKNOWN)
 
 
 def first_by_hash(table: DataFrame, limit: int) -> DataFrame:

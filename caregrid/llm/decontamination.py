@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from caregrid.functions.columns import let, or_else, or_empty_list
-from caregrid.llm.corpus import attach, distinct_documents, in_few_files, indexes, texts
+from caregrid.llm.corpus import attach, distinct_documents, in_few_files, in_pieces, indexes, texts
 from caregrid.operators.joins import lookup
 from caregrid.operators.lineage import store
 from caregrid.session import overridden
@@ -62,11 +62,20 @@ class Index:
         return self.postings.where(wanted).select(*_POSTING)
 
 
-def build_index(docs: DataFrame, n_partitions: int = 8, row_group_bytes: int = 2**20) -> Index:
-    """Index the :func:`distinct_documents`. A null or empty text has a length but no postings."""
+def build_index(
+    docs: DataFrame,
+    n_partitions: int = 8,
+    segment_bytes: int = 3 * 2**20,
+    row_group_bytes: int = 2**17,
+) -> Index:
+    """Index the :func:`distinct_documents`. A null or empty text has a length but no postings.
+
+    A segment covers ``segment_bytes`` of compressed input, and sorting it takes twenty times that
+    memory. Large executors can take larger segments, and so write fewer files.
+    """
     # An empty word after the last one has the length for its position.
     words = F.posexplode(F.array_append(_words("text"), "")).alias("position", "word")
-    worded = in_few_files(distinct_documents(texts(docs))).select("doc_id", words)
+    worded = in_pieces(distinct_documents(texts(docs)), segment_bytes).select("doc_id", words)
     is_end = F.col("word") == ""
     partition = F.when(is_end, _END_PARTITION).otherwise(_partition(F.col("term"), n_partitions))
     placed = worded.withColumn("term", _term(F.col("word"))).withColumn("partition", partition)
