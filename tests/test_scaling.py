@@ -4,11 +4,14 @@ import gzip
 import json
 import re
 
+import pytest
 from pyspark.sql import functions as F
 
+from caregrid.coverage.listings import formulary_drug
+from caregrid.operators import skew
 from caregrid.operators.documents import assemble
 from caregrid.sources.store import JsonStore
-from tests.support import recorded_plans, rows
+from tests.support import raw, recorded_plans, rows
 
 
 def shuffles(plan):
@@ -34,3 +37,18 @@ def test_many_documents_are_shuffled_once_and_stored_as_compressed_json(spark, t
     assert sorted(stored, key=lambda e: e["id"]) == [{"id": n, "note": None} for n in range(60_000)]
     found = site.document("all", "3")
     assert rows(found.select("part", F.size("entries"))) == [(0, 0), (1, 10_000)]
+
+
+@pytest.fixture
+def products(spark, monkeypatch):
+    """Forty formularies with one product in two versions, for tasks of four rows."""
+    monkeypatch.setattr(skew, "TASK_ROWS", 4)
+    values = [(f"{n:02d}", "1", "a", version, version) for n in range(40) for version in "12"]
+    columns = "formulary_id rxcui ndc formulary_version tier_level_value"
+    return raw(spark, "products", columns, values)
+
+
+def test_the_roll_up_takes_more_tasks_for_more_products(products):
+    listings = formulary_drug(products)
+    assert listings.rdd.getNumPartitions() == 20
+    assert rows(listings, "tier tier_max ndc_count") == [(1, 2, 1)] * 40
