@@ -52,3 +52,10 @@ def test_the_roll_up_takes_more_tasks_for_more_products(products):
     listings = formulary_drug(products)
     assert listings.rdd.getNumPartitions() == 20
     assert rows(listings, "tier tier_max ndc_count") == [(1, 2, 1)] * 40
+
+
+def test_an_ordered_roll_up_keeps_neighbouring_formularies_together(products):
+    listings = formulary_drug(products, in_order=True)
+    placed = listings.select("formulary_id", F.spark_partition_id())
+    assert rows(placed) == [(f"{n:02d}", n // 2) for n in range(40)]
+    assert rows(listings) == rows(formulary_drug(products))
