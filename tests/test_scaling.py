@@ -3,15 +3,17 @@
 import gzip
 import json
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from caregrid.coverage.listings import formulary_drug
+from caregrid.coverage.model import CoverageModel
 from caregrid.operators import skew
 from caregrid.operators.documents import assemble
 from caregrid.sources.store import JsonStore
-from tests.support import raw, recorded_plans, rows
+from tests.support import physical_plan, raw, recorded_plans, rows
 
 
 def shuffles(plan):
@@ -59,3 +61,9 @@ def test_an_ordered_roll_up_keeps_neighbouring_formularies_together(products):
     placed = listings.select("formulary_id", F.spark_partition_id())
     assert rows(placed) == [(f"{n:02d}", n // 2) for n in range(40)]
     assert rows(listings) == rows(formulary_drug(products))
+
+
+def test_pinned_listings_are_read_by_column(spark, products):
+    model = CoverageModel(spark, SimpleNamespace(read=lambda _: products)).pin("listings")
+    assert "ReadSchema: struct<rxcui:string>" in physical_plan(model.listings.select("rxcui"))
+    assert rows(model.listings) == rows(formulary_drug(products))
