@@ -10,8 +10,10 @@ from __future__ import annotations
 
 import json
 import re
+import uuid
 import zlib
 from collections.abc import Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 from typing import Any
@@ -32,6 +34,8 @@ BUCKET = "bucket"
 PLAIN_ENTRIES = 50_000
 
 _MANIFEST = "_manifest.json"
+# A table's location cannot be escaped, so Spark is told that 'tables [1]' is no pattern.
+_PATTERNS_OPTION = "__globPaths__"
 
 
 @dataclass(frozen=True)
@@ -60,7 +64,8 @@ class TableStore:
     ) -> DataFrame:
         """Replace the table and return it as stored. ``notes`` are kept in its manifest.
 
-        A note ``compression`` also chooses the codec of the files.
+        A note ``compression`` also chooses the codec of the files. With ``clustered_by``, a column,
+        they are the ``buckets`` of a bucketed Spark table, for :meth:`open_clustered`.
         """
         number = max(self._numbers(name), default=0) + 1
         place = _place(name, number)
@@ -70,7 +75,14 @@ class TableStore:
         writer = writer.format(self.file_format).options(**self.write_options)
         if "compression" in notes:
             writer = writer.option("compression", notes["compression"])
-        writer.save(path, partitionBy=list(partition_by))
+        if "clustered_by" in notes:
+            writer = writer.bucketBy(notes["buckets"], notes["clustered_by"])
+            writer = writer.option(_PATTERNS_OPTION, False)
+            with _catalog_entry(self.spark) as entry:
+                url = f"{self.folder.url}/{place}"
+                writer.saveAsTable(entry, partitionBy=list(partition_by), path=url)
+        else:
+            writer.save(path, partitionBy=list(partition_by))
         rows = written.get["rows"]
         manifest = {"rows": rows, "notes": notes, "schema": table.schema.jsonValue()}
         self.folder.add_file(f"{place}/{_MANIFEST}", json.dumps(manifest))
@@ -130,6 +142,31 @@ class TableStore:
         schema = StructType([field for field in version.schema if field.name != BUCKET])
         return self.spark.read.load(paths, self.file_format, schema)
 
+    @contextmanager
+    def open_clustered(self, name: str, homes: Mapping[int, int]) -> Iterator[DataFrame]:
+        """Buckets of a table with ``clustered_by``, each from the version that ``homes`` gives.
+
+        Spark knows how these rows are divided, so grouping by that column shuffles none of them.
+        They can be read only inside the ``with`` block.
+        """
+        version, url = self.version(name, max(homes.values())), self.folder.url
+        schema = self.load_buckets(version, ()).schema.toDDL()
+        places = " ".join(
+            f"PARTITION ({BUCKET} = {bucket}) LOCATION "
+            + _quoted(f"{url}/{_place(name, number)}/{BUCKET}={bucket}")
+            for bucket, number in homes.items()
+        )
+        with _catalog_entry(self.spark) as entry:
+            self.spark.sql(
+                f"CREATE TABLE {entry} ({schema}, {BUCKET} INT) USING {self.file_format} "
+                f"OPTIONS ('{_PATTERNS_OPTION}' = 'false') "
+                f"PARTITIONED BY ({BUCKET}) CLUSTERED BY (`{version.notes['clustered_by']}`) "
+                f"INTO {version.notes['buckets']} BUCKETS "
+                f"LOCATION {_quoted(f'{url}/{_place(name, version.number)}')}"
+            )
+            self.spark.sql(f"ALTER TABLE {entry} ADD {places}")
+            yield self.spark.table(entry).drop(BUCKET)
+
     def _numbers(self, name: str) -> list[int]:
         entries = self.folder.names(name)
         return [int(entry[1:]) for entry in entries if re.fullmatch(r"v[0-9]+", entry)]
@@ -220,5 +257,19 @@ class JsonStore(JsonTables):
         return enrich(self.load_buckets(version, buckets), wanted, key, "left_semi")
 
 
+@contextmanager
+def _catalog_entry(spark: SparkSession) -> Iterator[str]:
+    """A name for a short-lived external table. Dropping such a table leaves its files."""
+    name = f"caregrid_{uuid.uuid4().hex}"
+    try:
+        yield name
+    finally:
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+
+
+def _quoted(text: str) -> str:
+    return "'" + re.sub(r"([\\'])", r"\\\1", text) + "'"
+
+
 def _place(name: str, number: int) -> str:
     return f"{name}/v{number:06d}"

@@ -14,6 +14,7 @@ from caregrid.sources.store import TableStore
 from caregrid.streaming.live_table import LiveTable
 
 _KEY = (*LISTING_KEY, "ndc")
+_TERMS = ("version_no", "tier", *RESTRICTIONS)
 
 
 def product_table(store: TableStore) -> LiveTable:
@@ -31,10 +32,10 @@ def merge_delivery(products: DataFrame, store: TableStore, delivery_no: int) ->
     """
 
     def combine(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-        return _merged(append_all([stored, incoming]))
+        return _merged(append_all([incoming, stored]))
 
     has_code = or_else(not_blank("ndc"), False)
-    delivered = _merged(typed_products(products.where(has_code)))
+    delivered = typed_products(products.where(has_code)).select(*_KEY, *_TERMS)
     together(
         store.spark,
         lambda: product_table(store).merge(delivered, delivery_no, combine),

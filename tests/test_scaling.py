@@ -12,8 +12,9 @@ from caregrid.coverage.listings import formulary_drug
 from caregrid.coverage.model import CoverageModel
 from caregrid.operators import skew
 from caregrid.operators.documents import assemble
-from caregrid.sources.store import JsonStore
-from tests.support import physical_plan, raw, recorded_plans, rows
+from caregrid.sources.store import JsonStore, TableStore
+from caregrid.streaming import live_table, versions
+from tests.support import physical_plan, raw, recorded_plans, rows, table
 
 
 def shuffles(plan):
@@ -67,3 +68,30 @@ def test_pinned_listings_are_read_by_column(spark, products):
     model = CoverageModel(spark, SimpleNamespace(read=lambda _: products)).pin("listings")
     assert "ReadSchema: struct<rxcui:string>" in physical_plan(model.listings.select("rxcui"))
     assert rows(model.listings) == rows(formulary_drug(products))
+
+
+def merges(plans):
+    """The recorded plans that write stored rows together with new ones."""
+    return [plan for plan in plans if "Union" in plan and "WriteFiles" in plan]
+
+
+def test_merging_a_delivery_shuffles_only_the_delivery(spark, products, tmp_path):
+    store = TableStore(spark, f"{tmp_path}/it's [1]")
+    versions.merge_delivery(products.where("formulary_version = '2'"), store, 0)
+    with recorded_plans(spark) as plans:
+        versions.merge_delivery(products, store, 1)
+    assert list(map(shuffles, merges(plans))) == [1]
+    assert "Bucketed: true" in merges(plans)[0]
+    assert rows(versions.product_table(store).read(), "version_no tier") == [(2, 2)] * 40
+    assert not spark.catalog.listTables(pattern="caregrid_*")
+
+
+def test_a_live_table_gains_buckets_as_it_grows(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(live_table, "BUCKET_ROWS", 1)
+    store = TableStore(spark, str(tmp_path))
+    live = live_table.LiveTable(store, "things", ["key", "n"])
+    first, second = [("a", 0, 0), ("z", 0, 0)], [(key, n, 1) for key in "ab" for n in range(64)]
+    for batch_id, batch in enumerate([first, second]):
+        live.upsert(table(spark, "key string, n int, value int", batch), batch_id)
+    assert [version.notes["buckets"] for version in store.versions("things")] == [130, 16]
+    assert rows(live.read()) == [*second, ("z", 0, 0)]
