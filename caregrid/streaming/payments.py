@@ -3,11 +3,13 @@
 An earlier copy of a record that arrives late may have another amount, month or state, so totals can
 fall as well as rise. A streaming aggregate cannot say what it replaced. So each record keeps its
 counted copy in Spark's state store, and answers an earlier copy with two bookings: one that takes
-the old copy back, and one for the new. A batch touches the state of its own records only.
+the old copy back, and one for the new. Records share a state entry by the hash of their id, so
+that a batch is compared a shard at a time and not in a Python call for each record.
 """
 
 from __future__ import annotations
 
+import io
 from collections.abc import Iterable, Iterator
 from functools import partial
 
@@ -25,6 +27,8 @@ from caregrid.operators.rows import append_all
 from caregrid.sources.store import TableStore
 from caregrid.streaming.live_table import LiveTable, for_each_change
 
+# Saved progress depends on this number. A billion records make shards of half a million.
+_SHARDS = 2048
 _MONTH = ("state_code", "month_start")
 _ENTRY = "state_code string, month_start date, amount double"
 # Totals are decimals, so that taking a payment back leaves no rounding residue. An amount too
@@ -44,25 +48,36 @@ def maintain_monthly_payments(pages: DataFrame, store: TableStore) -> DataStream
 def bookings(pages: DataFrame) -> DataFrame:
     """A stream of ``state_code``, ``month_start`` and ``amount``, with a ``sign`` of 1 or -1."""
 
-    def recount(_: tuple, copies: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
-        counted = state.getOption
-        first = min(min(map(tuple, chunk.to_numpy()[:, 1:])) for chunk in copies)
-        if counted is None or first < counted:
-            state.update(first)
-            old, new = counted[-1] if counted else "", first[-1]
-            if old != new:
-                yield pd.DataFrame({"sign": [-1, 1], "entry": [old, new]})
+    def recount(_: tuple, chunks: Iterable[pd.DataFrame], state: GroupState) -> Iterator:
+        known = [chunk.drop(columns="shard") for chunk in chunks]
+        if state.exists:
+            known.append(pd.read_feather(io.BytesIO(state.get[0]), use_threads=False))
+        # A counted copy has the sign -1, and so keeps its place against an equal new one.
+        copies = pd.concat(known, ignore_index=True)
+        copies = copies.sort_values(["page_id", "record_no", "entry", "sign"])
+        is_first = ~copies["record_id"].duplicated().to_numpy()
+        changed = copies[is_first == (copies["sign"].to_numpy() == 1)]
+        if len(changed):
+            counted, saved = copies[is_first].assign(sign=-1), io.BytesIO()
+            counted.reset_index(drop=True).to_feather(saved, compression="zstd")
+            state.update((saved.getvalue(),))
+            yield changed[["sign", "entry"]]
 
     # An entry is what a copy would add to the totals, as JSON; it is empty if that is nothing.
     counts = to_specialist() & not_blank("state_code") & F.col("paid_on").isNotNull()
     month = F.trunc("paid_on", "month").alias("month_start")
     entry = or_else(F.when(counts, F.to_json(F.struct("state_code", month, "amount"))), "")
     records = payment_records(pages).where(not_blank("record_id"))
-    copies = records.select("record_id", "page_id", "record_no", entry.alias("entry"))
-    booked = copies.groupBy("record_id").applyInPandasWithState(
+    copies = records.select(
+        "record_id", "page_id", "record_no",
+        entry.alias("entry"),
+        F.lit(1).cast("long").alias("sign"),
+        F.pmod(F.xxhash64("record_id"), F.lit(_SHARDS)).alias("shard"),
+    )
+    booked = copies.groupBy("shard").applyInPandasWithState(
         recount,
         outputStructType="sign long, entry string",
-        stateStructType="page_id long, record_no long, entry string",
+        stateStructType="counted binary",
         outputMode="update",
         timeoutConf=GroupStateTimeout.NoTimeout,
     )

@@ -13,8 +13,9 @@ from caregrid.coverage.model import CoverageModel
 from caregrid.operators import skew
 from caregrid.operators.documents import assemble
 from caregrid.sources.store import JsonStore, TableStore
-from caregrid.streaming import live_table, versions
-from tests.support import physical_plan, raw, recorded_plans, rows, table
+from caregrid.sources.tables import stream_input
+from caregrid.streaming import live_table, payments, versions
+from tests.support import physical_plan, raw, recorded_plans, rows, saved_pages, table
 
 
 def shuffles(plan):
@@ -95,3 +96,34 @@ def test_a_live_table_gains_buckets_as_it_grows(spark, tmp_path, monkeypatch):
         live.upsert(table(spark, "key string, n int, value int", batch), batch_id)
     assert [version.notes["buckets"] for version in store.versions("things")] == [130, 16]
     assert rows(live.read()) == [*second, ("z", 0, 0)]
+
+
+def catch_up(job, name, delivery, folder):
+    """Deliver rows to a stream, and return what its last batch reports of its state."""
+    spark = delivery.sparkSession
+    delivery.write.mode("append").parquet(f"{folder}/inbox")
+    writer = job(stream_input(spark, name, f"{folder}/inbox"), TableStore(spark, str(folder)))
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    return query.lastProgress.stateOperators
+
+
+def test_payments_are_compared_a_shard_at_a_time(spark, tmp_path, monkeypatch):
+    def page(ids, amount):
+        # These payments are made up for the test.
+        paid = {
+            "covered_recipient_specialty_1": "Ophthalmology",
+            "recipient_state": "TX",
+            "date_of_payment": "05/01/2025",
+            "total_amount_of_payment_usdollars": amount,
+        }
+        return [{"record_id": str(n), **paid} for n in ids]
+
+    monkeypatch.setattr(payments, "_SHARDS", 2)
+    usual = page(range(100), "1")
+    for pages in ({5: usual, 6: page(range(50), "7")}, {2: page(range(90, 110), "2"), 5: usual}):
+        delivery = saved_pages(spark, "payments", pages)
+        (state,) = catch_up(payments.maintain_monthly_payments, "pages", delivery, tmp_path)
+        assert state.numRowsUpdated == 2
+    totals = payments.monthly_payments(TableStore(spark, str(tmp_path)))
+    assert rows(totals, "n_payments total_amount") == [(110, 130.0)]
