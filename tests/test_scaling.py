@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from caregrid.coverage.documents import formulary_documents, formulary_entries
 from caregrid.coverage.listings import formulary_drug
 from caregrid.coverage.model import CoverageModel
 from caregrid.operators import skew
@@ -127,3 +128,16 @@ def test_payments_are_compared_a_shard_at_a_time(spark, tmp_path, monkeypatch):
         assert state.numRowsUpdated == 2
     totals = payments.monthly_payments(TableStore(spark, str(tmp_path)))
     assert rows(totals, "n_payments total_amount") == [(110, 130.0)]
+
+
+def test_formulary_documents_get_their_drug_names_after_the_shuffle(spark):
+    listed = raw(spark, "products", "formulary_id rxcui", [("f", drug) for drug in "123"])
+    columns = "rxcui string, drug_name string, tty string, brand_generic string, origin string"
+    names = table(spark, columns, [("1", "b", "", "", ""), ("2", "a", "", "", "")])
+    heads = table(spark, "formulary_id string", [["f"]])
+    documents = formulary_documents(heads, formulary_drug(listed).checkpoint(), names).rows
+    _, shuffled = physical_plan(documents).split("Exchange hashpartitioning")
+    assert "Join" not in shuffled
+    assert rows(formulary_entries(documents), "row_no rxcui drug_name") == [
+        (1, "3", "(unknown)"), (2, "2", "a"), (3, "1", "b"),
+    ]
