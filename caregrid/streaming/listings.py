@@ -2,28 +2,82 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from caregrid.coverage.listings import LISTING_KEY, aggregated, typed_products
+from caregrid.coverage.listings import FLAGS, LIMITS, LISTING_COLUMNS, LISTING_KEY, typed_products
 from caregrid.operators.rows import append_all
 from caregrid.sources.store import TableStore
 from caregrid.streaming.live_table import LiveTable, for_each_change
 
+# What a listing remembers in order to take in late rows: its rows per tier, and its products.
+_MEMORY = ("tier_counts", "ndcs")
+
 
 def listing_table(store: TableStore) -> LiveTable:
     """One listing per formulary and drug, as the batch roll-up would give for all rows so far."""
-    return LiveTable(store, "formulary_drug", LISTING_KEY)
+    return LiveTable(store, "formulary_drug", LISTING_KEY, hidden=_MEMORY)
 
 
 def maintain_listings(products: DataFrame, store: TableStore) -> DataStreamWriter:
     """The writer that keeps :func:`listing_table` current from a stream of product rows.
 
-    A stream cannot count distinct values. Instead each product is let through once, as a row of
-    its own, and counted; a listing's state then stays small however many products it has.
+    Each stored listing carries its tier counts and product codes, so a batch is merged in one
+    sorted pass over its buckets and needs no state entry for every product. They are written in
+    the same version as the batch's id, by which a batch that a restart repeats is passed over.
     """
-    rows = typed_products(products)
-    new_products = rows.select(*LISTING_KEY, "ndc").dropna().dropDuplicates()
-    listings = aggregated(append_all([rows.drop("ndc"), new_products]), F.count("ndc"))
-    return for_each_change(listings, listing_table(store))
+    table = listing_table(store)
+
+    def take_in(rows: DataFrame, batch_id: int) -> None:
+        if table.last_batch() != batch_id:
+            table.merge(rows, batch_id, _merged, repeatable=True)
+
+    return for_each_change(typed_products(products).drop("version_no"), table, take_in)
+
+
+def _merged(stored: DataFrame, products: DataFrame) -> DataFrame:
+    """The stored listings, if any, with typed product rows added to them."""
+    distinct = products.groupBy(*products.columns).agg(F.count("*").alias("n"))
+    tier, ndc = F.col("tier"), F.col("ndc")
+    rows = distinct.select(
+        *LISTING_KEY, *FLAGS, *LIMITS,
+        tier.alias("tier_min"),
+        tier.alias("tier_max"),
+        F.when(tier.isNotNull(), F.array(F.struct("tier", "n"))).alias("tier_counts"),
+        F.when(ndc.isNotNull(), F.array(ndc)).alias("ndcs"),
+    )
+    if stored.columns != products.columns:
+        rows = append_all([rows, stored.select(rows.columns)])
+
+    in_turn = Window.partitionBy(*LISTING_KEY).orderBy(*LISTING_KEY)
+    listing = in_turn.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    gathered = rows.select(
+        *LISTING_KEY,
+        F.min("tier_min").over(listing).alias("tier_min"),
+        *(F.max(name).over(listing).alias(name) for name in ("tier_max", *FLAGS, *LIMITS)),
+        *(F.flatten(F.collect_list(name).over(listing)).alias(name) for name in _MEMORY),
+        F.row_number().over(in_turn).alias("row_no"),
+    )
+    counts = F.col("tier_counts")
+    by_frequency = F.transform(counts, lambda seen: F.struct(-seen.n, seen.tier.alias("tier")))
+    differ = F.col("tier_min") != F.col("tier_max")
+    usual_tier = F.when(differ, F.array_min(by_frequency)["tier"]).otherwise(F.col("tier_min"))
+    return (
+        gathered.where(F.col("row_no") == 1)
+        .withColumns({"tier_counts": _added_up(counts), "ndcs": F.array_distinct("ndcs")})
+        .withColumns({"tier": usual_tier, "ndc_count": F.size("ndcs").cast("long")})
+        .select(*LISTING_COLUMNS, *_MEMORY)
+    )
+
+
+def _added_up(counts: Column) -> Column:
+    """A list of ``tier`` and ``n``, with each tier once."""
+
+    def of_tier(tier: Column) -> Column:
+        own = F.filter(counts, lambda seen: seen.tier == tier)
+        n = F.aggregate(own, F.lit(0).cast("long"), lambda so_far, seen: so_far + seen.n)
+        return F.struct(tier.alias("tier"), n.alias("n"))
+
+    added = F.transform(F.array_distinct(counts["tier"]), of_tier)
+    return F.when(F.size(counts) > 1, added).otherwise(counts)

@@ -16,6 +16,7 @@ from caregrid.operators.documents import assemble
 from caregrid.sources.store import JsonStore, TableStore
 from caregrid.sources.tables import stream_input
 from caregrid.streaming import live_table, payments, versions
+from caregrid.streaming.listings import listing_table, maintain_listings
 from tests.support import physical_plan, raw, recorded_plans, rows, saved_pages, table
 
 
@@ -141,3 +142,17 @@ def test_formulary_documents_get_their_drug_names_after_the_shuffle(spark):
     assert rows(formulary_entries(documents), "row_no rxcui drug_name") == [
         (1, "3", "(unknown)"), (2, "2", "a"), (3, "1", "b"),
     ]
+
+
+def test_streamed_listings_need_no_state_entry_per_product(spark, tmp_path):
+    columns = "formulary_id rxcui ndc tier_level_value"
+    batches = [
+        [("f", "1", "a", "4")] * 2 + [("f", "1", None, "3"), ("f", "2", "a", None)],
+        [("f", "1", "a", "3"), ("f", "1", "b", None), ("g", "1", "a", "6")],
+    ]
+    for batch in batches:
+        delivery = raw(spark, "products", columns, batch)
+        assert catch_up(maintain_listings, "products", delivery, tmp_path) == []
+    stored = listing_table(TableStore(spark, str(tmp_path))).read()
+    assert rows(stored, "tier tier_max ndc_count") == [(None, None, 1), (3, 4, 2), (6, 6, 1)]
+    assert rows(stored) == rows(formulary_drug(raw(spark, "products", columns, sum(batches, []))))
