@@ -10,15 +10,21 @@ from caregrid.functions.columns import or_else
 from caregrid.functions.numbers import integer
 from caregrid.functions.text import not_blank
 from caregrid.operators.joins import lookup
+from caregrid.operators.skew import in_bounded_tasks
 
 _PRODUCT = (*LISTING_KEY, "ndc")
 _TERMS = ("tier", *RESTRICTIONS)
 
 
 def product_versions(products: DataFrame) -> DataFrame:
-    """Each product's lowest tier and any restrictions, in every numbered version that lists it."""
+    """Each product's lowest tier and any restrictions, in every numbered version that lists it.
+
+    Nearly every row is a group of its own, so grouping before the shuffle would only hold a whole
+    input split in memory. One shuffle by product serves this and the comparison of versions.
+    """
     numbered = products.where(not_blank("ndc") & integer("formulary_version").isNotNull())
-    return typed_products(numbered).groupBy(*_PRODUCT, "version_no").agg(
+    by_product = in_bounded_tasks(typed_products(numbered), products.count(), *_PRODUCT)
+    return by_product.groupBy(*_PRODUCT, "version_no").agg(
         F.min("tier").alias("tier"), *(F.bool_or(name).alias(name) for name in RESTRICTIONS)
     )
 

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from caregrid.coverage.changes import formulary_changes
 from caregrid.coverage.documents import formulary_documents, formulary_entries
 from caregrid.coverage.listings import formulary_drug
 from caregrid.coverage.model import CoverageModel
@@ -156,3 +157,9 @@ def test_streamed_listings_need_no_state_entry_per_product(spark, tmp_path):
     stored = listing_table(TableStore(spark, str(tmp_path))).read()
     assert rows(stored, "tier tier_max ndc_count") == [(None, None, 1), (3, 4, 2), (6, 6, 1)]
     assert rows(stored) == rows(formulary_drug(raw(spark, "products", columns, sum(batches, []))))
+
+
+def test_versions_are_compared_after_one_shuffle_into_bounded_tasks(spark, products):
+    found = formulary_changes(products, table(spark, "formulary_id string", [["00"]]))
+    assert re.findall(r"hashpartitioning\(.*ndc#.*?(\d+)\), ", physical_plan(found)) == ["20"]
+    assert rows(found, "direction n_plans") == [("tighter", 0)] * 39 + [("tighter", 1)]
