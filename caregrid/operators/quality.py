@@ -13,6 +13,7 @@ from caregrid.errors import QualityError
 from caregrid.functions.columns import or_else
 from caregrid.functions.numbers import total
 from caregrid.operators.lineage import materialize
+from caregrid.operators.skew import in_bounded_tasks
 
 log = logging.getLogger(__name__)
 
@@ -103,17 +104,24 @@ def match_rate_report(
 def unique_key_report(
     name: str, table: DataFrame, key: Sequence[str], n_examples: int = 5
 ) -> DataFrame:
-    """One row that says how many keys repeat and shows the first. Keys with a null are ignored."""
-    per_key = table.dropna(subset=list(key)).groupBy(*key).count()
-    repeated = F.col("count") > 1
-    counts = per_key.agg(
-        F.count("*").alias("n_keys"),
-        F.count_if(repeated).alias("n_repeated_keys"),
-        total(F.col("count") - 1).alias("n_extra_rows"),
+    """One row that says how many keys repeat and shows the first. Keys with a null are ignored.
+
+    Keys are mostly unique, so they are counted after the shuffle, in tasks of a bounded size, and
+    only the repeated ones are kept. The table is read twice.
+    """
+    keys = table.select(*key).dropna()
+    n_rows = keys.count()
+    per_key = in_bounded_tasks(keys, n_rows, *key).groupBy(*key).count()
+    repeated = materialize(per_key.where(F.col("count") > 1))
+    n_extra = total(F.col("count") - 1)
+    counts = repeated.agg(
+        (n_rows - n_extra).alias("n_keys"),
+        F.count("*").alias("n_repeated_keys"),
+        n_extra.alias("n_extra_rows"),
     )
     return counts.select(
         F.lit(name).alias("check_name"),
         "*",
         (F.col("n_repeated_keys") == 0).alias("passed"),
-        examples(per_key.where(repeated), F.concat_ws("|", *key), n_examples).alias("examples"),
+        examples(repeated, F.concat_ws("|", *key), n_examples).alias("examples"),
     )

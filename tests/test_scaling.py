@@ -14,6 +14,7 @@ from caregrid.coverage.listings import formulary_drug
 from caregrid.coverage.model import CoverageModel
 from caregrid.operators import skew
 from caregrid.operators.documents import assemble
+from caregrid.operators.quality import unique_key_report
 from caregrid.sources.store import JsonStore, TableStore
 from caregrid.sources.tables import stream_input
 from caregrid.streaming import live_table, payments, versions
@@ -163,3 +164,10 @@ def test_versions_are_compared_after_one_shuffle_into_bounded_tasks(spark, produ
     found = formulary_changes(products, table(spark, "formulary_id string", [["00"]]))
     assert re.findall(r"hashpartitioning\(.*ndc#.*?(\d+)\), ", physical_plan(found)) == ["20"]
     assert rows(found, "direction n_plans") == [("tighter", 0)] * 39 + [("tighter", 1)]
+
+
+def test_keys_are_counted_once_in_bounded_tasks(spark, products):
+    with recorded_plans(spark) as plans:
+        report = rows(unique_key_report("products", products, ["formulary_id", "ndc"], 2))
+    assert report == [("products", 40, 40, 40, False, "00|a,01|a")]
+    assert set(re.findall(r"Arguments: hashpartitioning\(.*?(\d+)\), ", "".join(plans))) == {"20"}
