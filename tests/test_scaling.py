@@ -171,3 +171,16 @@ def test_keys_are_counted_once_in_bounded_tasks(spark, products):
         report = rows(unique_key_report("products", products, ["formulary_id", "ndc"], 2))
     assert report == [("products", 40, 40, 40, False, "00|a,01|a")]
     assert set(re.findall(r"Arguments: hashpartitioning\(.*?(\d+)\), ", "".join(plans))) == {"20"}
+
+
+@pytest.mark.parametrize(("size", "is_gathered"), [(12, True), (42, False)])
+def test_only_documents_of_very_many_parts_are_sorted_across_tasks(spark, size, is_gathered):
+    lists = {
+        "first": table(spark, "key string, n int", [("a", n) for n in range(4)]),
+        "second": table(spark, "key string, n int", [("a", n) for n in range(size - 1, 3, -1)]),
+    }
+    with recorded_plans(spark) as plans:
+        parts = assemble(table(spark, "key string", [["a"]]), "key", lists, 3).rows
+        found = rows(parts.select("entry_offset", F.concat("first.n", "second.n").alias("all")))
+    assert found == [(None, []), *((n, [n, n + 1, n + 2]) for n in range(0, size, 3))]
+    assert ("rangepartitioning" not in "".join(plans)) == is_gathered
